@@ -2,13 +2,16 @@
 
 import math
 import os
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from wardlake.session import local_frame
 
 AS_OF = datetime(2026, 3, 15, 12)
 TODAY = date(2026, 3, 15)
@@ -19,6 +22,33 @@ TABLES = (
 )
 
 
+def start_session(catalog_dir: Path) -> SparkSession:
+    """A session without the recommended settings, in a zone with daylight saving. No result may depend on either."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(catalog_dir),
+        "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+def evaluate(spark: SparkSession, function: Callable[..., Column], schema: str, inputs: Sequence) -> list:
+    """A column function's result for each input, which is one value or a tuple of them."""
+    frame = local_frame(spark, [row if isinstance(row, tuple) else (row,) for row in inputs], schema)
+    return frame.select(function(*(frame[name] for name in frame.columns))).toArrow()[0].to_pylist()
+
+
+def files_under(folder: Path | str) -> set[Path]:
+    """The data files under a folder. Spark names every file afresh, so equal sets mean that nothing was rewritten."""
+    return set(Path(str(folder).removeprefix("file:")).rglob("part-*"))
+
+
 def sample_dir(scale: str) -> str:
     """The folder with the sample tables of one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Sketches count exactly up to 2^14 distinct values, and with a standard error of 0.8% beyond.
+_SKETCH_BITS = 14
+
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -42,3 +45,13 @@ def is_below(value: Column, limit: Column | float) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """The aggregate `sum`, with 0 instead of null where there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def distinct_sketch(value: Column) -> Column:
+    """An aggregate that sketches distinct values in bounded space. Repeats and row order do not change it."""
+    return F.theta_sketch_agg(value, _SKETCH_BITS)
+
+
+def merged_distinct_count(sketch: Column) -> Column:
+    """An aggregate that estimates the distinct values of several sketches together."""
+    return F.theta_sketch_estimate(F.theta_union_agg(sketch, _SKETCH_BITS))

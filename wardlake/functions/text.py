@@ -17,8 +17,12 @@ MISSING_TOKENS = (
 
 
 def strip(text: Column) -> Column:
-    """Remove white space from both ends, including the tabs and no-break spaces that `trim` leaves."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove white space from both ends, including the tabs and no-break spaces that `trim` leaves.
+
+    Trimming by a set of characters is slow, so text that begins and ends with visible ASCII is passed by.
+    """
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def title_case(text: Column) -> Column:
@@ -34,8 +38,9 @@ def title_case(text: Column) -> Column:
 
 
 def tidy_title(text: Column) -> Column:
-    """Strip and title-case."""
-    return title_case(strip(text))
+    """Strip and title-case. Most names are tidy already, and recognising that is much cheaper than redoing it."""
+    is_tidy = text.rlike(r"\A(?:[A-Z][a-z]*+(?:[ -@]++|\z))*+(?<! )\z")
+    return F.when(is_tidy, text).otherwise(title_case(F.btrim(text, F.lit(WHITE_SPACE))))
 
 
 def tidy_upper(text: Column) -> Column:

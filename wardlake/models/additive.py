@@ -1,5 +1,6 @@
 """Additive models on Spark ML: one learned effect per ward, test, technician or other feature value."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,11 +16,12 @@ from wardlake.operators.columns import union_by_name
 from wardlake.session import cached, local_frame
 
 # Feature values are hashed into a fixed number of slots, so no list of wards or staff is ever collected.
-HASHED_FEATURES = 2**16
+HASHED_FEATURES = 2**15
 
 # Every effect is pulled towards zero as if this many rows had shown none, which tames rare values.
 _PRIOR_ROWS = 2.0
-_ITERATIONS = 25
+_ITERATIONS = 20
+_CELLS_PER_TASK = 200_000
 
 # Durations are modelled as log(hours + offset), so that effects multiply and a duration of 0 is allowed.
 _HOURS_OFFSET = 0.1
@@ -57,9 +59,9 @@ def _fit(learner: LinearRegression | LogisticRegression, cells: DataFrame, featu
     """
     anchors = local_frame(cells.sparkSession, [(0.0, 1e-3), (1.0, 1e-3)], "label double, weight double")
     with cached(union_by_name([cells, anchors])) as training:
-        total_weight = training.agg(F.sum("weight")).first()[0]
+        cell_count, total_weight = training.agg(F.count("*"), F.sum("weight")).first()
         hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
         learner.setParams(
             weightCol="weight", regParam=_PRIOR_ROWS / total_weight, standardization=False, maxIter=_ITERATIONS
         )
-        return Pipeline(stages=[hasher, learner]).fit(training)
+        return Pipeline(stages=[hasher, learner]).fit(training.coalesce(math.ceil(cell_count / _CELLS_PER_TASK)))

@@ -1,6 +1,6 @@
 """Predictions for single stays and tests. The fitted models are saved under the lake's `models` folder."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.times import age_years, date_of, elapsed_hours, is_weekend, time_literal
 from wardlake.models import additive
-from wardlake.models.evaluation import error_scores, publish, risk_scores
+from wardlake.models.evaluation import Scores, error_scores, publish, risk_scores
 from wardlake.operators.columns import filled, select_once
 from wardlake.operators.joins import lookup
 from wardlake.plans.run import Run
 from wardlake.reports.admissions import flag_readmissions
 from wardlake.reports.labs import delivering_lab, technician
+from wardlake.session import concurrently
 from wardlake.sources.lake import Lake
 from wardlake.sources.storage import cut_lineage
 from wardlake.tables.silver import clean_admissions, clean_labs, completed_stay_hours
@@ -54,7 +55,7 @@ def sample_features(run: Run) -> DataFrame:
     """The lab rows with what is known about each when its sample is taken."""
     sampled = F.col("sample_time")
     return select_once(
-        clean_labs(run.bronze.read("lab_results").withColumn("lab", delivering_lab()), run.as_of),
+        clean_labs(run.bronze.read_spread("lab_results").withColumn("lab", delivering_lab()), run.as_of),
         "test_id",
         "test_name",
         sampled,
@@ -96,10 +97,9 @@ def predict_readmission(
     is_past = F.col("discharge_time") < time_literal(cutoff)
 
     model = additive.fit_risk_model(discharges.where(is_past), DISCHARGE_FEATURES, F.col("readmitted"))
-    model.write().overwrite().save(_model_path(run.lake, name))
     scored = additive.predict_risk(model, discharges.where(~is_past))
     risks = scored.select("admission_id", "patient_id", "discharge_time", "readmitted", "risk")
-    return publish(run.lake, name, risks, lambda rows: risk_scores(rows, "readmitted"))
+    return _release(run.lake, name, model, risks, lambda rows: risk_scores(rows, "readmitted"))
 
 
 def _predict_durations(
@@ -110,18 +110,23 @@ def _predict_durations(
     The baseline that the model is compared with always predicts the training median.
     """
     start, end = map(F.col, span)
-    timed = rows.withColumn("actual_hours", elapsed_hours(start, end))
+    timed = cut_lineage(rows.withColumn("actual_hours", elapsed_hours(start, end)))
     training = timed.where(filled("actual_hours") & (end < time_literal(cutoff)))
     model = additive.fit_duration_model(training, features, F.col("actual_hours"))
-    model.write().overwrite().save(_model_path(lake, name))
-
-    median = F.lit(training.agg(F.percentile_approx("actual_hours", 0.5)).first()[0])
-    return publish(
-        lake,
-        name,
-        additive.predict_hours(model, timed.where(start >= time_literal(cutoff))),
-        lambda stored: error_scores(stored, "actual_hours", model=F.col("predicted_hours"), baseline=median),
-    )
+
+    def score(stored: DataFrame) -> Scores:
+        median = training.agg(F.percentile_approx("actual_hours", 0.5)).first()[0]
+        return error_scores(stored, "actual_hours", model=F.col("predicted_hours"), baseline=F.lit(median))
+
+    return _release(lake, name, model, additive.predict_hours(model, timed.where(start >= time_literal(cutoff))), score)
+
+
+def _release(
+    lake: Lake, name: str, model: PipelineModel, predictions: DataFrame, score: Callable[[DataFrame], Scores]
+) -> DataFrame:
+    """Save a model while its predictions are being published."""
+    steps = [lambda: model.write().overwrite().save(_model_path(lake, name)), lambda: publish(lake, name, predictions, score)]
+    return concurrently(lake.spark, lambda step: step(), steps)[-1]
 
 
 def _model_path(lake: Lake, name: str) -> str:

@@ -27,13 +27,16 @@ def column(name: str) -> Column:
 
 def apply_steps(frame: DataFrame, *steps: Step) -> DataFrame:
     """Apply steps in order, skipping those whose inputs are absent. Other columns pass through."""
-    present = set(frame.columns)
+    present, pending = set(frame.columns), {}
     for name, rule, inputs in steps:
         needed = inputs or [name]
-        if present.issuperset(needed):
-            frame = frame.withColumn(name, rule(*map(column, needed)))
-            present.add(name)
-    return frame
+        if not present.issuperset(needed):
+            continue
+        if not pending.keys().isdisjoint(needed):
+            frame, pending = frame.withColumns(pending), {}
+        pending[name] = rule(*map(column, needed))
+        present.add(name)
+    return frame.withColumns(pending) if pending else frame
 
 
 def normalize_columns(frame: DataFrame) -> DataFrame:

@@ -30,6 +30,14 @@ class Measure(NamedTuple):
     merge: Callable[[Column, Column], Column]
 
 
+class _Cuts(NamedTuple):
+    """The sorted array of positions at which slices begin, its length, and whether a row's group is cut at all."""
+
+    positions: Column
+    size: int
+    in_cut_group: Column
+
+
 def total(value: Column) -> Measure:
     """The sum over the preceding rows, 0 if there are none."""
     return Measure(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
@@ -58,8 +66,22 @@ def with_preceding(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
         return frame.withColumns(
             {name: merge(F.lit(None), fold(value).over(before)) for name, (value, fold, merge) in measures.items()}
         )
-    sliced = _slice(frame, group, order, in_large_group, slice_rows)
-    return _scan_slices(sliced, keys, order, measures)
+
+    # A random draw lets even identical rows fall into different slices. It is stored, so that every later pass
+    # and every retried task sees the same draw.
+    drawn = cut_lineage(frame.withColumn("_draw", F.rand()))
+    placed = drawn.withColumn("_position", F.struct(group.alias("_group"), *order, F.xxhash64("_draw").alias("_tie")))
+    cuts = _choose_cuts(placed.where(in_large_group & (F.col("_draw") < _SAMPLES_PER_SLICE / slice_rows)))
+
+    # There are at most two carries per cut, and the number of cuts follows from the number of shuffle partitions
+    # rather than from the data, so the carries are safe to broadcast.
+    carries = _carries(_with_slice(placed.where(cuts.in_cut_group), cuts), keys, measures)
+    sliced = _with_slice(placed, cuts).withColumn("_part", F.struct(*keys, "_slice"))
+    within = _rows_before([*keys, "_slice"], order)
+    return sliced.join(F.broadcast(carries), "_part", "left").select(
+        *frame.columns,
+        *(merge(F.col("_carry")[name], fold(value).over(within)).alias(name) for name, (value, fold, merge) in measures.items()),
+    )
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -87,49 +109,29 @@ def _find_large_groups(frame: DataFrame, group: Column) -> tuple[Column | None,
     return (bucket.isin(large) if large else None), slice_rows
 
 
-def _slice(
-    frame: DataFrame, group: Column, order: Sequence[str], in_large_group: Column, slice_rows: int
-) -> DataFrame:
-    """Add `_slice`, which never decreases along a cut group's order and is null in groups that stay whole.
-
-    A random draw lets even identical rows fall into different slices. It is checkpointed, so that every later
-    pass and every retried task sees the same draw.
-    """
-    drawn = cut_lineage(frame.withColumn("_draw", F.rand()))
-    position = F.struct(group.alias("_group"), *order, F.xxhash64("_draw").alias("_tie"))
-
-    sample = drawn.where(in_large_group & (F.col("_draw") < _SAMPLES_PER_SLICE / slice_rows))
-    spaced = F.filter(F.sort_array(F.collect_list(position)), lambda _, i: (i + 1) % _SAMPLES_PER_SLICE == 0)
+def _choose_cuts(sample: DataFrame) -> _Cuts:
+    """Take evenly spaced positions from a sample, and turn them into a constant of the plan."""
+    spaced = F.filter(F.sort_array(F.collect_list("_position")), lambda _, i: (i + 1) % _SAMPLES_PER_SLICE == 0)
     chosen = sample.agg(spaced.alias("cuts"))
-    cuts_json = chosen.select(F.to_json("cuts")).first()[0]
-    cuts = F.from_json(F.lit(cuts_json), chosen.schema["cuts"].dataType)
-    cut_groups = [cut["_group"] for cut in json.loads(cuts_json)]
+    text = chosen.select(F.to_json("cuts")).first()[0]
+    groups = [cut["_group"] for cut in json.loads(text)]
+    positions = F.sort_array(F.from_json(F.lit(text), chosen.schema["cuts"].dataType))
+    return _Cuts(positions, len(groups), F.col("_position._group").isin(sorted(set(groups))))
 
-    strides = F.array(*(F.lit(2**power) for power in range(len(cut_groups).bit_length(), -1, -1)))
-    cuts_passed = F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(F.get(cuts, at + stride - 1) <= position, at + stride).otherwise(at)
-    )
-    return drawn.withColumn("_slice", F.when(group.isin(sorted(set(cut_groups))), cuts_passed)).drop("_draw")
 
+def _with_slice(rows: DataFrame, cuts: _Cuts) -> DataFrame:
+    """Add `_slice`: the number of cuts up to a row's position, found by bisection, or 0 in a group that stays whole."""
+    rows = rows.withColumns({"_slice": F.lit(0), "_is_cut": cuts.in_cut_group})
+    for power in reversed(range(cuts.size.bit_length())):
+        further = F.col("_slice") + 2**power
+        reaches = F.col("_is_cut") & (F.get(cuts.positions, further - 1) <= F.col("_position"))
+        rows = rows.withColumn("_slice", F.when(reaches, further).otherwise(F.col("_slice")))
+    return rows
 
-def _scan_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
-) -> DataFrame:
-    """Accumulate within each slice and merge in what is carried over from the group's earlier slices.
 
-    The carry table has at most two rows per cut, and the number of cuts follows from the number of shuffle
-    partitions rather than from the data, so it is safe to broadcast.
-    """
-    part = F.struct(*keys, "_slice").alias("_part")
+def _carries(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """For each slice of a group, what the group's earlier slices amount to."""
     earlier_slices = _rows_before(keys, ["_slice"])
     carry = F.struct(*(m.fold(F.col(name)).over(earlier_slices).alias(name) for name, m in measures.items()))
-    carries = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*keys, "_slice")
-        .agg(*(m.fold(m.value).alias(name) for name, m in measures.items()))
-        .select(part, carry.alias("_carry"))
-    )
-    within = _rows_before([*keys, "_slice"], order)
-    merged = {name: m.merge(F.col("_carry")[name], m.fold(m.value).over(within)) for name, m in measures.items()}
-    joined = sliced.select("*", part).join(F.broadcast(carries), "_part", "left")
-    return joined.withColumns(merged).drop("_part", "_slice", "_carry")
+    totals = sliced.groupBy(*keys, "_slice").agg(*(m.fold(m.value).alias(name) for name, m in measures.items()))
+    return totals.select(F.struct(*keys, "_slice").alias("_part"), carry.alias("_carry"))

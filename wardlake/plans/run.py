@@ -99,7 +99,7 @@ class Run:
         """The bronze rows from which a silver table is made."""
         table = SILVER_TABLES[name]
         if table.incremental:
-            return union_by_name(map(self.bronze.read, self.bronze.existing(table.sources) or table.sources))
+            return union_by_name(map(self.bronze.read_spread, self.bronze.existing(table.sources) or table.sources))
         snapshot = self.newest(*table.sources)
         return with_landing_order(snapshot) if table.ordered else snapshot
 
@@ -115,7 +115,7 @@ class Run:
 
     def lab_results(self) -> DataFrame:
         """The cleaned lab rows of the standard layout, the only one with test names and sample times."""
-        return silver.clean_labs(self.bronze.read("lab_results"), self.as_of)
+        return silver.clean_labs(self.bronze.read_spread("lab_results"), self.as_of)
 
     def gold(self, name: str) -> DataFrame:
         """A gold table, built from its silver table."""

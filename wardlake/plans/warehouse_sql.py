@@ -12,16 +12,6 @@ DAILY_ADMISSIONS = f"""
 WAREHOUSE_BULK_REFRESH = f"""
     SELECT table_name, 'loaded' AS status, row_count AS rows_read, row_count AS rows_loaded FROM ({REFRESH_GOLD_LAYER})"""
 
-WAREHOUSE_DATABASE_LOAD = f"""
-    SELECT table_name, if(row_count > dropped, 'loaded', 'skipped') AS status, row_count AS rows_read,
-        dropped AS rows_dropped, row_count - dropped AS rows_loaded,
-        if(table_name = 'fact_pharmacy_stock', 'last_updated_date', '') AS ignored_columns,
-        if(table_name = 'fact_pharmacy_stock', 'stock_id,created_at', 'created_at') AS defaulted_columns
-    FROM (
-        SELECT *, if(table_name = 'fact_lab_turnaround',
-            (SELECT count(*) FROM ({FACT_LAB_TURNAROUND}) WHERE test_id IS NULL), 0) AS dropped
-        FROM ({REFRESH_GOLD_LAYER}))"""
-
 # The hundredths of an hour are worked out in integers, so that no double can blur a tie.
 PUBLISH_LAB_FACT = f"""
     SELECT * EXCLUDE (micros) REPLACE (

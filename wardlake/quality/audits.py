@@ -62,12 +62,11 @@ def header_drift(files: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 def time_text_audit(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """How many values each time column loses to parsing, and the time range of the rest."""
-    bronze = Run(spark, bronze_dir, **options).bronze
-
-    def audit(table: str) -> DataFrame:
-        return audit_time_text(bronze.read(table), TIME_TEXT_COLUMNS[table]).select(F.lit(table).alias("table_name"), "*")
-
-    return union_by_name(concurrently(spark, audit, bronze.existing(TIME_TEXT_COLUMNS) or TIME_TEXT_COLUMNS))
+    tables = Run(spark, bronze_dir, **options).bronze.read_all(TIME_TEXT_COLUMNS)
+    return union_by_name(
+        audit_time_text(frame, TIME_TEXT_COLUMNS[table]).select(F.lit(table).alias("table_name"), "*")
+        for table, frame in tables.items()
+    )
 
 
 def keyword_rule_audit(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:

@@ -1,99 +1,103 @@
 """Profiles of raw tables. Values are taken as they are: case and white space matter, and only null is missing."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
+from wardlake.functions.numbers import distinct_sketch
 from wardlake.functions.text import strip
 from wardlake.operators.columns import column, filled, union_by_name
+from wardlake.plans.run import Run
 from wardlake.plans.snapshots import DATED_TABLES
 from wardlake.session import concurrently, local_frame
-from wardlake.sources.lake import FILE_DATE, SNAPSHOT_DATE, Layer, data_columns, date_column, landing_order, with_landing_order
+from wardlake.sources.lake import FILE_DATE, SNAPSHOT_DATE, data_columns, date_column, landing_order, with_landing_order
 from wardlake.sources.storage import STORAGE_ERRORS, brief
 
 log = logging.getLogger(__name__)
 
+# The tables that each check covers unless it is given others.
+ALL_TABLES = (*DATED_TABLES, "bed_assignments")
+CORE_TABLES = ("patients", "admissions", "wards", "pharmacy_inventory", "lab_results")
+LARGE_TABLES = ("patients", "admissions", "lab_results", "lab_panels", "pharmacy_inventory")
+ORDERED_TABLES = ("patients", "wards", "pharmacy_inventory")
+
 # The words in a column's name that suggest a date or a time.
 DATE_WORDS = ("date", "time", "dob", "admission", "discharge")
 
 PREVIEW_FIELDS = 5
 
-# The relative standard error of estimated distinct counts.
-_CARDINALITY_ERROR = 0.01
+_COLUMN = ["table_name", "column_name"]
 
 
-def for_each_table(
-    spark: SparkSession, bronze_dir: str, tables: Sequence[str], check: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Run one check on those of the tables that have landed, and stack the results behind a `table_name`."""
-    bronze = Layer(spark, bronze_dir)
+def stacked(tables: Mapping[str, DataFrame], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The results of one check on several tables, each behind its `table_name`."""
+    return union_by_name(check(frame).select(F.lit(name).alias("table_name"), "*") for name, frame in tables.items())
 
-    def checked(table: str) -> DataFrame:
-        return check(bronze.read(table)).select(F.lit(table).alias("table_name"), "*")
 
-    return union_by_name(concurrently(spark, checked, bronze.existing(tables) or tables))
+def distinct_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column that is not numeric and distinct non-null `value` in it, as text."""
 
+    def cells(frame: DataFrame) -> DataFrame:
+        texts = {field.name: column(field.name).cast("string") for field in frame.schema if not _is_number(field)}
+        return _unpivot(frame, texts)
 
-def distinct_values(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per `column_name` and distinct non-null `value`, as text."""
-    cells = F.map_from_arrays(F.lit(list(names)), F.array(*(column(name).cast("string") for name in names)))
-    pairs = frame.select(F.explode(cells.cast("map<string, string>")).alias("column_name", "value"))
-    return pairs.where(filled("value")).distinct()
+    return stacked(tables, cells).where(filled("value")).distinct()
 
 
 def sample_values(values: DataFrame, count: int = 3) -> DataFrame:
     """The smallest few of each column's `distinct_values`. Each task passes on only its own smallest."""
-    place = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
+    place = F.row_number().over(Window.partitionBy(*_COLUMN).orderBy("value"))
     smallest = values.withColumn("place", place).where(F.col("place") <= count)
-    return smallest.groupBy("column_name").agg(F.sort_array(F.collect_list("value")).alias("sample_values"))
+    return smallest.groupBy(*_COLUMN).agg(F.sort_array(F.collect_list("value")).alias("sample_values"))
 
 
-def profile_columns(frame: DataFrame) -> DataFrame:
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: its type and nulls, the range of numbers, and the distinct count and samples of the rest."""
-    numbers = {field.name for field in frame.schema if isinstance(field.dataType, NumericType)}
-
-    def totals(field: StructField) -> Column:
-        nulls, no_number = F.count_if(column(field.name).isNull()), F.lit(None).cast("bigint")
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            nulls.alias("null_count"),
-            F.try_divide(100 * nulls, F.count("*")).alias("null_pct"),
-            (F.min(column(field.name)) if field.name in numbers else no_number).alias("min_value"),
-            (F.max(column(field.name)) if field.name in numbers else no_number).alias("max_value"),
-        )
 
-    values = distinct_values(frame, [name for name in frame.columns if name not in numbers])
-    counts = values.groupBy("column_name").agg(F.count("value").alias("distinct_count"))
-    profile = (
-        frame.select(F.inline(F.array(*map(totals, frame.schema))))
-        .join(F.broadcast(counts), "column_name", "left")
-        .join(F.broadcast(sample_values(values)), "column_name", "left")
+    def numbers(frame: DataFrame) -> DataFrame:
+        cells = {f.name: column(f.name) if _is_number(f) else F.when(column(f.name).isNotNull(), 0) for f in frame.schema}
+        return _unpivot(frame, cells)
+
+    nulls = F.count("*") - F.count("value")
+    ranges = stacked(tables, numbers).groupBy(*_COLUMN).agg(
+        nulls.alias("null_count"),
+        (100 * nulls / F.count("*")).alias("null_pct"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
-    name, is_time = F.col("column_name"), F.col("data_type").startswith("timestamp")
+    values = distinct_values(tables)
+    counts = values.groupBy(*_COLUMN).agg(F.count("value").alias("distinct_count"))
+
+    is_number, is_time = F.col("is_number"), F.col("data_type").startswith("timestamp")
     to_the_second = F.transform("sample_values", lambda text: F.when(is_time, F.substring(text, 1, 19)).otherwise(text))
-    return profile.withColumns(
-        {
-            "distinct_count": F.when(~name.isin(*numbers), F.zeroifnull("distinct_count")),
-            "sample_values": F.when(~name.isin(*numbers), F.coalesce(to_the_second, F.array())),
-            "is_date_like": F.lower(name).rlike("|".join(DATE_WORDS)),
-        }
+    return _describe(tables, ranges, counts, sample_values(values)).select(
+        *_COLUMN,
+        "data_type",
+        F.zeroifnull("null_count").alias("null_count"),
+        "null_pct",
+        F.when(is_number, F.col("min_value")).alias("min_value"),
+        F.when(is_number, F.col("max_value")).alias("max_value"),
+        F.when(~is_number, F.zeroifnull("distinct_count")).alias("distinct_count"),
+        F.when(~is_number, F.coalesce(to_the_second, F.array())).alias("sample_values"),
+        F.lower("column_name").rlike("|".join(DATE_WORDS)).alias("is_date_like"),
     )
 
 
-def estimate_cardinality(frame: DataFrame) -> DataFrame:
-    """Each column's exact number of values and an estimate of the distinct ones, from one pass with no real shuffle."""
-    hashes = F.array(*(F.when(column(name).isNotNull(), F.xxhash64(column(name))) for name in frame.columns))
-    cells = frame.select(F.posexplode(hashes).alias("position", "value"))
-    estimates = cells.groupBy("position").agg(
+def estimate_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each column's exact number of values and an estimate of the distinct ones. Only sketches are shuffled."""
+
+    def hashes(frame: DataFrame) -> DataFrame:
+        cells = {name: F.when(column(name).isNotNull(), F.xxhash64(column(name))) for name in frame.columns}
+        return _unpivot(frame, cells)
+
+    estimates = stacked(tables, hashes).groupBy(*_COLUMN).agg(
         F.count("value").alias("non_null_count"),
-        F.approx_count_distinct("value", _CARDINALITY_ERROR).alias("approx_distinct"),
+        F.theta_sketch_estimate(distinct_sketch(F.col("value"))).alias("approx_distinct"),
     )
-    names = local_frame(frame.sparkSession, enumerate(frame.columns), "position int, column_name string")
-    return names.join(F.broadcast(estimates), "position", "left").drop("position").fillna(0)
+    return _describe(tables, estimates).select(*estimates.columns).fillna(0)
 
 
 def batch_quality(frame: DataFrame) -> DataFrame:
@@ -129,13 +133,9 @@ def preview_snapshots(frame: DataFrame, rows: int = 2) -> DataFrame:
     return firsts.select(SNAPSHOT_DATE, (F.col("_row_no") - 1).alias("row_no"), preview.alias("preview"))
 
 
-def verify_bronze(
-    spark: SparkSession,
-    bronze_dir: str,
-    tables: Sequence[str] = ("patients", "admissions", "wards", "pharmacy_inventory", "lab_results"),
-) -> DataFrame:
+def verify_bronze(spark: SparkSession, bronze_dir: str, tables: Sequence[str] = CORE_TABLES, **options) -> DataFrame:
     """Check that every source has landed, with the size and columns of its newest date, and total the records."""
-    bronze = Layer(spark, bronze_dir)
+    bronze = Run(spark, bronze_dir, **options).bronze
 
     def verify(table: str) -> tuple:
         try:
@@ -155,29 +155,44 @@ def verify_bronze(
     return local_frame(spark, [*lines, total], report)
 
 
-def column_profile(
-    spark: SparkSession, bronze_dir: str, tables: Sequence[str] = (*DATED_TABLES, "bed_assignments")
-) -> DataFrame:
+def column_profile(spark: SparkSession, bronze_dir: str, tables: Sequence[str] = ALL_TABLES, **options) -> DataFrame:
     """Profile every column of the bronze tables over all their dates."""
-    return for_each_table(spark, bronze_dir, tables, profile_columns)
+    return profile_columns(Run(spark, bronze_dir, **options).bronze.read_all(tables))
 
 
 def approx_column_cardinality(
-    spark: SparkSession,
-    bronze_dir: str,
-    tables: Sequence[str] = ("patients", "admissions", "lab_results", "lab_panels", "pharmacy_inventory"),
+    spark: SparkSession, bronze_dir: str, tables: Sequence[str] = LARGE_TABLES, **options
 ) -> DataFrame:
     """Estimate the distinct values of every column of the large bronze tables, cheaply enough for every day."""
-    return for_each_table(spark, bronze_dir, tables, estimate_cardinality)
+    return estimate_cardinality(Run(spark, bronze_dir, **options).bronze.read_all(tables))
 
 
-def table_quality(spark: SparkSession, bronze_dir: str, tables: Sequence[str] = DATED_TABLES) -> DataFrame:
+def table_quality(spark: SparkSession, bronze_dir: str, tables: Sequence[str] = DATED_TABLES, **options) -> DataFrame:
     """Count the null cells and repeated rows in every landed file or snapshot."""
-    return for_each_table(spark, bronze_dir, tables, batch_quality)
+    return stacked(Run(spark, bronze_dir, **options).bronze.read_all(tables), batch_quality)
 
 
-def preview_rows(
-    spark: SparkSession, bronze_dir: str, tables: Sequence[str] = ("patients", "wards", "pharmacy_inventory")
-) -> DataFrame:
+def preview_rows(spark: SparkSession, bronze_dir: str, tables: Sequence[str] = ORDERED_TABLES, **options) -> DataFrame:
     """Show the first two rows of every snapshot as short readable previews."""
-    return for_each_table(spark, bronze_dir, tables, preview_snapshots)
+    return stacked(Run(spark, bronze_dir, **options).bronze.read_all(tables), preview_snapshots)
+
+
+def _is_number(field: StructField) -> bool:
+    return isinstance(field.dataType, NumericType)
+
+
+def _unpivot(frame: DataFrame, cells: Mapping[str, Column]) -> DataFrame:
+    """One row per cell, with its `column_name` and its `value` in a type that is wide enough for all."""
+    placed = frame.select(F.posexplode(F.array(*cells.values())).alias("position", "value"))
+    return placed.select(F.get(F.lit(list(cells)), "position").cast("string").alias("column_name"), "value")
+
+
+def _describe(tables: Mapping[str, DataFrame], *measures: DataFrame) -> DataFrame:
+    """Every column, even of an empty table, with its type and measures. These have one row per column at most."""
+    fields = [(name, f.name, f.dataType.simpleString(), _is_number(f)) for name, frame in tables.items() for f in frame.schema]
+    described = local_frame(
+        measures[0].sparkSession, fields, "table_name string, column_name string, data_type string, is_number boolean"
+    )
+    for measure in measures:
+        described = described.join(F.broadcast(measure), _COLUMN, "left")
+    return described

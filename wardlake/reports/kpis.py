@@ -11,6 +11,7 @@ from wardlake.plans.run import CALENDAR, Run
 from wardlake.reports.admissions import daily_movements
 from wardlake.sources import payloads
 from wardlake.sources.lake import SNAPSHOT_DATE
+from wardlake.tables.gold import calendar_span
 from wardlake.tables.silver import timed_turnaround
 
 
@@ -64,6 +65,19 @@ def ward_kpis(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     )
 
 
+def calendar_coverage(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
+    """The calendar's span, and how many admissions the daily view shows or loses for lying outside it."""
+    run = Run(spark, bronze_dir, **options)
+    day, (first, last) = F.col("admission_date"), run.calendar
+    span = calendar_span(run.gold(CALENDAR))
+    return run.gold("fact_admissions").agg(
+        F.count_if(day.between(first, last)).alias("admissions_within"),
+        F.count_if(day < first).alias("admissions_before"),
+        F.count_if(day > last).alias("admissions_after"),
+        F.count_if(day.isNull()).alias("admissions_undated"),
+    ).select(*(span.select(name).scalar().alias(name) for name in span.columns), "*")
+
+
 def category_counts(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Row counts by lab result category, ward type and drug category, the largest first."""
     run = Run(spark, bronze_dir, **options)

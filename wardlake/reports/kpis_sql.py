@@ -1,6 +1,6 @@
 """The headline figures in DuckDB SQL."""
 
-from wardlake.functions.duckdb_sql import FIRST_DAY, TODAY, days
+from wardlake.functions.duckdb_sql import FIRST_DAY, LAST_DAY, TODAY, days
 from wardlake.plans.gold_sql import DIM_DRUG, DIM_WARD, FACT_ADMISSIONS
 from wardlake.plans.ingest_sql import INGEST_PHARMACY_PAYLOADS, PARSED_PAYLOADS
 from wardlake.plans.silver_sql import LAB_RESULTS, SILVER_LABS, SILVER_PHARMACY, SILVER_WARDS, STAY_HOURS
@@ -28,6 +28,14 @@ WARD_KPIS = f"""
     FROM ({SILVER_WARDS})
     UNION ALL SELECT 'gold', count(*), coalesce(sum(capacity), 0)::BIGINT FROM ({DIM_WARD})"""
 
+CALENDAR_COVERAGE = f"""
+    SELECT {FIRST_DAY} AS first_date, {LAST_DAY} AS last_date, {LAST_DAY} - {FIRST_DAY} + 1 AS date_count,
+        count(*) FILTER (admission_date BETWEEN {FIRST_DAY} AND {LAST_DAY}) AS admissions_within,
+        count(*) FILTER (admission_date < {FIRST_DAY}) AS admissions_before,
+        count(*) FILTER (admission_date > {LAST_DAY}) AS admissions_after,
+        count(*) - count(admission_date) AS admissions_undated
+    FROM ({FACT_ADMISSIONS})"""
+
 CATEGORY_COUNTS = f"""
     SELECT column_name, category, count(*) AS row_count
     FROM (

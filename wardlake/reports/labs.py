@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions import rules
+from wardlake.functions.numbers import distinct_sketch, merged_distinct_count
 from wardlake.functions.text import tidy_upper
 from wardlake.functions.times import date_of, each_day, hours_between, interval, time_literal, week_start
 from wardlake.operators.columns import filled, parse_times, select_once
@@ -22,9 +23,6 @@ NIGHT_STARTS, NIGHT_ENDS = 22, 6
 # Percentile estimates are off by at most 1/2000 of a group's rows in rank.
 _PERCENTILE_ACCURACY = 2000
 
-# Patient sketches are exact up to 2^14 patients and have a standard error of 0.8% beyond.
-_SKETCH_BITS = 14
-
 
 def delivering_lab() -> Column:
     """The lab that a landed row came from: the top folder of its file."""
@@ -234,15 +232,12 @@ def approx_rolling_patients(spark: SparkSession, bronze_dir: str, **options) ->
         select_once(results, "patient_id", date_of(F.col("sample_time")).alias("day"))
         .where(filled("patient_id", "day"))
         .groupBy("day")
-        .agg(F.count("*").alias("rows"), F.theta_sketch_agg("patient_id", _SKETCH_BITS).alias("patients"))
+        .agg(F.count("*").alias("rows"), distinct_sketch(F.col("patient_id")).alias("patients"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(windows.values()) - 1))))
         .groupBy(F.date_add("day", age).alias("sample_date"))
         .agg(
             F.max(F.when(age == 0, F.col("rows"))).alias("row_count"),
-            *(
-                F.theta_sketch_estimate(F.theta_union_agg(F.when(age < days, F.col("patients")), _SKETCH_BITS)).alias(name)
-                for name, days in windows.items()
-            ),
+            *(merged_distinct_count(F.when(age < n, F.col("patients"))).alias(name) for name, n in windows.items()),
         )
         .where(filled("row_count"))
     )

@@ -4,8 +4,6 @@ A table of files has the columns `file_path`, `modified_at` and `content`. Every
 header and accepted or rejected as a whole, in one scan however many layouts there are.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +25,8 @@ PANEL_COLUMNS = ("lab_result_id", "admission_id", "test_type", "result_value", "
 OTHER_FIELDS = "other_fields"
 MAX_EXPANDED_FIELDS = 200
 
+LARGE_FILE_BYTES = 4 * 2**20
+
 _DATED_NAME = r"\Alab_results_((?!0000)\d{4}-\d\d-\d\d)\.csv\z"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -64,8 +64,7 @@ def check_files(files: DataFrame) -> DataFrame:
         .withColumn("status", first_label([(~is_csv, IGNORED), (~is_dated, BAD_NAME), (is_broken, BROKEN)], LANDED))
     )
     has_landed = F.col("status") == LANDED
-    return select_once(
-        judged,
+    return judged.select(
         path,
         "modified_at",
         "status",
@@ -76,10 +75,11 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
-def file_records(checked: DataFrame) -> DataFrame:
+def file_records(checked: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """One row per data record of the landed files, with all fields as text and matched by header name.
 
-    Absent fields and missing-value tokens are null. Of two columns with one name, the first counts.
+    Absent fields and missing-value tokens are null. Of two columns with one name, the first counts. The records
+    of files above `large_file_bytes` are dealt out over the cluster; all others stay in the task that read them.
     """
     known = [*STANDARD_COLUMNS, *PANEL_COLUMNS]
     lines, header = F.col("_lines"), F.col("_header")
@@ -87,16 +87,20 @@ def file_records(checked: DataFrame) -> DataFrame:
     def located(names: Column) -> Column:
         return F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
 
-    files = checked.where(F.col("status") == LANDED)
-    layouts = (
-        files.select("file_path", FILE_DATE, csv_text.split_records(F.col("content")).alias("_lines"))
-        .withColumn("_header", csv_text.header_names(F.get(lines, 0)))
-        .withColumn("_other_names", F.array_except(header, F.lit(known)))
-        .withColumns({"_known_at": located(F.lit(known)), "_others_at": located(F.col("_other_names"))})
-    )
-    records = layouts.withColumn("_record", F.explode(F.slice(lines, 2, F.size(lines)))).withColumn(
-        "_fields", F.transform(csv_text.split_fields(F.col("_record")), missing_to_null)
-    )
+    def split(files: DataFrame) -> DataFrame:
+        return (
+            select_once(files, "file_path", FILE_DATE, "status", "content")
+            .where(F.col("status") == LANDED)
+            .select("file_path", FILE_DATE, csv_text.split_records(F.col("content")).alias("_lines"))
+            .withColumn("_header", csv_text.header_names(F.get(lines, 0)))
+            .withColumn("_other_names", F.array_except(header, F.lit(known)))
+            .withColumns({"_known_at": located(F.lit(known)), "_others_at": located(F.col("_other_names"))})
+            .withColumn("_record", F.explode(F.slice(lines, 2, F.size(lines))))
+        )
+
+    is_large = F.octet_length("content") > large_file_bytes
+    records = split(checked.where(~is_large)).union(split(checked.where(is_large)).hint("rebalance"))
+    records = records.withColumn("_fields", F.transform(csv_text.split_fields(F.col("_record")), missing_to_null))
     return records.select(
         *(F.get("_fields", F.get("_known_at", index)).alias(name) for index, name in enumerate(known)),
         F.map_from_arrays("_other_names", F.transform("_others_at", lambda at: F.get("_fields", at))).alias(OTHER_FIELDS),
@@ -105,17 +109,17 @@ def file_records(checked: DataFrame) -> DataFrame:
     )
 
 
-def expand_other_fields(records: DataFrame, reserved: Collection[str] = ()) -> DataFrame:
+def expand_other_fields(records: DataFrame) -> DataFrame:
     """Turn the fields that only some files have into columns of their own.
 
-    The commonest `MAX_EXPANDED_FIELDS` plain names become columns. Any others, and names that are `reserved`
-    or in use, stay in the map, so that a stray header can neither bloat the schema nor lose data.
+    The commonest `MAX_EXPANDED_FIELDS` plain names become columns. Any others, and names that are already
+    in use, stay in the map, so that a stray header can neither bloat the schema nor lose data.
     """
     if OTHER_FIELDS not in records.columns:
         return records
     name = F.col("name")
     candidates = records.select(F.explode(F.map_keys(OTHER_FIELDS)).alias("name")).groupBy(name).count()
-    usable = candidates.where(name.rlike(r"\A[a-z]\w*\z") & ~name.isin(*records.columns, *reserved))
+    usable = candidates.where(name.rlike(r"\A[a-z]\w*\z") & ~name.isin(*records.columns))
     names = sorted(row.name for row in usable.orderBy(F.desc("count"), name).take(MAX_EXPANDED_FIELDS))
     expanded = {name: F.try_element_at(OTHER_FIELDS, F.lit(name)) for name in names}
     return records.withColumns({**expanded, OTHER_FIELDS: F.map_filter(OTHER_FIELDS, lambda key, _: ~key.isin(names))})

@@ -5,14 +5,15 @@ A table lies at `<root>/<layer>/<name>.<format>`. Dated tables have one folder p
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.session import local_frame
+from wardlake.session import concurrently, local_frame
 from wardlake.sources import formats, storage
 
 SNAPSHOT_DATE = "snapshot_date"
@@ -24,6 +25,8 @@ _LANDING_ORDERS = (("row_seq",), ("payload_id", "record_no"))
 # The columns that landing adds to a source's own.
 _LINEAGE_COLUMNS = {"row_seq", "payload_id", "record_no", "source_file", SNAPSHOT_DATE, FILE_DATE}
 
+_FEW_FILES, _FEW_BYTES, _BYTES_PER_TASK = 4, 16 * 2**20, 256 * 2**10
+
 
 def date_column(frame: DataFrame) -> str:
     """The column that dates a table: the day of delivery for increments, else the day of the snapshot."""
@@ -76,6 +79,23 @@ class Layer:
         """All rows of all dates."""
         return formats.read_table(self.spark, self.path(table), schema=schema)
 
+    def read_all(self, tables: Collection[str]) -> dict[str, DataFrame]:
+        """Those of the given tables that exist, by name. It is an error if none does."""
+        found = self.existing(tables) or list(tables)
+        return dict(zip(found, concurrently(self.spark, self.read, found)))
+
+    def read_spread(self, table: str) -> DataFrame:
+        """All rows of a table that is costly to parse.
+
+        A few compressed megabytes are seconds of work, yet too little for Spark to split, so such a table is
+        dealt out over the cores. Any larger table is scanned in parallel as it is and never shuffled here.
+        """
+        rows = self.read(table)
+        sizes = list(islice(storage.file_sizes(self.spark, self.path(table)), _FEW_FILES + 1))
+        tasks = min(sum(sizes) // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        is_unsplit = len(sizes) <= _FEW_FILES and sum(sizes) <= _FEW_BYTES
+        return rows.repartition(tasks) if is_unsplit and tasks > len(sizes) else rows
+
     def read_dates(
         self, table: str, days: Iterable[date], by: str = SNAPSHOT_DATE, schema: StructType | None = None
     ) -> DataFrame:

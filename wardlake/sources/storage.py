@@ -1,6 +1,8 @@
 """Folder listings and scratch space on any file system that Spark can reach."""
 
 import tempfile
+from collections.abc import Iterator
+from pathlib import Path
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -46,6 +48,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The bytes of each file at or under a path. Files are listed only as far as the caller reads on."""
+    file_system, location = _locate(spark, path)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        yield files.next().getLen()
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -54,17 +64,12 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster shares for intermediate data, from `spark.checkpoint.dir`.
 
-    Only a local session may go without the setting; it gets a temporary folder.
+    Only a local session may go without the setting; it uses the machine's temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="wardlake-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return folder or Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -77,6 +82,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Compute a table now and keep it in the shared folder, where it survives the loss of executors."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a table now and keep it in the shared folder, where it survives the loss of executors.
+
+    It is kept as Parquet, so that later steps read only their columns and the planner knows its true size.
+    """
+    path = scratch_folder(frame.sparkSession)
+    frame.write.mode("append").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

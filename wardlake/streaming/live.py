@@ -17,6 +17,8 @@ from wardlake.sources.versioned import VersionedTable
 # History is worked off in about this many batches, so that a stop loses only part of the effort.
 CATCH_UP_BATCHES = 3
 
+_ROWS_PER_TASK = 16_000
+
 
 class LiveTable(NamedTuple):
     """A stored table and the stream that keeps it current. Start `writer` with any trigger to run it for good."""
@@ -45,7 +47,9 @@ def open_inbox(lake: Lake, name: str, history: DataFrame) -> DataFrame:
     """Watch the lake's folder `inbox/<name>` for new files. On first use, it is filled with the landed `history`."""
     spark, folder = lake.spark, f"{lake.root}/inbox/{name}"
     if not storage.list_names(spark, folder):
-        rows_per_file = math.ceil(history.count() / CATCH_UP_BATCHES)
+        rows_per_batch = math.ceil(history.count() / CATCH_UP_BATCHES)
+        tasks_per_batch = min(spark.sparkContext.defaultParallelism, rows_per_batch // _ROWS_PER_TASK + 1)
+        rows_per_file = math.ceil(rows_per_batch / tasks_per_batch)
         history.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
     waiting = len(storage.list_names(spark, folder))
     return watch_folder(spark, folder, history.schema, math.ceil(waiting / CATCH_UP_BATCHES))
