@@ -2,7 +2,9 @@
 
 from datetime import date, datetime
 
-from tests.support import AS_OF, assert_same_rows, files_under, rows_of
+from pyspark.sql import functions as F
+
+from tests.support import AS_OF, rows_of
 from wardlake.plans import ingest
 from wardlake.plans.silver import silver_labs_from_files
 from wardlake.session import local_frame
@@ -67,7 +69,8 @@ def test_lab_files_survive_reruns_other_folders_and_corrections(spark, lake):
 
 def test_large_files_give_the_same_records(spark, awkward_dir):
     checked = lab_files.check_files(spark.read.parquet(f"{awkward_dir}/lab_files.parquet"))
-    assert_same_rows(lab_files.file_records(checked, large_file_bytes=300), lab_files.file_records(checked))
+    spread, whole = (lab_files.file_records(checked, size).select(F.to_json(F.struct("*"))) for size in (300, 2**30))
+    assert rows_of(spread) == rows_of(whole)
 
 
 def test_a_tree_of_real_files_is_read_by_each_header(spark, lake, tmp_path):

@@ -37,9 +37,8 @@ def test_the_daily_view_broadcasts_the_calendar_and_reads_four_columns(job_plan)
     assert "ReadSchema: struct<admission_id:bigint,admission_time:string,discharge_time:string,snapshot_date:date>" in plan
 
 
-@pytest.mark.parametrize(("job", "column"), [("technician_workload", "sample_time"), ("daily_admissions", "admission_time")])
-def test_time_text_is_parsed_once_per_row(spark, job_plan, monkeypatch, job, column):
-    monkeypatch.setattr("wardlake.reports.labs.cut_lineage", lambda frame: frame)
+@pytest.mark.parametrize(("job", "column"), [("repeat_tests", "sample_time"), ("daily_admissions", "admission_time")])
+def test_time_text_is_parsed_once_per_row(job_plan, job, column):
     one_check_each_for_utc_and_offsets = 2
     assert job_plan(job).count(f"RLIKE({column}") == one_check_each_for_utc_and_offsets
 

@@ -87,6 +87,11 @@ def select_once(frame: DataFrame, *columns: Column | str) -> DataFrame:
     return frame.select(*columns).select(F.inline(F.array(F.struct("*"))))
 
 
+def computed_once(frame: DataFrame, name: str) -> DataFrame:
+    """Shield one column as `select_once` does. The table's other columns can still be pruned and filtered early."""
+    return frame.withColumn(name, F.explode(F.array(name)))
+
+
 def filled(*names: str) -> Column:
     """Whether none of the named columns is null. Unlike `dropna`, this condition reaches the file scan."""
     return reduce(and_, (F.col(name).isNotNull() for name in names))

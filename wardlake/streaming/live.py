@@ -19,6 +19,9 @@ CATCH_UP_BATCHES = 3
 
 _ROWS_PER_TASK = 16_000
 
+# By default, Spark silently skips a file that is a week older than the newest one that it has seen.
+_ANY_AGE = "36500d"
+
 
 class LiveTable(NamedTuple):
     """A stored table and the stream that keeps it current. Start `writer` with any trigger to run it for good."""
@@ -38,8 +41,8 @@ def live_path(lake: Lake, table: str) -> str:
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of the Parquet files that appear in a folder. Each file is read once."""
-    reader = spark.readStream.schema(schema)
+    """A stream of the rows of the Parquet files that appear in a folder. Each file is read once, however old it is."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
 
