@@ -144,7 +144,9 @@ class _Maker(random.Random):
         for record in records[: self.randrange(7)]:
             fields = [self.choice([record[name]] * 6 + ["null", "+7", "7.0", *_NAMES]) for name in names] + ["second"]
             writer.writerow(fields[: self.choice([2, 9, 9, 9])])
-        name = self.choice(["2026-03-14.csv"] * 6 + ["2026-03-15.csv"] * 3 + ["2026-02-30.csv", "2026-03-14.CSV", ".csv"])
+        name = self.choice(
+            ["2026-03-14.csv"] * 6 + ["2026-03-15.csv"] * 3 + ["2026-02-30.csv", "2026-03-14.CSV", ".csv"]
+        )
         ending = self.choice([""] * 8 + ['1,"cut off', "," * 12])
         return {
             "file_path": f"clinic {number}/lab_results_{name}",
@@ -164,7 +166,9 @@ class _Maker(random.Random):
         }
 
     def payload(self) -> dict:
-        oddities = [{}, {}, {"current_stock": "8"}, {"threshold": 1.5}, {"category": 7}, {"Drug_Id": 3, "more": {"a": []}}]
+        oddities = [
+            {}, {}, {"current_stock": "8"}, {"threshold": 1.5}, {"category": 7}, {"Drug_Id": 3, "more": {"a": []}}
+        ]
         records = [self.drug() | self.choice(oddities) for _ in range(self.randrange(5))]
         records += self.choice([[], [], [None, 4, "text", [], {}]])
         document = self.choice(

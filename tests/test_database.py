@@ -27,7 +27,9 @@ def database(spark) -> Iterator[Database]:
 
 def test_tables_land_unchanged_past_empty_and_absent_ones(spark, lake, database, awkward_dir, monkeypatch):
     monkeypatch.setattr(jdbc, "_ROWS_PER_CONNECTION", 100)
-    source = {name: Layer(spark, awkward_dir).read(name).drop("snapshot_date") for name in ("admissions", "bed_assignments")}
+    source = {
+        name: Layer(spark, awkward_dir).read(name).drop("snapshot_date") for name in ("admissions", "bed_assignments")
+    }
     for name, rows in {**source, "wards": spark.range(0)}.items():
         rows.write.jdbc(database.url, name)
     assert database.read("admissions").rdd.getNumPartitions() == database.max_connections
@@ -126,7 +128,9 @@ def test_the_daily_job_can_be_restarted_and_its_lake_serves_the_reports(
         refresh(TODAY)
     refresh(TODAY, "--output", tmp_path / "report.json")
 
-    counts = {(layer, table): n for layer, n, table in rows_of(formats.read_table(spark, str(tmp_path / "report.json")))}
+    counts = {
+        (layer, table): n for layer, n, table in rows_of(formats.read_table(spark, str(tmp_path / "report.json")))
+    }
     assert len(counts) == 25
     assert [counts[layer, "patients"] for layer in ("bronze", "silver")] == [2, 1]
     assert [counts[layer, "fact_lab_turnaround"] for layer in ("gold", "warehouse")] == [3, 1]

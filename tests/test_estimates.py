@@ -20,7 +20,8 @@ from wardlake.reports.beds_sql import WARD_STEPS
 from wardlake.reports.labs_sql import TIMED_LABS
 from wardlake.reports.pharmacy_sql import STOCK_STEPS
 
-TIMED_STAYS = f"(SELECT *, if(discharge_time >= admission_time, length_of_stay_hours, NULL) AS taken FROM ({FACT_ADMISSIONS}))"
+TIMED_STAYS = f"""(
+    SELECT *, if(discharge_time >= admission_time, length_of_stay_hours, NULL) AS taken FROM ({FACT_ADMISSIONS}))"""
 
 # All of a model's columns but the last, which is the prediction.
 HELD_OUT_ROWS = {
@@ -28,16 +29,19 @@ HELD_OUT_ROWS = {
         SELECT admission_id, ward_id, admission_time, taken AS actual_hours FROM {TIMED_STAYS}
         WHERE admission_time >= '2026-02-01'""",
     "predict_lab_turnaround": f"""
-        SELECT test_id, test_name, sample_time, taken AS actual_hours FROM {TIMED_LABS} WHERE sample_time >= '2026-02-15'""",
+        SELECT test_id, test_name, sample_time, taken AS actual_hours FROM {TIMED_LABS}
+        WHERE sample_time >= '2026-02-15'""",
     "predict_readmission": f"""
-        SELECT admission_id, patient_id, discharge_time, readmitted FROM {DISCHARGES} WHERE discharge_time >= '2026-01-10'""",
+        SELECT admission_id, patient_id, discharge_time, readmitted FROM {DISCHARGES}
+        WHERE discharge_time >= '2026-01-10'""",
     "forecast_ward_admissions": f"""
         SELECT w.ward_id, full_date, count(admission_date) AS actual_admissions
         FROM (SELECT ward_id, {days("'2026-03-01'", "'2026-03-14'")} AS full_date FROM ({DIM_WARD})) w
         LEFT JOIN ({FACT_ADMISSIONS}) a ON a.ward_id = w.ward_id AND admission_date = full_date
         WHERE w.ward_id IS NOT NULL GROUP BY ALL""",
     "forecast_drug_usage": f"""
-        SELECT drug_id, sum(if(snapshot_date BETWEEN '2026-03-09' AND '2026-03-15' AND fall > 0, fall, 0))::BIGINT AS actual_units
+        SELECT drug_id, sum(if(snapshot_date BETWEEN '2026-03-09' AND '2026-03-15' AND fall > 0, fall,
+            0))::BIGINT AS actual_units
         FROM {STOCK_STEPS} GROUP BY drug_id HAVING min(snapshot_date) <= '2026-03-08'""",
 }
 
@@ -73,7 +77,9 @@ def test_column_cardinalities(result_of, folder):
     estimates = rows_of(result_of("approx_column_cardinality", folder))
     assert len(estimates) == sum(len(pq.read_schema(f"{folder}/{table}.parquet")) for table in LARGE_TABLES)
     for table, name, values, distinct in estimates:
-        ((exact_values, exact_distinct),) = rows_of(run_sql(f"SELECT count({name}), count(DISTINCT {name}) FROM {table}", folder))
+        ((exact_values, exact_distinct),) = rows_of(
+            run_sql(f"SELECT count({name}), count(DISTINCT {name}) FROM {table}", folder)
+        )
         assert values == exact_values and is_near(distinct, exact_distinct)
 
 
@@ -89,8 +95,8 @@ def test_turnaround_percentiles(result_of, folder):
 
 
 def test_rolling_patients(result_of, folder):
-    visits = f"SELECT sample_time::DATE, patient_id FROM {TIMED_LABS} WHERE patient_id IS NOT NULL AND sample_time IS NOT NULL"
-    samples = rows_of(run_sql(visits, folder))
+    visits = run_sql(f"SELECT sample_time::DATE, patient_id FROM {TIMED_LABS}", folder)
+    samples = rows_of(visits.drop_null())
     estimates = rows_of(result_of("approx_rolling_patients", folder))
     assert [day for day, *_ in estimates] == sorted({day for day, _ in samples})
     for today, row_count, *patients in estimates:
@@ -107,7 +113,9 @@ def test_remaining_bed_hours_solve_their_equations(result_of, folder):
     for ward, *figures in wards:
         spent, following = zip(*((hours, next_ward) for at, hours, next_ward in steps if at == ward))
         onward = np.mean([remaining[next_ward] for next_ward in following])
-        assert figures == pytest.approx([len(spent), np.mean(spent), following.count(None) / len(spent), np.mean(spent) + onward])
+        assert figures == pytest.approx(
+            [len(spent), np.mean(spent), following.count(None) / len(spent), np.mean(spent) + onward]
+        )
 
 
 @pytest.mark.parametrize("job", HELD_OUT_ROWS)
@@ -145,8 +153,8 @@ def test_admission_forecasts_beat_last_week(result_of):
             AND admission_date = DATE '2026-02-22' + ((full_date - DATE '2026-03-01') % 7)::INT) AS last_week
         FROM result r)"""
     result = result_of("forecast_ward_admissions")
-    errors = f"SELECT sum((forecast - actual_admissions) ** 2) / sum((last_week - actual_admissions) ** 2) FROM {compared}"
-    assert scalar(errors, result=result) <= 1
+    errors = "sum((forecast - actual_admissions) ** 2) / sum((last_week - actual_admissions) ** 2)"
+    assert scalar(f"SELECT {errors} FROM {compared}", result=result) <= 1
     assert 0.7 <= scalar("SELECT sum(forecast) / sum(actual_admissions) FROM result", result=result) <= 1.3
 
 
@@ -156,7 +164,8 @@ def test_drug_forecasts_are_close(result_of):
 
 
 def later_by_a_day(column: str, cutoff: str) -> str:
-    return f"if({time_text(column)} >= '{cutoff}', ({time_text(column)} + INTERVAL 1 DAY)::VARCHAR, {column}) AS {column}"
+    moment = time_text(column)
+    return f"if({moment} >= '{cutoff}', ({moment} + INTERVAL 1 DAY)::VARCHAR, {column}) AS {column}"
 
 
 @pytest.mark.parametrize(
@@ -165,14 +174,20 @@ def later_by_a_day(column: str, cutoff: str) -> str:
         ("predict_length_of_stay", "admissions", later_by_a_day("discharge_time", "2026-02-01")),
         ("predict_lab_turnaround", "lab_results", later_by_a_day("completed_time", "2026-02-15")),
         ("forecast_ward_admissions", "admissions", later_by_a_day("admission_time", "2026-03-01")),
-        ("forecast_drug_usage", "pharmacy_inventory", "if(snapshot_date > '2026-03-08', 0, current_stock) AS current_stock"),
+        (
+            "forecast_drug_usage",
+            "pharmacy_inventory",
+            "if(snapshot_date > '2026-03-08', 0, current_stock) AS current_stock",
+        ),
     ],
     ids=["stays", "labs", "admissions", "drugs"],
 )
 def test_predictions_do_not_peek_at_the_future(result_of, tmp_path: Path, job, table, change):
     for name in {"patients", "wards", "admissions", "lab_results"} - {table}:
         shutil.copyfile(f"{sample_dir('sf0.01')}/{name}.parquet", tmp_path / f"{name}.parquet")
-    pq.write_table(run_sql(f"SELECT * REPLACE ({change}) FROM {table}", sample_dir("sf0.01")), tmp_path / f"{table}.parquet")
+    pq.write_table(
+        run_sql(f"SELECT * REPLACE ({change}) FROM {table}", sample_dir("sf0.01")), tmp_path / f"{table}.parquet"
+    )
     original, altered = result_of(job), result_of(job, str(tmp_path))
     actual = original.column_names[-2]
     assert rows_of(altered, actual) != rows_of(original, actual)

@@ -24,31 +24,74 @@ few_batches = settings(max_examples=8, deadline=None, database=None)
 @pytest.mark.parametrize(
     ("function", "data_type", "cases"),
     [
-        (text.strip, "string", {" a b\t": "a b", "\xa0é　": "é", "~": "~", "": "", None: None}),
-        (text.title_case, "string", {"x-ray": "X-Ray", "o'neil": "O'Neil", "20/120MG": "20/120Mg", "ICU": "Icu", None: None}),
+        (text.strip, "string", {" a b\t": "a b", "\xa0é\u3000": "é", "~": "~", "": "", None: None}),
+        (
+            text.title_case,
+            "string",
+            {"x-ray": "X-Ray", "o'neil": "O'Neil", "20/120MG": "20/120Mg", "ICU": "Icu", None: None},
+        ),
         (text.missing_to_null, "string", {"": None, "N/A": None, "#N/A N/A": None, " NA": " NA", "none": "none"}),
         (
             partial(numbers.coerce_int, low=0, high=1000),
             "string",
-            {"12.7": 12, "many": 0, None: 0, "-4": 0, "2000": 1000, "1e2": 100, "1e999": 0, "NaN": 0, "12d": 0, "0x10": 0},
+            {
+                "12.7": 12,
+                "many": 0,
+                None: 0,
+                "-4": 0,
+                "2000": 1000,
+                "1e2": 100,
+                "1e999": 0,
+                "NaN": 0,
+                "12d": 0,
+                "0x10": 0,
+            },
         ),
         (partial(numbers.clip, low=0, high=9), "int", {-1: 0, 5: 5, 10: 9, None: None}),
-        (numbers.plain_integer, "string", {"-07": -7, "+7": None, "7.0": None, " 7": None, "7\n": None, "9" * 20: None}),
+        (
+            numbers.plain_integer,
+            "string",
+            {"-07": -7, "+7": None, "7.0": None, " 7": None, "7\n": None, "9" * 20: None},
+        ),
         (rules.gender, "string", {" m ": "M", "f": "F", "male": "OTHER", None: "OTHER"}),
         (rules.triage_level, "string", {"1": "RED", "5.0": "BLUE", " 1": "UNKNOWN", "red": "UNKNOWN", "6": "UNKNOWN"}),
         (rules.triage_level, "double", {2.0: "ORANGE", 2.5: "UNKNOWN", None: "UNKNOWN"}),
-        (partial(rules.triage_level, accept_words=True), "string", {" Urgent ": "ORANGE", "BLUE": "BLUE", "3": "YELLOW"}),
+        (
+            partial(rules.triage_level, accept_words=True),
+            "string",
+            {" Urgent ": "ORANGE", "BLUE": "BLUE", "3": "YELLOW"},
+        ),
         (rules.result_category, "string", {"critical": "CRITICAL", "142": "OTHER", None: "OTHER"}),
         (rules.drug_category, "string", {" Vitamin": "SUPPLEMENT", "analgesics": "OTHER", None: "OTHER"}),
         (rules.ward_type, "string", {"General Ward": "EMERGENCY", "Maternity": "MATERNITY", "Pediatric ICU": "ICU"}),
-        (partial(rules.ward_type, whole_words=True), "string", {"General": "GENERAL", "(A&E)": "EMERGENCY", None: "GENERAL"}),
-        (rules.lab_test_type, "string", {"Blood Culture": "BLOOD_TEST", "Electrolytes": "ADVANCED_IMAGING", None: "OTHER"}),
+        (
+            partial(rules.ward_type, whole_words=True),
+            "string",
+            {"General": "GENERAL", "(A&E)": "EMERGENCY", None: "GENERAL"},
+        ),
+        (
+            rules.lab_test_type,
+            "string",
+            {"Blood Culture": "BLOOD_TEST", "Electrolytes": "ADVANCED_IMAGING", None: "OTHER"},
+        ),
         (rules.age_group, "int", {17: "0-18", 18: "19-30", 74: "61-75", 75: "75+", 99: "75+", 100: None, None: None}),
         (partial(rules.age_group, bands=[(le, 18, "minor")]), "int", {18: "minor", 19: None}),
         (rules.capacity_category, "int", {10: "SMALL", 11: "MEDIUM", 30: "MEDIUM", 31: "LARGE"}),
-        (rules.stay_category, "double", {0.99: "LESS_THAN_1_DAY", 1.0: "1-3_DAYS", 3.01: "4-7_DAYS", 14.01: "OVER_14_DAYS"}),
-        (rules.turnaround_category, "double", {-1.0: "PENDING", 0.0: "UNDER_1_HOUR", 4.0: "1-4_HOURS", 24.0: "12-24_HOURS"}),
-        (rules.stock_level_category, "double", {49.9: "CRITICAL", 50.0: "LOW", 80.0: "NORMAL", 120.0: "HIGH", None: "HIGH"}),
+        (
+            rules.stay_category,
+            "double",
+            {0.99: "LESS_THAN_1_DAY", 1.0: "1-3_DAYS", 3.01: "4-7_DAYS", 14.01: "OVER_14_DAYS"},
+        ),
+        (
+            rules.turnaround_category,
+            "double",
+            {-1.0: "PENDING", 0.0: "UNDER_1_HOUR", 4.0: "1-4_HOURS", 24.0: "12-24_HOURS"},
+        ),
+        (
+            rules.stock_level_category,
+            "double",
+            {49.9: "CRITICAL", 50.0: "LOW", 80.0: "NORMAL", 120.0: "HIGH", None: "HIGH"},
+        ),
         (times.date_key, "date", {date(2026, 2, 3): 20260203, None: None}),
         (times.financial_year, "date", {date(2025, 3, 31): 2024, date(2025, 4, 1): 2025}),
         (times.financial_quarter, "date", {date(2025, 3, 31): 3, date(2025, 4, 1): 4, date(2025, 7, 1): 1}),
@@ -113,7 +156,9 @@ def test_hours_become_decimals_with_exact_ties_away_from_zero(spark):
     seconds = [18 * odd for odd in range(-2001, 60_001, 2)]
     pairs = [(AS_OF, AS_OF + timedelta(seconds=count)) for count in seconds]
     amounts = evaluate(
-        spark, lambda a, b: times.hours_between(a, b).try_cast("decimal(10,2)"), "a timestamp_ntz, b timestamp_ntz", pairs
+        spark, lambda a, b: times.hours_between(a, b).try_cast(
+            "decimal(10,2)"
+        ), "a timestamp_ntz, b timestamp_ntz", pairs
     )
     assert amounts == [(Decimal(count) / 3600).quantize(Decimal("0.01"), ROUND_HALF_UP) for count in seconds]
 
@@ -145,17 +190,21 @@ def test_csv_splitting_agrees_with_the_standard_library(spark, pieces):
         return [record for record in records if record] if last == ["END"] else None
 
     def split(content):
-        return F.when(~csv_text.has_unclosed_quote(content), F.transform(csv_text.split_records(content), csv_text.split_fields))
+        return F.when(
+            ~csv_text.has_unclosed_quote(content), F.transform(csv_text.split_records(content), csv_text.split_fields)
+        )
 
     contents = ["".join(piece) for piece in pieces]
     assert evaluate(spark, split, "content string", contents) == [expected(content) for content in contents]
 
 
 def test_csv_splitting_copes_with_very_long_text(spark):
-    content = "﻿a,b\r\n" + '1,"x""\ny"\n' * 200_000 + '2,"' + 'z""' * 300_000 + '"'
+    content = "\ufeffa,b\r\n" + '1,"x""\ny"\n' * 200_000 + '2,"' + 'z""' * 300_000 + '"'
 
     def measure(value):
-        return F.struct(F.size(csv_text.split_records(value)), csv_text.has_unclosed_quote(value), csv_text.first_line(value))
+        return F.struct(
+            F.size(csv_text.split_records(value)), csv_text.has_unclosed_quote(value), csv_text.first_line(value)
+        )
 
     whole, cut = evaluate(spark, measure, "content string", [content, content[:-1]])
     assert list(whole.values()) == [200_002, False, "a,b"]

@@ -17,7 +17,9 @@ EARLIER = datetime(2026, 3, 14, 9)
 
 def test_payload_shapes_and_field_types(spark):
     bodies = {
-        '{"drugs": [{"drug_id": 1}, 5, {"drug_id": "2", "threshold": 3}]}': ("envelope", [(1, None), (None, None), (None, 3)]),
+        '{"drugs": [{"drug_id": 1}, 5, {"drug_id": "2", "threshold": 3}]}': (
+            "envelope", [(1, None), (None, None), (None, 3)]
+        ),
         ' [{"drug_id": 1.0, "threshold": 1e2}, {"DRUG_ID": 4}]\n': ("array", [(None, None), (None, None)]),
         '{"drug_id": 99999999999999999999, "threshold": -0}': ("object", [(None, 0)]),
         '{"drugs": []}': ("envelope", []),
@@ -42,7 +44,9 @@ def test_payloads_are_archived_and_only_their_dates_replaced(spark, lake, caplog
 
     again = [(5, AS_OF, '{"drug_id": 3}'), (6, EARLIER, "[]")]
     assert rows_of(ingest.land_pharmacy_payloads(lake.bronze, local_frame(spark, again, PAYLOADS)), "drug_id") == [(3,)]
-    assert rows_of(lake.bronze.read(ingest.PAYLOAD_ARCHIVE), "payload_id", "body") == [(1, envelope), (5, '{"drug_id": 3}')]
+    assert rows_of(
+        lake.bronze.read(ingest.PAYLOAD_ARCHIVE), "payload_id", "body"
+    ) == [(1, envelope), (5, '{"drug_id": 3}')]
     for file_format in ("parquet", "csv"):
         stored = formats.read_table(spark, lake.bronze.path(ingest.DRUG_RECORDS, file_format))
         assert rows_of(stored, "drug_id", "drug_name") == [(1, "Lumé, 5mg"), (3, None)]
@@ -75,7 +79,9 @@ def test_large_files_give_the_same_records(spark, awkward_dir):
 
 def test_a_tree_of_real_files_is_read_by_each_header(spark, lake, tmp_path):
     contents = {
-        "a/b c/lab_results_2026-03-01.csv": b"\xef\xbb\xbfTest ID,Result,Bench Note,file_date,x.y\r\n1, High ,smudged,0,7\r\n",
+        "a/b c/lab_results_2026-03-01.csv": (
+            b"\xef\xbb\xbfTest ID,Result,Bench Note,file_date,x.y\r\n1, High ,smudged,0,7\r\n"
+        ),
         "a/lab_results_2026-03-02.csv": b'result,test_id\n"two\nlines",2\ncaf\xe9,NA\n',
         "lab_results_2026-03-03.csv.tmp": b"test_id\n3\n",
     }
@@ -85,7 +91,7 @@ def test_a_tree_of_real_files_is_read_by_each_header(spark, lake, tmp_path):
         path.write_bytes(content)
     result = silver_labs_from_files(spark, lake.bronze.folder, str(tmp_path / "drop zone"), lake_root=lake.root)
     assert rows_of(result, "test_id", "result", "file_path", "file_date") == [
-        (None, "caf�", "a/lab_results_2026-03-02.csv", date(2026, 3, 2)),
+        (None, "caf\ufffd", "a/lab_results_2026-03-02.csv", date(2026, 3, 2)),
         (1, "high", "a/b c/lab_results_2026-03-01.csv", date(2026, 3, 1)),
         (2, "two\nlines", "a/lab_results_2026-03-02.csv", date(2026, 3, 2)),
     ]

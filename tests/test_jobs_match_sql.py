@@ -47,7 +47,9 @@ def test_job_matches_its_sql(runs, job):
     assert_same_rows(results[job].result(), run_sql(sql_of(job), folder))
 
 
-@pytest.mark.parametrize("other", [{"a": [1.0, 2.1]}, {"a": [1.0]}, {"a": [1.0, None]}, {"a": [1, 2]}, {"b": [1.0, 2.0]}])
+@pytest.mark.parametrize(
+    "other", [{"a": [1.0, 2.1]}, {"a": [1.0]}, {"a": [1.0, None]}, {"a": [1, 2]}, {"b": [1.0, 2.0]}]
+)
 def test_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same_rows(pa.table({"a": [2.0, 1.0]}), pa.table(other))

@@ -38,7 +38,9 @@ def test_missing_and_unreadable_sources_stop_no_other(spark, tmp_path):
 def test_repeated_and_missing_patient_ids_are_reported(spark, tmp_path, caplog):
     caplog.set_level("INFO", "wardlake")
     ids = [1, 1, None, None, None]
-    write_table(tmp_path, "patients", [{"row_seq": n, "patient_id": i, "snapshot_date": TODAY} for n, i in enumerate(ids)])
+    write_table(
+        tmp_path, "patients", [{"row_seq": n, "patient_id": i, "snapshot_date": TODAY} for n, i in enumerate(ids)]
+    )
     assert silver.silver_patients(spark, tmp_path).count() == 2
     assert "3 repeated rows removed, 3 rows without an id" in caplog.text
 
@@ -124,13 +126,19 @@ def test_the_warehouse_serves_its_view_and_survives_reloading_and_recreating(spa
     assert_same_rows(warehouse.load_warehouse(Run(spark, awkward_dir, lake.root), tables), loaded)
     described = warehouse.warehouse_create_schema(spark, awkward_dir, lake_root=lake.root).toArrow()
 
-    assert_same_rows(spark.sql(f"SELECT * FROM {tables.database}.v_daily_admissions"), run_sql(DAILY_ADMISSIONS, awkward_dir))
+    assert_same_rows(
+        spark.sql(f"SELECT * FROM {tables.database}.v_daily_admissions"), run_sql(DAILY_ADMISSIONS, awkward_dir)
+    )
     stock_ids = rows_of(tables.table("fact_pharmacy_stock"), "stock_id")
     assert stock_ids == [(n + 1,) for n in range(lake.facts.read("fact_pharmacy_stock").count())]
     assert rows_of(described, "table_name", "position", "column_name", "data_type") == sorted(
-        (name, position, *column) for name in WAREHOUSE_TABLES for position, column in enumerate(tables.table(name).dtypes, 1)
+        (name, position, *column) for name in WAREHOUSE_TABLES for position, column in enumerate(
+            tables.table(name).dtypes, 1
+        )
     )
-    assert {name for name, in_gold in rows_of(described, "column_name", "in_gold") if not in_gold} == {"created_at", "stock_id"}
+    assert {
+        name for name, in_gold in rows_of(described, "column_name", "in_gold") if not in_gold
+    } == {"created_at", "stock_id"}
     assert ("test_name", 200, 201) in rows_of(described, "column_name", "max_length", "longest_text")
 
 

@@ -51,14 +51,18 @@ def test_first_per_key_keeps_whole_rows_whatever_the_partitioning(spark, partiti
     frame = local_frame(spark, rows, "key int, seq int, value string").repartition(partitions)
     assert rows_of(dedup.first_per_key(frame, ["key"], ["seq"])) == [(None, 4, "z"), (1, 2, None), (2, 7, "only")]
     assert rows_of(dedup.first_per_key(frame.drop("seq"), ["key"], [])) == [(None, "b"), (1, None), (2, "only")]
-    assert rows_of(dedup.greatest_per_key(frame, ["key"], ["value"])) == [(None, 4, "z"), (1, 9, "late"), (2, 7, "only")]
+    assert rows_of(
+        dedup.greatest_per_key(frame, ["key"], ["value"])
+    ) == [(None, 4, "z"), (1, 9, "late"), (2, 7, "only")]
 
 
 @pytest.mark.parametrize("sliced", [False, True])
 def test_running_measures(request, spark, rng, sliced):
     if sliced:
         request.getfixturevalue("small_slices")
-    rows = [(rng.choice([None, hot_key(rng)]), at, rng.choice([None, *range(9)])) for at in rng.sample(range(9999), 900)]
+    rows = [
+        (rng.choice([None, hot_key(rng)]), at, rng.choice([None, *range(9)])) for at in rng.sample(range(9999), 900)
+    ]
     value = F.col("value")
     result = ordered.with_preceding(
         local_frame(spark, rows, "key int, at int, value int"),
@@ -88,16 +92,22 @@ def test_percentiles_agree_with_numpy(spark, rng):
     def some_value() -> float | None:
         return rng.choice([None, 0.0, 2.5, rng.gauss(0, 50), rng.uniform(2.5, 2.501)])
 
-    rows = [(rng.choice([None, 1, 1, 2]), some_value()) for _ in range(3000)] + [(3, None), (4, -7.0), (5, 1.0), (5, 900.0)]
+    rows = [
+        (rng.choice([None, 1, 1, 2]), some_value()) for _ in range(3000)
+    ] + [(3, None), (4, -7.0), (5, 1.0), (5, 900.0)]
     fractions = {"p0": 0.0, "p50": 0.5, "p90": 0.9, "p100": 1.0}
     result = quantiles.summarize_with_percentiles(
-        local_frame(spark, rows, "key int, value double"), ["key"], F.col("value"), fractions, {"positive": F.col("value") > 0}
+        local_frame(
+            spark, rows, "key int, value double"
+        ), ["key"], F.col("value"), fractions, {"positive": F.col("value") > 0}
     ).collect()
     assert len(result) == 6
     for line in result:
         group = [value for key, value in rows if key == line.key]
         values = [value for value in group if value is not None]
-        assert (line.row_count, line.value_count, line.positive) == (len(group), len(values), sum(v > 0 for v in values))
+        assert (line.row_count, line.value_count, line.positive) == (
+            len(group), len(values), sum(v > 0 for v in values)
+        )
         expected = [np.mean(values), *np.quantile(values, list(fractions.values()))] if values else [None] * 5
         assert [line[name] for name in ["mean", *fractions]] == pytest.approx(expected)
 
@@ -117,7 +127,9 @@ def test_next_event(spark, rng, small_slices):
         "at",
         "happened",
     )
-    expected = [(key, at, min((t for k, t in events if k == key and t >= at), default=None)) for key, at in sorted(probes)]
+    expected = [
+        (key, at, min((t for k, t in events if k == key and t >= at), default=None)) for key, at in sorted(probes)
+    ]
     assert rows_of(result) == expected
 
 
@@ -131,14 +143,18 @@ def test_greatest_covering_span(spark, rng, small_slices):
         "at",
         "value",
     )
-    expected = [(key, at, max((v for k, a, b, v in spans if k == key and a <= at <= b), default=None)) for key, at in probes]
+    expected = [
+        (key, at, max((v for k, a, b, v in spans if k == key and a <= at <= b), default=None)) for key, at in probes
+    ]
     assert rows_of(result) == [(None, datetime(1970, 1, 1), None), (-1, None, None), *expected]
 
 
 @pytest.mark.parametrize("max_direct_spans", [0, 4, 1000])
 def test_events_in_spans(spark, rng, small_slices, max_direct_spans):
     spans = [(hot_key(rng), some_time(rng), some_time(rng)) for _ in range(250)]
-    events = [(hot_key(rng), some_time(rng), rng.choice([None, some_time(rng)]), rng.random() < 0.3) for _ in range(800)]
+    events = [
+        (hot_key(rng), some_time(rng), rng.choice([None, some_time(rng)]), rng.random() < 0.3) for _ in range(800)
+    ]
     result = intervals.summarize_events_in_spans(
         local_frame(spark, spans + spans[:9], "key int, start timestamp_ntz, end timestamp_ntz"),
         local_frame(spark, events, "key int, began timestamp_ntz, finished timestamp_ntz, urgent boolean"),
@@ -168,7 +184,9 @@ def test_components_of_a_long_chain_a_large_group_and_loners(spark, rng):
 @pytest.mark.parametrize("max_dense_states", [0, 10])
 def test_expected_totals_with_a_loop(spark, max_dense_states):
     steps = [(1, 2, 4.0), (1, None, 6.0), (2, 2, 2.0), *[(2, None, 2.0)] * 99, (3, 1, 0.0)]
-    result = chains.expected_totals(local_frame(spark, steps, "state int, next_state int, amount double"), max_dense_states)
+    result = chains.expected_totals(
+        local_frame(spark, steps, "state int, next_state int, amount double"), max_dense_states
+    )
     looping = 2 / 0.99
     assert rows_of(result, "state", "visits", "mean_amount", "exit_share", "expected_total") == [
         (1, 2, 5.0, 0.5, pytest.approx(5 + looping / 2, rel=1e-12)),

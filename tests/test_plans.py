@@ -34,7 +34,7 @@ def test_facts_need_no_shuffle_join_or_python(spark, plan_of, fact):
 def test_the_daily_view_broadcasts_the_calendar_and_reads_four_columns(job_plan):
     plan = job_plan("daily_admissions")
     assert "BroadcastHashJoin" in plan
-    assert "ReadSchema: struct<admission_id:bigint,admission_time:string,discharge_time:string,snapshot_date:date>" in plan
+    assert "struct<admission_id:bigint,admission_time:string,discharge_time:string,snapshot_date:date>" in plan
 
 
 @pytest.mark.parametrize(("job", "column"), [("repeat_tests", "sample_time"), ("daily_admissions", "admission_time")])

@@ -51,18 +51,37 @@ def test_file_order_decides_the_first_row_where_no_order_was_recorded(spark, lak
 
 @pytest.mark.parametrize("file_format", formats.FORMATS)
 def test_values_survive_every_format(spark, lake, file_format):
-    texts = [None, "", "NA", " NA", " pad\t", 'a "b", c', '"', '""', "x\ny", "x\r\ny", "x\ry", "\n", "\\", '\\"', "#c", "岚\xa0"]
+    texts = [
+        None,
+        "",
+        "NA",
+        " NA",
+        " pad\t",
+        'a "b", c',
+        '"',
+        '""',
+        "x\ny",
+        "x\r\ny",
+        "x\ry",
+        "\n",
+        "\\",
+        '\\"',
+        "#c",
+        "岚\xa0",
+    ]
     rows = [(text, n, datetime(2026, 3, 8, 2, 30, 0, n), MONDAY) for n, text in enumerate(texts)]
     frame = local_frame(spark, rows, "text string, n bigint, at timestamp_ntz, day date")
     stored = lake.bronze.overwrite("things", frame, file_format)
     lost = ("", "NA") if file_format == "csv" else ()
-    assert rows_of(stored, "n", "text", "at", "day") == [(n, None if text in lost else text, at, day) for text, n, at, day in rows]
+    assert rows_of(stored, "n", "text", "at", "day") == [
+        (n, None if text in lost else text, at, day) for text, n, at, day in rows
+    ]
 
 
 def test_the_format_comes_from_the_argument_or_the_extension(spark, tmp_path):
     for name in ("wards.CSV", "wards.txt"):
-        (tmp_path / name).write_text("ward_id,ward_name\n1,N/A\n2,Icu\n")
-    expected = [(1, None), (2, "Icu")]
+        (tmp_path / name).write_text("ward_id,ward_name,beds\n1,N/A,2.5\nNA,Icu,8\n")
+    expected = [(None, "Icu", 8.0), (1, None, 2.5)]
     assert rows_of(formats.read_table(spark, str(tmp_path / "wards.CSV"))) == expected
     assert rows_of(formats.read_table(spark, str(tmp_path / "wards.txt"), "csv")) == expected
     with pytest.raises(ValueError, match="format"):

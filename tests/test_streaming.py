@@ -10,9 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import TODAY, assert_same_rows, files_under, run_sql
+from tests.support import AS_OF, TODAY, assert_same_rows, files_under, run_sql
 from wardlake.jobs import JOBS
+from wardlake.sources.lab_files import check_files, file_records, read_drop_folder
 from wardlake.streaming import live, live_sql
+from wardlake.streaming.labs import live_lab_fact
+from wardlake.tables.gold import lab_turnaround_fact
+from wardlake.tables.silver import clean_labs
 
 STREAMED_TABLES = {
     "stream_lab_fact": ["lab_results"],
@@ -72,3 +76,15 @@ def test_late_files_and_a_crash_lose_and_repeat_nothing(spark, lake, awkward_dir
     assert files_under(lake.root) == files
     if job == "stream_lab_file_drops":
         assert lake.bronze.read("lab_results").count() == sum(expected["row_count"].to_pylist())
+
+
+def test_csv_files_of_any_layout_reach_the_lab_fact_once(spark, lake, tmp_path):
+    def cleaned(streaming: bool):
+        return clean_labs(file_records(check_files(read_drop_folder(spark, tmp_path / "drops", streaming))), AS_OF)
+
+    (tmp_path / "drops").mkdir()
+    for day, content in enumerate(["test_id,result\n1,Normal\n1,Normal\n", "Test Name,Test ID\nknee MRI,2\n"], 1):
+        (tmp_path / "drops" / f"lab_results_2026-03-0{day}.csv").write_text(content)
+        fact = live_lab_fact(cleaned(streaming=True), lake, AS_OF).catch_up()
+    assert fact.count() == 3
+    assert_same_rows(fact, lab_turnaround_fact(cleaned(streaming=False), AS_OF, keep=["file_date"]))

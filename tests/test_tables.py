@@ -36,7 +36,8 @@ def test_a_source_keeps_its_own_ward_types(spark):
 
 def test_typed_times_are_taken_as_utc(spark):
     bronze = spark.sql(
-        "SELECT TIMESTAMP '2026-03-08 02:30:00Z' AS admission_time, TIMESTAMP_NTZ '2026-03-09 02:24:00' AS discharge_time"
+        "SELECT TIMESTAMP '2026-03-08 02:30:00Z' AS admission_time, "
+        "TIMESTAMP_NTZ '2026-03-09 02:24:00' AS discharge_time"
     )
     stay = gold.admissions_fact(silver.clean_admissions(bronze, AS_OF), AS_OF)
     assert rows_of(stay, "admission_time", "length_of_stay_hours", "length_of_stay_days", "stay_category") == [
@@ -45,7 +46,9 @@ def test_typed_times_are_taken_as_utc(spark):
 
 
 def test_panel_rows_alone_get_no_turnaround_and_the_absent_key(spark):
-    bronze = local_frame(spark, [(1, "Ferritin", "2026-03-01")], "lab_result_id int, test_type string, completed_time string")
+    bronze = local_frame(
+        spark, [(1, "Ferritin", "2026-03-01")], "lab_result_id int, test_type string, completed_time string"
+    )
     fact = gold.lab_turnaround_fact(silver.clean_labs(bronze, AS_OF), AS_OF)
     assert fact.columns == ["completed_date", "completed_date_id", "completed_time", "fact_loaded_at"]
     assert rows_of(conform.require_key(fact, "test_id"), "test_id") == [(-1,)]
@@ -57,8 +60,12 @@ def test_the_calendar_around_a_leap_day(spark):
 
 
 def test_conforming_orders_casts_and_fills_columns(spark):
-    target = StructType.fromDDL("ward_id bigint, share decimal(10,2), is_active boolean, note string, created_at timestamp_ntz")
-    rows = local_frame(spark, [("x", 1.005, 1), ("x", float("nan"), 2), ("x", 1e9, 3)], "extra string, share double, ward_id int")
+    target = StructType.fromDDL(
+        "ward_id bigint, share decimal(10,2), is_active boolean, note string, created_at timestamp_ntz"
+    )
+    rows = local_frame(
+        spark, [("x", 1.005, 1), ("x", float("nan"), 2), ("x", 1e9, 3)], "extra string, share double, ward_id int"
+    )
     assert conform.schema_drift(rows.columns, target) == (["extra"], ["is_active", "note", "created_at"])
     assert rows_of(conform.conform(rows, target, WAREHOUSE_TABLES["dim_ward"], AS_OF)) == [
         (1, Decimal("1.01"), True, None, AS_OF),

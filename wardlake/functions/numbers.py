@@ -16,9 +16,9 @@ def clip(value: Column, low: float, high: float) -> Column:
 
 def coerce_int(text: Column, low: int, high: int) -> Column:
     """Read a decimal number, clip it and drop its fraction. Anything but a finite number counts as 0."""
-    number = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    number = F.regexp_substr(text, F.lit(_DECIMAL_NUMBER)).try_cast("double")
     finite = F.when(F.abs(number) < float("inf"), number).otherwise(0.0)
-    return clip(finite, low, high).cast("int")
+    return F.least(F.greatest(finite, F.lit(low)), F.lit(high)).cast("int")
 
 
 def plain_integer(text: Column) -> Column:

@@ -18,10 +18,14 @@ EXPIRY_WARNING_DAYS = 30
 # The genders that are kept as recorded.
 GENDERS = ("M", "F")
 
-# The colours of triage levels 1 to 5, and the words that staff write instead of the digits.
-TRIAGE_COLOURS = ("RED", "ORANGE", "YELLOW", "GREEN", "BLUE")
+# The colours of the five triage levels, and the words that staff write instead of the digits.
+TRIAGE_LEVELS = {"1": "RED", "2": "ORANGE", "3": "YELLOW", "4": "GREEN", "5": "BLUE"}
 TRIAGE_WORDS = {
-    **{colour.lower(): colour for colour in TRIAGE_COLOURS},
+    "red": "RED",
+    "orange": "ORANGE",
+    "yellow": "YELLOW",
+    "green": "GREEN",
+    "blue": "BLUE",
     "critical": "RED",
     "urgent": "ORANGE",
     "semi-urgent": "YELLOW",
@@ -93,7 +97,7 @@ def gender(text: Column) -> Column:
 def triage_level(level: Column, accept_words: bool = False) -> Column:
     """The colour of a level written as `3` or `3.0`. With `accept_words`, colour and urgency words count too."""
     text = level.cast("string")
-    digits = {f"{rank}{tail}": colour for rank, colour in enumerate(TRIAGE_COLOURS, 1) for tail in ("", ".0")}
+    digits = TRIAGE_LEVELS | {f"{digit}.0": colour for digit, colour in TRIAGE_LEVELS.items()}
     if accept_words:
         return map_values(tidy_lower(text), digits | TRIAGE_WORDS, UNKNOWN)
     return map_values(text, digits, UNKNOWN)

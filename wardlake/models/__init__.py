@@ -1 +1 @@
-"""Predictions and forecasts for planning. Each learns from the time before a cut-off and is tested on the time after."""
+"""Predictions and forecasts for planning. Each learns from the time before a cut-off and is tested after it."""

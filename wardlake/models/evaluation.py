@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.session import local_frame
 from wardlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -29,14 +30,17 @@ def error_scores(rows: DataFrame, actual: str, **predictions: Column) -> Scores:
 def risk_scores(rows: DataFrame, outcome: str) -> Scores:
     """The area under the ROC curve of `risk`, and its mean beside the observed share of the outcome."""
     labelled = rows.select("risk", F.col(outcome).cast("double").alias("label"))
-    scores = labelled.agg(F.count("*").alias("rows"), F.avg("risk").alias("mean_risk"), F.avg("label").alias("observed_share"))
+    scores = labelled.selectExpr("count(*) AS rows", "avg(risk) AS mean_risk", "avg(label) AS observed_share")
     summary = scores.first().asDict()
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled) if summary["rows"] else None
     return {**summary, "area_under_roc": area}
 
 
 def publish(lake: Lake, name: str, predictions: DataFrame, score: Callable[[DataFrame], Scores]) -> DataFrame:
-    """Store predictions under `gold/predictions`, log how they did on the held-out rows, and return them."""
-    stored = lake.layer("gold/predictions").overwrite(name, predictions)
-    log.info("%s on the held-out rows: %s", name, score(stored))
+    """Store predictions under `gold/predictions`, with their held-out scores beside them, and return them."""
+    layer = lake.layer("gold/predictions")
+    stored = layer.overwrite(name, predictions)
+    scores = score(stored)
+    layer.overwrite(f"{name}_scores", local_frame(lake.spark, scores.items(), "score string, value double").coalesce(1))
+    log.info("%s on the held-out rows: %s", name, scores)
     return stored

@@ -79,7 +79,8 @@ def forecast_drug_usage(
         sum_or_zero(F.when(age.between(1, days), use)).alias("baseline"),
         F.bool_or(is_past).alias("has_history"),
     )
-    return _publish(run, "drug_usage", forecasts.where("has_history").drop("has_history"), "actual_units", "forecast_units")
+    known = forecasts.where("has_history").drop("has_history")
+    return _publish(run, "drug_usage", known, "actual_units", "forecast_units")
 
 
 def _publish(run: Run, name: str, forecasts: DataFrame, actual: str, forecast: str) -> DataFrame:

@@ -15,7 +15,7 @@ from wardlake.operators.joins import lookup
 from wardlake.plans.run import Run
 from wardlake.reports.admissions import flag_readmissions
 from wardlake.reports.labs import delivering_lab, technician
-from wardlake.session import concurrently
+from wardlake.session import side_by_side
 from wardlake.sources.lake import Lake
 from wardlake.sources.storage import cut_lineage
 from wardlake.tables.silver import clean_admissions, clean_labs, completed_stay_hours
@@ -125,8 +125,12 @@ def _release(
     lake: Lake, name: str, model: PipelineModel, predictions: DataFrame, score: Callable[[DataFrame], Scores]
 ) -> DataFrame:
     """Save a model while its predictions are being published."""
-    steps = [lambda: model.write().overwrite().save(_model_path(lake, name)), lambda: publish(lake, name, predictions, score)]
-    return concurrently(lake.spark, lambda step: step(), steps)[-1]
+    _, published = side_by_side(
+        lake.spark,
+        lambda: model.write().overwrite().save(_model_path(lake, name)),
+        lambda: publish(lake, name, predictions, score),
+    )
+    return published
 
 
 def _model_path(lake: Lake, name: str) -> str:

@@ -20,7 +20,9 @@ def expected_totals(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES)
     `steps` has one row per visit: its `state`, its `amount` and the `next_state`, which is null for the last
     visit of a path. The result has each state's `visits`, `mean_amount`, `exit_share` and `expected_total`.
     """
-    moves = cut_lineage(steps.groupBy("state", "next_state").agg(F.count("*").alias("n"), F.sum("amount").alias("amount")))
+    moves = cut_lineage(
+        steps.groupBy("state", "next_state").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+    )
     states = moves.groupBy("state").agg(
         F.sum("n").alias("visits"),
         (F.sum("amount") / F.sum("n")).alias("mean_amount"),
@@ -47,9 +49,7 @@ def _solve(moves: list[Row]) -> list[tuple]:
 def _iterate(moves: DataFrame, states: DataFrame) -> DataFrame:
     """Add one more step of every path per pass, until the share of paths that are still going is negligible."""
     weighted = cut_lineage(
-        lookup(moves, states, "state").select(
-            "state", "next_state", (F.col("n") / F.col("visits")).alias("p"), (F.col("amount") / F.col("visits")).alias("own")
-        )
+        lookup(moves, states, "state").selectExpr("state", "next_state", "n / visits AS p", "amount / visits AS own")
     )
     totals = states.select("state", F.lit(0.0).alias("expected_total"), F.lit(1.0).alias("going"))
     while not totals.where(F.col("going") > _NEGLIGIBLE_SHARE).isEmpty():

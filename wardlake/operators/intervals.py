@@ -50,8 +50,9 @@ def with_greatest_covering(probes: DataFrame, spans: DataFrame, key: str, probe_
         union_by_name([halves.withColumn("_is_probe", F.lit(False)), visits.withColumn("_is_probe", F.lit(True))])
         .withColumn("_block", F.call_function("shiftright", at, F.col("_level")))
         .withColumn("_at", F.when(F.col("_block") % 2 == 0, at).otherwise(-at))
+        .transform(cut_lineage)
     )
-    swept = with_preceding(cut_lineage(rows), [key, "_level", "_block"], ["_at", "_is_probe"], _best=highest(F.col(value)))
+    swept = with_preceding(rows, [key, "_level", "_block"], ["_at", "_is_probe"], _best=highest(F.col(value)))
     return swept.where("_is_probe").groupBy(*probes.columns).agg(F.max("_best").alias(value))
 
 
@@ -68,8 +69,8 @@ def summarize_events_in_spans(
     counted = cut_lineage(lookup(distinct, distinct.groupBy(key).agg(F.count("*").alias("_spans")), key))
     is_busy = F.col("_spans") > max_direct_spans
 
-    pairs = lookup(events, counted.where(~is_busy), key, "inner").where(F.col("began").between(F.col("start"), F.col("end")))
-    direct = pairs.select(
+    pairs = lookup(events, counted.where(~is_busy), key, "inner")
+    direct = pairs.where(F.col("began").between(F.col("start"), F.col("end"))).select(
         *identity,
         F.lit(1).alias("event_count"),
         F.col("began").alias("first_event"),
@@ -88,7 +89,9 @@ def summarize_events_in_spans(
     return summary.withColumn("first_event", F.when(F.col("event_count") > 0, F.col("first_event")))
 
 
-def _sweep_spans(spans: DataFrame, events: DataFrame, key: str, identity: Sequence[str], flags: Sequence[str]) -> DataFrame:
+def _sweep_spans(
+    spans: DataFrame, events: DataFrame, key: str, identity: Sequence[str], flags: Sequence[str]
+) -> DataFrame:
     """Signed parts of each span's summary: what began from its start on, less what began after its end."""
     sign, is_event = F.col("_sign"), F.col("_sign") == 0
     both_edges = F.array(

@@ -29,3 +29,9 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     if head.num_rows > max_rows:
         return frame
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+
+
+def with_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key, null included, occurs in `batch`. A small batch costs no shuffle."""
+    keys = broadcast_if_small(batch.select(F.col(key).alias("_key")).distinct())
+    return table.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")

@@ -64,7 +64,7 @@ def with_preceding(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     if in_large_group is None:
         before = _rows_before(keys, order)
         return frame.withColumns(
-            {name: merge(F.lit(None), fold(value).over(before)) for name, (value, fold, merge) in measures.items()}
+            {name: m.merge(F.lit(None), m.fold(m.value).over(before)) for name, m in measures.items()}
         )
 
     # A random draw lets even identical rows fall into different slices. It is stored, so that every later pass
@@ -78,10 +78,8 @@ def with_preceding(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     carries = _carries(_with_slice(placed.where(cuts.in_cut_group), cuts), keys, measures)
     sliced = _with_slice(placed, cuts).withColumn("_part", F.struct(*keys, "_slice"))
     within = _rows_before([*keys, "_slice"], order)
-    return sliced.join(F.broadcast(carries), "_part", "left").select(
-        *frame.columns,
-        *(merge(F.col("_carry")[name], fold(value).over(within)).alias(name) for name, (value, fold, merge) in measures.items()),
-    )
+    merged = (m.merge(F.col("_carry")[name], m.fold(m.value).over(within)).alias(name) for name, m in measures.items())
+    return sliced.join(F.broadcast(carries), "_part", "left").select(*frame.columns, *merged)
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:

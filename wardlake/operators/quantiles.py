@@ -60,14 +60,16 @@ def summarize_with_percentiles(
     wanted_bins = broadcast_if_small(bins.where(is_wanted | (F.col("value_count") == 0)).drop("_size"))
 
     smaller_in_bin = F.sum("_size").over(Window.partitionBy(*keys, "_bin").orderBy(number)) - F.col("_size")
+    carried = [F.max(name).alias(name) for name in totals if name != "value_count"]
     values = (
         rows.select(*keys, "_bin", number, cell)
         .join(wanted_bins, "_cell")
-        .groupBy(*keys, *totals, "_bin", "_rank", number)
-        .agg(F.count("*").alias("_size"))
+        .groupBy(*keys, "value_count", "_bin", "_rank", number)
+        .agg(F.count("*").alias("_size"), *carried)
         .withColumn("_rank", F.col("_rank") + smaller_in_bin)
     )
-    summary = values.groupBy(*keys, *totals).agg(*(_value_at(at).alias(name) for name, at in positions.items()))
+    picked = [_value_at(position).alias(name) for name, position in positions.items()]
+    summary = values.groupBy(*keys, "value_count").agg(*carried, *picked)
     return summary.withColumn("mean", F.try_divide("_sum", "value_count")).drop("_sum")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.operators.columns import parse_times, union_by_name
+from wardlake.operators.columns import filled, parse_times, union_by_name
 from wardlake.plans.run import Run
 from wardlake.session import local_frame
 from wardlake.sources.lake import SNAPSHOT_DATE, Lake, with_landing_order
@@ -40,7 +40,7 @@ def merge_snapshot(stored: DataFrame, snapshot: DataFrame, day: date) -> DataFra
     Both sides meet in a single aggregate rather than a join, so repeated ids are reduced before the shuffle.
     """
     version = F.struct(*_ADMISSION_VERSION)
-    incoming = parse_times(snapshot.where(F.col("admission_id").isNotNull()), "admission_time", "discharge_time")
+    incoming = parse_times(snapshot.where(filled("admission_id")), "admission_time", "discharge_time")
     sides = union_by_name(
         [
             stored.select("admission_id", version.alias("old"), "first_seen", "last_seen", "change_count"),
@@ -81,11 +81,12 @@ def patient_history(spark: SparkSession, bronze_dir: str, **options) -> DataFram
     snapshots = with_landing_order(Run(spark, bronze_dir, **options).bronze.read("patients"))
     days = snapshot_dates(snapshots)
     successors = local_frame(spark, zip(days, [*days[1:], None]), f"{SNAPSHOT_DATE} date, next_date date")
-    daily = standardize_patients(first_landed(snapshots.where(F.col("patient_id").isNotNull()), "patient_id", SNAPSHOT_DATE))
+    daily = standardize_patients(first_landed(snapshots.where(filled("patient_id")), "patient_id", SNAPSHOT_DATE))
 
     timeline = Window.partitionBy("patient_id").orderBy(SNAPSHOT_DATE)
     attributes = F.struct(*_PATIENT_ATTRIBUTES)
-    continues = (F.lag("next_date").over(timeline) == F.col(SNAPSHOT_DATE)) & (F.lag(attributes).over(timeline) == attributes)
+    was_present = F.lag("next_date").over(timeline) == F.col(SNAPSHOT_DATE)
+    continues = was_present & (F.lag(attributes).over(timeline) == attributes)
     return (
         daily.join(F.broadcast(successors), SNAPSHOT_DATE)
         .withColumn("starts_version", F.when(continues, 0).otherwise(1))

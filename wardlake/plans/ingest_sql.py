@@ -5,8 +5,10 @@ PARSED_PAYLOADS = """(
         CASE shape WHEN 'envelope' THEN json_extract(doc, '$.drugs[*]') WHEN 'array' THEN json_extract(doc, '$[*]')
             WHEN 'object' THEN [doc] ELSE [] END AS records
     FROM (
-        SELECT *, CASE WHEN json_type(doc) = 'ARRAY' THEN 'array' WHEN json_type(doc, '$.drugs') = 'ARRAY' THEN 'envelope'
-            WHEN json_type(doc) = 'OBJECT' AND NOT json_exists(doc, '$.drugs') THEN 'object' ELSE 'unreadable' END AS shape
+        SELECT *, CASE WHEN json_type(doc) = 'ARRAY' THEN 'array'
+            WHEN json_type(doc, '$.drugs') = 'ARRAY' THEN 'envelope'
+            WHEN json_type(doc) = 'OBJECT' AND NOT json_exists(doc, '$.drugs') THEN 'object'
+            ELSE 'unreadable' END AS shape
         FROM (SELECT *, try_cast(body AS JSON) AS doc FROM pharmacy_payloads)))"""
 
 

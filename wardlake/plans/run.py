@@ -95,11 +95,16 @@ class Run:
         """Whether anything has landed for a silver table."""
         return any(map(self.bronze.has, SILVER_TABLES[name].sources))
 
+    def increments(self, name: str) -> dict[str, DataFrame]:
+        """The landed bronze tables that feed an incremental silver table. It is an error if there is none."""
+        sources = SILVER_TABLES[name].sources
+        return {table: self.bronze.read_spread(table) for table in self.bronze.existing(sources) or sources}
+
     def source(self, name: str) -> DataFrame:
         """The bronze rows from which a silver table is made."""
         table = SILVER_TABLES[name]
         if table.incremental:
-            return union_by_name(map(self.bronze.read_spread, self.bronze.existing(table.sources) or table.sources))
+            return union_by_name(self.increments(name).values())
         snapshot = self.newest(*table.sources)
         return with_landing_order(snapshot) if table.ordered else snapshot
 

@@ -30,7 +30,8 @@ def tidy_patients(rows: str) -> str:
 def timed_admissions(rows: str) -> str:
     """Admission rows with their times read."""
     return f"""(
-        SELECT * REPLACE ({time_text("admission_time")} AS admission_time, {time_text("discharge_time")} AS discharge_time)
+        SELECT * REPLACE ({time_text("admission_time")} AS admission_time,
+            {time_text("discharge_time")} AS discharge_time)
         FROM {rows})"""
 
 

@@ -40,7 +40,11 @@ def take_inventory(layer: Layer, tables: Sequence[str]) -> DataFrame:
             files.groupBy(*files.columns)
             .count()
             .groupBy(F.lit(table).alias("table_name"), "folder_date")
-            .agg(F.sum("count").alias("row_count"), F.count("*").alias("file_count"), F.sum("file_size").alias("size_bytes"))
+            .agg(
+                F.sum("count").alias("row_count"),
+                F.count("*").alias("file_count"),
+                F.sum("file_size").alias("size_bytes"),
+            )
         )
 
     stored = concurrently(layer.spark, folders, layer.existing(tables))

@@ -4,7 +4,8 @@ from wardlake.functions.duckdb_sql import csv_value, newest
 
 SNAPSHOT_AS_OF = """
     SELECT * FROM pharmacy_inventory
-    WHERE snapshot_date = (SELECT max(snapshot_date) FROM pharmacy_inventory WHERE snapshot_date <= DATE '2026-02-26')"""
+    WHERE snapshot_date = (SELECT max(snapshot_date) FROM pharmacy_inventory
+        WHERE snapshot_date <= DATE '2026-02-26')"""
 
 _CSV_TEXTS = ", ".join(
     f"{csv_value(name)} AS {name}" for name in ("first_name", "last_name", "gender", "dob", "contact_number")

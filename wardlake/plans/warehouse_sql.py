@@ -10,7 +10,8 @@ DAILY_ADMISSIONS = f"""
     GROUP BY admission_date ORDER BY admission_date DESC"""
 
 WAREHOUSE_BULK_REFRESH = f"""
-    SELECT table_name, 'loaded' AS status, row_count AS rows_read, row_count AS rows_loaded FROM ({REFRESH_GOLD_LAYER})"""
+    SELECT table_name, 'loaded' AS status, row_count AS rows_read, row_count AS rows_loaded
+    FROM ({REFRESH_GOLD_LAYER})"""
 
 # The hundredths of an hour are worked out in integers, so that no double can blur a tie.
 PUBLISH_LAB_FACT = f"""

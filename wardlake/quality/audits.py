@@ -10,7 +10,6 @@ from wardlake.functions.text import tidy_title
 from wardlake.functions.times import has_zone, parse_time
 from wardlake.operators.columns import filled, union_by_name
 from wardlake.plans.run import Run
-from wardlake.session import concurrently
 from wardlake.sources.lab_files import STANDARD_COLUMNS
 
 TIME_TEXT_COLUMNS = {
@@ -43,10 +42,13 @@ def audit_time_text(frame: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def audit_keywords(frame: DataFrame, name: str, classify: Callable[..., Column]) -> DataFrame:
-    """Each distinct tidied name with its class by substring and by whole words. Rules run once per name, not per row."""
+    """Each distinct tidied name with its class by substring and by whole words. The rules run once per name."""
     spellings = frame.where(filled(name)).groupBy(name).count()
     names = spellings.groupBy(tidy_title(F.col(name)).alias("name")).agg(F.sum("count").alias("row_count"))
-    classes = {"substring_class": classify(F.col("name")), "whole_word_class": classify(F.col("name"), whole_words=True)}
+    classes = {
+        "substring_class": classify(F.col("name")),
+        "whole_word_class": classify(F.col("name"), whole_words=True),
+    }
     return names.withColumns(classes).withColumn("differs", F.col("substring_class") != F.col("whole_word_class"))
 
 
@@ -55,7 +57,8 @@ def header_drift(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     found = F.coalesce(csv_text.header_names(csv_text.first_line(F.col("content"))), F.array())
     headers = files.where(F.col("file_path").endswith(".csv")).select("file_path", found.alias("found"))
     wanted = F.lit(list(expected))
-    sides = F.create_map(F.lit("missing"), F.array_except(wanted, "found"), F.lit("extra"), F.array_except("found", wanted))
+    missing, extra = F.array_except(wanted, "found"), F.array_except("found", wanted)
+    sides = F.create_map(F.lit("missing"), missing, F.lit("extra"), extra)
     differences = headers.select("file_path", F.explode(sides).alias("status", "names"))
     return differences.select("file_path", F.explode("names").alias("column_name"), "status")
 

@@ -36,7 +36,8 @@ TIME_TEXT_AUDIT = " UNION ALL ".join(
 )
 
 KEYWORD_RULE_AUDIT = f"""
-    {_keyword_audit("ward", newest("wards"), ward_type)} UNION ALL {_keyword_audit("test", "lab_results", lab_test_type)}"""
+    {_keyword_audit("ward", newest("wards"), ward_type)}
+    UNION ALL {_keyword_audit("test", "lab_results", lab_test_type)}"""
 
 LAB_FILE_SCHEMA_DRIFT = f"""
     WITH files AS (FROM {SPLIT_FILES} WHERE file_path LIKE '%.csv'),

@@ -14,7 +14,12 @@ from wardlake.session import cached, concurrently, local_frame
 from wardlake.sources.lake import SNAPSHOT_DATE
 from wardlake.tables.definitions import WAREHOUSE_TABLES, TableSpec
 
-SNAPSHOT_KEYS = {"patients": "patient_id", "wards": "ward_id", "admissions": "admission_id", "pharmacy_inventory": "drug_id"}
+SNAPSHOT_KEYS = {
+    "patients": "patient_id",
+    "wards": "ward_id",
+    "admissions": "admission_id",
+    "pharmacy_inventory": "drug_id",
+}
 
 
 def count_orphans(star: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,8 +39,8 @@ def count_orphans(star: Mapping[str, DataFrame]) -> DataFrame:
         return star[fact].select(F.inline(F.array(*cells)))
 
     def known_values(dimension: str) -> DataFrame:
-        value = F.col(WAREHOUSE_TABLES[dimension].key.name).cast("bigint")
-        return star[dimension].select(F.lit(dimension).alias("dimension"), value.alias("value"), F.lit(True).alias("known"))
+        value = F.col(WAREHOUSE_TABLES[dimension].key.name).cast("bigint").alias("value")
+        return star[dimension].select(F.lit(dimension).alias("dimension"), value, F.lit(True).alias("known"))
 
     used = union_by_name(key_values(fact) for fact, keys in foreign_keys.items() if keys)
     known = union_by_name(map(known_values, sorted({dimension for *_, dimension in declared})))
@@ -83,7 +88,7 @@ def count_violations(frame: DataFrame, spec: TableSpec, generated_too: bool = Fa
 
 
 def judge_admissions(admissions: DataFrame, patients: DataFrame, wards: DataFrame) -> DataFrame:
-    """Add to raw admissions the `reasons` why each row is unfit for the warehouse; the text is empty for a sound row."""
+    """Add to raw admissions the `reasons` why each row is unfit for the warehouse, empty for a sound row."""
 
     def ids(register: DataFrame, key: str) -> DataFrame:
         return register.groupBy(key).agg(F.count("*").alias(f"_{key}_rows"))
@@ -136,7 +141,7 @@ def quarantine_admissions(spark: SparkSession, bronze_dir: str, **options) -> Da
     judged = judge_admissions(*map(run.newest, ["admissions", "patients", "wards"]))
     is_sound = F.col("reasons") == ""
     with cached(judged) as rows:
-        rejected = run.lake.quarantine.write_snapshot("admissions", rows.where(~is_sound), run.today, even_if_empty=True)
-        accepted = rows.where(is_sound).drop("reasons")
+        accepted, rejected = rows.where(is_sound).drop("reasons"), rows.where(~is_sound)
         run.lake.layer("accepted").write_snapshot("admissions", accepted, run.today, even_if_empty=True)
-    return rejected.drop(SNAPSHOT_DATE)
+        stored = run.lake.quarantine.write_snapshot("admissions", rejected, run.today, even_if_empty=True)
+    return stored.drop(SNAPSHOT_DATE)

@@ -16,7 +16,8 @@ _STAR = f"""
 def _key_counts(table: str, key: str) -> str:
     rows = table if table == "lab_results" else newest(table)
     return f"""
-        SELECT '{table}' AS table_name, '{key}' AS key_column, count(*) AS row_count, count(*) - count({key}) AS null_keys,
+        SELECT '{table}' AS table_name, '{key}' AS key_column, count(*) AS row_count,
+            count(*) - count({key}) AS null_keys,
             count(DISTINCT {key}) AS distinct_keys, count(DISTINCT {key}) FILTER (copies > 1) AS repeated_keys,
             row_count - distinct_keys - sign(null_keys) AS duplicates_removed
         FROM (SELECT {key}, count(*) OVER (PARTITION BY {key}) AS copies FROM {rows})"""

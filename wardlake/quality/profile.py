@@ -58,8 +58,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: its type and nulls, the range of numbers, and the distinct count and samples of the rest."""
 
     def numbers(frame: DataFrame) -> DataFrame:
-        cells = {f.name: column(f.name) if _is_number(f) else F.when(column(f.name).isNotNull(), 0) for f in frame.schema}
-        return _unpivot(frame, cells)
+        """Every cell as a number. Any other value stands as 0, which is enough to count it."""
+        cells = {name: F.when(column(name).isNotNull(), 0) for name in frame.columns}
+        return _unpivot(frame, cells | {f.name: column(f.name) for f in frame.schema if _is_number(f)})
 
     nulls = F.count("*") - F.count("value")
     ranges = stacked(tables, numbers).groupBy(*_COLUMN).agg(
@@ -124,10 +125,10 @@ def preview_snapshots(frame: DataFrame, rows: int = 2) -> DataFrame:
     texts = {name: column(name).cast("string") for name in data_columns(frame)}
     fields = F.array(*(F.when(strip(text) != "", F.concat(F.lit(f"{name}: "), text)) for name, text in texts.items()))
     row_no = F.row_number().over(Window.partitionBy(SNAPSHOT_DATE).orderBy(*landing_order(frame)))
-    firsts = frame.withColumn("_row_no", row_no).where(F.col("_row_no") <= rows).withColumn("_fields", F.array_compact(fields))
-    hidden = F.size("_fields") - PREVIEW_FIELDS
+    firsts = frame.withColumn("_row_no", row_no).where(F.col("_row_no") <= rows)
+    hidden = F.size(F.array_compact(fields)) - PREVIEW_FIELDS
     preview = F.concat(
-        F.array_join(F.slice("_fields", 1, PREVIEW_FIELDS), ", "),
+        F.array_join(F.slice(F.array_compact(fields), 1, PREVIEW_FIELDS), ", "),
         F.when(hidden > 0, F.format_string("... (+%d more)", hidden)).otherwise(""),
     )
     return firsts.select(SNAPSHOT_DATE, (F.col("_row_no") - 1).alias("row_no"), preview.alias("preview"))
@@ -189,7 +190,11 @@ def _unpivot(frame: DataFrame, cells: Mapping[str, Column]) -> DataFrame:
 
 def _describe(tables: Mapping[str, DataFrame], *measures: DataFrame) -> DataFrame:
     """Every column, even of an empty table, with its type and measures. These have one row per column at most."""
-    fields = [(name, f.name, f.dataType.simpleString(), _is_number(f)) for name, frame in tables.items() for f in frame.schema]
+    fields = [
+        (table, field.name, field.dataType.simpleString(), _is_number(field))
+        for table, frame in tables.items()
+        for field in frame.schema
+    ]
     described = local_frame(
         measures[0].sparkSession, fields, "table_name string, column_name string, data_type string, is_number boolean"
     )

@@ -4,12 +4,17 @@ from wardlake.functions.duckdb_sql import stripped
 
 # The columns that each source itself brings.
 DATA_COLUMNS = {
-    "patients": "patient_id first_name last_name gender dob contact_number".split(),
-    "admissions": "admission_id patient_id ward_id admission_time discharge_time triage_level".split(),
-    "wards": "ward_id ward_name capacity".split(),
-    "pharmacy_inventory": "drug_id drug_name category current_stock threshold expiry_date last_updated".split(),
-    "lab_results": "test_id patient_id test_name result sample_time completed_time lab_technician".split(),
-    "lab_panels": "lab_result_id patient_id admission_id test_type result_value unit collected_time completed_time".split(),
+    "patients": ["patient_id", "first_name", "last_name", "gender", "dob", "contact_number"],
+    "admissions": ["admission_id", "patient_id", "ward_id", "admission_time", "discharge_time", "triage_level"],
+    "wards": ["ward_id", "ward_name", "capacity"],
+    "pharmacy_inventory": [
+        "drug_id", "drug_name", "category", "current_stock", "threshold", "expiry_date", "last_updated",
+    ],
+    "lab_results": ["test_id", "patient_id", "test_name", "result", "sample_time", "completed_time", "lab_technician"],
+    "lab_panels": [
+        "lab_result_id", "patient_id", "admission_id", "test_type", "result_value", "unit", "collected_time",
+        "completed_time",
+    ],
 }
 
 
@@ -47,22 +52,28 @@ def _quality(table: str) -> str:
     return f"""
         SELECT '{table}' AS table_name, {batch} AS batch, count(*) AS row_count, {len(names)} AS column_count,
             {" + ".join(f"count(*) - count({name})" for name in names)} AS null_cells,
-            count(*) - count(DISTINCT ({", ".join(names)})) AS duplicate_rows, null_cells + duplicate_rows > 0 AS has_issues
+            count(*) - count(DISTINCT ({", ".join(names)})) AS duplicate_rows,
+            null_cells + duplicate_rows > 0 AS has_issues
         FROM {table} GROUP BY 2"""
 
 
 def _preview(table: str) -> str:
-    fields = ", ".join(f"if({stripped(f'{name}::VARCHAR')} <> '', '{name}: ' || {name}, NULL)" for name in DATA_COLUMNS[table])
+    fields = ", ".join(
+        f"if({stripped(f'{name}::VARCHAR')} <> '', '{name}: ' || {name}, NULL)" for name in DATA_COLUMNS[table]
+    )
     return f"""
         SELECT '{table}' AS table_name, snapshot_date,
             (row_number() OVER (PARTITION BY snapshot_date ORDER BY row_seq) - 1)::INT AS row_no,
-            array_to_string(shown[:5], ', ') || if(len(shown) > 5, '... (+' || len(shown) - 5 || ' more)', '') AS preview
-        FROM (SELECT *, [field FOR field IN [{fields}] IF field IS NOT NULL] AS shown FROM {table}) QUALIFY row_no < 2"""
+            array_to_string(shown[:5], ', ') || if(len(shown) > 5, '... (+' || len(shown) - 5 || ' more)',
+            '') AS preview
+        FROM (SELECT *, [field FOR field IN [{fields}] IF field IS NOT NULL] AS shown FROM {table})
+        QUALIFY row_no < 2"""
 
 
 VERIFY_BRONZE = f"""
     WITH sources AS ({" UNION ALL ".join(_verification(table) for table in DATA_COLUMNS if table != "lab_panels")})
-    SELECT * FROM sources UNION ALL BY NAME SELECT 'total' AS source, sum(row_count)::BIGINT AS row_count FROM sources"""
+    SELECT * FROM sources UNION ALL BY NAME SELECT 'total' AS source, sum(row_count)::BIGINT AS row_count
+    FROM sources"""
 
 COLUMN_PROFILE = " UNION ALL ".join(map(_profile, [*DATA_COLUMNS, "bed_assignments"]))
 

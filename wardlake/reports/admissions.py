@@ -70,7 +70,8 @@ def flag_readmissions(admissions: DataFrame, as_of: datetime, window: timedelta
         lambda stay: (stay.admission_id != F.col("admission_id"))
         & stay.admission_time.between(discharged, discharged + interval(window)),
     )
-    compared = lookup(discharges.withColumn("period", period_number(discharged, window)), candidates, ["patient_id", "period"])
+    placed = discharges.withColumn("period", period_number(discharged, window))
+    compared = lookup(placed, candidates, ["patient_id", "period"])
     return compared.select(*admissions.columns, F.coalesce(returned, F.lit(False)).alias("readmitted"))
 
 
@@ -78,11 +79,12 @@ def triage_mix_with_aliases(spark: SparkSession, bronze_dir: str, **options) ->
     """Each month's mix of triage levels, recognising the colour and urgency words that silver calls UNKNOWN."""
     run = Run(spark, bronze_dir, **options)
     is_word = tidy_lower(F.col("triage_level").cast("string")).isin(*rules.TRIAGE_WORDS)
-    stays = clean_admissions(run.source("admissions").withColumn("is_word", is_word), run.as_of, accept_triage_words=True)
+    month_total = F.sum("admission_count").over(Window.partitionBy("admission_month"))
     return (
-        stays.groupBy(month_start(F.col("admission_time")).alias("admission_month"), "triage_level")
+        clean_admissions(run.source("admissions").withColumn("is_word", is_word), run.as_of, accept_triage_words=True)
+        .groupBy(month_start(F.col("admission_time")).alias("admission_month"), "triage_level")
         .agg(F.count("*").alias("admission_count"), F.count_if("is_word").alias("from_words"))
-        .withColumn("share", F.col("admission_count") / F.sum("admission_count").over(Window.partitionBy("admission_month")))
+        .withColumn("share", F.col("admission_count") / month_total)
     )
 
 
@@ -174,7 +176,7 @@ def readmission_rates(spark: SparkSession, bronze_dir: str, **options) -> DataFr
 
 
 def longest_open_stays(spark: SparkSession, bronze_dir: str, per_ward: int = 10, **options) -> DataFrame:
-    """Each ward's longest open stays, for discharge planning. Spark keeps only a task's own top rows before the shuffle."""
+    """Each ward's longest open stays, for discharge planning."""
     run = Run(spark, bronze_dir, **options)
     now, admitted = time_literal(run.as_of), F.col("admission_time")
     known = run.silver("admissions").where(filled("admission_id", "ward_id"))

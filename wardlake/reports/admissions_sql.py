@@ -49,7 +49,8 @@ ADMISSIONS_TREND = f"""
             AS change_from_last_week
     FROM (
         SELECT *, (SELECT count(*) FROM stays WHERE ward_id = ward AND admission_date = full_date) AS admitted
-        FROM (SELECT ward_id AS ward, {days(FIRST_DAY, TODAY)} AS full_date FROM ({DIM_WARD}) WHERE ward_id IS NOT NULL))"""
+        FROM (SELECT ward_id AS ward, {days(FIRST_DAY, TODAY)} AS full_date FROM ({DIM_WARD})
+            WHERE ward_id IS NOT NULL))"""
 
 DISCHARGES = f"""(
     WITH stays AS MATERIALIZED (FROM ({SILVER_ADMISSIONS}) WHERE admission_id IS NOT NULL AND patient_id IS NOT NULL)
@@ -64,7 +65,8 @@ READMISSION_RATES = f"""
     FROM {DISCHARGES} GROUP BY ALL"""
 
 LONGEST_OPEN_STAYS = f"""
-    SELECT ward_id, (row_number() OVER (PARTITION BY ward_id ORDER BY since, admission_id))::INT AS stay_rank, ward_name,
+    SELECT ward_id, (row_number() OVER (PARTITION BY ward_id ORDER BY since, admission_id))::INT AS stay_rank,
+        ward_name,
         admission_id, patient_id, since AS admission_time, {hours("since", AS_OF)} AS open_hours
     FROM (
         SELECT ward_id, admission_id, min(patient_id) AS patient_id, min(admission_time) AS since

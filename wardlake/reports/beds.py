@@ -10,7 +10,15 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import date_of, each_day, exact_seconds, hours_between, seconds_between, ticks, time_literal
+from wardlake.functions.times import (
+    date_of,
+    each_day,
+    exact_seconds,
+    hours_between,
+    seconds_between,
+    ticks,
+    time_literal,
+)
 from wardlake.operators.chains import expected_totals
 from wardlake.operators.columns import filled, select_once
 from wardlake.operators.intervals import with_next_event
@@ -80,7 +88,8 @@ def ward_full_spells(spark: SparkSession, bronze_dir: str, **options) -> DataFra
     load = F.col("load_before") + F.col("change")
     was_full, is_full = F.col("load_before") >= F.col("capacity"), load >= F.col("capacity")
     own_start = F.when(~was_full, F.col("at"))
-    in_spells = with_preceding(cut_lineage(loads.where(was_full | is_full)), ["ward_id"], ["at"], last_start=highest(own_start))
+    crowded = cut_lineage(loads.where(was_full | is_full))
+    in_spells = with_preceding(crowded, ["ward_id"], ["at"], last_start=highest(own_start))
     return (
         in_spells.groupBy("ward_id", F.coalesce(own_start, "last_start").alias("spell_start"), "capacity")
         .agg(F.max(F.when(~is_full, F.col("at"))).alias("spell_end"), F.max(load).alias("peak_load"))
@@ -171,7 +180,8 @@ def ward_remaining_bed_hours(spark: SparkSession, bronze_dir: str, **options) ->
         F.col("ward_id").alias("state"),
         hours_between(assigned, released).alias("amount"),
     )
-    steps = with_preceding(spells, ["admission_id"], ["latest_first"], following=highest(F.struct("latest_first", "state")))
+    nearest = highest(F.struct("latest_first", "state"))
+    steps = with_preceding(spells, ["admission_id"], ["latest_first"], following=nearest)
     return expected_totals(steps.withColumn("next_state", F.col("following.state"))).select(
         F.col("state").alias("ward_id"),
         F.col("visits").alias("assignment_count"),

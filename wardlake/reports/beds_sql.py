@@ -21,7 +21,8 @@ WARD_FULL_SPELLS = f"""
     WITH instants AS (SELECT DISTINCT ward_id, unnest([assigned_at, released_at]) AS instant FROM {_LASTING}),
     loads AS (
         SELECT i.ward_id, instant, capacity,
-            (SELECT count(*) FROM {_LASTING} a WHERE a.ward_id = i.ward_id AND assigned_at <= instant AND instant < until)
+            (SELECT count(*) FROM {_LASTING} a
+                WHERE a.ward_id = i.ward_id AND assigned_at <= instant AND instant < until)
                 AS beds
         FROM instants i JOIN ({DIM_WARD}) USING (ward_id) WHERE capacity > 0 AND instant IS NOT NULL),
     ends AS (

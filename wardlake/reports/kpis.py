@@ -59,7 +59,9 @@ def ward_kpis(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     run = Run(spark, bronze_dir, **options)
     return union_by_name(
         wards.agg(
-            F.lit(layer).alias("layer"), F.count("*").alias("ward_count"), sum_or_zero("capacity").alias("total_capacity")
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("ward_count"),
+            sum_or_zero("capacity").alias("total_capacity"),
         )
         for layer, wards in [("silver", run.silver("wards")), ("gold", run.gold("dim_ward"))]
     )
@@ -92,7 +94,7 @@ def category_counts(spark: SparkSession, bronze_dir: str, **options) -> DataFram
 def pharmacy_fetch_summary(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Each stock API response's shape, number of records, total stock and distinct categories. Needs no shuffle."""
     responses = Run(spark, bronze_dir, **options).bronze.read("pharmacy_payloads").select("payload_id", "body")
-    stock = F.aggregate(F.array_compact("records.current_stock"), F.lit(0).cast("bigint"), lambda units, more: units + more)
+    stock = F.aggregate(F.array_compact("records.current_stock"), F.lit(0).cast("bigint"), lambda a, b: a + b)
     return payloads.parse_payloads(responses).select(
         "payload_id",
         "shape",

@@ -57,6 +57,7 @@ DAILY_OPERATIONS_SUMMARY = f"""
         (SELECT count(*) FROM tests WHERE sample_time::DATE = full_date) AS lab_rows,
         (SELECT avg(turnaround_hours) FROM tests WHERE sample_time::DATE = full_date AND completed_time >= sample_time)
             AS avg_turnaround_hours,
-        (SELECT sum(if(current_stock < threshold, 1, 0))::BIGINT FROM pharmacy_inventory WHERE snapshot_date = full_date)
+        (SELECT sum(if(current_stock < threshold, 1, 0))::BIGINT FROM pharmacy_inventory
+            WHERE snapshot_date = full_date)
             AS stockout_risk_count
     FROM (SELECT {days(FIRST_DAY, TODAY)} AS full_date)"""

@@ -67,7 +67,8 @@ def labs_per_stay(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     run = Run(spark, bronze_dir, **options)
     stay = ["admission_id", "patient_id", "admission_time", "discharge_time"]
     stays = select_once(run.silver("admissions"), *stay).where(filled(*stay[:3]))
-    spans = stays.withColumns({"start": F.col("admission_time"), "end": F.coalesce("discharge_time", time_literal(run.as_of))})
+    until = F.coalesce("discharge_time", time_literal(run.as_of))
+    spans = stays.withColumns({"start": F.col("admission_time"), "end": until})
     samples = select_once(
         run.lab_results(),
         "patient_id",
@@ -98,7 +99,8 @@ def lab_backlog_daily(spark: SparkSession, bronze_dir: str, **options) -> DataFr
     def change(day: Column, backlog: int, overdue: int) -> Column:
         return F.struct(day.alias("day"), F.lit(backlog).alias("backlog"), F.lit(overdue).alias("over_24_hours"))
 
-    sample_day, waiting_from, done_from = date_of(F.col("sampled")), next_midnight("sampled"), next_midnight("completed")
+    sample_day = date_of(F.col("sampled"))
+    waiting_from, done_from = next_midnight("sampled"), next_midnight("completed")
     overdue_from = F.date_add(sample_day, 2)
     changes = F.array(
         change(sample_day, 0, 0),

@@ -40,7 +40,8 @@ TECHNICIAN_WORKLOAD = f"""
     FROM (
         SELECT technician, date_trunc('week', completed_time)::DATE AS work_week, count(*) AS job_count,
             count(DISTINCT completed_time::DATE) AS active_days, max(that_day) AS busiest_day_jobs,
-            count(*) FILTER (hour(completed_time) NOT BETWEEN 6 AND 21) AS night_jobs, avg(taken) AS avg_turnaround_hours
+            count(*) FILTER (hour(completed_time) NOT BETWEEN 6 AND 21) AS night_jobs,
+            avg(taken) AS avg_turnaround_hours
         FROM (SELECT *, count(*) OVER (PARTITION BY technician, completed_time::DATE) AS that_day FROM jobs)
         GROUP BY ALL)"""
 

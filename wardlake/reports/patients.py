@@ -52,7 +52,7 @@ def patient_summary(spark: SparkSession, bronze_dir: str, **options) -> DataFram
 
 
 def patient_identity_clusters(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
-    """Group the patient ids that probably are one person, through chains of equal name and birth date or equal phone."""
+    """Group the patient ids that probably are one person, through chains of shared name and birth date or phone."""
     register = parse_times(Run(spark, bronze_dir, **options).source("patients").where(filled("patient_id")), "dob")
     keys = F.array(
         person_key(F.col("first_name"), F.col("last_name"), date_of(F.col("dob"))), phone_key(F.col("contact_number"))
@@ -62,5 +62,10 @@ def patient_identity_clusters(spark: SparkSession, bronze_dir: str, **options) -
     links = link_by_shared_value(patients.select("patient_id", F.explode("keys").alias("key")), "patient_id", "key")
     members = component_roots(links).toDF("patient_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    clustered = patients.join(members, "patient_id", "left").withColumn("cluster_id", F.coalesce("cluster_id", "patient_id"))
-    return lookup(clustered, sizes, "cluster_id").select("patient_id", "cluster_id", "cluster_size").fillna(1, "cluster_size")
+    return (
+        patients.join(members, "patient_id", "left")
+        .withColumn("cluster_id", F.coalesce("cluster_id", "patient_id"))
+        .transform(lookup, sizes, "cluster_id")
+        .select("patient_id", "cluster_id", "cluster_size")
+        .fillna(1, "cluster_size")
+    )

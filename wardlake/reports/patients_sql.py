@@ -11,7 +11,8 @@ PATIENT_SUMMARY = f"""
             max(admission_time) AS last_admission_time, count(*) FILTER (is_active) > 0 AS has_open_stay
         FROM stays WHERE stays.patient_id = p.patient_id),
     LATERAL (
-        SELECT count(DISTINCT test_id) AS test_count, count(DISTINCT test_id) FILTER (result = 'critical') AS critical_tests,
+        SELECT count(DISTINCT test_id) AS test_count,
+            count(DISTINCT test_id) FILTER (result = 'critical') AS critical_tests,
             max(sample_time) AS last_sample_time
         FROM tests WHERE tests.patient_id = p.patient_id)"""
 

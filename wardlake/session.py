@@ -20,7 +20,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -49,6 +48,11 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run different steps `concurrently` and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors while several actions use it. Lost parts are computed again."""

@@ -1,8 +1,10 @@
 """Reading and writing Parquet, CSV and JSON so that values survive the trip."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wardlake.functions.labels import first_label
 from wardlake.functions.text import missing_to_null
 from wardlake.operators.columns import column
 
@@ -45,9 +47,18 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> Data
     Missing-value tokens and values that do not fit their declared type are null.
     """
     reader = spark.read.options(**_CSV, multiLine=True, enforceSchema=False)
-    if schema is None:
-        frame = reader.csv(path, inferSchema=True)
-        texts = [name for name, data_type in frame.dtypes if data_type == "string"]
-        return frame.withColumns({name: missing_to_null(column(name)) for name in texts})
-    frame = reader.csv(path, schema=StructType([StructField(name, StringType()) for name in schema.names]))
-    return frame.withColumns({f.name: missing_to_null(column(f.name)).try_cast(f.dataType) for f in schema})
+    all_text = StructType([StructField(name, StringType()) for name in schema.names]) if schema else None
+    frame = reader.csv(path, schema=all_text)
+    texts = {name: missing_to_null(column(name)) for name, data_type in frame.dtypes if data_type == "string"}
+    types = {field.name: field.dataType for field in schema} if schema else _infer_types(frame, texts)
+    return frame.withColumns({name: text.try_cast(types[name]) for name, text in texts.items()})
+
+
+def _infer_types(frame: DataFrame, texts: dict[str, Column]) -> dict[str, str]:
+    """The narrowest type that holds each column. Spark's own inference takes numbers with an `NA` for text."""
+
+    def narrowest(text: Column) -> Column:
+        fits = [(F.count(text.try_cast(number)) == F.count(text), number) for number in ("bigint", "double")]
+        return first_label([(F.count(text) == 0, "string"), *fits], "string")
+
+    return frame.select(*(narrowest(text).alias(name) for name, text in texts.items())).first().asDict()

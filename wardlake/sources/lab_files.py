@@ -34,7 +34,7 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 def read_drop_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """One row per non-empty file under a folder, at any depth, with its path relative to that folder."""
     root = storage.qualified(spark, str(folder))
-    reader = spark.readStream.schema(_BINARY_FILE_SCHEMA) if streaming else spark.read
+    reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).options(**storage.ANY_FILE_AGE) if streaming else spark.read
     return reader.load(root, format="binaryFile", recursiveFileLookup=True).select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         instant_to_utc(F.col("modificationTime")).alias("modified_at"),
@@ -101,9 +101,10 @@ def file_records(checked: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -
     is_large = F.octet_length("content") > large_file_bytes
     records = split(checked.where(~is_large)).union(split(checked.where(is_large)).hint("rebalance"))
     records = records.withColumn("_fields", F.transform(csv_text.split_fields(F.col("_record")), missing_to_null))
+    other_values = F.transform("_others_at", lambda at: F.get("_fields", at))
     return records.select(
         *(F.get("_fields", F.get("_known_at", index)).alias(name) for index, name in enumerate(known)),
-        F.map_from_arrays("_other_names", F.transform("_others_at", lambda at: F.get("_fields", at))).alias(OTHER_FIELDS),
+        F.map_from_arrays("_other_names", other_values).alias(OTHER_FIELDS),
         F.col("file_path").alias("source_file"),
         FILE_DATE,
     )

@@ -4,7 +4,6 @@ A table lies at `<root>/<layer>/<name>.<format>`. Dated tables have one folder p
 `bronze/patients.parquet/snapshot_date=2026-03-15`.
 """
 
-import re
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from itertools import islice
@@ -63,7 +62,7 @@ class Layer:
 
     def has(self, table: str) -> bool:
         """Whether anything was written for a table."""
-        return bool(storage.list_names(self.spark, self.path(table)))
+        return storage.count_entries(self.spark, self.path(table)) > 0
 
     def existing(self, tables: Iterable[str]) -> list[str]:
         """Those of the given tables that the layer has."""
@@ -71,9 +70,8 @@ class Layer:
 
     def dates(self, table: str, by: str = SNAPSHOT_DATE) -> list[date]:
         """A table's date folders, oldest first. No data is read."""
-        dated = re.compile(rf"{by}=(\d{{4}}-\d\d-\d\d)")
-        matches = map(dated.fullmatch, storage.list_names(self.spark, self.path(table)))
-        return [date.fromisoformat(match[1]) for match in matches if match]
+        names = storage.list_names(self.spark, self.path(table), f"{by}=????-??-??")
+        return [date.fromisoformat(name.removeprefix(f"{by}=")) for name in names]
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """All rows of all dates."""

@@ -1,7 +1,7 @@
 """Folder listings and scratch space on any file system that Spark can reach."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 from uuid import uuid4
 
@@ -15,6 +15,11 @@ STORAGE_ERRORS = (PySparkException, Py4JJavaError)
 # The writer option that leaves a `_SUCCESS` file in a finished folder, whatever the cluster's default is.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The stream option that keeps Spark from silently skipping a file that is a week older than the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+_VISIBLE = "[^_.]*"
+
 
 def brief(error: Exception) -> str:
     """An error's message on one line, without the JVM's stack trace."""
@@ -39,13 +44,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names directly under a path, without markers and hidden files. Empty if the path is absent."""
+def _entries(spark: SparkSession, path: str, pattern: str) -> Sequence:
+    file_system, location = _locate(spark, f"{path}/{pattern}")
+    return file_system.globStatus(location) or []
+
+
+def list_names(spark: SparkSession, path: str, pattern: str = _VISIBLE) -> list[str]:
+    """The sorted names directly under a folder that match a glob. Empty if the folder is absent."""
+    return sorted(status.getPath().getName() for status in _entries(spark, path, pattern))
+
+
+def count_entries(spark: SparkSession, path: str) -> int:
+    """The number of files and folders directly under a folder, without markers. A file counts as itself."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return 1 if file_system.isFile(location) else len(_entries(spark, path, _VISIBLE))
 
 
 def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:

@@ -7,21 +7,19 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.times import interval, period_number, time_literal
 from wardlake.operators.columns import filled, select_once, union_by_name
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import lookup, with_keys_of
 from wardlake.plans.run import Run
 from wardlake.reports.beds import BED_WAIT_TARGET, ward_capacities
-from wardlake.session import cached, concurrently
+from wardlake.session import cached, concurrently, local_frame
 from wardlake.sources.lake import Lake
+from wardlake.sources.storage import cut_lineage
 from wardlake.sources.versioned import VersionedTable
-from wardlake.streaming.live import LiveTable, checkpointed, keep_aggregate, live_path, open_inbox
+from wardlake.streaming.live import LiveTable, checkpointed, live_path, open_inbox, store_stateful
 from wardlake.tables.silver import clean_admissions
 
 
 def live_bed_board(assignments: DataFrame, wards: DataFrame, lake: Lake, as_of: datetime) -> LiveTable:
-    """Keep each ward's occupied and free beds at `as_of`, and its arrivals and departures in the day before.
-
-    The stream keeps the counts. Names and capacities are joined on reading, so a changed ward shows at once.
-    """
+    """Keep each ward's occupied and free beds at `as_of`, and its arrivals and departures in the day before."""
     assigned, released, now = F.col("assigned_at"), F.col("released_at"), time_literal(as_of)
 
     def in_last_day(moment: Column) -> Column:
@@ -33,11 +31,10 @@ def live_bed_board(assignments: DataFrame, wards: DataFrame, lake: Lake, as_of:
         F.count_if(in_last_day(assigned)).alias("arrivals_24_hours"),
         F.count_if(in_last_day(released)).alias("departures_24_hours"),
     )
-    # The counts hold for one instant only, so a board for another instant starts from its own state.
-    counts = keep_aggregate(per_ward, ["ward_id"], live_path(lake, f"bed_board/{as_of:%Y%m%dT%H%M%S}"))
+    known_wards = cut_lineage(wards)
 
-    def board() -> DataFrame:
-        return lookup(wards, counts.read(), "ward_id").fillna(0).select(
+    def board(counts: DataFrame) -> DataFrame:
+        return lookup(known_wards, counts, "ward_id").fillna(0).select(
             *wards.columns,
             "occupied",
             (F.col("capacity") - F.col("occupied")).alias("free_beds"),
@@ -45,7 +42,16 @@ def live_bed_board(assignments: DataFrame, wards: DataFrame, lake: Lake, as_of:
             "departures_24_hours",
         )
 
-    return LiveTable(counts.writer, board)
+    def store(counts: DataFrame, batch_id: int) -> None:
+        # Spark's state has to see the whole batch, even if the join turns out to need none of it.
+        with cached(counts) as computed:
+            computed.count()
+            table.replace(board(computed), batch_id)
+
+    # The counts hold for one instant only, so a board for another instant starts from its own state.
+    path = live_path(lake, f"bed_board/{as_of:%Y%m%dT%H%M%S}")
+    table = VersionedTable(lake.spark, path, board(local_frame(lake.spark, [], per_ward.schema)).schema)
+    return LiveTable(store_stateful(per_ward, table, store).outputMode("complete"), table.read)
 
 
 def live_bed_wait_breaches(admissions: DataFrame, assignments: DataFrame, lake: Lake, as_of: datetime) -> LiveTable:
@@ -75,7 +81,7 @@ def live_bed_wait_breaches(admissions: DataFrame, assignments: DataFrame, lake:
         with cached(batch) as arrived:
             bed_times.update(arrived.where(filled("period")).select(*beds.columns), batch_id)
             waiting = arrived.where(filled("deadline")).select(*waits.columns).union(unserved.read()).distinct()
-            unserved.replace(_without_bed(waiting, bed_times.read()), batch_id)
+            unserved.replace(_without_bed(waiting, with_keys_of(bed_times.read(), arrived, "admission_id")), batch_id)
 
     writer = checkpointed(union_by_name([waits, beds]), path).foreachBatch(match)
     return LiveTable(writer, lambda: unserved.read().where(deadline <= time_literal(as_of)))

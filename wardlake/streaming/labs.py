@@ -1,6 +1,7 @@
 """Live tables fed by arriving lab rows and lab files."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from wardlake.functions.times import date_of, time_literal
 from wardlake.operators.columns import filled, select_once
 from wardlake.operators.dedup import greatest_per_key
 from wardlake.operators.intervals import with_greatest_covering
+from wardlake.operators.joins import with_keys_of
 from wardlake.plans.ingest import LAB_ARCHIVE, LAB_RECORDS
 from wardlake.plans.run import Run
 from wardlake.session import cached
@@ -41,13 +43,16 @@ def live_lab_tests(labs: DataFrame, lake: Lake) -> LiveTable:
         "is_pending", FILE_DATE,
     )
     path = live_path(lake, "lab_tests")
-    table = VersionedTable(lake.spark, path, reports.schema, lambda rows: greatest_per_key(rows, ["test_id"], _REPORT_PRECEDENCE))
+    current = partial(greatest_per_key, keys=["test_id"], precedence=_REPORT_PRECEDENCE)
+    table = VersionedTable(lake.spark, path, reports.schema, current)
     return LiveTable(checkpointed(reports, path).foreachBatch(table.update), table.read)
 
 
 def live_hourly_kpis(labs: DataFrame, lake: Lake) -> LiveTable:
     """Keep the volume, pending and critical results, and turnaround of each hour of sampling."""
-    samples = select_once(labs, "sample_time", "is_pending", is_critical().alias("critical"), timed_turnaround().alias("hours"))
+    samples = select_once(
+        labs, "sample_time", "is_pending", is_critical().alias("critical"), timed_turnaround().alias("hours")
+    )
     hourly = samples.groupBy(F.window("sample_time", "1 hour").start.alias("hour_start")).agg(
         F.count("*").alias("row_count"),
         F.count_if("is_pending").alias("pending_rows"),
@@ -74,9 +79,10 @@ def live_critical_alerts(labs: DataFrame, admissions: DataFrame, lake: Lake) ->
     table = VersionedTable(lake.spark, path, schema)
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_applied(batch_id):
-            new = batch.distinct().subtract(table.read().select(*_ALERT_KEY))
-            addressed = with_greatest_covering(new, stays, "patient_id", "sample_time", "stay")
+        with cached(batch) as results:
+            new = results.subtract(with_keys_of(table.read(), results, "patient_id").select(*_ALERT_KEY))
+            their_stays = with_keys_of(stays, results, "patient_id")
+            addressed = with_greatest_covering(new, their_stays, "patient_id", "sample_time", "stay")
             table.update(addressed.select(*_ALERT_KEY, "stay.admission_id", "stay.ward_id"), batch_id)
 
     return LiveTable(checkpointed(critical, path).foreachBatch(raise_alerts), table.read)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,6 @@ CATCH_UP_BATCHES = 3
 
 _ROWS_PER_TASK = 16_000
 
-# By default, Spark silently skips a file that is a week older than the newest one that it has seen.
-_ANY_AGE = "36500d"
-
 
 class LiveTable(NamedTuple):
     """A stored table and the stream that keeps it current. Start `writer` with any trigger to run it for good."""
@@ -41,21 +39,24 @@ def live_path(lake: Lake, table: str) -> str:
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of the Parquet files that appear in a folder. Each file is read once, however old it is."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    """A stream of the rows of the Parquet files that appear under a folder. Each is read once, however old it is."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **storage.ANY_FILE_AGE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
 
 def open_inbox(lake: Lake, name: str, history: DataFrame) -> DataFrame:
-    """Watch the lake's folder `inbox/<name>` for new files. On first use, it is filled with the landed `history`."""
-    spark, folder = lake.spark, f"{lake.root}/inbox/{name}"
-    if not storage.list_names(spark, folder):
-        rows_per_batch = math.ceil(history.count() / CATCH_UP_BATCHES)
-        tasks_per_batch = min(spark.sparkContext.defaultParallelism, rows_per_batch // _ROWS_PER_TASK + 1)
-        rows_per_file = math.ceil(rows_per_batch / tasks_per_batch)
-        history.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    waiting = len(storage.list_names(spark, folder))
-    return watch_folder(spark, folder, history.schema, math.ceil(waiting / CATCH_UP_BATCHES))
+    """Watch the lake's folder `inbox/<name>` for new files. On first use, the landed `history` is put there."""
+    spark, inbox = lake.spark, f"{lake.root}/inbox/{name}"
+    backlog = f"{inbox}/history"
+    if storage.exists(spark, f"{backlog}/_SUCCESS"):
+        return watch_folder(spark, inbox, history.schema)
+
+    rows_per_batch = math.ceil(history.count() / CATCH_UP_BATCHES)
+    tasks_per_batch = min(spark.sparkContext.defaultParallelism, rows_per_batch // _ROWS_PER_TASK + 1)
+    rows_per_file = math.ceil(rows_per_batch / tasks_per_batch)
+    history.write.options(maxRecordsPerFile=rows_per_file, **storage.MARK_COMPLETE).mode("overwrite").parquet(backlog)
+    files_per_batch = math.ceil(storage.count_entries(spark, backlog) / CATCH_UP_BATCHES)
+    return watch_folder(spark, inbox, history.schema, files_per_batch)
 
 
 def checkpointed(stream: DataFrame, path: str) -> DataStreamWriter:
@@ -63,16 +64,28 @@ def checkpointed(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
 
 
+def store_stateful(
+    aggregate: DataFrame, table: VersionedTable, store: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A writer that passes each batch of a streaming aggregate to `store`, unless `table` has it already."""
+
+    def store_once(batch: DataFrame, batch_id: int) -> None:
+        if table.has_applied(batch_id):
+            # The batch was stored just before a stop, but Spark's own state still has to take in its rows.
+            batch.write.format("noop").mode("append").save()
+        else:
+            store(batch, batch_id)
+
+    return checkpointed(aggregate, table.path).foreachBatch(store_once)
+
+
 def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], path: str) -> LiveTable:
     """Store a streaming aggregate. Each batch writes only the groups that it changed."""
-    schema = aggregate.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-    table = VersionedTable(aggregate.sparkSession, path, schema, lambda rows: greatest_per_key(rows, keys, ["batch_id"]))
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        if table.has_applied(batch_id):
-            # The table has this batch from before a restart, but the state store still has to see its rows.
-            changed.write.format("noop").mode("append").save()
-        table.update(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+    def stamped(groups: DataFrame, batch_id: int) -> DataFrame:
+        return groups.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    writer = checkpointed(aggregate, path).outputMode("update").foreachBatch(store)
-    return LiveTable(writer, lambda: table.read().drop("batch_id"))
+    latest = partial(greatest_per_key, keys=keys, precedence=["batch_id"])
+    table = VersionedTable(aggregate.sparkSession, path, stamped(aggregate, 0).schema, latest)
+    writer = store_stateful(aggregate, table, lambda rows, batch_id: table.update(stamped(rows, batch_id), batch_id))
+    return LiveTable(writer.outputMode("update"), lambda: table.read().drop("batch_id"))

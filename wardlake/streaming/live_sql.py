@@ -9,7 +9,8 @@ from wardlake.reports.labs_sql import TIMED_LABS
 STREAM_LAB_FACT = f"SELECT {LAB_FACT_COLUMNS}, file_date FROM {LAB_RESULTS}"
 
 STREAM_LAB_FILE_DROPS = f"""
-    SELECT file_date, count(*) FILTER (status = 'landed') AS landed_files, count(*) FILTER (status = 'broken') AS broken_files,
+    SELECT file_date, count(*) FILTER (status = 'landed') AS landed_files,
+        count(*) FILTER (status = 'broken') AS broken_files,
         count(*) FILTER (status = 'landed' AND modified_at::DATE > file_date) AS late_files,
         sum(if(status = 'landed', len(records) - 1, 0))::BIGINT AS row_count
     FROM {CHECKED_FILES} WHERE file_date IS NOT NULL GROUP BY file_date"""
@@ -23,7 +24,8 @@ STREAM_LAB_UPSERT = f"""
             test_name DESC NULLS LAST, patient_id DESC NULLS LAST) = 1"""
 
 STREAM_LAB_HOURLY_KPIS = f"""
-    SELECT date_trunc('hour', sample_time) AS hour_start, count(*) AS row_count, count(*) FILTER (is_pending) AS pending_rows,
+    SELECT date_trunc('hour', sample_time) AS hour_start, count(*) AS row_count,
+        count(*) FILTER (is_pending) AS pending_rows,
         count(*) FILTER (result = 'critical') AS critical_rows, avg(taken) AS avg_turnaround_hours,
         max(taken) AS max_turnaround_hours
     FROM {TIMED_LABS} WHERE sample_time IS NOT NULL GROUP BY ALL"""

@@ -94,12 +94,22 @@ def clean_labs(bronze: DataFrame, as_of: datetime) -> DataFrame:
     return _stamp(labs, LAB_FILES, as_of)
 
 
+def as_standard_layout(bronze: DataFrame) -> DataFrame:
+    """Move the values of the panel layout into the standard lab columns. A table may hold rows of both layouts."""
+    for alias, name in PANEL_ALIASES.items():
+        if alias in bronze.columns:
+            value = F.col(alias).cast("string") if name == "result" else F.col(alias)
+            bronze = bronze.withColumn(name, F.coalesce(name, value) if name in bronze.columns else value).drop(alias)
+    return bronze
+
+
 def clean_wards(bronze: DataFrame, as_of: datetime, whole_words: bool = False) -> DataFrame:
     """Tidy ward names and capacities. The type is inferred from the name unless the source has that column."""
     wards = apply_steps(
         normalize_columns(bronze),
         Step("ward_name", tidy_title),
-        Step("capacity", lambda beds: coerce_int(strip(beds.cast("string")), 0, MAX_WARD_BEDS)),
+        Step("capacity", lambda beds: strip(beds.cast("string"))),
+        Step("capacity", partial(coerce_int, low=0, high=MAX_WARD_BEDS)),
     )
     if "ward_type" not in wards.columns:
         wards = apply_steps(wards, Step("ward_type", partial(rules.ward_type, whole_words=whole_words), ["ward_name"]))
