@@ -31,6 +31,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling session with the same settings but its own number of shuffle partitions."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    sibling.conf.set("spark.sql.shuffle.partitions", partitions)
+    return sibling
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few rows, such as a job's status lines, into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

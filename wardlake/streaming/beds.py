@@ -14,7 +14,7 @@ from wardlake.session import cached, concurrently, local_frame
 from wardlake.sources.lake import Lake
 from wardlake.sources.storage import cut_lineage
 from wardlake.sources.versioned import VersionedTable
-from wardlake.streaming.live import LiveTable, checkpointed, live_path, open_inbox, store_stateful
+from wardlake.streaming.live import FEW_STATE_STORES, LiveTable, checkpointed, live_path, open_inbox, store_stateful
 from wardlake.tables.silver import clean_admissions
 
 
@@ -108,7 +108,7 @@ def _without_bed(waits: DataFrame, bed_times: DataFrame) -> DataFrame:
 def stream_ward_census(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Keep a live bed board: occupied and free beds per ward, and the last day's arrivals and departures."""
     run = Run(spark, bronze_dir, **options)
-    assignments = open_inbox(run.lake, "bed_assignments", run.newest("bed_assignments"))
+    assignments = open_inbox(run.lake, "bed_assignments", run.newest("bed_assignments"), FEW_STATE_STORES)
     return live_bed_board(assignments, ward_capacities(run), run.lake, run.as_of).catch_up()
 
 

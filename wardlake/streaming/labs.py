@@ -15,12 +15,12 @@ from wardlake.operators.intervals import with_greatest_covering
 from wardlake.operators.joins import with_keys_of
 from wardlake.plans.ingest import LAB_ARCHIVE, LAB_RECORDS
 from wardlake.plans.run import Run
-from wardlake.session import cached
+from wardlake.session import cached, side_by_side
 from wardlake.sources import lab_files
 from wardlake.sources.lake import FILE_DATE, Lake
 from wardlake.sources.storage import cut_lineage
 from wardlake.sources.versioned import VersionedTable
-from wardlake.streaming.live import LiveTable, checkpointed, keep_aggregate, live_path, open_inbox
+from wardlake.streaming.live import FEW_STATE_STORES, LiveTable, checkpointed, keep_aggregate, live_path, open_inbox
 from wardlake.tables.gold import lab_turnaround_fact
 from wardlake.tables.silver import clean_labs, is_critical, timed_turnaround
 
@@ -60,7 +60,7 @@ def live_hourly_kpis(labs: DataFrame, lake: Lake) -> LiveTable:
         F.avg("hours").alias("avg_turnaround_hours"),
         F.max("hours").alias("max_turnaround_hours"),
     )
-    return keep_aggregate(hourly, ["hour_start"], live_path(lake, "lab_hourly_kpis"))
+    return keep_aggregate(hourly, ["hour_start"], lake, "lab_hourly_kpis")
 
 
 def live_critical_alerts(labs: DataFrame, admissions: DataFrame, lake: Lake) -> LiveTable:
@@ -97,17 +97,19 @@ def live_lab_landing(files: DataFrame, lake: Lake) -> LiveTable:
     checked, bronze, folders = lab_files.check_files(files), lake.bronze, [FILE_DATE, "batch_id"]
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        def write(table: str, rows: DataFrame) -> None:
+            bronze.write_dates(table, rows.withColumn("batch_id", F.lit(batch_id)), by=folders)
+
         with cached(batch) as judged:
-            outputs = [(LAB_ARCHIVE, judged), (LAB_RECORDS, lab_files.file_records(judged))]
-            for table, rows in outputs:
-                bronze.write_dates(table, rows.withColumn("batch_id", F.lit(batch_id)), by=folders)
+            records = lab_files.file_records(judged)
+            side_by_side(lake.spark, lambda: write(LAB_ARCHIVE, judged), lambda: write(LAB_RECORDS, records))
 
     writer = checkpointed(checked, bronze.path(LAB_ARCHIVE)).foreachBatch(land)
     return LiveTable(writer, lambda: bronze.read(LAB_ARCHIVE, checked.schema))
 
 
-def _arriving_labs(run: Run) -> DataFrame:
-    return clean_labs(open_inbox(run.lake, "lab_results", run.bronze.read("lab_results")), run.as_of)
+def _arriving_labs(run: Run, state_stores: int | None = None) -> DataFrame:
+    return clean_labs(open_inbox(run.lake, "lab_results", run.bronze.read("lab_results"), state_stores), run.as_of)
 
 
 def stream_lab_fact(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
@@ -125,7 +127,7 @@ def stream_lab_upsert(spark: SparkSession, bronze_dir: str, **options) -> DataFr
 def stream_lab_hourly_kpis(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Keep live hourly figures on lab volume, pending and critical results, and turnaround."""
     run = Run(spark, bronze_dir, **options)
-    return live_hourly_kpis(_arriving_labs(run), run.lake).catch_up()
+    return live_hourly_kpis(_arriving_labs(run, FEW_STATE_STORES), run.lake).catch_up()
 
 
 def stream_critical_alerts(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:

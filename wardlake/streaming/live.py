@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wardlake.operators.dedup import greatest_per_key
+from wardlake.session import with_shuffle_partitions
 from wardlake.sources import storage
 from wardlake.sources.lake import Lake
 from wardlake.sources.versioned import VersionedTable
@@ -18,6 +19,9 @@ from wardlake.sources.versioned import VersionedTable
 # History is worked off in about this many batches, so that a stop loses only part of the effort.
 CATCH_UP_BATCHES = 3
 
+# Enough state stores for an aggregate with one group per ward or per hour.
+FEW_STATE_STORES = 2
+
 _ROWS_PER_TASK = 16_000
 
 
@@ -44,9 +48,14 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
 
-def open_inbox(lake: Lake, name: str, history: DataFrame) -> DataFrame:
-    """Watch the lake's folder `inbox/<name>` for new files. On first use, the landed `history` is put there."""
-    spark, inbox = lake.spark, f"{lake.root}/inbox/{name}"
+def open_inbox(lake: Lake, name: str, history: DataFrame, state_stores: int | None = None) -> DataFrame:
+    """Watch the lake's folder `inbox/<name>` for new files. On first use, the landed `history` is put there.
+
+    An aggregate over the stream commits one state store per shuffle partition in every batch. Where it has few
+    groups, `state_stores` replaces the session's number, which is meant for the large tables.
+    """
+    spark = with_shuffle_partitions(lake.spark, state_stores) if state_stores else lake.spark
+    inbox = f"{lake.root}/inbox/{name}"
     backlog = f"{inbox}/history"
     if storage.exists(spark, f"{backlog}/_SUCCESS"):
         return watch_folder(spark, inbox, history.schema)
@@ -79,13 +88,13 @@ def store_stateful(
     return checkpointed(aggregate, table.path).foreachBatch(store_once)
 
 
-def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], path: str) -> LiveTable:
+def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], lake: Lake, name: str) -> LiveTable:
     """Store a streaming aggregate. Each batch writes only the groups that it changed."""
 
     def stamped(groups: DataFrame, batch_id: int) -> DataFrame:
         return groups.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
     latest = partial(greatest_per_key, keys=keys, precedence=["batch_id"])
-    table = VersionedTable(aggregate.sparkSession, path, stamped(aggregate, 0).schema, latest)
+    table = VersionedTable(lake.spark, live_path(lake, name), stamped(aggregate, 0).schema, latest)
     writer = store_stateful(aggregate, table, lambda rows, batch_id: table.update(stamped(rows, batch_id), batch_id))
     return LiveTable(writer.outputMode("update"), lambda: table.read().drop("batch_id"))

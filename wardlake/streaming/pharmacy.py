@@ -9,7 +9,7 @@ from wardlake.operators.dedup import greatest_per_key
 from wardlake.plans.run import Run
 from wardlake.sources.lake import Lake
 from wardlake.sources.payloads import drug_records, parse_payloads
-from wardlake.streaming.live import LiveTable, keep_aggregate, live_path, open_inbox
+from wardlake.streaming.live import LiveTable, keep_aggregate, open_inbox
 
 
 def live_stock_levels(responses: DataFrame, lake: Lake) -> LiveTable:
@@ -20,11 +20,12 @@ def live_stock_levels(responses: DataFrame, lake: Lake) -> LiveTable:
     )
     freshest = greatest_per_key(readings, ["drug_id"], ["last_updated", "payload_id", "earliness"]).drop("earliness")
     levels = freshest.withColumn("stockout_risk", is_below(F.col("current_stock"), F.col("threshold")))
-    return keep_aggregate(levels, ["drug_id"], live_path(lake, "stock_levels"))
+    return keep_aggregate(levels, ["drug_id"], lake, "stock_levels")
 
 
 def stream_stock_levels(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Keep each drug's latest stock reading and stockout flag current from a stream of API responses."""
     run = Run(spark, bronze_dir, **options)
-    responses = open_inbox(run.lake, "pharmacy_payloads", run.bronze.read("pharmacy_payloads"))
+    one_per_core = spark.sparkContext.defaultParallelism
+    responses = open_inbox(run.lake, "pharmacy_payloads", run.bronze.read("pharmacy_payloads"), one_per_core)
     return live_stock_levels(responses, run.lake).catch_up()
