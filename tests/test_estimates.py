@@ -14,7 +14,7 @@ from wardlake.jobs import JOBS
 from wardlake.models import additive, predictions
 from wardlake.plans.gold_sql import DIM_WARD, FACT_ADMISSIONS
 from wardlake.plans.run import Run
-from wardlake.quality.profile import LARGE_TABLES
+from wardlake.quality.profile import LARGE_TABLES, estimate_cardinality
 from wardlake.reports.admissions_sql import DISCHARGES
 from wardlake.reports.beds_sql import WARD_STEPS
 from wardlake.reports.labs_sql import TIMED_LABS
@@ -69,6 +69,15 @@ def scalar(sql: str, **results) -> float:
     return run_sql(sql, sample_dir("sf0.01"), **results)[0][0].as_py()
 
 
+def altered_sample(folder: Path, table: str, change: str) -> str:
+    """Copy the sample tables that the models read into a folder, with one column of one table changed."""
+    sample = sample_dir("sf0.01")
+    for name in {"patients", "wards", "admissions", "lab_results"} - {table}:
+        shutil.copyfile(f"{sample}/{name}.parquet", folder / f"{name}.parquet")
+    pq.write_table(run_sql(f"SELECT * REPLACE ({change}) FROM {table}", sample), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def is_near(estimate: int, exact: int) -> bool:
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
@@ -83,6 +92,11 @@ def test_column_cardinalities(result_of, folder):
         assert values == exact_values and is_near(distinct, exact_distinct)
 
 
+def test_the_extra_fields_of_landed_lab_rows_can_be_counted(spark):
+    labs = spark.sql("VALUES (map('note', 'a')), (map('note', 'a')), (NULL) AS t(other_fields)")
+    assert rows_of(estimate_cardinality({"labs": labs})) == [("labs", "other_fields", 2, 1)]
+
+
 def test_turnaround_percentiles(result_of, folder):
     exact = f"SELECT test_name, list(taken ORDER BY taken) FROM {TIMED_LABS} WHERE taken IS NOT NULL GROUP BY 1"
     groups = dict(rows_of(run_sql(exact, folder)))
@@ -140,8 +154,13 @@ def test_durations_beat_the_training_median(result_of, job, training, share_of_b
     assert scalar(errors, result=result_of(job)) <= share_of_baseline
 
 
-def test_readmission_risk_ranks_and_is_calibrated(result_of):
-    risks = result_of("predict_readmission").to_pandas()
+@pytest.mark.parametrize(
+    "patient", ["patient_id", "if(hash(admission_id) % 3 = 0, 1, patient_id)"], ids=["as is", "hot"]
+)
+def test_readmission_risk_ranks_and_is_calibrated(result_of, tmp_path, patient):
+    risks = result_of(
+        "predict_readmission", altered_sample(tmp_path, "admissions", f"{patient} AS patient_id")
+    ).to_pandas()
     returned, others = risks.risk[risks.readmitted].to_numpy(), risks.risk[~risks.readmitted].to_numpy()
     assert (np.sign(returned[:, None] - others).mean() + 1) / 2 >= 0.62
     assert abs(risks.risk.mean() - risks.readmitted.mean()) <= 0.08
@@ -183,12 +202,7 @@ def later_by_a_day(column: str, cutoff: str) -> str:
     ids=["stays", "labs", "admissions", "drugs"],
 )
 def test_predictions_do_not_peek_at_the_future(result_of, tmp_path: Path, job, table, change):
-    for name in {"patients", "wards", "admissions", "lab_results"} - {table}:
-        shutil.copyfile(f"{sample_dir('sf0.01')}/{name}.parquet", tmp_path / f"{name}.parquet")
-    pq.write_table(
-        run_sql(f"SELECT * REPLACE ({change}) FROM {table}", sample_dir("sf0.01")), tmp_path / f"{table}.parquet"
-    )
-    original, altered = result_of(job), result_of(job, str(tmp_path))
+    original, altered = result_of(job), result_of(job, altered_sample(tmp_path, table, change))
     actual = original.column_names[-2]
     assert rows_of(altered, actual) != rows_of(original, actual)
     assert_same_rows(altered.drop_columns(actual), original.drop_columns(actual))

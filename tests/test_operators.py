@@ -78,14 +78,29 @@ def test_running_measures(request, spark, rng, sliced):
         assert measures == [sum(before), max(before, default=None), min(before, default=None)]
 
 
-def test_even_identical_rows_are_spread_over_tasks_and_numbered_without_gaps(spark):
+@pytest.fixture
+def uncoalesced(spark):
+    """A session in which small shuffles keep all their tasks, as large ones would."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set(ordered.MIN_SLICE_ROWS_SETTING, "100")
-    copies = session.range(30_000).select(F.lit("same").alias("value"))
-    numbered = ordered.number_rows(copies, ["value"], "number").withColumn("task", F.spark_partition_id()).toPandas()
-    assert sorted(numbered.number) == list(range(1, 30_001))
-    assert numbered.task.value_counts().max() < 15_000
+    return session
+
+
+def test_even_identical_rows_are_spread_over_tasks_and_counted_without_gaps(uncoalesced):
+    copies = uncoalesced.range(30_000).select(F.lit("hot").alias("key"), F.lit(0).alias("at"))
+    counted = ordered.with_preceding(copies, ["key"], ["at"], before=ordered.total(F.lit(1)))
+    rows = counted.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(rows.before) == list(range(30_000))
+    assert rows.task.value_counts().max() < 15_000
+
+
+def test_rows_are_numbered_in_order_by_several_tasks(uncoalesced):
+    scattered = uncoalesced.range(30_000).select(F.xxhash64("id").alias("position"))
+    numbered = ordered.number_rows(scattered, ["position"], "number")
+    rows = numbered.withColumn("task", F.spark_partition_id()).toPandas()
+    assert list(rows.sort_values("position").number) == list(range(1, 30_001))
+    assert rows.task.value_counts().max() < 15_000
 
 
 def test_percentiles_agree_with_numpy(spark, rng):

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from operator import le
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlake.functions.labels import bucketize
 from wardlake.functions.times import age_years, date_of, elapsed_hours, is_weekend, time_literal
 from wardlake.models import additive
 from wardlake.models.evaluation import Scores, error_scores, publish, risk_scores
@@ -21,12 +23,14 @@ from wardlake.sources.storage import cut_lineage
 from wardlake.tables.silver import clean_admissions, clean_labs, completed_stay_hours
 
 ADMISSION_FEATURES = ("ward", "triage_level", "relative_age", "on_weekend")
-DISCHARGE_FEATURES = ("triage_level", "relative_age", "stay_size")
+DISCHARGE_FEATURES = ("triage_level", "relative_age", "stay_size", "earlier_stays")
 SAMPLE_FEATURES = ("test_name", "technician", "lab", "part_of_day", "on_weekend")
 
 # Ages enter the models relative to a typical patient, who also stands in for those of unknown age.
 _TYPICAL_AGE, _AGE_SPREAD, _OLDEST_PLAUSIBLE_AGE = 50, 25, 110
 
+_EARLIER_STAY_BANDS = ((le, 0, "none"), (le, 1, "one"), (le, 4, "few"), (le, 12, "many"))
+
 
 def load_model(lake: Lake, name: str) -> PipelineModel:
     """A model that an earlier run saved, for scoring new rows with `wardlake.models.additive`."""
@@ -51,6 +55,19 @@ def admission_features(run: Run) -> DataFrame:
     )
 
 
+def discharge_features(run: Run) -> DataFrame:
+    """The newest admissions with what is known about each when it ends.
+
+    Earlier stays are counted as the earlier days with an admission, which bounds the window over one patient.
+    """
+    stays = cut_lineage(admission_features(run).withColumn("day", date_of(F.col("admission_time"))))
+    earlier = F.row_number().over(Window.partitionBy("patient_id").orderBy("day")) - 1
+    days = stays.select("patient_id", "day").where(filled("patient_id", "day")).distinct()
+    history = days.withColumn("earlier_stays", bucketize(earlier, _EARLIER_STAY_BANDS, "very many"))
+    stay_size = F.round(F.log1p(completed_stay_hours() / 24), 1)
+    return lookup(stays, history, ["patient_id", "day"]).withColumn("stay_size", stay_size)
+
+
 def sample_features(run: Run) -> DataFrame:
     """The lab rows with what is known about each when its sample is taken."""
     sampled = F.col("sample_time")
@@ -92,8 +109,7 @@ def predict_readmission(
 ) -> DataFrame:
     """Score the discharges from `cutoff` on for the risk of a return within 30 days, from the discharges before it."""
     run, name = Run(spark, bronze_dir, **options), "readmission"
-    stay_size = F.round(F.log1p(completed_stay_hours() / 24), 1)
-    discharges = cut_lineage(flag_readmissions(admission_features(run), run.as_of).withColumn("stay_size", stay_size))
+    discharges = cut_lineage(flag_readmissions(discharge_features(run), run.as_of))
     is_past = F.col("discharge_time") < time_literal(cutoff)
 
     model = additive.fit_risk_model(discharges.where(is_past), DISCHARGE_FEATURES, F.col("readmitted"))

@@ -6,11 +6,13 @@ slices, which are scanned in parallel. Each slice then adds what the slices befo
 
 import json
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardlake.session import local_frame
 from wardlake.sources.storage import cut_lineage
 
 # Session setting for the smallest slice worth making.
@@ -59,7 +61,7 @@ def with_preceding(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     The order is ascending, and rows that tie are taken in any order. Group sizes are checked at once with one
     pass over the keys. The result is exact either way: sampling only decides where a large group is cut.
     """
-    group = F.xxhash64(F.lit(0), *keys)
+    group = F.xxhash64(*keys)
     in_large_group, slice_rows = _find_large_groups(frame, group)
     if in_large_group is None:
         before = _rows_before(keys, order)
@@ -83,9 +85,17 @@ def with_preceding(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps in the given order."""
-    numbered = with_preceding(frame, [], order, **{name: total(F.lit(1))})
-    return numbered.withColumn(name, F.col(name) + 1)
+    """Number all rows from 1 without gaps in the given order, which should have few ties.
+
+    Each range of the order is numbered by its own task, starting after the rows of the ranges before it. The ranges
+    come from a sample, so they are stored before they are counted.
+    """
+    ranges = cut_lineage(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
+    offsets = zip(sizes, accumulate(sizes.values(), initial=0))
+    placed = ranges.join(F.broadcast(local_frame(frame.sparkSession, offsets, "_range int, _offset bigint")), "_range")
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return placed.withColumn(name, number).drop("_range", "_offset")
 
 
 def _rows_before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -91,8 +91,8 @@ def estimate_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's exact number of values and an estimate of the distinct ones. Only sketches are shuffled."""
 
     def hashes(frame: DataFrame) -> DataFrame:
-        cells = {name: F.when(column(name).isNotNull(), F.xxhash64(column(name))) for name in frame.columns}
-        return _unpivot(frame, cells)
+        cells = {name: column(name).cast("string") if "map<" in kind else column(name) for name, kind in frame.dtypes}
+        return _unpivot(frame, {name: F.when(cell.isNotNull(), F.xxhash64(cell)) for name, cell in cells.items()})
 
     estimates = stacked(tables, hashes).groupBy(*_COLUMN).agg(
         F.count("value").alias("non_null_count"),

@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents where absent."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and authority, spelled as Spark spells the files that it reads."""
     file_system, location = _locate(spark, path)
