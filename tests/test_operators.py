@@ -95,6 +95,14 @@ def test_even_identical_rows_are_spread_over_tasks_and_counted_without_gaps(unco
     assert rows.task.value_counts().max() < 15_000
 
 
+def test_a_group_can_be_cut_into_thousands_of_slices(uncoalesced, monkeypatch):
+    monkeypatch.setattr(ordered, "_SLICES_PER_PARTITION", 1000)
+    uncoalesced.conf.set(ordered.MIN_SLICE_ROWS_SETTING, "20")
+    rows = uncoalesced.range(150_000).withColumn("key", F.col("id") % 2)
+    counted = ordered.with_preceding(rows, ["key"], ["id"], before=ordered.total(F.lit(1)))
+    assert counted.where("before = id DIV 2").count() == 150_000
+
+
 def test_rows_are_numbered_in_order_by_several_tasks(uncoalesced):
     scattered = uncoalesced.range(30_000).select(F.xxhash64("id").alias("position"))
     numbered = ordered.number_rows(scattered, ["position"], "number")

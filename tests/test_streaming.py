@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -10,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import AS_OF, TODAY, assert_same_rows, files_under, run_sql
+from tests.support import AS_OF, TODAY, assert_same_rows, files_under, rows_of, run_sql, write_table
 from wardlake.jobs import JOBS
 from wardlake.sources.lab_files import check_files, file_records, read_drop_folder
 from wardlake.streaming import live, live_sql
@@ -88,3 +89,19 @@ def test_csv_files_of_any_layout_reach_the_lab_fact_once(spark, lake, tmp_path):
         fact = live_lab_fact(cleaned(streaming=True), lake, AS_OF).catch_up()
     assert fact.count() == 3
     assert_same_rows(fact, lab_turnaround_fact(cleaned(streaming=False), AS_OF, keep=["file_date"]))
+
+
+def test_the_bed_board_is_stored_and_moves_on_with_the_clock(spark, lake, tmp_path):
+    write_table(tmp_path, "wards", [{"row_seq": 1, "ward_id": 1, "capacity": "3", "snapshot_date": TODAY}])
+    spell = {"assignment_id": 1, "ward_id": 1, "assigned_at": AS_OF, "released_at": AS_OF + timedelta(hours=2)}
+    write_table(tmp_path, "bed_assignments", [spell])
+    figures = ["free_beds", "arrivals_24_hours", "departures_24_hours"]
+
+    def board_after(hours: float) -> list[tuple]:
+        now = AS_OF + timedelta(hours=hours)
+        return rows_of(JOBS["stream_ward_census"](spark, tmp_path, lake_root=lake.root, as_of=now), *figures)
+
+    assert board_after(0) == rows_of(lake.layer("live").read("bed_board"), *figures) == [(2, 1, 0)]
+    files = files_under(lake.root)
+    assert [board_after(hours) for hours in (1.9, 2, 24)] == [[(2, 1, 0)], [(3, 1, 1)], [(3, 0, 1)]]
+    assert files_under(lake.root) == files

@@ -31,7 +31,7 @@ def instant_to_utc(instant: Column) -> Column:
 def parse_time(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """Read ISO time text as UTC: a date, optionally with a clock time, a fraction and `Z` or an offset.
 
-    Each value is judged alone, so forms may mix in a column. Other text and impossible dates give null,
+    Each value is read on its own, so forms may mix in a column. Other text and impossible dates give null,
     unless one of `other_formats` (Spark datetime patterns) fits. The shape is checked first because a bare
     cast also accepts fragments such as `2026` and silently discards offsets.
     """

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import sum_or_zero
 from wardlake.functions.times import ticks
-from wardlake.operators.columns import union_by_name
-from wardlake.operators.joins import broadcast_if_small, lookup
+from wardlake.operators.columns import filled, select_once, union_by_name
+from wardlake.operators.joins import lookup, with_keys_of
 from wardlake.operators.ordered import highest, lowest, total, with_preceding
 from wardlake.sources.storage import cut_lineage
 
 # A key with at most this many spans is joined directly, which costs at most this many comparisons per event.
 MAX_DIRECT_SPANS = 64
 
+# The marks of a sweep, in the order in which those of one instant are passed.
+_FINISHED, _BEGAN, _START, _JUST_AFTER_END = range(4)
+
 
 def with_next_event(probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_time: str) -> DataFrame:
     """A forward as-of join: add to each probe the first `event_time` of its key that is not before `probe_time`."""
@@ -69,7 +72,10 @@ def summarize_events_in_spans(
     counted = cut_lineage(lookup(distinct, distinct.groupBy(key).agg(F.count("*").alias("_spans")), key))
     is_busy = F.col("_spans") > max_direct_spans
 
-    pairs = lookup(events, counted.where(~is_busy), key, "inner")
+    def timed(rows: DataFrame) -> DataFrame:
+        return select_once(rows, key, "began", "finished", *flags).where(filled("began"))
+
+    pairs = lookup(timed(events), counted.where(~is_busy), key, "inner")
     direct = pairs.where(F.col("began").between(F.col("start"), F.col("end"))).select(
         *identity,
         F.lit(1).alias("event_count"),
@@ -77,71 +83,83 @@ def summarize_events_in_spans(
         (F.col("finished") > F.col("end")).cast("int").alias("finished_after"),
         *(F.col(flag).cast("int").alias(flag) for flag in flags),
     )
+    parts = [counted.select(*identity), direct]
+
     busy_spans = counted.where(is_busy & (F.col("start") <= F.col("end")))
-    busy_events = events.join(broadcast_if_small(busy_spans.select(key).distinct()), key, "left_semi")
-    swept = _sweep_spans(busy_spans, busy_events, key, identity, flags)
+    if not busy_spans.isEmpty():
+        swept = cut_lineage(_sweep_backwards(busy_spans, timed(with_keys_of(events, busy_spans, key)), key, flags))
+        parts += [_edge_totals(swept, identity, flags), _enclosing_events(swept, key, identity)]
 
     summary = (
-        union_by_name([counted.select(*identity), direct, swept])
+        union_by_name(parts)
         .groupBy(*identity)
         .agg(F.min("first_event").alias("first_event"), *(sum_or_zero(name).alias(name) for name in counts))
     )
     return summary.withColumn("first_event", F.when(F.col("event_count") > 0, F.col("first_event")))
 
 
-def _sweep_spans(
-    spans: DataFrame, events: DataFrame, key: str, identity: Sequence[str], flags: Sequence[str]
-) -> DataFrame:
-    """Signed parts of each span's summary: what began from its start on, less what began after its end."""
-    sign, is_event = F.col("_sign"), F.col("_sign") == 0
-    both_edges = F.array(
-        F.struct((-ticks(F.col("start"))).alias("_at"), F.lit(1).alias("_sign")),
-        F.struct((-ticks(F.col("end")) - 1).alias("_at"), F.lit(-1).alias("_sign")),
-    )
-    rows = union_by_name(
-        [
-            spans.select("*", F.inline(both_edges)),
-            events.withColumns({"_at": -ticks(F.col("began")), "_sign": F.lit(0)}),
-        ]
-    ).withColumn("_is_edge", F.abs(sign))
-    latest_first = with_preceding(
-        rows,
+def _sweep_backwards(spans: DataFrame, events: DataFrame, key: str, flags: Sequence[str]) -> DataFrame:
+    """Go through both ends of all spans and events from the latest to the earliest, noting what has been passed.
+
+    The spans' ends are kept, and those events that enclose a span: they began before it and finished after it.
+    """
+
+    def mark(kind: int, position: Column) -> Column:
+        return F.struct((-position).alias("_at"), F.lit(kind).alias("_kind"))
+
+    def at(kind: int, value: Column | int) -> Column:
+        return F.when(F.col("_kind") == kind, value)
+
+    began, finished, end = F.col("began"), F.col("finished"), F.col("end")
+    span_marks = F.array(mark(_START, ticks(F.col("start"))), mark(_JUST_AFTER_END, ticks(end) + 1))
+    event_marks = F.array(mark(_BEGAN, ticks(began)), mark(_FINISHED, F.when(finished > began, ticks(finished))))
+    marks = union_by_name([spans.select("*", F.inline(span_marks)), events.select("*", F.inline(event_marks))])
+    swept = with_preceding(
+        marks.where(filled("_at")),
         [key],
-        ["_at", "_is_edge"],
-        _rank=total(F.col("_is_edge")),
-        event_count=total(is_event.cast("int")),
-        first_event=lowest(F.col("began")),
-        **{f"_{flag}": total(F.col(flag).cast("int")) for flag in flags},
+        ["_at", "_kind"],
+        _began=total(at(_BEGAN, 1)),
+        _first=lowest(at(_BEGAN, began)),
+        _under_way=total(F.coalesce(at(_FINISHED, 1), F.when(finished > began, -1))),
+        _rank=total(at(_START, 1)),
+        _earliest_end=lowest(at(_START, end)),
+        **{f"_{flag}": total(at(_BEGAN, F.col(flag).cast("int"))) for flag in flags},
     )
-    ranked = cut_lineage(latest_first)
-    one_sided = ranked.where(~is_event).select(
+    return swept.where(filled("end") | at(_BEGAN, finished > F.col("_earliest_end")))
+
+
+def _edge_totals(swept: DataFrame, identity: Sequence[str], flags: Sequence[str]) -> DataFrame:
+    """What began from each span's start on, less what began after its end, and all that was under way at its end."""
+    is_start = F.col("_kind") == _START
+    sign = F.when(is_start, 1).otherwise(-1)
+    return swept.where(filled("end")).select(
         *identity,
-        "first_event",
-        (sign * F.col("event_count")).alias("event_count"),
+        (sign * F.col("_began")).alias("event_count"),
+        F.col("_first").alias("first_event"),
+        F.when(~is_start, F.col("_under_way")).alias("finished_after"),
         *((sign * F.col(f"_{flag}")).alias(flag) for flag in flags),
     )
-    two_sided = _count_outlasting(ranked, key).select(*identity, (-sign * F.col("_outlasting")).alias("finished_after"))
-    return union_by_name([one_sided, two_sided])
 
 
-def _count_outlasting(ranked: DataFrame, key: str) -> DataFrame:
-    """Parts of the number of events that began before a span's edge and finished after the span's end.
+def _enclosing_events(swept: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
+    """Take back the events that were under way at a span's end but had begun before its start.
 
-    One order cannot serve both conditions. An event began before an edge exactly if its `_rank` is greater, and
+    One order cannot serve both conditions. An event began before a span exactly if its `_rank` is greater, and
     two ranks differ first at exactly one bit. So each row joins one group per bit that could decide, and within
     a group only the order of finishing is left to sweep.
     """
-    is_event, rank = F.col("_sign") == 0, F.col("_rank")
-    bits = F.sequence(F.lit(0), _top_bit(F.when(is_event, rank).otherwise(2 * F.col("_spans"))))
+    is_event, rank = F.col("_is_event"), F.col("_rank")
     rows = (
-        ranked.where(~is_event | (F.col("finished") > F.col("began")))
-        .withColumns({"_at": -ticks(F.coalesce("finished", "end")), "_is_event": is_event.cast("int")})
-        .withColumn("_bit", F.explode(bits))
-        .where(F.bit_get(rank, F.col("_bit")) == F.col("_is_event"))
+        swept.where(F.col("_kind").isin(_BEGAN, _START))
+        .withColumn("_is_event", (F.col("_kind") == _BEGAN).cast("int"))
+        .withColumn("_at", -ticks(F.coalesce("finished", "end")))
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), _top_bit(F.coalesce("_spans", rank)))))
+        .where(F.bit_get(rank, F.col("_bit")) == is_event)
         .withColumn("_block", F.call_function("shiftright", rank, F.col("_bit") + 1))
+        .select(*identity, "_bit", "_block", "_at", is_event)
     )
-    swept = with_preceding(rows, [key, "_bit", "_block"], ["_at", "_is_event"], _outlasting=total(F.col("_is_event")))
-    return swept.where(~is_event)
+    counted = with_preceding(rows, [key, "_bit", "_block"], ["_at", "_is_event"], _enclosing=total(is_event))
+    return counted.where(is_event == 0).select(*identity, (-F.col("_enclosing")).alias("finished_after"))
 
 
 def _top_bit(number: Column) -> Column:

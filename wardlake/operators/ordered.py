@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardlake.operators.columns import computed_once
 from wardlake.session import local_frame
 from wardlake.sources.storage import cut_lineage
 
@@ -20,7 +21,8 @@ MIN_SLICE_ROWS_SETTING = "spark.wardlake.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 
 _SLICES_PER_PARTITION = 4
-_BUCKETS_PER_PARTITION = 32
+_MAX_SLICES = 20_000
+_BUCKETS_PER_SLICE = 4
 _SAMPLES_PER_SLICE = 20
 
 
@@ -75,8 +77,7 @@ def with_preceding(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     placed = drawn.withColumn("_position", F.struct(group.alias("_group"), *order, F.xxhash64("_draw").alias("_tie")))
     cuts = _choose_cuts(placed.where(in_large_group & (F.col("_draw") < _SAMPLES_PER_SLICE / slice_rows)))
 
-    # There are at most two carries per cut, and the number of cuts follows from the number of shuffle partitions
-    # rather than from the data, so the carries are safe to broadcast.
+    # There are at most two carries per cut and about `_MAX_SLICES` cuts, so the carries are safe to broadcast.
     carries = _carries(_with_slice(placed.where(cuts.in_cut_group), cuts), keys, measures)
     sliced = _with_slice(placed, cuts).withColumn("_part", F.struct(*keys, "_slice"))
     within = _rows_before([*keys, "_slice"], order)
@@ -108,11 +109,11 @@ def _find_large_groups(frame: DataFrame, group: Column) -> tuple[Column | None,
     Rows are counted in a fixed number of hash buckets. No group is larger than its bucket.
     """
     conf = frame.sparkSession.conf
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    slices = min(int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, _MAX_SLICES)
     smallest_slice = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    bucket = F.pmod(group, F.lit(partitions * _BUCKETS_PER_PARTITION))
+    bucket = F.pmod(group, F.lit(slices * _BUCKETS_PER_SLICE))
     sizes = dict(frame.groupBy(bucket).count().collect())
-    slice_rows = max(smallest_slice, sum(sizes.values()) // (partitions * _SLICES_PER_PARTITION))
+    slice_rows = max(smallest_slice, sum(sizes.values()) // slices)
     large = [number for number, size in sizes.items() if size > 2 * slice_rows]
     return (bucket.isin(large) if large else None), slice_rows
 
@@ -129,12 +130,14 @@ def _choose_cuts(sample: DataFrame) -> _Cuts:
 
 def _with_slice(rows: DataFrame, cuts: _Cuts) -> DataFrame:
     """Add `_slice`: the number of cuts up to a row's position, found by bisection, or 0 in a group that stays whole."""
-    rows = rows.withColumns({"_slice": F.lit(0), "_is_cut": cuts.in_cut_group})
-    for power in reversed(range(cuts.size.bit_length())):
-        further = F.col("_slice") + 2**power
-        reaches = F.col("_is_cut") & (F.get(cuts.positions, further - 1) <= F.col("_position"))
-        rows = rows.withColumn("_slice", F.when(reaches, further).otherwise(F.col("_slice")))
-    return rows
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reaches = F.get(cuts.positions, passed + stride - 1) <= F.col("_position")
+        return F.when(reaches, passed + stride).otherwise(passed)
+
+    strides = [2**power for power in range(cuts.size.bit_length(), -1, -1)]
+    bisected = F.when(cuts.in_cut_group, F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+    return computed_once(rows, "_position").withColumn("_slice", bisected)
 
 
 def _carries(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:

@@ -87,7 +87,7 @@ def count_violations(frame: DataFrame, spec: TableSpec, generated_too: bool = Fa
     return frame.agg(lines.cast(f"array<{line}>").alias("lines")).select(F.inline("lines"))
 
 
-def judge_admissions(admissions: DataFrame, patients: DataFrame, wards: DataFrame) -> DataFrame:
+def validate_admissions(admissions: DataFrame, patients: DataFrame, wards: DataFrame) -> DataFrame:
     """Add to raw admissions the `reasons` why each row is unfit for the warehouse, empty for a sound row."""
 
     def ids(register: DataFrame, key: str) -> DataFrame:
@@ -138,9 +138,9 @@ def constraint_violations(spark: SparkSession, bronze_dir: str, generated_too: b
 def quarantine_admissions(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Split the newest admissions into accepted rows and quarantined ones, store both, and return the latter."""
     run = Run(spark, bronze_dir, **options)
-    judged = judge_admissions(*map(run.newest, ["admissions", "patients", "wards"]))
+    validated = validate_admissions(*map(run.newest, ["admissions", "patients", "wards"]))
     is_sound = F.col("reasons") == ""
-    with cached(judged) as rows:
+    with cached(validated) as rows:
         accepted, rejected = rows.where(is_sound).drop("reasons"), rows.where(~is_sound)
         run.lake.layer("accepted").write_snapshot("admissions", accepted, run.today, even_if_empty=True)
         stored = run.lake.quarantine.write_snapshot("admissions", rejected, run.today, even_if_empty=True)

@@ -69,13 +69,12 @@ def labs_per_stay(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     stays = select_once(run.silver("admissions"), *stay).where(filled(*stay[:3]))
     until = F.coalesce("discharge_time", time_literal(run.as_of))
     spans = stays.withColumns({"start": F.col("admission_time"), "end": until})
-    samples = select_once(
-        run.lab_results(),
+    samples = run.lab_results().select(
         "patient_id",
         F.col("sample_time").alias("began"),
         F.col("completed_time").alias("finished"),
         is_critical().alias("critical_rows"),
-    ).where(filled("patient_id", "began"))
+    )
     return summarize_events_in_spans(spans, samples, "patient_id", ["critical_rows"]).select(
         *stay,
         F.col("event_count").alias("lab_rows"),

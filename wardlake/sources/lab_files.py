@@ -58,13 +58,13 @@ def check_files(files: DataFrame) -> DataFrame:
     record_widths = F.transform(csv_text.split_records(content), lambda record: F.size(csv_text.split_fields(record)))
     header_width = F.get(widths, 0)
     is_broken = header_width.isNull() | (F.array_max(widths) > header_width) | csv_text.has_unclosed_quote(content)
-    judged = (
+    checked = (
         files.withColumn(FILE_DATE, date_in_name(path))
         .withColumn("_widths", F.when(is_dated, record_widths))
         .withColumn("status", first_label([(~is_csv, IGNORED), (~is_dated, BAD_NAME), (is_broken, BROKEN)], LANDED))
     )
     has_landed = F.col("status") == LANDED
-    return judged.select(
+    return checked.select(
         path,
         "modified_at",
         "status",

@@ -24,7 +24,9 @@ _LANDING_ORDERS = (("row_seq",), ("payload_id", "record_no"))
 # The columns that landing adds to a source's own.
 _LINEAGE_COLUMNS = {"row_seq", "payload_id", "record_no", "source_file", SNAPSHOT_DATE, FILE_DATE}
 
-_FEW_FILES, _FEW_BYTES, _BYTES_PER_TASK = 4, 16 * 2**20, 256 * 2**10
+# Up to these sizes, Spark reads a table with a handful of tasks at most.
+_FEW_FILES, _FEW_BYTES = 4, 16 * 2**20
+_BYTES_PER_TASK = 256 * 2**10
 
 
 def date_column(frame: DataFrame) -> str:

@@ -1,8 +1,9 @@
 """Live tables fed by arriving bed assignments and admissions."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import interval, period_number, time_literal
@@ -10,48 +11,37 @@ from wardlake.operators.columns import filled, select_once, union_by_name
 from wardlake.operators.joins import lookup, with_keys_of
 from wardlake.plans.run import Run
 from wardlake.reports.beds import BED_WAIT_TARGET, ward_capacities
-from wardlake.session import cached, concurrently, local_frame
+from wardlake.session import cached, concurrently
 from wardlake.sources.lake import Lake
 from wardlake.sources.storage import cut_lineage
 from wardlake.sources.versioned import VersionedTable
-from wardlake.streaming.live import FEW_STATE_STORES, LiveTable, checkpointed, live_path, open_inbox, store_stateful
+from wardlake.streaming.live import FEW_STATE_STORES, LiveTable, checkpointed, keep_aggregate, live_path, open_inbox
 from wardlake.tables.silver import clean_admissions
 
+BOARD_STEP = timedelta(minutes=15)
 
-def live_bed_board(assignments: DataFrame, wards: DataFrame, lake: Lake, as_of: datetime) -> LiveTable:
-    """Keep each ward's occupied and free beds at `as_of`, and its arrivals and departures in the day before."""
-    assigned, released, now = F.col("assigned_at"), F.col("released_at"), time_literal(as_of)
 
-    def in_last_day(moment: Column) -> Column:
-        return (moment > time_literal(as_of - timedelta(days=1))) & (moment <= now)
+def live_bed_board(assignments: DataFrame, wards: DataFrame, lake: Lake, clock: Callable[[], datetime]) -> LiveTable:
+    """Keep each ward's occupied and free beds, and its arrivals and departures in the day before.
 
+    The stream only counts arrivals and departures per ward and `BOARD_STEP`, so its state holds for any time. The
+    board adds them up to the last full step before `clock()`, and is stored as `live/bed_board` after every batch.
+    """
+    assigned, released = F.col("assigned_at"), F.col("released_at")
     sound = assignments.where(filled("ward_id", "assigned_at") & (released.isNull() | (released >= assigned)))
-    per_ward = sound.groupBy("ward_id").agg(
-        F.count_if((assigned <= now) & (released.isNull() | (released > now))).alias("occupied"),
-        F.count_if(in_last_day(assigned)).alias("arrivals_24_hours"),
-        F.count_if(in_last_day(released)).alias("departures_24_hours"),
+    moves = sound.select("ward_id", F.posexplode(F.array(assigned, released)).alias("departures", "at"))
+    # A step includes its end rather than its start.
+    step_end = F.window(F.col("at") - interval(timedelta.resolution), f"{BOARD_STEP.seconds} seconds").end
+    per_step = moves.groupBy("ward_id", step_end.alias("until")).agg(
+        F.sum(1 - F.col("departures")).alias("arrivals"), F.sum("departures").alias("departures")
     )
     known_wards = cut_lineage(wards)
 
-    def board(counts: DataFrame) -> DataFrame:
-        return lookup(known_wards, counts, "ward_id").fillna(0).select(
-            *wards.columns,
-            "occupied",
-            (F.col("capacity") - F.col("occupied")).alias("free_beds"),
-            "arrivals_24_hours",
-            "departures_24_hours",
-        )
-
-    def store(counts: DataFrame, batch_id: int) -> None:
-        # Spark's state has to see the whole batch, even if the join turns out to need none of it.
-        with cached(counts) as computed:
-            computed.count()
-            table.replace(board(computed), batch_id)
+    def store_board(counts: DataFrame) -> None:
+        lake.layer("live").overwrite("bed_board", _bed_board(counts, known_wards, clock()))
 
-    # The counts hold for one instant only, so a board for another instant starts from its own state.
-    path = live_path(lake, f"bed_board/{as_of:%Y%m%dT%H%M%S}")
-    table = VersionedTable(lake.spark, path, board(local_frame(lake.spark, [], per_ward.schema)).schema)
-    return LiveTable(store_stateful(per_ward, table, store).outputMode("complete"), table.read)
+    steps = keep_aggregate(per_step, ["ward_id", "until"], lake, "ward_moves", store_board)
+    return LiveTable(steps.writer, lambda: _bed_board(steps.read(), known_wards, clock()))
 
 
 def live_bed_wait_breaches(admissions: DataFrame, assignments: DataFrame, lake: Lake, as_of: datetime) -> LiveTable:
@@ -87,6 +77,19 @@ def live_bed_wait_breaches(admissions: DataFrame, assignments: DataFrame, lake:
     return LiveTable(writer, lambda: unserved.read().where(deadline <= time_literal(as_of)))
 
 
+def _bed_board(steps: DataFrame, wards: DataFrame, now: datetime) -> DataFrame:
+    last_step = now - (now - datetime.min) % BOARD_STEP
+    is_recent = F.col("until") > time_literal(last_step - timedelta(days=1))
+    recent = {f"{moves}_24_hours": F.sum(F.when(is_recent, F.col(moves))) for moves in ("arrivals", "departures")}
+    totals = (
+        steps.where(F.col("until") <= time_literal(last_step))
+        .groupBy("ward_id")
+        .agg(F.expr("sum(arrivals - departures) AS occupied"), *(total.alias(name) for name, total in recent.items()))
+    )
+    free_beds = (F.col("capacity") - F.col("occupied")).alias("free_beds")
+    return lookup(wards, totals, "ward_id").fillna(0).select(*wards.columns, "occupied", free_beds, *recent)
+
+
 def _first_and_last(bed_times: DataFrame) -> DataFrame:
     return bed_times.groupBy("admission_id", "period").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
@@ -109,7 +112,7 @@ def stream_ward_census(spark: SparkSession, bronze_dir: str, **options) -> DataF
     """Keep a live bed board: occupied and free beds per ward, and the last day's arrivals and departures."""
     run = Run(spark, bronze_dir, **options)
     assignments = open_inbox(run.lake, "bed_assignments", run.newest("bed_assignments"), FEW_STATE_STORES)
-    return live_bed_board(assignments, ward_capacities(run), run.lake, run.as_of).catch_up()
+    return live_bed_board(assignments, ward_capacities(run), run.lake, lambda: run.as_of).catch_up()
 
 
 def stream_bed_wait_breaches(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:

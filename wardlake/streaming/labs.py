@@ -100,9 +100,9 @@ def live_lab_landing(files: DataFrame, lake: Lake) -> LiveTable:
         def write(table: str, rows: DataFrame) -> None:
             bronze.write_dates(table, rows.withColumn("batch_id", F.lit(batch_id)), by=folders)
 
-        with cached(batch) as judged:
-            records = lab_files.file_records(judged)
-            side_by_side(lake.spark, lambda: write(LAB_ARCHIVE, judged), lambda: write(LAB_RECORDS, records))
+        with cached(batch) as arrived:
+            records = lab_files.file_records(arrived)
+            side_by_side(lake.spark, lambda: write(LAB_ARCHIVE, arrived), lambda: write(LAB_RECORDS, records))
 
     writer = checkpointed(checked, bronze.path(LAB_ARCHIVE)).foreachBatch(land)
     return LiveTable(writer, lambda: bronze.read(LAB_ARCHIVE, checked.schema))

@@ -73,28 +73,31 @@ def checkpointed(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
 
 
-def store_stateful(
-    aggregate: DataFrame, table: VersionedTable, store: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer that passes each batch of a streaming aggregate to `store`, unless `table` has it already."""
-
-    def store_once(batch: DataFrame, batch_id: int) -> None:
-        if table.has_applied(batch_id):
-            # The batch was stored just before a stop, but Spark's own state still has to take in its rows.
-            batch.write.format("noop").mode("append").save()
-        else:
-            store(batch, batch_id)
-
-    return checkpointed(aggregate, table.path).foreachBatch(store_once)
-
-
-def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], lake: Lake, name: str) -> LiveTable:
-    """Store a streaming aggregate. Each batch writes only the groups that it changed."""
+def keep_aggregate(
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    lake: Lake,
+    name: str,
+    after_batch: Callable[[DataFrame], object] | None = None,
+) -> LiveTable:
+    """Store a streaming aggregate. A batch writes only the groups that it changed; `after_batch` then sees them all."""
 
     def stamped(groups: DataFrame, batch_id: int) -> DataFrame:
         return groups.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
     latest = partial(greatest_per_key, keys=keys, precedence=["batch_id"])
     table = VersionedTable(lake.spark, live_path(lake, name), stamped(aggregate, 0).schema, latest)
-    writer = store_stateful(aggregate, table, lambda rows, batch_id: table.update(stamped(rows, batch_id), batch_id))
-    return LiveTable(writer.outputMode("update"), lambda: table.read().drop("batch_id"))
+
+    def read() -> DataFrame:
+        return table.read().drop("batch_id")
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if table.has_applied(batch_id):
+            # The batch was stored just before a stop, but Spark's own state still has to take in its rows.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.update(stamped(changed, batch_id), batch_id)
+        if after_batch:
+            after_batch(read())
+
+    return LiveTable(checkpointed(aggregate, table.path).outputMode("update").foreachBatch(store), read)
