@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import sum_or_zero
@@ -87,6 +87,32 @@ def count_violations(frame: DataFrame, spec: TableSpec, generated_too: bool = Fa
     return frame.agg(lines.cast(f"array<{line}>").alias("lines")).select(F.inline("lines"))
 
 
+def count_key_changes(snapshots: Mapping[str, DataFrame]) -> DataFrame:
+    """For each table and snapshot, its distinct keys and those added and removed since the table's previous snapshot.
+
+    Keys are first counted by the date on which each was last seen, which leaves at most one row per pair of dates.
+    """
+    keys = union_by_name(
+        frame.select(F.lit(table).alias("table_name"), SNAPSHOT_DATE, F.col(SNAPSHOT_KEYS[table]).alias("key"))
+        for table, frame in snapshots.items()
+    )
+    by_date = Window.partitionBy("table_name").orderBy(SNAPSHOT_DATE)
+    last_seen = F.lag(SNAPSHOT_DATE).over(Window.partitionBy("table_name", "key").orderBy(SNAPSHOT_DATE))
+    kept = F.when(F.col("latest.last_seen") == F.lag(SNAPSHOT_DATE).over(by_date), F.col("latest.count")).otherwise(0)
+    return (
+        keys.where(filled("key"))
+        .distinct()
+        .withColumn("last_seen", last_seen)
+        .groupBy("table_name", SNAPSHOT_DATE, "last_seen")
+        .count()
+        .groupBy("table_name", SNAPSHOT_DATE)
+        .agg(F.sum("count").alias("key_count"), F.max(F.struct("last_seen", "count")).alias("latest"))
+        .withColumn("added_keys", F.col("key_count") - kept)
+        .withColumn("removed_keys", F.lag("key_count", default=0).over(by_date) - kept)
+        .drop("latest")
+    )
+
+
 def validate_admissions(admissions: DataFrame, patients: DataFrame, wards: DataFrame) -> DataFrame:
     """Add to raw admissions the `reasons` why each row is unfit for the warehouse, empty for a sound row."""
 
@@ -124,6 +150,11 @@ def key_quality(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     return union_by_name(concurrently(spark, check, [*SNAPSHOT_KEYS.items(), ("lab_results", "test_id")]))
 
 
+def snapshot_key_changes(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
+    """The keys that each daily snapshot gained and lost, which shows up an extract that was cut short."""
+    return count_key_changes(Run(spark, bronze_dir, **options).bronze.read_all(SNAPSHOT_KEYS))
+
+
 def orphan_keys(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Check the star schema's ten foreign keys for fact rows without a dimension row."""
     return count_orphans(Run(spark, bronze_dir, **options).star())

@@ -23,6 +23,16 @@ def _key_counts(table: str, key: str) -> str:
         FROM (SELECT {key}, count(*) OVER (PARTITION BY {key}) AS copies FROM {rows})"""
 
 
+def _key_changes(table: str, key: str) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, snapshot_date, len(today) AS key_count,
+            len(list_distinct(today || before)) - len(before) AS added_keys,
+            len(list_distinct(today || before)) - len(today) AS removed_keys
+        FROM (
+            SELECT *, coalesce(lag(today) OVER (ORDER BY snapshot_date), []) AS before
+            FROM (SELECT snapshot_date, list_distinct(list({key})) AS today FROM {table} GROUP BY snapshot_date))"""
+
+
 def _orphans(fact: str, key: str) -> str:
     entity = key.split("_")[-2]
     is_orphan = f"{key} NOT IN (SELECT {entity}_id FROM dim_{entity} WHERE {entity}_id IS NOT NULL)"
@@ -47,15 +57,13 @@ def _rules(table: str, key: str, **lengths: int) -> list[str]:
     ]
 
 
-KEY_QUALITY = " UNION ALL ".join(
-    [
-        _key_counts("patients", "patient_id"),
-        _key_counts("wards", "ward_id"),
-        _key_counts("admissions", "admission_id"),
-        _key_counts("pharmacy_inventory", "drug_id"),
-        _key_counts("lab_results", "test_id"),
-    ]
-)
+_SNAPSHOT_KEYS = [
+    ("patients", "patient_id"), ("wards", "ward_id"), ("admissions", "admission_id"), ("pharmacy_inventory", "drug_id"),
+]
+
+KEY_QUALITY = " UNION ALL ".join(_key_counts(*source) for source in [*_SNAPSHOT_KEYS, ("lab_results", "test_id")])
+
+SNAPSHOT_KEY_CHANGES = " UNION ALL ".join(_key_changes(*source) for source in _SNAPSHOT_KEYS)
 
 ORPHAN_KEYS = _STAR + " UNION ALL ".join(
     _orphans(fact, key)

@@ -152,6 +152,32 @@ def bed_double_bookings(spark: SparkSession, bronze_dir: str, **options) -> Data
     )
 
 
+def beds_held_after_discharge(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
+    """The beds that stayed booked after their patient had left, and the bed hours that each ward lost that way.
+
+    A stay counts as ended only if all its rows have a discharge time, and then at the latest of them.
+    """
+    run = Run(spark, bronze_dir, **options)
+    now = time_literal(run.as_of)
+    stays = (
+        run.silver("admissions")
+        .groupBy("admission_id")
+        .agg(F.max("discharge_time").alias("left_at"), F.bool_or("is_active").alias("is_open"))
+    )
+    assignments = run.newest("bed_assignments").where(filled("assigned_at"))
+    return (
+        lookup(assignments, stays.where("NOT is_open"), "admission_id", "inner")
+        .withColumn("lost", hours_between(F.greatest("assigned_at", "left_at"), F.least("released_at", now)))
+        .where("lost > 0")
+        .groupBy("ward_id")
+        .agg(
+            F.count("*").alias("late_releases"),
+            F.count_if(F.col("released_at").isNull() | (F.col("released_at") > now)).alias("still_held"),
+            F.sum("lost").alias("lost_bed_hours"),
+        )
+    )
+
+
 def ward_transfer_flows(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Patient moves between each pair of wards, the hours spent before them and their share of a ward's moves."""
     spell = ["assigned_at", "assignment_id", "ward_id"]

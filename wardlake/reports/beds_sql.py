@@ -1,6 +1,6 @@
 """The reports on beds in DuckDB SQL."""
 
-from wardlake.functions.duckdb_sql import FIRST_DAY, TODAY, days, hours
+from wardlake.functions.duckdb_sql import AS_OF, FIRST_DAY, TODAY, days, hours
 from wardlake.plans.gold_sql import DIM_WARD
 from wardlake.plans.silver_sql import SILVER_ADMISSIONS
 
@@ -49,6 +49,14 @@ BED_DOUBLE_BOOKINGS = f"""
         AND (a.assigned_at, a.assignment_id) < (b.assigned_at, b.assignment_id)
     GROUP BY ALL"""
 
+BEDS_HELD_AFTER_DISCHARGE = f"""
+    SELECT ward_id, count(*) AS late_releases, count(*) FILTER (until > {AS_OF}) AS still_held,
+        sum({hours("greatest(assigned_at, left_at)", f"least(until, {AS_OF})")}) AS lost_bed_hours
+    FROM {_LASTING} JOIN (
+        SELECT admission_id, max(coalesce(discharge_time, 'infinity')) AS left_at FROM ({SILVER_ADMISSIONS}) GROUP BY 1)
+        USING (admission_id)
+    WHERE left_at < until AND left_at < {AS_OF} AND assigned_at < {AS_OF} GROUP BY ward_id"""
+
 WARD_TRANSFER_FLOWS = f"""
     SELECT from_ward_id, ward_id AS to_ward_id, count(*) AS transfer_count, count(DISTINCT admission_id) AS stay_count,
         avg({hours("since", "assigned_at")}) AS avg_hours_before_move,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import rules
 from wardlake.functions.numbers import is_below, sum_or_zero
 from wardlake.functions.times import at_time_of_day, date_of, days_until
-from wardlake.operators.columns import filled, parse_times
+from wardlake.operators.columns import computed_once, filled, parse_times
 from wardlake.plans.run import Run
 from wardlake.sources.lake import SNAPSHOT_DATE, with_landing_order
 from wardlake.tables.silver import first_landed
@@ -25,14 +25,29 @@ def stock_steps(readings: DataFrame) -> DataFrame:
     """The readings with a plausible stock, each with the `fall` and the `days` since the drug's previous one."""
     stock = F.col("current_stock")
     return readings.where(stock >= 0).select(
-        "drug_id",
-        SNAPSHOT_DATE,
-        stock,
+        "*",
         (F.lag(stock).over(_by_date()) - stock).alias("fall"),
         F.datediff(SNAPSHOT_DATE, F.lag(SNAPSHOT_DATE).over(_by_date())).alias("days"),
     )
 
 
+def drug_usage(readings: DataFrame, *latest: str) -> DataFrame:
+    """Each drug's use between deliveries, with the stock and any further `latest` columns of its last reading."""
+    no_delivery = F.col("fall") >= 0
+    return (
+        stock_steps(readings)
+        .groupBy("drug_id")
+        .agg(
+            F.max(SNAPSHOT_DATE).alias("last_date"),
+            *(F.max_by(name, SNAPSHOT_DATE).alias(name) for name in ("current_stock", *latest)),
+            F.count_if(~no_delivery).alias("delivery_count"),
+            sum_or_zero(F.when(no_delivery, F.col("fall"))).alias("units_used"),
+            sum_or_zero(F.when(no_delivery, F.col("days"))).alias("days_observed"),
+        )
+        .withColumn("daily_use", F.try_divide("units_used", "days_observed"))
+    )
+
+
 def stockout_episodes(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """The periods in which each drug stayed below its reorder level, how low it fell and when it recovered."""
     stock = F.col("current_stock")
@@ -59,20 +74,27 @@ def stockout_episodes(spark: SparkSession, bronze_dir: str, **options) -> DataFr
 
 def drug_days_of_cover(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Each drug's daily use, measured between deliveries, and how many days its present stock will last."""
-    no_delivery = F.col("fall") >= 0
-    return (
-        stock_steps(daily_readings(Run(spark, bronze_dir, **options)))
-        .groupBy("drug_id")
-        .agg(
-            F.max(SNAPSHOT_DATE).alias("last_date"),
-            F.max_by("current_stock", SNAPSHOT_DATE).alias("current_stock"),
-            F.count_if(~no_delivery).alias("delivery_count"),
-            sum_or_zero(F.when(no_delivery, F.col("fall"))).alias("units_used"),
-            sum_or_zero(F.when(no_delivery, F.col("days"))).alias("days_observed"),
-        )
-        .withColumn("daily_use", F.try_divide("units_used", "days_observed"))
-        .withColumn("days_of_cover", F.try_divide("current_stock", "daily_use"))
+    usage = drug_usage(daily_readings(Run(spark, bronze_dir, **options)))
+    return usage.withColumn("days_of_cover", F.try_divide("current_stock", "daily_use"))
+
+
+def drug_expiry_waste(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
+    """The drugs whose stock will outlast its expiry date at the present rate of use, and the units left by then.
+
+    A drug whose use could not be measured is listed only once it has expired.
+    """
+    usage = parse_times(drug_usage(daily_readings(Run(spark, bronze_dir, **options)), "expiry_date"), "expiry_date")
+    days_left = F.datediff(date_of(F.col("expiry_date")), "last_date")
+    used_by_then = F.when(days_left <= 0, 0).otherwise(F.try_divide(F.col("units_used") * days_left, "days_observed"))
+    outlook = usage.select(
+        "drug_id",
+        "last_date",
+        "current_stock",
+        date_of(F.col("expiry_date")).alias("expiry_date"),
+        "daily_use",
+        (F.col("current_stock") - used_by_then).alias("wasted_units"),
     )
+    return computed_once(outlook, "wasted_units").where("wasted_units > 0")
 
 
 def stock_risk_by_category(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:

@@ -28,6 +28,15 @@ DRUG_DAYS_OF_COVER = f"""
             sum(if(fall >= 0, gap, 0))::BIGINT AS days_observed
         FROM {STOCK_STEPS} GROUP BY drug_id)"""
 
+DRUG_EXPIRY_WASTE = f"""
+    SELECT drug_id, last_date, current_stock, expiry AS expiry_date, daily_use,
+        current_stock - if(expiry <= last_date, 0, units_used * (expiry - last_date) / nullif(days_observed, 0))
+            AS wasted_units
+    FROM ({DRUG_DAYS_OF_COVER})
+    JOIN (SELECT drug_id, snapshot_date AS last_date, ({time_text("expiry_date")})::DATE AS expiry FROM {READINGS})
+        USING (drug_id, last_date)
+    WHERE wasted_units > 0"""
+
 STOCK_RISK_BY_CATEGORY = f"""
     SELECT snapshot_date, {drug_category("category")} AS drug_category, count(*) AS drug_count,
         count(*) FILTER (current_stock < threshold) AS stockout_risk_count,
