@@ -1,5 +1,6 @@
 """Landing API responses and lab files. The malformed bodies and files here are made up for the tests."""
 
+import json
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ def test_payload_shapes_and_field_types(spark):
     assert {row.body: (row.shape, [(r.drug_id, r.threshold) for r in row.records]) for row in parsed} == bodies
 
 
+def test_a_large_response_with_a_different_unknown_field_in_every_record(spark):
+    body = json.dumps([{"drug_id": n, f"batch {n:040}": True} for n in range(20_000)])
+    records = payloads.drug_records(
+        payloads.parse_payloads(local_frame(spark, [(1, AS_OF, body)], PAYLOADS).repartition(1))
+    )
+    assert records.where("record_no = drug_id + 1").count() == 20_000
+
+
 def test_payloads_are_archived_and_only_their_dates_replaced(spark, lake, caplog):
     caplog.set_level("INFO", "wardlake")
     envelope = '{"drugs": [{"drug_id": 1, "drug_name": "Lum\\u00e9, 5mg"}], "store": 4}'
