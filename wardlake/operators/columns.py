@@ -20,9 +20,14 @@ class Step(NamedTuple):
     inputs: Sequence[str] = ()
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark has to be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def apply_steps(frame: DataFrame, *steps: Step) -> DataFrame:
