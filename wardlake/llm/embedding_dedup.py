@@ -151,7 +151,8 @@ def _close_blocks(sequence: DataFrame, blocks: int, grid: _Grid) -> DataFrame:
             children = F.explode(F.sequence(F.col(side) * _FAN_OUT, (F.col(side) + 1) * _FAN_OUT - 1))
             named = intervals.toDF(side, f"{side}_low", f"{side}_high")
             pairs = lookup(pairs.withColumn(side, children), named, side, "inner")
-        pairs = pairs.where(sum(gap(axis) ** 2 for axis in axes) <= grid.epsilon**2).select(*sides)
+        is_close = sum(gap(axis) ** 2 for axis in axes) <= grid.epsilon**2
+        pairs = pairs.where((F.col("left") <= F.col("right")) & is_close).select(*sides)
         pairs = spread(pairs, *sides) if span > 1 else pairs
     return pairs
 
