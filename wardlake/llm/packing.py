@@ -3,15 +3,15 @@
 Only documents longer than a sequence are cut. The pieces are then placed in supersteps:
 
 1. The waiting pieces and the gaps of the open sequences are range-sorted together, largest first.
-2. As many new sequences are opened as any packing of these pieces into these gaps would need.
+2. As many new sequences are opened as any packing of the longer pieces into these gaps would need.
 3. A sweep down that order stacks up the gaps, and each piece takes the top one: its successor, the tightest free gap
    that holds it. Pieces that want the same gap get it in the order of their rank. No task sees the whole stack. An
    entry's level in it follows from its rank and the counts before it, and on each level gaps and pieces alternate, so
    a piece's match is simply the entry before it there.
 4. The gaps shrink by what they received, and the pieces that found none wait for the next superstep.
 
-A gap that holds the longest waiting piece several times enters the sweep that many times, and once more with what is
-left over. That keeps the number of supersteps near ten, whatever the size of the corpus.
+A gap that holds the longest waiting piece several times enters the sweep that many times and, unless it is a whole
+sequence, once more with what is left over. That keeps the supersteps to about a dozen, whatever the size of the corpus.
 """
 
 from collections.abc import Iterator
@@ -134,9 +134,14 @@ def _supersteps(entries: DataFrame, capacity: int) -> Iterator[DataFrame]:
 
 
 def _sequences_needed(pieces: np.ndarray, gaps: np.ndarray) -> int:
-    """A lower bound on the new sequences, from counts by size: for each length, all pieces that long need a place."""
-    sizes, at_least = np.arange(len(gaps)), np.cumsum(pieces[::-1])[::-1]
-    lacking = (((gaps @ (sizes // n) - at_least[n]) // (sizes[-1] // n)) for n in np.flatnonzero(pieces))
+    """A lower bound on the new sequences, from counts by size: for each length, all pieces that long need a place.
+
+    Much shorter pieces than the longest open none yet, because they are better spent on the gaps that it leaves.
+    """
+    sizes, at_least, lengths = np.arange(len(gaps)), np.cumsum(pieces[::-1])[::-1], np.flatnonzero(pieces)
+    per_sequence = sizes[-1] // lengths
+    longer = lengths[2 * per_sequence < 3 * per_sequence[-1]]
+    lacking = (((gaps @ (sizes // n) - at_least[n]) // (sizes[-1] // n)) for n in longer)
     return max(0, -int(min(lacking)))
 
 
@@ -155,7 +160,7 @@ def _plan_sweep(runs: pa.Table, capacity: int, first_new: int) -> _Sweep | None:
 
     # Each run comes up twice: with its pieces or whole places, and with the remainders of its gaps.
     sizes = np.append(size, size % longest)
-    steps = np.append(count * np.where(is_piece, -1, size // longest), count * ~is_piece)
+    steps = np.append(count * np.where(is_piece, -1, size // longest), count * (~is_piece & (size < capacity)))
     order = np.lexsort((steps < 0, -sizes))
     depths, turns = offsets_of(steps[order]), np.argsort(order)
     for prefix, part in zip(("", "spare_"), pairwise((0, len(size), len(sizes)))):
@@ -172,7 +177,8 @@ def _match(ordered: DataFrame, sweep: _Sweep, capacity: int, first_new: int) ->
     ranked = ordered.union(new).join(runs, ["range", "size", "is_piece"])
 
     rank, slot, whole_places = F.col("place") - F.col("first"), F.col("slot"), F.expr(f"size div {sweep.longest}")
-    slots = ranked.withColumn("slot", F.explode(F.sequence(F.lit(0), F.when(is_piece, 0).otherwise(whole_places))))
+    last_slot = F.when(is_piece, 0).when(F.col("size") == capacity, whole_places - 1).otherwise(whole_places)
+    slots = ranked.withColumn("slot", F.explode(F.sequence(F.lit(0), last_slot)))
     is_spare = ~is_piece & (slot == whole_places)
     level = (
         F.when(is_piece, F.col("level") - 1 - rank)
