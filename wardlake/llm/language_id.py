@@ -12,13 +12,14 @@ from math import ceil, log2
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import Ragged, offsets_of, ranges, row_sums
+from wardlake.llm.tables import stored
 from wardlake.llm.tasks import Columns, text_of, with_computed
 from wardlake.llm.words import between
-from wardlake.operators.columns import column
+from wardlake.operators.columns import column, filled
 from wardlake.session import local_frame
 
 # Each language with its reference text.
@@ -47,26 +48,21 @@ def fit_languages(
 ) -> References:
     """Draw a reference for each language from the rows that have a label and a letter.
 
-    This is a bounded sample: up to `reference_bytes` of stretches from `sample_docs` distinct texts per language, and
-    `MAX_MODEL_BYTES` in all. It goes by hashes, so neither row order nor copies change it. More than `MAX_LANGUAGES`
-    labels are an error.
+    This is a bounded sample: at most `reference_bytes` per language and `MAX_MODEL_BYTES` in all, in stretches from
+    about `sample_docs` distinct texts each. It goes by hashes, so neither row order nor copies change it. More than
+    `MAX_LANGUAGES` labels are an error.
     """
-    rows = labelled.select(column(lang_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
-    drawn = _lowest_draws(rows.select("lang", "draw"), sample_docs)
-    limits = drawn.groupBy("lang").agg(F.max("draw")).limit(MAX_LANGUAGES + 1).collect()
-    if len(limits) > MAX_LANGUAGES:
-        raise ValueError(f"Column {lang_column} has more than {MAX_LANGUAGES} values")
-
-    last_draws = F.broadcast(local_frame(labelled.sparkSession, limits, "lang string, last_draw long"))
-    sample = rows.join(last_draws, "lang").where("draw <= last_draw")
-    stretch = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_SAMPLE_CHARACTERS}}}"), 0))
-    stretches = sample.select("lang", stretch.alias("text")).withColumn("draw", F.xxhash64("text"))
-
-    size = min(reference_bytes, MAX_MODEL_BYTES // max(len(limits), 1))
+    rows = labelled.select(*(column(name).cast("string") for name in (lang_column, text_column))).toDF("lang", "text")
+    stretch = F.explode(F.regexp_extract_all(text_of("text"), F.lit(f"(?s).{{1,{_SAMPLE_CHARACTERS}}}"), 0))
+    stretches = _sample(rows.where(filled("lang", "text")), sample_docs).select("lang", stretch.alias("text"))
+    # Twice the stretches that would fill a reference are drawn, since many are shorter or shrink when folded.
+    wanted = 2 * ceil(reference_bytes / _SAMPLE_CHARACTERS)
+    drawn = _sample(stored(stretches.where(F.col("text").rlike(_LETTER))), wanted)
+
     by_language = defaultdict(list)
-    for row in sorted(_lowest_draws(stretches, ceil(size / _SAMPLE_CHARACTERS)).select("lang", "draw", "text").collect()):
+    for row in sorted(drawn.collect()):
         by_language[row.lang].append(row.text)
+    size = min(reference_bytes, MAX_MODEL_BYTES // max(len(by_language), 1))
     folded = fold(pa.array(map(" ".join, by_language.values()), pa.string()))
     return tuple((language, text[:size].tobytes()) for language, text in zip(by_language, folded))
 
@@ -162,10 +158,17 @@ def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return edges
 
 
-def _lowest_draws(rows: DataFrame, count: int) -> DataFrame:
-    """The first distinct rows of each language. Spark applies the limit in each task before it shuffles."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return rows.distinct().withColumn("place", place).where(F.col("place") <= count)
+def _sample(rows: DataFrame, count: int) -> DataFrame:
+    """About `count` distinct texts of each language: those whose `draw` lies below the share that is wanted.
+
+    The texts are counted by sketches, so no language has to meet in one task.
+    """
+    drawn = rows.select("lang", (F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53).alias("draw"), "text")
+    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"There are more than {MAX_LANGUAGES} language labels")
+    shares = local_frame(rows.sparkSession, [(lang, count / size) for lang, size in sizes], "lang string, share double")
+    return drawn.join(F.broadcast(shares), "lang").where("draw < share").drop("share").distinct()
 
 
 @lru_cache(maxsize=1)
