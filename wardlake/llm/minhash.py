@@ -35,6 +35,9 @@ _MATRIX_CELLS = 2**22
 # A document counts as at least this many shingles, which bounds the number of documents in a block.
 _LEAST_WEIGHT = 1024
 
+# Most links are found through the pivot, so the first comparison makes do with blocks that are this much smaller.
+_FIRST_PASS_DIVISOR = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -148,7 +151,7 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough confirmed links to connect any two members of a neighbourhood that are similar."""
-    sizes = members.groupBy("pivot").agg(_blocks(F.col("weight"), similarity).alias("blocks"))
+    sizes = members.groupBy("pivot").agg(_blocks(F.col("weight") * _FIRST_PASS_DIVISOR, similarity).alias("blocks"))
     panel = F.xxhash64("pivot", _block(F.col("blocks"))).alias("panel")
     panels = lookup(members, sizes, "pivot").select(panel, F.explode(F.array("key", "pivot")).alias("key"))
     links = _confirm(panels.distinct(), texts, similarity)
@@ -213,7 +216,8 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _confirm(panels: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    return stored(map_groups(panels.join(texts, "key"), "panel", partial(_link_panel, similarity), "high long, low long"))
+    link = partial(_link_panel, similarity)
+    return stored(map_groups(panels.join(texts, "key"), "panel", link, "high long, low long"))
 
 
 def _link_panel(similarity: Similarity, panel: pa.RecordBatch) -> Columns:
