@@ -151,7 +151,7 @@ def _find_repeats(texts: DataFrame, reach: int, repeats: Repeats) -> DataFrame:
         partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         count = max(partitions, ceil(volumes[False] / repeats.shard_bytes))
         shards = excerpts.where("NOT is_crowded").repartition(count, "anchor").sortWithinPartitions("key", "start")
-        found = found.union(map_partitions(shards, partial(_search_shard, repeats), _REPEATS))
+        found = found.union(stored(map_partitions(shards, partial(_search_shard, repeats), _REPEATS)))
     if True in volumes:
         crowded = excerpts.where("is_crowded").select("key", F.col("start").alias("origin"), "bytes")
         found = found.union(_find_repeats(crowded, max(1, reach // _REACH_DIVISOR), repeats))
