@@ -204,15 +204,20 @@ def test_components_of_a_long_chain_a_large_group_and_loners(spark, rng):
     assert rows_of(graphs.component_roots(edges)) == expected
 
 
-@pytest.mark.parametrize("max_dense_states", [0, 10])
-def test_expected_totals_with_a_loop(spark, max_dense_states):
+def test_expected_totals_with_a_loop(spark):
     steps = [(1, 2, 4.0), (1, None, 6.0), (2, 2, 2.0), *[(2, None, 2.0)] * 99, (3, 1, 0.0)]
-    result = chains.expected_totals(
-        local_frame(spark, steps, "state int, next_state int, amount double"), max_dense_states
-    )
+    result = chains.expected_totals(local_frame(spark, steps, "state int, next_state int, amount double"))
     looping = 2 / 0.99
     assert rows_of(result, "state", "visits", "mean_amount", "exit_share", "expected_total") == [
         (1, 2, 5.0, 0.5, pytest.approx(5 + looping / 2, rel=1e-12)),
         (2, 100, 2.0, 0.99, pytest.approx(looping, rel=1e-12)),
         (3, 1, 0.0, 0.0, pytest.approx(5 + looping / 2, rel=1e-12)),
     ]
+
+
+def test_600_states_with_rare_exits_take_about_a_dozen_passes(spark, monkeypatch):
+    passes, store = [], chains.cut_lineage
+    monkeypatch.setattr(chains, "cut_lineage", lambda frame: passes.append(frame) or store(frame))
+    ring = spark.range(60_000).selectExpr("id % 600 state", "if(id < 600, NULL, (id + 1) % 600) next_state", "2D amount")
+    assert rows_of(chains.expected_totals(ring), "expected_total") == [(pytest.approx(200, rel=1e-10),)] * 600
+    assert len(passes) <= 14

@@ -1,63 +1,50 @@
 """Expected totals along an absorbing Markov chain that was estimated from observed steps."""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.columns import filled
 from wardlake.operators.joins import lookup
-from wardlake.session import local_frame
 from wardlake.sources.storage import cut_lineage
 
-# A chain of at most this many states has a matrix of a few megabytes, and is solved directly.
-MAX_DENSE_STATES = 500
+_NEGLIGIBLE_SHARE = 1e-15
+_MAX_DOUBLINGS = 64
 
-_NEGLIGIBLE_SHARE = 1e-14
 
-
-def expected_totals(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def expected_totals(steps: DataFrame) -> DataFrame:
     """For each state, the amount that is expected to accrue from entering it until the chain ends.
 
     `steps` has one row per visit: its `state`, its `amount` and the `next_state`, which is null for the last
     visit of a path. The result has each state's `visits`, `mean_amount`, `exit_share` and `expected_total`.
+    Every pass doubles the length of the paths that are accounted for, so 1% of exits takes a dozen passes.
     """
+    goes_on, n, visits = filled("next_state"), F.col("n"), F.col("visits")
     moves = cut_lineage(
         steps.groupBy("state", "next_state").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
     )
     states = moves.groupBy("state").agg(
-        F.sum("n").alias("visits"),
-        (F.sum("amount") / F.sum("n")).alias("mean_amount"),
-        (F.sum(F.when(F.col("next_state").isNull(), F.col("n")).otherwise(0)) / F.sum("n")).alias("exit_share"),
-    )
-    if states.count() > max_dense_states:
-        return states.join(_iterate(moves, states), "state")
-    schema = states.select("state", F.col("mean_amount").alias("expected_total")).schema
-    return states.join(F.broadcast(local_frame(steps.sparkSession, _solve(moves.collect()), schema)), "state")
-
-
-def _solve(moves: list[Row]) -> list[tuple]:
-    """Solve `visits * total = amount + sum(n * total of the next state)`, which has one equation per state."""
-    position = {state: index for index, state in enumerate(sorted({move.state for move in moves}))}
-    equations, amounts = np.zeros((len(position), len(position))), np.zeros(len(position))
-    for state, next_state, n, amount in moves:
-        amounts[position[state]] += amount
-        equations[position[state], position[state]] += n
-        if next_state is not None:
-            equations[position[state], position[next_state]] -= n
-    return list(zip(position, np.linalg.solve(equations, amounts).tolist()))
-
-
-def _iterate(moves: DataFrame, states: DataFrame) -> DataFrame:
-    """Add one more step of every path per pass, until the share of paths that are still going is negligible."""
-    weighted = cut_lineage(
-        lookup(moves, states, "state").selectExpr("state", "next_state", "n / visits AS p", "amount / visits AS own")
+        F.sum(n).alias("visits"),
+        (F.sum("amount") / F.sum(n)).alias("mean_amount"),
+        (F.sum(F.when(goes_on, 0).otherwise(n)) / F.sum(n)).alias("exit_share"),
     )
-    totals = states.select("state", F.lit(0.0).alias("expected_total"), F.lit(1.0).alias("going"))
-    while not totals.where(F.col("going") > _NEGLIGIBLE_SHARE).isEmpty():
-        onward = lookup(weighted, totals.withColumnRenamed("state", "next_state"), "next_state")
-        totals = cut_lineage(
-            onward.groupBy("state").agg(
-                F.sum(F.col("own") + F.col("p") * F.zeroifnull("expected_total")).alias("expected_total"),
-                F.sum(F.col("p") * F.zeroifnull("going")).alias("going"),
-            )
-        )
-    return totals.drop("going")
+    chances = lookup(moves.where(goes_on), states, "state").select("state", "next_state", (n / visits).alias("weight"))
+    paths = chances.union(states.select("state", F.lit(None), "mean_amount"))
+    for _ in range(_MAX_DOUBLINGS):
+        paths = cut_lineage(_doubled(paths))
+        if paths.where(goes_on & (F.col("weight") > _NEGLIGIBLE_SHARE)).isEmpty():
+            return states.join(paths.where(~goes_on).select("state", F.col("weight").alias("expected_total")), "state")
+    raise ValueError("Some paths of the chain never end")
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    """Follow the paths of some length by those of the same length, which squares a sparse matrix.
+
+    A `weight` is the chance of being at `next_state` by then or, where that is null, the amount accrued until then.
+    """
+    going = paths.where(filled("next_state")).toDF("state", "via", "chance")
+    # The product is far more work than its input suggests, so it is spread over all cores.
+    spread = going.repartition(paths.sparkSession.sparkContext.defaultParallelism, "state")
+    onward = lookup(spread, paths.withColumnRenamed("state", "via"), "via", "inner")
+    longer = onward.select("state", "next_state", F.col("chance") * F.col("weight"))
+    both = paths.where(~filled("next_state")).union(longer)
+    return both.groupBy("state", "next_state").agg(F.sum("weight").alias("weight"))
