@@ -180,7 +180,7 @@ class _Maker(random.Random):
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
-    """Write all nine input tables into a folder."""
+    """Write all input tables into a folder."""
     make = _Maker(seed)
     patients = [make.patient() for _ in range(400)]
     unchanged = [row | {"snapshot_date": make.day(0, 1, 2, 5)} for row in patients]
@@ -195,6 +195,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "lab_files": [make.lab_file(number) for number in range(80)],
         "pharmacy_inventory": make.numbered(make.with_repeats(stock), "row_seq"),
         "pharmacy_payloads": make.numbered([make.payload() for _ in range(120)], "payload_id"),
+        "lab_deliveries": make.numbered([make.lab_file(make.key(20) or 0) for _ in range(120)], "delivery_id"),
     }
     for table, rows in tables.items():
         write_table(folder, table, rows)

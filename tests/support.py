@@ -18,7 +18,7 @@ TODAY = date(2026, 3, 15)
 
 TABLES = (
     "patients", "wards", "admissions", "bed_assignments", "lab_results", "lab_panels", "lab_files",
-    "pharmacy_inventory", "pharmacy_payloads",
+    "pharmacy_inventory", "pharmacy_payloads", "lab_deliveries",
 )
 
 
@@ -28,6 +28,7 @@ def start_session(catalog_dir: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(catalog_dir),
+        "spark.checkpoint.dir": (catalog_dir / "shared").as_uri(),
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -51,6 +52,8 @@ def files_under(folder: Path | str) -> set[Path]:
 
 def sample_dir(scale: str) -> str:
     """The folder with the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -1,13 +1,14 @@
 """Reading from and loading into a database, and the daily job from the command line."""
 
 from collections.abc import Iterator
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import TODAY, assert_same_rows, files_under, rows_of, write_table
+from tests.support import AS_OF, TODAY, assert_same_rows, files_under, rows_of, write_table
 from wardlake import cli
 from wardlake.jobs import JOBS
 from wardlake.plans import daily, database_load, gold, ingest
@@ -45,6 +46,14 @@ def test_tables_land_unchanged_past_empty_and_absent_ones(spark, lake, database,
         assert formats.read_table(spark, lake.bronze.path(name, "csv")).count() == rows.count()
 
 
+def test_the_caller_can_name_the_split_column(spark, database, monkeypatch):
+    monkeypatch.setattr(jdbc, "_ROWS_PER_CONNECTION", 100)
+    spark.range(400).select(F.lit(1).alias("site"), "id").write.jdbc(database.url, "visits")
+    rows = replace(database, split_columns={"visits": "id"}).read("visits")
+    sizes = rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+    assert sizes == [(pytest.approx(100, abs=2),)] * 4
+
+
 def test_an_unreachable_database_fails_the_run_without_showing_its_settings(spark, lake):
     # The password is made up for the test.
     absent = Database(spark, "jdbc:nowhere:hospital", {"password": "made-up"})
@@ -65,11 +74,34 @@ def test_a_load_keeps_the_target_definition_and_never_adds_rows(spark, database)
 
 def test_the_database_fills_in_identity_and_defaults(spark, database, tmp_path):
     write_table(tmp_path, "pharmacy_inventory", [{"row_seq": n, "snapshot_date": TODAY} for n in range(3)])
-    database_load.warehouse_database_load(spark, tmp_path, database)
+    report = database_load.warehouse_database_load(spark, tmp_path, database)
+    assert rows_of(report, "status") == [("loaded",)] * 3 + [("skipped",)] * 4
     stored = database.read("fact_pharmacy_stock").select("stock_id", F.col("created_at").isNotNull(), "drug_id")
     assert rows_of(stored) == [(1, True, None), (2, True, None), (3, True, None)]
 
 
+def test_a_table_that_cannot_be_truncated_is_emptied_and_never_dropped(spark, database):
+    database.execute(
+        'CREATE TABLE numbers ("id" BIGINT PRIMARY KEY, note INT DEFAULT 7)',
+        "CREATE TABLE uses (number BIGINT REFERENCES numbers)",
+        "INSERT INTO numbers VALUES (5, 5)",
+    )
+    database.replace_rows("numbers", spark.range(1), expected_rows=1)
+    assert rows_of(database.read("numbers")) == [(0, 7)]
+
+
+def test_the_view_in_the_database_shows_the_rows_of_each_reload(spark, database, tmp_path):
+    def admit(*times: str) -> None:
+        write_table(tmp_path, "admissions", [{"admission_time": at, "snapshot_date": TODAY} for at in times])
+
+    admit("2026-03-01", "2020-01-01")
+    for _ in range(2):
+        assert rows_of(database_load.warehouse_database_view(spark, tmp_path, database)) == [(date(2026, 3, 1), 0, 0, 1)]
+    admit("2026-03-02", "2026-03-02")
+    database_load.load_table(database, WAREHOUSE_TABLES["fact_admissions"], Run(spark, tmp_path).gold("fact_admissions"))
+    assert rows_of(database.query("SELECT * FROM v_daily_admissions")) == [(date(2026, 3, 2), 0, 0, 2)]
+
+
 def test_a_load_stops_at_the_first_failed_table(spark, database, awkward_dir):
     database.execute("CREATE TABLE dim_ward (unrelated INT)")
     run = Run(spark, awkward_dir)
@@ -94,6 +126,39 @@ def test_rows_that_a_retried_task_inserted_twice_are_loaded_afresh(spark, databa
     assert rows_of(database.read("numbers")) == [(0,), (1,), (2,)]
 
 
+ADMISSIONS = (
+    'CREATE TABLE admissions ("admission_id" INT, "patient_id" INT, "ward_id" INT, "admission_time" TIMESTAMP, '
+    '"discharge_time" TIMESTAMP)',
+    "INSERT INTO admissions VALUES (1, 1, 1, '2026-03-01 06:00:00', '2026-03-02 18:00:00')",
+)
+
+
+@pytest.fixture
+def hospital(database) -> Database:
+    database.execute(
+        'CREATE TABLE patients ("patient_id" INT, "dob" DATE)',
+        "INSERT INTO patients VALUES (1, '1980-01-01'), (1, '1990-01-01')",
+        'CREATE TABLE wards ("ward_id" INT)',
+        *ADMISSIONS,
+    )
+    return database
+
+
+def test_a_failed_extract_stops_the_daily_job_before_silver(spark, lake, hospital, empty_dir):
+    sources = daily.Sources(hospital, *map(Layer(spark, empty_dir).read, ["pharmacy_payloads", "lab_files"]))
+    daily.refresh_lake(spark, sources, lake.root, AS_OF - timedelta(days=1))
+    refined = files_under(lake.root) - files_under(lake.bronze.folder)
+
+    hospital.execute("DROP TABLE admissions", "DELETE FROM patients")
+    with pytest.raises(RuntimeError, match="admissions"):
+        daily.refresh_lake(spark, sources, lake.root, AS_OF)
+    assert files_under(lake.root) - files_under(lake.bronze.folder) == refined
+
+    hospital.execute(*ADMISSIONS)
+    report = daily.refresh_lake(spark, sources, lake.root, AS_OF)
+    assert rows_of(report.where("layer = 'silver' AND row_count > 0")) == [("silver", "admissions", 1)]
+
+
 @pytest.fixture
 def command_line(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
@@ -101,15 +166,8 @@ def command_line(spark, monkeypatch):
 
 
 def test_the_daily_job_can_be_restarted_and_its_lake_serves_the_reports(
-    spark, lake, database, command_line, tmp_path: Path, monkeypatch
+    spark, lake, database, hospital, command_line, tmp_path: Path, monkeypatch
 ):
-    database.execute(
-        'CREATE TABLE patients ("patient_id" INT, "dob" DATE)',
-        "INSERT INTO patients VALUES (1, '1980-01-01'), (1, '1990-01-01')",
-        'CREATE TABLE admissions ("admission_id" INT, "patient_id" INT, "ward_id" INT, "admission_time" TIMESTAMP, '
-        '"discharge_time" TIMESTAMP)',
-        "INSERT INTO admissions VALUES (1, 1, 1, '2026-03-01 06:00:00', '2026-03-02 18:00:00')",
-    )
     for name, content in {
         "api/stock.json": '{"drugs": [{"drug_id": 1, "current_stock": 4, "threshold": 9}]}',
         "drops/north/lab_results_2026-03-14.csv": "test_id,patient_id,sample_time\n7,1,2026-03-02\nNA,N/A\n-,-\n",
@@ -142,7 +200,7 @@ def test_the_daily_job_can_be_restarted_and_its_lake_serves_the_reports(
     summary = formats.read_table(spark, str(tmp_path / "summary.csv"))
     assert rows_of(summary, "patient_id", "stay_count", "test_count") == [(1, 1, 1)]
     command_line("load-database", "--lake", lake.root, "--jdbc-url", database.url, "--text-type", "CLOB")
-    assert database.count("fact_admissions") == 1
+    assert database.count("fact_admissions") == database.count("v_daily_admissions") == 1
 
 
 def test_the_job_list_explains_every_job(command_line, capsys):

@@ -1,15 +1,18 @@
 """Landing API responses and lab files. The malformed bodies and files here are made up for the tests."""
 
 import json
+import os
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
+import pytest
 
-from tests.support import AS_OF, rows_of
+from tests.support import AS_OF, files_under, rows_of
+from wardlake.jobs import JOBS
 from wardlake.plans import ingest
 from wardlake.plans.silver import silver_labs_from_files
 from wardlake.session import local_frame
 from wardlake.sources import formats, lab_files, payloads
+from wardlake.sources.ledger import Ledger
 
 PAYLOADS = "payload_id bigint, fetched_at timestamp_ntz, body string"
 FILES = "file_path string, modified_at timestamp_ntz, content string"
@@ -24,6 +27,11 @@ def test_payload_shapes_and_field_types(spark):
         ' [{"drug_id": 1.0, "threshold": 1e2}, {"DRUG_ID": 4}]\n': ("array", [(None, None), (None, None)]),
         '{"drug_id": 99999999999999999999, "threshold": -0}': ("object", [(None, 0)]),
         '{"drugs": []}': ("envelope", []),
+        '{"meta": {"a": 1, "a": 1}, "drugs": [{"drug_id": 1, "drug_id": 2}]}': ("envelope", [(2, None)]),
+        '{"drugs": 5, "drugs": [{"threshold": 1, "threshold": null}]}': ("envelope", [(None, None)]),
+        '{"drugs": [{}], "drugs": 5}': ("unreadable", []),
+        r'["{\"drug_id\": 1}", {"\u0064rug_id": 2}]': ("array", [(None, None), (2, None)]),
+        '{}, "end of body"]': ("unreadable", []),
         '{"drugs": null, "drug_id": 1}': ("unreadable", []),
         '{"drugs": "[{}]"}': ("unreadable", []),
         '{"drug_id": 1} trailing': ("unreadable", []),
@@ -44,52 +52,107 @@ def test_a_large_response_with_a_different_unknown_field_in_every_record(spark):
     assert records.where("record_no = drug_id + 1").count() == 20_000
 
 
-def test_payloads_are_archived_and_only_their_dates_replaced(spark, lake, caplog):
+def test_no_string_key_or_number_is_too_long(spark):
+    body = json.dumps({"scan": "x" * 21 * 2**20, "k" * 60_000: 0, "drugs": [{"drug_id": 1, "drug_name": '"é' * 200}]})
+    responses = local_frame(spark, [(1, AS_OF, body.replace(": 0,", f": {'9' * 2000},"))], PAYLOADS).repartition(1)
+    records = payloads.drug_records(payloads.parse_payloads(responses))
+    assert rows_of(records, "drug_id", "drug_name") == [(1, '"é' * 200)]
+
+
+def test_payloads_are_archived_and_only_new_ones_add_files(spark, lake, caplog):
     caplog.set_level("INFO", "wardlake")
     envelope = '{"drugs": [{"drug_id": 1, "drug_name": "Lum\\u00e9, 5mg"}], "store": 4}'
     first = [(1, EARLIER, envelope), (2, AS_OF, '{"drug_id": 2}'), (3, AS_OF, "<html>"), (4, AS_OF, "[]")]
     assert ingest.land_pharmacy_payloads(lake.bronze, local_frame(spark, first, PAYLOADS)).count() == 2
     assert "1 stock responses of 2026-03-15 are unreadable" in caplog.text
 
-    again = [(5, AS_OF, '{"drug_id": 3}'), (6, EARLIER, "[]")]
-    assert rows_of(ingest.land_pharmacy_payloads(lake.bronze, local_frame(spark, again, PAYLOADS)), "drug_id") == [(3,)]
-    assert rows_of(
-        lake.bronze.read(ingest.PAYLOAD_ARCHIVE), "payload_id", "body"
-    ) == [(1, envelope), (5, '{"drug_id": 3}')]
+    files = files_under(lake.root)
+    assert ingest.land_pharmacy_payloads(lake.bronze, local_frame(spark, first, PAYLOADS)).count() == 2
+    assert files_under(lake.root) == files
+
+    more = [(5, AS_OF, '{"drug_id": 3}'), (6, EARLIER, "[]")]
+    assert rows_of(ingest.land_pharmacy_payloads(lake.bronze, local_frame(spark, more, PAYLOADS)), "drug_id") == [(3,)]
+    assert files < files_under(lake.root)
+    archived = rows_of(lake.bronze.read(ingest.PAYLOAD_ARCHIVE), "payload_id", "fetched_at", "body")
+    assert archived == [*first[:2], more[0]]
     for file_format in ("parquet", "csv"):
         stored = formats.read_table(spark, lake.bronze.path(ingest.DRUG_RECORDS, file_format))
-        assert rows_of(stored, "drug_id", "drug_name") == [(1, "Lumé, 5mg"), (3, None)]
+        assert rows_of(stored, "drug_id", "drug_name") == [(1, "Lumé, 5mg"), (2, None), (3, None)]
 
 
-def test_lab_files_survive_reruns_other_folders_and_corrections(spark, lake):
-    def land(*files: tuple) -> list[tuple]:
+@pytest.fixture
+def land(spark, lake):
+    def land_files(*files: tuple) -> list[tuple]:
         rows = [(f"{folder}/lab_results_2026-03-14.csv", at, content) for folder, at, content in files]
         return rows_of(ingest.land_lab_files(lake.bronze, local_frame(spark, rows, FILES)), "status", "row_count")
 
-    def landed_ids() -> str:
-        return "".join(test_id for (test_id,) in rows_of(lake.bronze.read(ingest.LAB_RECORDS), "test_id"))
+    return land_files
+
 
-    north = ("north", EARLIER, "test_id\n1\n1\n2\n")
-    for _ in range(2):
-        assert land(north, ("east", EARLIER, "test_id\n8\n9,9\n")) == [("broken", None), ("landed", 3)]
-        assert landed_ids() == "112"
+def landed_ids(lake) -> str:
+    return "".join(test_id for (test_id,) in rows_of(lake.bronze.read(ingest.LAB_RECORDS), "test_id"))
+
+
+def test_lab_files_survive_reruns_other_folders_and_corrections(lake, land):
+    north, east = ("north", EARLIER, "test_id\n1\n1\n2\n"), ("east", EARLIER, "test_id\n8\n9,9\n")
+    assert land(north, east) == [("broken", None), ("landed", 3)]
+    files = files_under(lake.root)
+    assert land(north, east) == [("broken", None), ("landed", 3)]
+    assert landed_ids(lake) == "112" and files_under(lake.root) == files
     assert land(("south", EARLIER, "Result,Test ID\nok,3\n")) == [("landed", 1)]
-    assert landed_ids() == "1123"
+    assert landed_ids(lake) == "1123" and files_under(lake.root) > files
     land(("north", AS_OF, "test_id\n4\n"), ("south", AS_OF, 'test_id\n"5'))
-    assert landed_ids() == "34"
+    assert landed_ids(lake) == "34"
     assert north[1:] in rows_of(lake.bronze.read(ingest.LAB_ARCHIVE), "modified_at", "content")
 
 
-def test_large_files_give_the_same_records(spark, awkward_dir):
-    checked = lab_files.check_files(spark.read.parquet(f"{awkward_dir}/lab_files.parquet"))
-    spread, whole = (lab_files.file_records(checked, size).select(F.to_json(F.struct("*"))) for size in (300, 2**30))
-    assert rows_of(spread) == rows_of(whole)
+def test_a_correction_that_is_stopped_halfway_is_completed_by_the_next_run(lake, land, monkeypatch):
+    land(("north", EARLIER, "test_id\n1\n"), ("east", AS_OF, "test_id\n2\n"), ("west", EARLIER, "test_id\n3\n"))
+    later = [("north", AS_OF, "test_id\n4\n"), ("east", EARLIER, "test_id\n5\n"), ("west", AS_OF, "test_id\n")]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Ledger, "commit", lambda *_: 1 / 0)
+        land(*later)
+    land(*later)
+    assert landed_ids(lake) == "24"
+
+
+def test_a_large_file_gives_all_its_records(spark):
+    content = "test_id,result\n" + "".join(f'{n + 1},"high,\n{"x" * 80}"\n' for n in range(50_000))
+    files = local_frame(spark, [("lab_results_2026-03-14.csv", AS_OF, content)], FILES).repartition(1)
+    assert lab_files.file_records(lab_files.check_files(files)).where("test_id = record_no").count() == 50_000
+
+
+def test_a_lake_landed_from_files_has_the_usual_types_and_tells_the_layouts_apart(spark, lake, land, awkward_dir):
+    def run(job: str):
+        return JOBS[job](spark, lake.bronze.folder, lake_root=lake.root)
+
+    land(("north", AS_OF, "test_id,test_name\n1,cbc\n"), ("east", AS_OF, "lab_result_id,result_value\n1,7\n2,8\n"))
+    assert rows_of(run("lab_turnaround_report"), "row_count") == [(1,)]
+    assert dict(run("silver_labs").dtypes) == dict(JOBS["silver_labs"](spark, awkward_dir).dtypes)
+    assert rows_of(run("unify_lab_layouts"), "layout", "result") == [
+        ("lab_panels", "7"), ("lab_panels", "8"), ("lab_results", None),
+    ]
+    land(("south", AS_OF, "test_id,test_name\n2,not in silver yet\n"))
+    assert rows_of(run("lab_turnaround_report"), "row_count") == [(1,)]
+
+
+def test_a_drop_folder_reports_empty_files_and_lands_late_ones(spark, lake, tmp_path):
+    def drop(day: int, content: str, written_at: float) -> list[tuple]:
+        path = tmp_path / "drop zone" / f"lab_results_2026-03-0{day}.csv"
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(content)
+        os.utime(path, (written_at, written_at))
+        return rows_of(ingest.land_lab_files(lake.bronze, lab_files.read_drop_folder(spark, path.parent)), "status")
+
+    assert drop(1, "", 1.7e9) == [("broken",)]
+    assert drop(2, "test_id\n1\n", 1e9) == [("broken",), ("landed",)]
+    assert landed_ids(lake) == "1"
 
 
 def test_a_tree_of_real_files_is_read_by_each_header(spark, lake, tmp_path):
     contents = {
         "a/b c/lab_results_2026-03-01.csv": (
-            b"\xef\xbb\xbfTest ID,Result,Bench Note,file_date,x.y\r\n1, High ,smudged,0,7\r\n"
+            b"\xef\xbb\xbfTest ID,Result,Ref-Range,file_date,x.y,Snapshot Date,\r\n1, High ,2-4,0,7,8,9\r\n"
         ),
         "a/lab_results_2026-03-02.csv": b'result,test_id\n"two\nlines",2\ncaf\xe9,NA\n',
         "lab_results_2026-03-03.csv.tmp": b"test_id\n3\n",
@@ -104,8 +167,11 @@ def test_a_tree_of_real_files_is_read_by_each_header(spark, lake, tmp_path):
         (1, "high", "a/b c/lab_results_2026-03-01.csv", date(2026, 3, 1)),
         (2, "two\nlines", "a/lab_results_2026-03-02.csv", date(2026, 3, 2)),
     ]
-    assert rows_of(lake.silver.read("labs"), "test_id", "bench_note", "other_fields") == [
-        (None, None, []),
-        (1, "smudged", [("file_date", "0"), ("x.y", "7")]),
-        (2, None, []),
-    ]
+    extras = ["ref-range", "extra_file_date", "x.y", "extra_snapshot_date", "extra_"]
+    assert rows_of(lake.silver.read("labs"), *extras) == [(None,) * 5, (None,) * 5, ("2-4", "0", "7", "8", "9")]
+
+
+def test_any_number_of_extra_headers_reach_silver_as_columns(spark, lake, land):
+    names = [f"bench_{n}" for n in range(205)]
+    land(("north", AS_OF, f"{','.join(names)}\n" * 2))
+    assert rows_of(JOBS["silver_labs"](spark, lake.bronze.folder), *names) == [tuple(names)]

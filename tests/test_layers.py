@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import TODAY, assert_same_rows, files_under, rows_of, run_sql, write_table
-from wardlake.plans import gold, history, silver, snapshots, warehouse
+from wardlake.plans import daily, gold, history, silver, snapshots, warehouse
 from wardlake.plans.run import Run
 from wardlake.plans.warehouse_sql import DAILY_ADMISSIONS
 from wardlake.quality import keys, profile
@@ -56,6 +56,41 @@ def test_gold_comes_from_the_stored_silver_snapshot_of_its_time(spark, lake, tmp
     assert lake.dimensions.read("dim_ward").count() == 1
 
 
+def test_an_earlier_run_builds_gold_from_its_own_bronze_and_never_wipes_it(spark, lake, tmp_path):
+    def names_on(day: int) -> list[tuple]:
+        return rows_of(gold.dim_ward(spark, tmp_path, lake_root=lake.root, as_of=datetime(2026, 3, day)), "ward_name")
+
+    write_table(tmp_path, "wards", [ward(1, "old", YESTERDAY), ward(1, "new")])
+    silver.silver_wards(spark, tmp_path, lake_root=lake.root)
+    assert names_on(14) == names_on(1) == rows_of(lake.dimensions.read("dim_ward"), "ward_name") == [("Old",)]
+
+
+def test_silver_is_built_from_the_newest_csv_snapshot_in_file_order(spark, lake, tmp_path):
+    # The patients are made up for the test.
+    header = "Patient ID,First Name,Contact Number,Odd Note\n"
+    for name, content in {
+        f"snapshot_date={YESTERDAY}/a.csv": "patient_id\n9\n",
+        f"snapshot_date={TODAY}/b.csv": f"{header}1,{'third' * 50},0,x\nNA,N/A,,07\n",
+        f"snapshot_date={TODAY}/a.csv": f'{header}1," one,\n""1""",0123,\n1,another,0,x\n',
+    }.items():
+        (tmp_path / "patients.csv" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "patients.csv" / name).write_text(content)
+    cleaned = silver.clean_snapshots(spark, tmp_path, lake.root)
+    assert rows_of(cleaned, "patient_id", "first_name", "contact_number") == [(None,) * 3, (1, 'One,\n"1"', "0123")]
+    assert rows_of(lake.silver.read("patients"), "odd_note") == [(None,), ("07",)]
+
+
+def test_a_replayed_day_follows_its_own_date_and_ignores_later_runs(spark, lake, tmp_path):
+    write_table(tmp_path, "admissions", [stay(1, YESTERDAY), stay(1), stay(2)])
+    write_table(tmp_path, "wards", [ward(1, "icu")])
+    write_table(tmp_path, "pharmacy_inventory", [{"row_seq": 1, "expiry_date": "2026-04-14", "snapshot_date": YESTERDAY}])
+    figures = ["run_date", "calendar_end", "admission_rows", "ward_rows", "stock_rows", "expiry_risk_count"]
+    expected = [(YESTERDAY, date(2027, 3, 14), 1, 0, 1, 0), (TODAY, date(2027, 3, 15), 2, 1, 1, 1)]
+    assert rows_of(daily.replay_daily_runs(spark, tmp_path, lake_root=lake.root), *figures) == expected
+    assert rows_of(daily.replay_daily_runs(spark, tmp_path, [YESTERDAY], lake_root=lake.root), *figures) == expected[:1]
+    assert lake.silver.dates("admissions") == [YESTERDAY, TODAY]
+
+
 def test_gold_is_left_alone_when_its_source_is_missing(spark, lake, tmp_path):
     write_table(tmp_path, "wards", [ward(1, "icu")])
     gold.dim_ward(spark, tmp_path, lake_root=lake.root)

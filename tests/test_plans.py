@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import sample_dir
+from tests.support import TODAY, sample_dir
 from wardlake.jobs import JOBS
 from wardlake.operators.joins import lookup
 from wardlake.plans.run import Run
+from wardlake.plans.snapshots import store_by_date
+from wardlake.quality import profile
 from wardlake.sources.lake import Layer
 
 
@@ -69,3 +71,17 @@ def test_only_a_small_unsplit_table_is_spread(spark, plan_of, tmp_path):
     layer.overwrite("many_files", rows.repartition(6))
     assert "Exchange" in plan_of(layer.read_spread("one_file"))
     assert "Exchange" not in plan_of(layer.read_spread("many_files"))
+
+
+def test_nulls_and_extremes_come_from_one_scan_that_is_aggregated_before_it_is_reshaped(spark, plan_of):
+    plan = plan_of(profile.nulls_and_extremes(Layer(spark, sample_dir("sf0.001")).read("lab_results")))
+    tree = plan.partition("\n\n")[0]
+    assert tree.count("Scan parquet") == 1
+    assert "Generate" not in tree[tree.index("Aggregate") :]
+
+
+@pytest.mark.parametrize("table", ["admissions", "lab_results"])
+def test_verifying_a_source_reads_one_date_folder(spark, lake, awkward_dir, table):
+    store_by_date(Run(spark, awkward_dir, lake.root), table)
+    files = profile.last_landed(Run(spark, lake.bronze.folder), table).inputFiles()
+    assert files and all(f"_date={TODAY}" in path for path in files)

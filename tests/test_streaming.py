@@ -13,7 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import AS_OF, TODAY, assert_same_rows, files_under, rows_of, run_sql, write_table
 from wardlake.jobs import JOBS
+from wardlake.sources import storage
 from wardlake.sources.lab_files import check_files, file_records, read_drop_folder
+from wardlake.sources.lake import Layer
 from wardlake.streaming import live, live_sql
 from wardlake.streaming.labs import live_lab_fact
 from wardlake.tables.gold import lab_turnaround_fact
@@ -47,13 +49,13 @@ def stop_after_each_write(patch: pytest.MonkeyPatch) -> None:
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_late_files_and_a_crash_lose_and_repeat_nothing(spark, lake, awkward_dir, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(live, "CATCH_UP_BATCHES", 1)
     history = shutil.copytree(awkward_dir, tmp_path / "history")
     late = {}
     for table in STREAMED_TABLES[job]:
         rows = pq.read_table(history / f"{table}.parquet")
         rows = rows.filter(pc.field("snapshot_date") == TODAY) if table == "admissions" else rows
-        pq.write_table(rows[: len(rows) // 2], history / f"{table}.parquet")
+        (history / f"{table}.parquet").unlink()
+        pq.write_to_dataset(rows[: len(rows) // 2], history / f"{table}.parquet")
         late[table] = rows[len(rows) // 2 :]
 
     def catch_up():
@@ -61,7 +63,7 @@ def test_late_files_and_a_crash_lose_and_repeat_nothing(spark, lake, awkward_dir
 
     catch_up()
     for table, rows in late.items():
-        path = Path(lake.root.removeprefix("file:")) / "inbox" / table / "late.parquet"
+        path = history / f"{table}.parquet" / "late.parquet"
         pq.write_table(rows, path)
         # Copying often keeps a file's age, so a late file can look much older than those already read.
         os.utime(path, (1e9, 1e9))
@@ -79,6 +81,55 @@ def test_late_files_and_a_crash_lose_and_repeat_nothing(spark, lake, awkward_dir
         assert lake.bronze.read("lab_results").count() == sum(expected["row_count"].to_pylist())
 
 
+def test_streams_follow_what_the_ingest_jobs_land(spark, lake, tmp_path):
+    def land_and_stream(day: int, files: dict[str, str]) -> tuple[list, list]:
+        at, name = AS_OF + timedelta(days=day), "lab_results_2026-03-14.csv"
+        dropped = [{"file_path": f"{lab}/{name}", "modified_at": at, "content": text} for lab, text in files.items()]
+        write_table(tmp_path, "lab_files", dropped)
+        write_table(tmp_path, "pharmacy_payloads", [{"payload_id": day, "fetched_at": at, "body": '{"drug_id": 1}'}])
+        for job in ("ingest_lab_files", "ingest_pharmacy_payloads"):
+            JOBS[job](spark, tmp_path, lake_root=lake.root)
+        tests, stock = (
+            JOBS[job](spark, lake.bronze.folder, lake_root=lake.root) for job in ("stream_lab_fact", "stream_stock_levels")
+        )
+        return rows_of(tests, "test_id"), rows_of(stock, "payload_id")
+
+    first = {"north": "test_id\n1\n", "south": "test_id\n2\n", "panels": "lab_result_id\n7\n"}
+    assert land_and_stream(0, first) == ([(1,), (2,)], [(0,)])
+    # The corrected file has the folder of all three written again, which must not bring the other two back.
+    assert land_and_stream(1, {"east": "test_id\n3\n", "panels": "unit\n"}) == ([(1,), (2,), (3,)], [(1,)])
+    drops = JOBS["stream_lab_file_drops"](spark, lake.bronze.folder, lake_root=lake.root)
+    assert rows_of(drops, "landed_files") == [(5,)]
+
+
+def test_bed_streams_follow_the_next_snapshot_and_its_rerun(spark, lake, awkward_dir):
+    given = Layer(spark, awkward_dir)
+    for day, share in [(TODAY - timedelta(days=1), 0.6), (TODAY, 0.3), (TODAY, 1.0)]:
+        for table in ("wards", "admissions", "bed_assignments"):
+            lake.bronze.write_snapshot(table, given.read_snapshot(table).sample(share, seed=1), day)
+        jobs = ("stream_ward_census", "stream_bed_wait_breaches")
+        results = {job: JOBS[job](spark, lake.bronze.folder, lake_root=lake.root) for job in jobs}
+    for job, result in results.items():
+        assert_same_rows(result, run_sql(getattr(live_sql, job.upper()), awkward_dir))
+
+
+def test_batches_are_bounded_and_leave_no_scratch_behind(spark, lake, awkward_dir):
+    session, given = spark.newSession(), Layer(spark, awkward_dir)
+    session.conf.set(live.BATCH_BYTES_SETTING, "1")
+    lake.bronze.overwrite("admissions", given.read("admissions"))
+    lake.bronze.overwrite("lab_results", given.read("lab_results").repartition(3))
+
+    def scratch_folders() -> int:
+        return len(storage.list_names(spark, storage.shared_folder(spark), "wardlake-*"))
+
+    before = scratch_folders()
+    alerts = JOBS["stream_critical_alerts"](session, lake.bronze.folder, lake_root=lake.root)
+    assert_same_rows(alerts, run_sql(live_sql.STREAM_CRITICAL_ALERTS, awkward_dir))
+    assert len({Path(path).parent for path in alerts.inputFiles()}) == 3
+    the_static_stays = 1
+    assert scratch_folders() == before + the_static_stays
+
+
 def test_csv_files_of_any_layout_reach_the_lab_fact_once(spark, lake, tmp_path):
     def cleaned(streaming: bool):
         return clean_labs(file_records(check_files(read_drop_folder(spark, tmp_path / "drops", streaming))), AS_OF)
@@ -93,15 +144,24 @@ def test_csv_files_of_any_layout_reach_the_lab_fact_once(spark, lake, tmp_path):
 
 def test_the_bed_board_is_stored_and_moves_on_with_the_clock(spark, lake, tmp_path):
     write_table(tmp_path, "wards", [{"row_seq": 1, "ward_id": 1, "capacity": "3", "snapshot_date": TODAY}])
-    spell = {"assignment_id": 1, "ward_id": 1, "assigned_at": AS_OF, "released_at": AS_OF + timedelta(hours=2)}
-    write_table(tmp_path, "bed_assignments", [spell])
+    spell = {"assigned_at": AS_OF + timedelta(minutes=7), "released_at": AS_OF + timedelta(minutes=127)}
+    write_table(tmp_path, "bed_assignments", [{"assignment_id": 1, "ward_id": 1, **spell}])
     figures = ["free_beds", "arrivals_24_hours", "departures_24_hours"]
 
-    def board_after(hours: float) -> list[tuple]:
-        now = AS_OF + timedelta(hours=hours)
-        return rows_of(JOBS["stream_ward_census"](spark, tmp_path, lake_root=lake.root, as_of=now), *figures)
+    def board_after(minutes: int) -> tuple:
+        board = JOBS["stream_ward_census"](spark, tmp_path, lake_root=lake.root, as_of=AS_OF + timedelta(minutes=minutes))
+        assert_same_rows(lake.live.read("bed_board"), board)
+        return rows_of(board, *figures)[0]
 
-    assert board_after(0) == rows_of(lake.layer("live").read("bed_board"), *figures) == [(2, 1, 0)]
-    files = files_under(lake.root)
-    assert [board_after(hours) for hours in (1.9, 2, 24)] == [[(2, 1, 0)], [(3, 1, 1)], [(3, 0, 1)]]
-    assert files_under(lake.root) == files
+    assert board_after(6) == (3, 0, 0)
+    state = files_under(lake.root) - files_under(lake.live.path("bed_board"))
+    assert [board_after(minutes) for minutes in (14, 127, 24 * 60 + 7)] == [(2, 1, 0), (3, 1, 1), (3, 0, 1)]
+    assert files_under(lake.root) - files_under(lake.live.path("bed_board")) == state
+
+
+def test_an_admission_is_stored_as_a_breach_only_once_it_is_due(spark, lake, tmp_path):
+    write_table(tmp_path, "admissions", [{"admission_id": 1, "admission_time": str(AS_OF), "snapshot_date": TODAY}])
+    write_table(tmp_path, "bed_assignments", [])
+    for hours, breaches in [(3.9, []), (4, [(1,)])]:
+        JOBS["stream_bed_wait_breaches"](spark, tmp_path, lake_root=lake.root, as_of=AS_OF + timedelta(hours=hours))
+        assert rows_of(lake.live.read("bed_wait_breaches"), "admission_id") == breaches

@@ -63,7 +63,14 @@ def _load_database(spark: SparkSession, arguments: argparse.Namespace) -> DataFr
 def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database:
     lines = arguments.jdbc_properties.read_text().splitlines() if arguments.jdbc_properties else []
     options = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
-    return Database(spark, arguments.jdbc_url, options, arguments.connections, text_type=arguments.text_type)
+    return Database(
+        spark,
+        arguments.jdbc_url,
+        options,
+        arguments.connections,
+        text_type=arguments.text_type,
+        split_columns=dict(arguments.split_column),
+    )
 
 
 def _utc_time(text: str) -> datetime:
@@ -88,6 +95,14 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--jdbc-properties", type=Path, help="a file of name=value lines, such as user and password")
     database.add_argument("--connections", type=int, default=Database.max_connections, help="the most per table")
     database.add_argument("--text-type", default=Database.text_type, help="the database's type for text of any length")
+    database.add_argument(
+        "--split-column",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "COLUMN"),
+        help="an evenly spread column by which a table is read in parallel",
+    )
 
     parser = argparse.ArgumentParser(prog="wardlake", description="Hospital operations analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from wardlake.models import forecasts, predictions
-from wardlake.plans import database_load, gold, history, ingest, silver, snapshots, warehouse
+from wardlake.plans import daily, database_load, gold, history, ingest, silver, snapshots, warehouse
 from wardlake.quality import audits, keys, profile
 from wardlake.reports import admissions, beds, kpis, labs, patients, pharmacy
 from wardlake.streaming import beds as live_beds
@@ -18,7 +18,7 @@ from wardlake.streaming import labs as live_labs
 from wardlake.streaming import pharmacy as live_pharmacy
 
 _MODULES = (
-    ingest, silver, gold, warehouse, database_load, snapshots, history, profile, keys, audits, kpis, admissions,
+    ingest, silver, gold, warehouse, database_load, daily, snapshots, history, profile, keys, audits, kpis, admissions,
     beds, labs, pharmacy, patients, live_labs, live_pharmacy, live_beds, predictions, forecasts,
 )
 

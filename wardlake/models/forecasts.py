@@ -23,15 +23,16 @@ DELISTED_AFTER_DAYS = 4
 
 
 def forecast_ward_admissions(
-    spark: SparkSession, bronze_dir: str, first_day: date = date(2026, 3, 1), days: int = 14, **options
+    spark: SparkSession, bronze_dir: str, first_day: date | None = None, days: int = 14, **options
 ) -> DataFrame:
     """Forecast each ward's daily admissions from `first_day` on, beside what really happened.
 
     Single wards are too quiet to show a pattern, so the forecast is the hospital's mean week over the last four,
     split by each ward's and each weekday's share of admissions, with recent ones counting more. The baseline
-    repeats each ward's last week.
+    repeats each ward's last week. By default the forecast covers the last whole `days` before the run.
     """
     run = Run(spark, bronze_dir, **options)
+    first_day = first_day or run.today - timedelta(days=days)
     day, admissions = F.col("full_date"), F.col("actual_admissions")
     arrivals = select_once(run.silver("admissions"), "ward_id", date_of(F.col("admission_time")).alias("full_date"))
     counts = cut_lineage(arrivals.groupBy("ward_id", day).agg(F.count("*").alias("actual_admissions")))
@@ -61,14 +62,16 @@ def forecast_ward_admissions(
 
 
 def forecast_drug_usage(
-    spark: SparkSession, bronze_dir: str, first_day: date = date(2026, 3, 9), days: int = 7, **options
+    spark: SparkSession, bronze_dir: str, first_day: date | None = None, days: int = 7, **options
 ) -> DataFrame:
     """Forecast each drug's use from `first_day` on, beside what really happened.
 
     The forecast continues the drug's mean daily fall in stock. Days with a delivery count as days without use, as
-    they do in the actual figure. The baseline repeats the use of the period before.
+    they do in the actual figure. The baseline repeats the use of the period before. By default the forecast covers the
+    `days` that end with the run's own.
     """
     run = Run(spark, bronze_dir, **options)
+    first_day = first_day or run.today - timedelta(days=days - 1)
     age, use = F.datediff(F.lit(first_day), SNAPSHOT_DATE), F.greatest("fall", F.lit(0))
     is_past = age > 0
     daily_use = F.try_divide(F.sum(F.when(is_past, use)), F.sum(F.when(is_past, F.col("days"))))

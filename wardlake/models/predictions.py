@@ -1,11 +1,11 @@
 """Predictions for single stays and tests. The fitted models are saved under the lake's `models` folder."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, time, timedelta
 from operator import le
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.labels import bucketize
@@ -26,6 +26,9 @@ ADMISSION_FEATURES = ("ward", "triage_level", "relative_age", "on_weekend")
 DISCHARGE_FEATURES = ("triage_level", "relative_age", "stay_size", "earlier_stays")
 SAMPLE_FEATURES = ("test_name", "technician", "lab", "part_of_day", "on_weekend")
 
+# How many days before the run each model's training ends, unless a cutoff is given. Later rows test the model.
+HELD_OUT_DAYS = {"length_of_stay": 42, "lab_turnaround": 28, "readmission": 64}
+
 # Ages enter the models relative to a typical patient, who also stands in for those of unknown age.
 _TYPICAL_AGE, _AGE_SPREAD, _OLDEST_PLAUSIBLE_AGE = 50, 25, 110
 
@@ -72,7 +75,7 @@ def sample_features(run: Run) -> DataFrame:
     """The lab rows with what is known about each when its sample is taken."""
     sampled = F.col("sample_time")
     return select_once(
-        clean_labs(run.bronze.read_spread("lab_results").withColumn("lab", delivering_lab()), run.as_of),
+        clean_labs(run.raw_lab_results().withColumn("lab", delivering_lab()), run.as_of),
         "test_id",
         "test_name",
         sampled,
@@ -85,32 +88,32 @@ def sample_features(run: Run) -> DataFrame:
 
 
 def predict_length_of_stay(
-    spark: SparkSession, bronze_dir: str, cutoff: datetime = datetime(2026, 2, 1), **options
+    spark: SparkSession, bronze_dir: str, cutoff: datetime | None = None, **options
 ) -> DataFrame:
     """Predict the length of the stays admitted from `cutoff` on, from the stays that had ended before it."""
     run = Run(spark, bronze_dir, **options)
     span = ("admission_time", "discharge_time")
-    stays = _predict_durations(run.lake, "length_of_stay", admission_features(run), ADMISSION_FEATURES, span, cutoff)
+    stays = _predict_durations(run, "length_of_stay", admission_features(run), ADMISSION_FEATURES, span, cutoff)
     return stays.select("admission_id", "ward_id", "admission_time", "actual_hours", "predicted_hours")
 
 
 def predict_lab_turnaround(
-    spark: SparkSession, bronze_dir: str, cutoff: datetime = datetime(2026, 2, 15), **options
+    spark: SparkSession, bronze_dir: str, cutoff: datetime | None = None, **options
 ) -> DataFrame:
     """Predict the turnaround of the tests sampled from `cutoff` on, from the tests that were completed before it."""
     run = Run(spark, bronze_dir, **options)
     span = ("sample_time", "completed_time")
-    tests = _predict_durations(run.lake, "lab_turnaround", sample_features(run), SAMPLE_FEATURES, span, cutoff)
+    tests = _predict_durations(run, "lab_turnaround", sample_features(run), SAMPLE_FEATURES, span, cutoff)
     return tests.select("test_id", "test_name", "sample_time", "actual_hours", "predicted_hours")
 
 
 def predict_readmission(
-    spark: SparkSession, bronze_dir: str, cutoff: datetime = datetime(2026, 1, 10), **options
+    spark: SparkSession, bronze_dir: str, cutoff: datetime | None = None, **options
 ) -> DataFrame:
     """Score the discharges from `cutoff` on for the risk of a return within 30 days, from the discharges before it."""
     run, name = Run(spark, bronze_dir, **options), "readmission"
     discharges = cut_lineage(flag_readmissions(discharge_features(run), run.as_of))
-    is_past = F.col("discharge_time") < time_literal(cutoff)
+    is_past = F.col("discharge_time") < _training_end(run, name, cutoff)
 
     model = additive.fit_risk_model(discharges.where(is_past), DISCHARGE_FEATURES, F.col("readmitted"))
     scored = additive.predict_risk(model, discharges.where(~is_past))
@@ -118,23 +121,28 @@ def predict_readmission(
     return _release(run.lake, name, model, risks, lambda rows: risk_scores(rows, "readmitted"))
 
 
+def _training_end(run: Run, name: str, cutoff: datetime | None) -> Column:
+    return time_literal(cutoff or datetime.combine(run.today - timedelta(days=HELD_OUT_DAYS[name]), time()))
+
+
 def _predict_durations(
-    lake: Lake, name: str, rows: DataFrame, features: Sequence[str], span: tuple[str, str], cutoff: datetime
+    run: Run, name: str, rows: DataFrame, features: Sequence[str], span: tuple[str, str], cutoff: datetime | None
 ) -> DataFrame:
     """Learn from the spans that ended before `cutoff` and predict those that start from it on.
 
     The baseline that the model is compared with always predicts the training median.
     """
     start, end = map(F.col, span)
+    training_end = _training_end(run, name, cutoff)
     timed = cut_lineage(rows.withColumn("actual_hours", elapsed_hours(start, end)))
-    training = timed.where(filled("actual_hours") & (end < time_literal(cutoff)))
+    training = timed.where(filled("actual_hours") & (end < training_end))
     model = additive.fit_duration_model(training, features, F.col("actual_hours"))
 
     def score(stored: DataFrame) -> Scores:
         median = training.agg(F.percentile_approx("actual_hours", 0.5)).first()[0]
         return error_scores(stored, "actual_hours", model=F.col("predicted_hours"), baseline=F.lit(median))
 
-    return _release(lake, name, model, additive.predict_hours(model, timed.where(start >= time_literal(cutoff))), score)
+    return _release(run.lake, name, model, additive.predict_hours(model, timed.where(start >= training_end)), score)
 
 
 def _release(

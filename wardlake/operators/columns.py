@@ -62,7 +62,7 @@ def resolve_aliases(frame: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
 def select_existing(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     """Keep those of the listed columns that exist, in the order listed."""
     present = set(frame.columns)
-    return frame.select(*(name for name in names if name in present))
+    return frame.select(*(column(name) for name in names if name in present))
 
 
 def parse_times(frame: DataFrame, *names: str) -> DataFrame:

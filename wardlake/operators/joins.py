@@ -35,3 +35,9 @@ def with_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key, null included, occurs in `batch`. A small batch costs no shuffle."""
     keys = broadcast_if_small(batch.select(F.col(key).alias("_key")).distinct())
     return table.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+
+
+def within_range_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a stored table to the range of a batch's ids. Where ids rise with time, its older files are skipped."""
+    low, high, has_null = batch.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
+    return table.where(F.col(key).between(low, high) | (F.isnull(key) & F.lit(has_null)))

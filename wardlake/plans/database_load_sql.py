@@ -1,6 +1,9 @@
-"""The report of a database load in DuckDB SQL."""
+"""The report of a database load, and the rows of its view, in DuckDB SQL."""
 
 from wardlake.plans.gold_sql import FACT_LAB_TURNAROUND, REFRESH_GOLD_LAYER
+from wardlake.plans.warehouse_sql import DAILY_ADMISSIONS
+
+WAREHOUSE_DATABASE_VIEW = DAILY_ADMISSIONS
 
 WAREHOUSE_DATABASE_LOAD = f"""
     SELECT table_name, if(row_count > dropped, 'loaded', 'skipped') AS status, row_count AS rows_read,

@@ -9,7 +9,9 @@ from wardlake.functions.duckdb_sql import (
     days,
     drug_category,
     first_rows,
+    hours,
     lab_test_type,
+    newest,
     rounded,
     titled,
 )
@@ -54,6 +56,15 @@ FACT_ADMISSIONS = f"""
         is_active, {AS_OF} AS fact_loaded_at
     FROM ({SILVER_ADMISSIONS})"""
 
+FACT_BED_ASSIGNMENTS = f"""
+    SELECT assignment_id, admission_id,
+        (SELECT min(patient_id) FROM {newest("admissions")} a WHERE a.admission_id = b.admission_id) AS patient_id,
+        ward_id, bed_id, assigned_at, {day_key("assigned_at")} AS assigned_date_id,
+        released_at, {day_key("released_at")} AS released_date_id,
+        coalesce({hours("assigned_at", "released_at")}, 0) AS bed_hours, released_at IS NULL AS is_active,
+        {AS_OF} AS fact_loaded_at
+    FROM bed_assignments b"""
+
 LAB_FACT_COLUMNS = f"""
     test_id, patient_id, test_name, {lab_test_type("test_name")} AS test_type, result, result_category,
     sample_time::DATE AS sample_date, {day_key("sample_time")} AS sample_date_id,

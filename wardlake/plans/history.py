@@ -65,12 +65,12 @@ def merge_admission_snapshots(spark: SparkSession, bronze_dir: str, **options) -
     Each snapshot becomes one version of the table, so it is applied whole or not at all, and only once.
     """
     run = Run(spark, bronze_dir, **options)
-    snapshots, table = run.bronze.read("admissions"), current_admissions(run.lake)
+    snapshots, table = run.history("admissions"), current_admissions(run.lake)
     for day in snapshot_dates(snapshots):
         if not table.has_applied(day.toordinal()):
             snapshot = snapshots.where(F.col(SNAPSHOT_DATE) == day)
             table.replace(merge_snapshot(table.read(), snapshot, day), day.toordinal())
-    return table.read()
+    return table.read(run.last_day.toordinal() if run.last_day else None)
 
 
 def patient_history(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
@@ -78,7 +78,7 @@ def patient_history(spark: SparkSession, bronze_dir: str, **options) -> DataFram
 
     Each patient is first reduced to one row per snapshot, so the window over a patient stays as short as the calendar.
     """
-    snapshots = with_landing_order(Run(spark, bronze_dir, **options).bronze.read("patients"))
+    snapshots = with_landing_order(Run(spark, bronze_dir, **options).history("patients"))
     days = snapshot_dates(snapshots)
     successors = local_frame(spark, zip(days, [*days[1:], None]), f"{SNAPSHOT_DATE} date, next_date date")
     daily = standardize_patients(first_landed(snapshots.where(filled("patient_id")), "patient_id", SNAPSHOT_DATE))

@@ -1,5 +1,7 @@
 """The results of landing API responses and lab files, in DuckDB SQL."""
 
+from wardlake.functions.duckdb_sql import csv_value
+
 PARSED_PAYLOADS = """(
     SELECT payload_id, fetched_at, shape,
         CASE shape WHEN 'envelope' THEN json_extract(doc, '$.drugs[*]') WHEN 'array' THEN json_extract(doc, '$[*]')
@@ -34,19 +36,45 @@ def csv_fields(record: str) -> str:
     return f"""[if(field[1] = '"', replace(field[2:-2], '""', '"'), field) FOR field IN {raw}]"""
 
 
-SPLIT_FILES = r"""(
-    SELECT *, regexp_extract_all(ltrim(content, chr(65279)), '(?:"[^"]*"|[^"\r\n])+') AS lines FROM lab_files)"""
+def csv_field(name: str) -> str:
+    """The value that a `record` has under a name of its `header`."""
+    return csv_value(f"record[list_position(header, '{name}')]")
+
+
+def _split(files: str) -> str:
+    lines = r"""regexp_extract_all(ltrim(content, chr(65279)), '(?:"[^"]*"|[^"\r\n])+')"""
+    return f"(SELECT *, {lines} AS lines FROM {files})"
 
-CHECKED_FILES = rf"""(
+
+def _checked(files: str) -> str:
+    return rf"""(
     SELECT *, CASE WHEN file_path NOT LIKE '%.csv' THEN 'ignored' WHEN file_date IS NULL THEN 'bad_name'
         WHEN len(records) = 0 OR len(string_split(content, '"')) % 2 = 0 THEN 'broken'
-        WHEN list_max([len(record) FOR record IN records]) > len(records[1]) THEN 'broken' ELSE 'landed' END AS status
+        WHEN list_max([len(record) FOR record IN records]) > len(records[1]) THEN 'broken' ELSE 'landed' END AS status,
+        [replace(lower(name), ' ', '_') FOR name IN records[1]] AS header
     FROM (
         SELECT *, [{csv_fields("line")} FOR line IN lines] AS records,
             try_cast(regexp_extract(file_path, '(?:^|/)lab_results_(\d{{4}}-\d\d-\d\d)\.csv$', 1) AS DATE) AS file_date
-        FROM {SPLIT_FILES}))"""
+        FROM {_split(files)}))"""
+
+
+SPLIT_FILES, CHECKED_FILES = _split("lab_files"), _checked("lab_files")
 
 INGEST_LAB_FILES = f"""
     SELECT file_path, file_date, status, if(status = 'landed', len(records) - 1, NULL) AS row_count,
         if(status = 'landed', len(records[1]), NULL)::INT AS column_count
     FROM {CHECKED_FILES}"""
+
+_LAB_FIELDS = [
+    "test_id", "patient_id", "test_name", "result", "sample_time", "completed_time", "lab_technician", "lab_result_id",
+    "admission_id", "test_type", "result_value", "unit", "collected_time",
+]
+
+INGEST_CORRECTED_LAB_FILES = f"""
+    SELECT file_path, record_no, delivery_id, file_date, {", ".join(f"{csv_field(n)} AS {n}" for n in _LAB_FIELDS)}
+    FROM (
+        SELECT file_path, delivery_id, file_date, header, unnest(records[2:]) AS record,
+            unnest(range(1, len(records))) AS record_no
+        FROM (
+            FROM {_checked("lab_deliveries")} WHERE status = 'landed'
+            QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY modified_at DESC, delivery_id DESC) = 1))"""

@@ -1,15 +1,19 @@
 """One run of the platform, and which table is made from which."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date, datetime
+from functools import partial
 from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardlake.functions.times import date_of
 from wardlake.operators.columns import union_by_name
 from wardlake.session import concurrently
-from wardlake.sources.lake import Lake, Layer, with_landing_order
+from wardlake.sources.lab_files import PANEL_LAYOUT, STANDARD_LAYOUT
+from wardlake.sources.lake import FILE_LAYOUT, LANDING_RUN, Lake, Layer, dated_through, with_landing_order
 from wardlake.tables import gold, silver
 
 # Stands in for the clock when a job is given no time, so that its result can be reproduced.
@@ -18,6 +22,9 @@ DEFAULT_AS_OF = datetime(2026, 3, 15, 12)
 CALENDAR = "dim_date"
 DIMENSION, FACT = "dimension", "fact"
 
+# Raw files and responses are dated by their arrival.
+_ARRIVAL_TIMES = {"lab_files": "modified_at", "pharmacy_payloads": "fetched_at"}
+
 
 class SilverTable(NamedTuple):
     """How a silver table is made. Increments are read whole; of snapshots, only the newest is."""
@@ -40,12 +47,13 @@ SILVER_TABLES = {
     "patients": SilverTable(("patients",), silver.clean_patients, ordered=True),
     "admissions": SilverTable(("admissions",), silver.clean_admissions),
     "pharmacy": SilverTable(("pharmacy_inventory",), silver.clean_pharmacy, ordered=True),
-    "labs": SilverTable(("lab_results", "lab_panels"), silver.clean_labs, incremental=True),
+    "labs": SilverTable((STANDARD_LAYOUT, PANEL_LAYOUT), silver.clean_labs, incremental=True),
     "wards": SilverTable(("wards",), silver.clean_wards, ordered=True),
+    "bed_assignments": SilverTable(("bed_assignments",), silver.clean_bed_assignments),
 }
 
 GOLD_TABLES = {
-    "dim_patient": GoldTable(DIMENSION, "patients", gold.patient_dimension),
+    "dim_patient": GoldTable(DIMENSION, "patients", partial(gold.patient_dimension, has_unique_ids=True)),
     "dim_ward": GoldTable(DIMENSION, "wards", gold.ward_dimension),
     "dim_drug": GoldTable(DIMENSION, "pharmacy", gold.drug_dimension),
     "fact_admissions": GoldTable(FACT, "admissions", gold.admissions_fact),
@@ -55,12 +63,15 @@ GOLD_TABLES = {
 
 GOLD_KINDS = {CALENDAR: DIMENSION, **{name: table.kind for name, table in GOLD_TABLES.items()}}
 
+# The silver tables that feed the star schema, and so are part of every daily run.
+DAILY_SILVER = tuple(dict.fromkeys(table.source for table in GOLD_TABLES.values()))
+
 
 class Run:
     """Where a job reads and writes, and the time that it takes for now.
 
     `bronze_dir` holds the landed tables. The other two arguments are the `options` that jobs pass on: output goes
-    under `lake_root`, or to scratch space without one, and with an explicit `as_of` later snapshots are not read.
+    under `lake_root`, or to scratch space without one, and with an explicit `as_of` later dates are not read.
     All tables are returned as lazy plans, so a job pays only for the columns that it uses.
     """
 
@@ -71,7 +82,7 @@ class Run:
         self.bronze = Layer(spark, bronze_dir)
         self.as_of = as_of or DEFAULT_AS_OF
         self.today = self.as_of.date()
-        self._last_snapshot = self.today if as_of else None
+        self.last_day = self.today if as_of else None
         self._lake = Lake(spark, lake_root) if lake_root else None
         self._lake_lock = Lock()
 
@@ -89,38 +100,56 @@ class Run:
 
     def newest(self, table: str) -> DataFrame:
         """The newest snapshot of a bronze table."""
-        return self.bronze.read_snapshot(table, self._last_snapshot)
+        return self.bronze.read_snapshot(table, self.last_day)
+
+    def history(self, table: str) -> DataFrame:
+        """A bronze table's rows of all dates up to the run's."""
+        rows = self.bronze.read(table).drop(LANDING_RUN)
+        if self.last_day and table in _ARRIVAL_TIMES:
+            return rows.where(date_of(F.col(_ARRIVAL_TIMES[table])) <= self.last_day)
+        return dated_through(rows, self.last_day)
+
+    def histories(self, tables: Collection[str]) -> dict[str, DataFrame]:
+        """The `history` of those of the given tables that exist, by name. It is an error if none does."""
+        found = self.bronze.existing(tables) or list(tables)
+        return dict(zip(found, concurrently(self.spark, self.history, found)))
 
     def has_source(self, name: str) -> bool:
         """Whether anything has landed for a silver table."""
         return any(map(self.bronze.has, SILVER_TABLES[name].sources))
 
-    def increments(self, name: str) -> dict[str, DataFrame]:
+    def increments(self, name: str) -> list[DataFrame]:
         """The landed bronze tables that feed an incremental silver table. It is an error if there is none."""
         sources = SILVER_TABLES[name].sources
-        return {table: self.bronze.read_spread(table) for table in self.bronze.existing(sources) or sources}
+        return [self._increment(table) for table in self.bronze.existing(sources) or sources]
 
     def source(self, name: str) -> DataFrame:
         """The bronze rows from which a silver table is made."""
         table = SILVER_TABLES[name]
         if table.incremental:
-            return union_by_name(self.increments(name).values())
+            return union_by_name(self.increments(name))
         snapshot = self.newest(*table.sources)
         return with_landing_order(snapshot) if table.ordered else snapshot
 
     def has_stored_silver(self, name: str) -> bool:
-        """Whether the lake holds a snapshot of a silver table."""
-        return self._lake is not None and self._lake.silver.has(name)
+        """Whether the lake holds a snapshot of a silver table that is not later than the run."""
+        return self._lake is not None and bool(self._lake.silver.dates(name, through=self.last_day))
 
     def silver(self, name: str) -> DataFrame:
-        """The newest stored snapshot of a silver table. If the lake has none, bronze is cleaned on the way."""
+        """The newest stored snapshot of a silver table. If none fits, bronze is cleaned on the way."""
         if self.has_stored_silver(name):
-            return self.lake.silver.read_snapshot(name, self._last_snapshot)
+            return self.lake.silver.read_snapshot(name, self.last_day)
         return SILVER_TABLES[name].clean(self.source(name), self.as_of)
 
+    def raw_lab_results(self) -> DataFrame:
+        """The landed lab rows of the standard layout, the only one with test names and sample times."""
+        return self._increment(STANDARD_LAYOUT).where(F.col(FILE_LAYOUT) == STANDARD_LAYOUT)
+
     def lab_results(self) -> DataFrame:
-        """The cleaned lab rows of the standard layout, the only one with test names and sample times."""
-        return silver.clean_labs(self.bronze.read_spread("lab_results"), self.as_of)
+        """The cleaned lab rows of the standard layout, from stored silver if there is any."""
+        if self.has_stored_silver("labs"):
+            return self.silver("labs").where(F.col(FILE_LAYOUT) == STANDARD_LAYOUT)
+        return silver.clean_labs(self.raw_lab_results(), self.as_of)
 
     def gold(self, name: str) -> DataFrame:
         """A gold table, built from its silver table."""
@@ -136,3 +165,10 @@ class Run:
     def gold_layer(self, name: str) -> Layer:
         """The folder in which a gold table is stored."""
         return self.lake.facts if GOLD_KINDS[name] == FACT else self.lake.dimensions
+
+    def _increment(self, table: str) -> DataFrame:
+        """A lab table's rows with their layout: the one that landing recorded, or else the table's name."""
+        rows = dated_through(self.bronze.read_spread(table), self.last_day)
+        if FILE_LAYOUT in rows.columns:
+            return rows.drop("delivery_id", "record_no", LANDING_RUN)
+        return rows.withColumn(FILE_LAYOUT, F.lit(table))

@@ -3,7 +3,6 @@
 from wardlake.functions.duckdb_sql import (
     AS_OF,
     TODAY,
-    csv_value,
     first_rows,
     hours,
     newest,
@@ -13,7 +12,7 @@ from wardlake.functions.duckdb_sql import (
     titled,
     ward_type,
 )
-from wardlake.plans.ingest_sql import CHECKED_FILES
+from wardlake.plans.ingest_sql import CHECKED_FILES, csv_field
 
 AGE = f"if(date_of_birth IS NULL, NULL, least(120, greatest(0, trunc(({TODAY} - date_of_birth) / 365.25))))::INT"
 
@@ -87,20 +86,14 @@ SILVER_WARDS = f"""
         {ward_type("ward_name")} AS ward_type, {AS_OF} AS silver_loaded_at, 'postgres' AS data_source
     FROM (SELECT *, try_cast({stripped("capacity")} AS DOUBLE) AS beds FROM {newest("wards")})"""
 
-
-def _field(name: str) -> str:
-    return csv_value(f"record[list_position(header, '{name}')]")
-
-
 _FILE_RECORDS = rf"""(
     SELECT file_path, file_date,
-        try_cast(regexp_extract({_field("test_id")}, '^-?\d+$') AS BIGINT) AS test_id,
-        try_cast(regexp_extract({_field("patient_id")}, '^-?\d+$') AS BIGINT) AS patient_id,
-        {_field("test_name")} AS test_name, {_field("result")} AS result, {_field("sample_time")} AS sample_time,
-        {_field("completed_time")} AS completed_time
+        try_cast(regexp_extract({csv_field("test_id")}, '^-?\d+$') AS BIGINT) AS test_id,
+        try_cast(regexp_extract({csv_field("patient_id")}, '^-?\d+$') AS BIGINT) AS patient_id,
+        {csv_field("test_name")} AS test_name, {csv_field("result")} AS result, {csv_field("sample_time")} AS sample_time,
+        {csv_field("completed_time")} AS completed_time
     FROM (
-        SELECT file_path, file_date, [replace(lower(name), ' ', '_') FOR name IN records[1]] AS header,
-            unnest(records[2:]) AS record
+        SELECT file_path, file_date, header, unnest(records[2:]) AS record
         FROM {CHECKED_FILES} WHERE status = 'landed'))"""
 
 SILVER_LABS_FROM_FILES = f"""

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,12 +12,15 @@ from wardlake.operators.columns import union_by_name
 from wardlake.plans.run import Run
 from wardlake.session import concurrently, local_frame
 from wardlake.sources import formats, storage
-from wardlake.sources.lake import Layer, date_column
+from wardlake.sources.lake import Layer, date_column, dated_through
 
 log = logging.getLogger(__name__)
 
 DATED_TABLES = ("patients", "admissions", "wards", "pharmacy_inventory", "lab_results", "lab_panels")
 
+# How far `snapshot_as_of` looks back when it is given no time at all.
+DEFAULT_LOOK_BACK = timedelta(days=17)
+
 _INVENTORY = "table_name string, folder_date date, row_count bigint, file_count bigint, size_bytes bigint"
 
 
@@ -29,11 +32,11 @@ def store_by_date(run: Run, table: str) -> None:
         run.lake.bronze.write_dates(table, rows.hint("rebalance", day), by=[day])
 
 
-def take_inventory(layer: Layer, tables: Sequence[str]) -> DataFrame:
+def take_inventory(layer: Layer, tables: Sequence[str], through: date | None = None) -> DataFrame:
     """The rows, data files and bytes in each date folder of a layer's tables. No data column is read."""
 
     def folders(table: str) -> DataFrame:
-        rows = layer.read(table)
+        rows = dated_through(layer.read(table), through)
         day = F.col(date_column(rows)).alias("folder_date")
         files = rows.select(day, "_metadata.file_path", "_metadata.file_size")
         return (
@@ -54,10 +57,11 @@ def take_inventory(layer: Layer, tables: Sequence[str]) -> DataFrame:
 
 
 def snapshot_as_of(
-    spark: SparkSession, bronze_dir: str, table: str = "pharmacy_inventory", day: date = date(2026, 2, 26), **options
+    spark: SparkSession, bronze_dir: str, table: str = "pharmacy_inventory", day: date | None = None, **options
 ) -> DataFrame:
-    """Read a dated table as it stood on an earlier day, falling back to the last snapshot before it."""
+    """Read a dated table as it stood on `day` or at `as_of`, falling back to the last snapshot before it."""
     run = Run(spark, bronze_dir, **options)
+    day = day or run.last_day or run.today - DEFAULT_LOOK_BACK
     store_by_date(run, table)
     return (run.lake.bronze if run.lake.bronze.has(table) else run.bronze).read_snapshot(table, through=day)
 
@@ -78,7 +82,7 @@ def lake_inventory(spark: SparkSession, bronze_dir: str, **options) -> DataFrame
     run = Run(spark, bronze_dir, **options)
     tables = run.bronze.existing(DATED_TABLES)
     concurrently(spark, lambda table: store_by_date(run, table), tables)
-    inventory = storage.cut_lineage(take_inventory(run.lake.bronze, tables))
+    inventory = storage.cut_lineage(take_inventory(run.lake.bronze, tables, run.last_day))
     totals = inventory.agg(sum_or_zero("file_count"), sum_or_zero("row_count")).first()
     log.info("The bronze layer holds %d files with %d rows", *totals)
     return inventory

@@ -65,7 +65,7 @@ def header_drift(files: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 def time_text_audit(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """How many values each time column loses to parsing, and the time range of the rest."""
-    tables = Run(spark, bronze_dir, **options).bronze.read_all(TIME_TEXT_COLUMNS)
+    tables = Run(spark, bronze_dir, **options).histories(TIME_TEXT_COLUMNS)
     return union_by_name(
         audit_time_text(frame, TIME_TEXT_COLUMNS[table]).select(F.lit(table).alias("table_name"), "*")
         for table, frame in tables.items()
@@ -77,11 +77,11 @@ def keyword_rule_audit(spark: SparkSession, bronze_dir: str, **options) -> DataF
     run = Run(spark, bronze_dir, **options)
     audits = {
         "ward": audit_keywords(run.newest("wards"), "ward_name", rules.ward_type),
-        "test": audit_keywords(run.bronze.read("lab_results"), "test_name", rules.lab_test_type),
+        "test": audit_keywords(run.raw_lab_results(), "test_name", rules.lab_test_type),
     }
     return union_by_name(audit.select(F.lit(kind).alias("kind"), "*") for kind, audit in audits.items())
 
 
 def lab_file_schema_drift(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Find the lab files whose columns differ from the standard layout."""
-    return header_drift(Run(spark, bronze_dir, **options).bronze.read("lab_files"), STANDARD_COLUMNS)
+    return header_drift(Run(spark, bronze_dir, **options).history("lab_files"), STANDARD_COLUMNS)

@@ -91,6 +91,7 @@ def count_key_changes(snapshots: Mapping[str, DataFrame]) -> DataFrame:
     """For each table and snapshot, its distinct keys and those added and removed since the table's previous snapshot.
 
     Keys are first counted by the date on which each was last seen, which leaves at most one row per pair of dates.
+    A snapshot whose keys are all null is listed too, as having lost them all.
     """
     keys = union_by_name(
         frame.select(F.lit(table).alias("table_name"), SNAPSHOT_DATE, F.col(SNAPSHOT_KEYS[table]).alias("key"))
@@ -100,11 +101,10 @@ def count_key_changes(snapshots: Mapping[str, DataFrame]) -> DataFrame:
     last_seen = F.lag(SNAPSHOT_DATE).over(Window.partitionBy("table_name", "key").orderBy(SNAPSHOT_DATE))
     kept = F.when(F.col("latest.last_seen") == F.lag(SNAPSHOT_DATE).over(by_date), F.col("latest.count")).otherwise(0)
     return (
-        keys.where(filled("key"))
-        .distinct()
+        keys.distinct()
         .withColumn("last_seen", last_seen)
         .groupBy("table_name", SNAPSHOT_DATE, "last_seen")
-        .count()
+        .agg(F.count("key").alias("count"))
         .groupBy("table_name", SNAPSHOT_DATE)
         .agg(F.sum("count").alias("key_count"), F.max(F.struct("last_seen", "count")).alias("latest"))
         .withColumn("added_keys", F.col("key_count") - kept)
@@ -144,7 +144,7 @@ def key_quality(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
 
     def check(source: tuple[str, str]) -> DataFrame:
         table, key = source
-        rows = run.newest(table) if table in SNAPSHOT_KEYS else run.bronze.read(table)
+        rows = run.newest(table) if table in SNAPSHOT_KEYS else run.raw_lab_results()
         return key_counts(rows, key).select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "*")
 
     return union_by_name(concurrently(spark, check, [*SNAPSHOT_KEYS.items(), ("lab_results", "test_id")]))
@@ -152,7 +152,7 @@ def key_quality(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
 
 def snapshot_key_changes(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """The keys that each daily snapshot gained and lost, which shows up an extract that was cut short."""
-    return count_key_changes(Run(spark, bronze_dir, **options).bronze.read_all(SNAPSHOT_KEYS))
+    return count_key_changes(Run(spark, bronze_dir, **options).histories(SNAPSHOT_KEYS))
 
 
 def orphan_keys(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:

@@ -54,21 +54,26 @@ def sample_values(values: DataFrame, count: int = 3) -> DataFrame:
     return smallest.groupBy(*_COLUMN).agg(F.sort_array(F.collect_list("value")).alias("sample_values"))
 
 
+def nulls_and_extremes(frame: DataFrame) -> DataFrame:
+    """One row per column with its nulls and, for numbers, its range. All come from a single wide aggregate."""
+
+    def measures(field: StructField) -> Column:
+        value = column(field.name)
+        nulls, absent = F.count("*") - F.count(value), F.lit(None).cast("bigint")
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            nulls.alias("null_count"),
+            F.try_divide(100 * nulls, F.count("*")).alias("null_pct"),
+            (F.min(value) if _is_number(field) else absent).alias("min_value"),
+            (F.max(value) if _is_number(field) else absent).alias("max_value"),
+        )
+
+    return frame.select(F.inline(F.array(*map(measures, frame.schema))))
+
+
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: its type and nulls, the range of numbers, and the distinct count and samples of the rest."""
-
-    def numbers(frame: DataFrame) -> DataFrame:
-        """Every cell as a number. Any other value stands as 0, which is enough to count it."""
-        cells = {name: F.when(column(name).isNotNull(), 0) for name in frame.columns}
-        return _unpivot(frame, cells | {f.name: column(f.name) for f in frame.schema if _is_number(f)})
-
-    nulls = F.count("*") - F.count("value")
-    ranges = stacked(tables, numbers).groupBy(*_COLUMN).agg(
-        nulls.alias("null_count"),
-        (100 * nulls / F.count("*")).alias("null_pct"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+    ranges = stacked(tables, nulls_and_extremes)
     values = distinct_values(tables)
     counts = values.groupBy(*_COLUMN).agg(F.count("value").alias("distinct_count"))
 
@@ -77,10 +82,10 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _describe(tables, ranges, counts, sample_values(values)).select(
         *_COLUMN,
         "data_type",
-        F.zeroifnull("null_count").alias("null_count"),
+        "null_count",
         "null_pct",
-        F.when(is_number, F.col("min_value")).alias("min_value"),
-        F.when(is_number, F.col("max_value")).alias("max_value"),
+        "min_value",
+        "max_value",
         F.when(~is_number, F.zeroifnull("distinct_count")).alias("distinct_count"),
         F.when(~is_number, F.coalesce(to_the_second, F.array())).alias("sample_values"),
         F.lower("column_name").rlike("|".join(DATE_WORDS)).alias("is_date_like"),
@@ -134,13 +139,21 @@ def preview_snapshots(frame: DataFrame, rows: int = 2) -> DataFrame:
     return firsts.select(SNAPSHOT_DATE, (F.col("_row_no") - 1).alias("row_no"), preview.alias("preview"))
 
 
+def last_landed(run: Run, table: str) -> DataFrame:
+    """Rows among which a table's newest date is found: only that date's folder, if the table has date folders."""
+    for by in (SNAPSHOT_DATE, FILE_DATE):
+        if days := run.bronze.dates(table, by, run.last_day):
+            return run.bronze.read_dates(table, days[-1:], by)
+    return run.history(table)
+
+
 def verify_bronze(spark: SparkSession, bronze_dir: str, tables: Sequence[str] = CORE_TABLES, **options) -> DataFrame:
     """Check that every source has landed, with the size and columns of its newest date, and total the records."""
-    bronze = Run(spark, bronze_dir, **options).bronze
+    run = Run(spark, bronze_dir, **options)
 
     def verify(table: str) -> tuple:
         try:
-            frame = bronze.read(table)
+            frame = last_landed(run, table)
             day, names = date_column(frame), data_columns(frame)
             newest = frame.groupBy(day).count().orderBy(F.desc(day)).first()
         except STORAGE_ERRORS as error:
@@ -158,24 +171,24 @@ def verify_bronze(spark: SparkSession, bronze_dir: str, tables: Sequence[str] =
 
 def column_profile(spark: SparkSession, bronze_dir: str, tables: Sequence[str] = ALL_TABLES, **options) -> DataFrame:
     """Profile every column of the bronze tables over all their dates."""
-    return profile_columns(Run(spark, bronze_dir, **options).bronze.read_all(tables))
+    return profile_columns(Run(spark, bronze_dir, **options).histories(tables))
 
 
 def approx_column_cardinality(
     spark: SparkSession, bronze_dir: str, tables: Sequence[str] = LARGE_TABLES, **options
 ) -> DataFrame:
     """Estimate the distinct values of every column of the large bronze tables, cheaply enough for every day."""
-    return estimate_cardinality(Run(spark, bronze_dir, **options).bronze.read_all(tables))
+    return estimate_cardinality(Run(spark, bronze_dir, **options).histories(tables))
 
 
 def table_quality(spark: SparkSession, bronze_dir: str, tables: Sequence[str] = DATED_TABLES, **options) -> DataFrame:
     """Count the null cells and repeated rows in every landed file or snapshot."""
-    return stacked(Run(spark, bronze_dir, **options).bronze.read_all(tables), batch_quality)
+    return stacked(Run(spark, bronze_dir, **options).histories(tables), batch_quality)
 
 
 def preview_rows(spark: SparkSession, bronze_dir: str, tables: Sequence[str] = ORDERED_TABLES, **options) -> DataFrame:
     """Show the first two rows of every snapshot as short readable previews."""
-    return stacked(Run(spark, bronze_dir, **options).bronze.read_all(tables), preview_snapshots)
+    return stacked(Run(spark, bronze_dir, **options).histories(tables), preview_snapshots)
 
 
 def _is_number(field: StructField) -> bool:

@@ -153,28 +153,28 @@ def bed_double_bookings(spark: SparkSession, bronze_dir: str, **options) -> Data
 
 
 def beds_held_after_discharge(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
-    """The beds that stayed booked after their patient had left, and the bed hours that each ward lost that way.
+    """Each bed that stayed booked after its patient had left, with the hours that its ward lost that way.
 
-    A stay counts as ended only if all its rows have a discharge time, and then at the latest of them.
+    A stay counts as ended only if all its rows have a discharge time that is not before the admission, and then at
+    the latest of them. Hours in which several such bookings held one bed count once.
     """
-    run = Run(spark, bronze_dir, **options)
-    now = time_literal(run.as_of)
-    stays = (
-        run.silver("admissions")
-        .groupBy("admission_id")
-        .agg(F.max("discharge_time").alias("left_at"), F.bool_or("is_active").alias("is_open"))
+    run, bed = Run(spark, bronze_dir, **options), ["ward_id", "bed_id"]
+    now, since, until = time_literal(run.as_of), F.col("since"), F.col("until")
+    has_ended = F.bool_and(~F.col("is_active") & (F.col("length_of_stay_hours") >= 0))
+    stays = run.silver("admissions").groupBy("admission_id").agg(F.when(has_ended, F.max("discharge_time")).alias("left"))
+    assignments = run.newest("bed_assignments").where(filled("bed_id", "assigned_at"))
+    held = lookup(assignments, stays.where(filled("left")), "admission_id", "inner").select(
+        *bed,
+        F.greatest("assigned_at", "left").alias("since"),
+        F.least("released_at", now).alias("until"),
+        F.coalesce(F.col("released_at") > now, F.lit(True)).alias("is_held"),
     )
-    assignments = run.newest("bed_assignments").where(filled("assigned_at"))
-    return (
-        lookup(assignments, stays.where("NOT is_open"), "admission_id", "inner")
-        .withColumn("lost", hours_between(F.greatest("assigned_at", "left_at"), F.least("released_at", now)))
-        .where("lost > 0")
-        .groupBy("ward_id")
-        .agg(
-            F.count("*").alias("late_releases"),
-            F.count_if(F.col("released_at").isNull() | (F.col("released_at") > now)).alias("still_held"),
-            F.sum("lost").alias("lost_bed_hours"),
-        )
+    merged = with_preceding(cut_lineage(held.where(since < until)), bed, ["since"], counted_until=highest(until))
+    new_hours = F.greatest(hours_between(F.greatest(since, "counted_until"), until), F.lit(0))
+    return merged.groupBy(*bed).agg(
+        F.count("*").alias("late_releases"),
+        F.bool_or("is_held").alias("still_held"),
+        F.sum(new_hours).alias("lost_bed_hours"),
     )
 
 

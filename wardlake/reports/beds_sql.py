@@ -50,12 +50,21 @@ BED_DOUBLE_BOOKINGS = f"""
     GROUP BY ALL"""
 
 BEDS_HELD_AFTER_DISCHARGE = f"""
-    SELECT ward_id, count(*) AS late_releases, count(*) FILTER (until > {AS_OF}) AS still_held,
-        sum({hours("greatest(assigned_at, left_at)", f"least(until, {AS_OF})")}) AS lost_bed_hours
-    FROM {_LASTING} JOIN (
-        SELECT admission_id, max(coalesce(discharge_time, 'infinity')) AS left_at FROM ({SILVER_ADMISSIONS}) GROUP BY 1)
-        USING (admission_id)
-    WHERE left_at < until AND left_at < {AS_OF} AND assigned_at < {AS_OF} GROUP BY ward_id"""
+    WITH held AS MATERIALIZED (
+        SELECT [ward_id, bed_id] AS bed, greatest(assigned_at, left_at) AS since, least(until, {AS_OF}) AS upto, until
+        FROM {_LASTING} JOIN (
+            SELECT admission_id, max(coalesce(discharge_time, 'infinity')) AS left_at FROM ({SILVER_ADMISSIONS})
+            GROUP BY 1 HAVING min(length_of_stay_hours) >= 0) USING (admission_id)
+        WHERE bed_id IS NOT NULL AND since < upto),
+    stretches AS (
+        SELECT bed, began, lead(began) OVER (PARTITION BY bed ORDER BY began) AS ended
+        FROM (SELECT DISTINCT bed, unnest([since, upto]) AS began FROM held)),
+    lost AS (
+        SELECT bed, sum({hours("began", "ended")}) AS lost_bed_hours FROM stretches s
+        WHERE EXISTS (FROM held h WHERE h.bed = s.bed AND since <= began AND began < upto) GROUP BY bed)
+    SELECT bed[1] AS ward_id, bed[2] AS bed_id, count(*) AS late_releases, max(until) > {AS_OF} AS still_held,
+        lost_bed_hours
+    FROM held JOIN lost USING (bed) GROUP BY bed, lost_bed_hours"""
 
 WARD_TRANSFER_FLOWS = f"""
     SELECT from_ward_id, ward_id AS to_ward_id, count(*) AS transfer_count, count(DISTINCT admission_id) AS stay_count,

@@ -93,7 +93,7 @@ def category_counts(spark: SparkSession, bronze_dir: str, **options) -> DataFram
 
 def pharmacy_fetch_summary(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Each stock API response's shape, number of records, total stock and distinct categories. Needs no shuffle."""
-    responses = Run(spark, bronze_dir, **options).bronze.read("pharmacy_payloads").select("payload_id", "body")
+    responses = Run(spark, bronze_dir, **options).history("pharmacy_payloads").select("payload_id", "body")
     stock = F.aggregate(F.array_compact("records.current_stock"), F.lit(0).cast("bigint"), lambda a, b: a + b)
     return payloads.parse_payloads(responses).select(
         "payload_id",
@@ -115,7 +115,7 @@ def daily_operations_summary(spark: SparkSession, bronze_dir: str, **options) ->
         run.lab_results()
         .groupBy(date_of(F.col("sample_time")).alias("full_date"))
         .agg(F.count("*").alias("lab_rows"), F.avg(timed_turnaround()).alias("avg_turnaround_hours")),
-        run.bronze.read("pharmacy_inventory")
+        run.history("pharmacy_inventory")
         .groupBy(F.col(SNAPSHOT_DATE).alias("full_date"))
         .agg(F.count_if(is_below(F.col("current_stock"), F.col("threshold"))).alias("stockout_risk_count")),
     ]

@@ -43,7 +43,7 @@ def lab_turnaround_report(spark: SparkSession, bronze_dir: str, **options) -> Da
         timed_turnaround().alias("hours"),
     )
     summary = summarize_with_percentiles(
-        tests,
+        cut_lineage(tests),
         ["test_type", "sample_week"],
         F.col("hours"),
         {"median_hours": 0.5, "p90_hours": 0.9},

@@ -17,7 +17,7 @@ from wardlake.tables.silver import first_landed
 
 def daily_readings(run: Run) -> DataFrame:
     """The first stock record of each drug in each snapshot."""
-    history = with_landing_order(run.bronze.read("pharmacy_inventory"))
+    history = with_landing_order(run.history("pharmacy_inventory"))
     return first_landed(history.where(filled("drug_id")), "drug_id", SNAPSHOT_DATE)
 
 

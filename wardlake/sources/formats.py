@@ -1,6 +1,8 @@
 """Reading and writing Parquet, CSV and JSON so that values survive the trip."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,28 +39,38 @@ def read_table(
     """Read a file or folder by `file_format` or by its extension. Without a schema, types are inferred."""
     file_format = format_of(path, file_format)
     if file_format == "csv":
-        return _read_csv(spark, path, schema)
+        return read_csv(spark.read, [path], schema)
     return spark.read.load(path, format=file_format, schema=schema)
 
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+def read_csv(
+    reader: DataFrameReader,
+    paths: list[str],
+    schema: StructType | None = None,
+    is_id: Callable[[str], bool] | None = None,
+) -> DataFrame:
     """Read files that share one header; a different header fails the read rather than shifting columns.
 
-    Missing-value tokens and values that do not fit their declared type are null.
+    Missing-value tokens and values that do not fit their declared type are null. Without a schema, types are inferred.
+    With `is_id`, only the columns that it picks by name can become numbers, so a phone number keeps its leading zero.
     """
-    reader = spark.read.options(**_CSV, multiLine=True, enforceSchema=False)
     all_text = StructType([StructField(name, StringType()) for name in schema.names]) if schema else None
-    frame = reader.csv(path, schema=all_text)
+    frame = reader.options(**_CSV, multiLine=True, enforceSchema=False).csv(paths, schema=all_text)
     texts = {name: missing_to_null(column(name)) for name, data_type in frame.dtypes if data_type == "string"}
-    types = {field.name: field.dataType for field in schema} if schema else _infer_types(frame, texts)
-    return frame.withColumns({name: text.try_cast(types[name]) for name, text in texts.items()})
+    if schema:
+        types = {field.name: field.dataType for field in schema}
+    elif is_id:
+        types = _infer_types(frame, {name: text for name, text in texts.items() if is_id(name)}, "bigint")
+    else:
+        types = _infer_types(frame, texts, "string")
+    return frame.withColumns({name: text.try_cast(types.get(name, "string")) for name, text in texts.items()})
 
 
-def _infer_types(frame: DataFrame, texts: dict[str, Column]) -> dict[str, str]:
+def _infer_types(frame: DataFrame, texts: dict[str, Column], without_values: str) -> dict[str, str]:
     """The narrowest type that holds each column. Spark's own inference takes numbers with an `NA` for text."""
 
     def narrowest(text: Column) -> Column:
         fits = [(F.count(text.try_cast(number)) == F.count(text), number) for number in ("bigint", "double")]
-        return first_label([(F.count(text) == 0, "string"), *fits], "string")
+        return first_label([(F.count(text) == 0, without_values), *fits], "string")
 
-    return frame.select(*(narrowest(text).alias(name) for name, text in texts.items())).first().asDict()
+    return dict(zip(texts, frame.select(*map(narrowest, texts.values())).first())) if texts else {}

@@ -1,9 +1,11 @@
 """The CSV files that labs drop every day.
 
-A table of files has the columns `file_path`, `modified_at` and `content`. Every file is read by its own
-header and accepted or rejected as a whole, in one scan however many layouts there are.
+A table of files has the columns `file_path`, `modified_at` and `content`, and may have a `delivery_id`. Every file is
+read by its own header and accepted or rejected as a whole, in one scan however many layouts there are.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,116 +13,137 @@ from wardlake.functions import csv_text
 from wardlake.functions.labels import first_label
 from wardlake.functions.text import base_name, missing_to_null
 from wardlake.functions.times import instant_to_utc
-from wardlake.operators.columns import select_once
+from wardlake.session import local_frame
 from wardlake.sources import storage
-from wardlake.sources.lake import FILE_DATE
+from wardlake.sources.lake import FILE_DATE, FILE_LAYOUT, LINEAGE_COLUMNS
 
 LANDED, BROKEN, BAD_NAME, IGNORED = "landed", "broken", "bad_name", "ignored"
 
+# What identifies one delivery of a file. Of a path's deliveries, the greatest in this order is the last.
+DELIVERY = ["modified_at", "delivery_id", "file_path"]
+
 # The columns of the standard layout, and the further ones of the layout that panel analysers write.
+STANDARD_LAYOUT, PANEL_LAYOUT = "lab_results", "lab_panels"
 STANDARD_COLUMNS = ("test_id", "patient_id", "test_name", "result", "sample_time", "completed_time", "lab_technician")
 PANEL_COLUMNS = ("lab_result_id", "admission_id", "test_type", "result_value", "unit", "collected_time")
+_IN_BOTH_LAYOUTS = ("patient_id", "completed_time")
 
 # The map column for fields of neither layout, which gives all landed records one schema.
 OTHER_FIELDS = "other_fields"
-MAX_EXPANDED_FIELDS = 200
-
-LARGE_FILE_BYTES = 4 * 2**20
+CLASH_PREFIX = "extra_"
 
 _DATED_NAME = r"\Alab_results_((?!0000)\d{4}-\d\d-\d\d)\.csv\z"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_drop_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """One row per non-empty file under a folder, at any depth, with its path relative to that folder."""
+    """One row per file under a folder, at any depth, with its path relative to that folder.
+
+    A condition on `modified_at` skips files without opening them. A stream does not see files of 0 bytes.
+    """
     root = storage.qualified(spark, str(folder))
     reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).options(**storage.ANY_FILE_AGE) if streaming else spark.read
-    return reader.load(root, format="binaryFile", recursiveFileLookup=True).select(
+    scan = reader.load(root, format="binaryFile", recursiveFileLookup=True)
+    files = scan.select("path", "_metadata.file_modification_time", "content")
+    return (files if streaming else files.union(_empty_files(scan))).select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        instant_to_utc(F.col("modificationTime")).alias("modified_at"),
+        instant_to_utc(F.col("file_modification_time")).alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
+def as_deliveries(files: DataFrame) -> DataFrame:
+    """Give a table of files the `delivery_id` 0 if it has none."""
+    number = F.col("delivery_id") if "delivery_id" in files.columns else F.lit(0)
+    return files.withColumn("delivery_id", number.cast("bigint"))
+
+
 def date_in_name(path: Column) -> Column:
     """The date of a file named exactly `lab_results_YYYY-MM-DD.csv`; null for other names and impossible dates."""
     return F.regexp_extract(base_name(path), _DATED_NAME, 1).try_cast("date")
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Add each file's `file_date` and `status`, and for landed files the `row_count` and `column_count`.
+    """Add each file's `file_date` and `status`; for landed files also `row_count`, `column_count` and the `records`.
 
     A file is `ignored` unless it ends in `.csv`, has a `bad_name` without a date, and is `broken` if it has no
     header, an unclosed quote or a record longer than its header. The text of ignored files is not kept.
     """
-    path, content, widths = F.col("file_path"), F.col("content"), F.col("_widths")
+    path, content, records = F.col("file_path"), F.col("content"), F.col("records")
     is_csv, is_dated = path.endswith(".csv"), F.col(FILE_DATE).isNotNull()
-    record_widths = F.transform(csv_text.split_records(content), lambda record: F.size(csv_text.split_fields(record)))
-    header_width = F.get(widths, 0)
-    is_broken = header_width.isNull() | (F.array_max(widths) > header_width) | csv_text.has_unclosed_quote(content)
-    checked = (
+    header_width = F.array_size(F.get(records, 0))
+    is_too_wide = F.exists(records, lambda fields: F.size(fields) > header_width)
+    is_broken = header_width.isNull() | is_too_wide | csv_text.has_unclosed_quote(content)
+    has_landed = F.col("status") == LANDED
+    outcome = {
+        "row_count": F.when(has_landed, F.size(records) - 1).cast("bigint"),
+        "column_count": F.when(has_landed, header_width),
+        "records": F.when(has_landed, records),
+        "content": F.when(is_csv, content),
+    }
+    return (
         files.withColumn(FILE_DATE, date_in_name(path))
-        .withColumn("_widths", F.when(is_dated, record_widths))
+        .withColumn("records", F.when(is_dated, F.transform(csv_text.split_records(content), csv_text.split_fields)))
         .withColumn("status", first_label([(~is_csv, IGNORED), (~is_dated, BAD_NAME), (is_broken, BROKEN)], LANDED))
-    )
-    has_landed = F.col("status") == LANDED
-    return checked.select(
-        path,
-        "modified_at",
-        "status",
-        F.when(has_landed, F.size(widths) - 1).cast("bigint").alias("row_count"),
-        F.when(has_landed, header_width).alias("column_count"),
-        F.when(is_csv, content).alias("content"),
-        FILE_DATE,
+        .withColumns(outcome)
     )
 
 
-def file_records(checked: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def file_records(checked: DataFrame, *keep: str) -> DataFrame:
     """One row per data record of the landed files, with all fields as text and matched by header name.
 
-    Absent fields and missing-value tokens are null. Of two columns with one name, the first counts. The records
-    of files above `large_file_bytes` are dealt out over the cluster; all others stay in the task that read them.
+    Absent fields and missing-value tokens are null. Of two columns with one name, the first counts. A record has its
+    `record_no`, the layout that its header resembles more, and those columns of its file that `keep` names.
     """
     known = [*STANDARD_COLUMNS, *PANEL_COLUMNS]
-    lines, header = F.col("_lines"), F.col("_header")
+    records, header = F.col("records"), F.col("_header")
 
     def located(names: Column) -> Column:
         return F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
 
-    def split(files: DataFrame) -> DataFrame:
-        return (
-            select_once(files, "file_path", FILE_DATE, "status", "content")
-            .where(F.col("status") == LANDED)
-            .select("file_path", FILE_DATE, csv_text.split_records(F.col("content")).alias("_lines"))
-            .withColumn("_header", csv_text.header_names(F.get(lines, 0)))
-            .withColumn("_other_names", F.array_except(header, F.lit(known)))
-            .withColumns({"_known_at": located(F.lit(known)), "_others_at": located(F.col("_other_names"))})
-            .withColumn("_record", F.explode(F.slice(lines, 2, F.size(lines))))
-        )
-
-    is_large = F.octet_length("content") > large_file_bytes
-    records = split(checked.where(~is_large)).union(split(checked.where(is_large)).hint("rebalance"))
-    records = records.withColumn("_fields", F.transform(csv_text.split_fields(F.col("_record")), missing_to_null))
+    def telling(names: tuple[str, ...]) -> Column:
+        return F.size(F.array_intersect(header, F.lit([name for name in names if name not in _IN_BOTH_LAYOUTS])))
+
+    layout = F.when(telling(PANEL_COLUMNS) > telling(STANDARD_COLUMNS), PANEL_LAYOUT).otherwise(STANDARD_LAYOUT)
+    rows = (
+        checked.withColumn("_header", F.transform(F.get(records, 0), csv_text.standard_name))
+        .withColumns({"_other_names": F.array_except(header, F.lit(known)), FILE_LAYOUT: layout})
+        .withColumns({"_known_at": located(F.lit(known)), "_others_at": located(F.col("_other_names"))})
+        .select("*", F.posexplode(F.slice(records, 2, F.size(records))).alias("_position", "_record"))
+        .withColumn("_fields", F.transform("_record", missing_to_null))
+    )
     other_values = F.transform("_others_at", lambda at: F.get("_fields", at))
-    return records.select(
+    return rows.select(
         *(F.get("_fields", F.get("_known_at", index)).alias(name) for index, name in enumerate(known)),
         F.map_from_arrays("_other_names", other_values).alias(OTHER_FIELDS),
         F.col("file_path").alias("source_file"),
+        (F.col("_position").cast("bigint") + 1).alias("record_no"),
+        FILE_LAYOUT,
         FILE_DATE,
+        *keep,
     )
 
 
 def expand_other_fields(records: DataFrame) -> DataFrame:
-    """Turn the fields that only some files have into columns of their own.
+    """Turn every field that only some files have into a column of its own.
 
-    The commonest `MAX_EXPANDED_FIELDS` plain names become columns. Any others, and names that are already
-    in use, stay in the map, so that a stray header can neither bloat the schema nor lose data.
+    A name that is empty, in use or one of the lake's own gets `CLASH_PREFIX` in front.
     """
     if OTHER_FIELDS not in records.columns:
         return records
-    name = F.col("name")
-    candidates = records.select(F.explode(F.map_keys(OTHER_FIELDS)).alias("name")).groupBy(name).count()
-    usable = candidates.where(name.rlike(r"\A[a-z]\w*\z") & ~name.isin(*records.columns))
-    names = sorted(row.name for row in usable.orderBy(F.desc("count"), name).take(MAX_EXPANDED_FIELDS))
-    expanded = {name: F.try_element_at(OTHER_FIELDS, F.lit(name)) for name in names}
-    return records.withColumns({**expanded, OTHER_FIELDS: F.map_filter(OTHER_FIELDS, lambda key, _: ~key.isin(names))})
+    taken, expanded = {name.upper() for name in ("", *records.columns, *LINEAGE_COLUMNS)}, {}
+    for (name,) in sorted(records.select(F.explode(F.map_keys(OTHER_FIELDS))).distinct().collect()):
+        label = name
+        while label.upper() in taken:
+            label = CLASH_PREFIX + label
+        taken.add(label.upper())
+        expanded[label] = F.try_element_at(OTHER_FIELDS, F.lit(name))
+    return records.withColumns(expanded).drop(OTHER_FIELDS)
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """The files of 0 bytes, which Spark lists but makes no row for."""
+    spark = scan.sparkSession
+    listed = local_frame(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in scan.inputFiles()], "path string")
+    empty = [(path, storage.written_at(spark, path)) for (path,) in listed.join(scan, "path", "left_anti").collect()]
+    return local_frame(spark, empty, "path string, at bigint").select("path", F.timestamp_millis("at"), F.lit(b""))

@@ -1,10 +1,10 @@
 """The lake's layout.
 
 A table lies at `<root>/<layer>/<name>.<format>`. Dated tables have one folder per date inside, such as
-`bronze/patients.parquet/snapshot_date=2026-03-15`.
+`bronze/patients.parquet/snapshot_date=2026-03-15`. Where a date fills up over several runs, each run has a subfolder.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import islice
 
@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.session import concurrently, local_frame
+from wardlake.session import local_frame
 from wardlake.sources import formats, storage
 
 SNAPSHOT_DATE = "snapshot_date"
 FILE_DATE = "file_date"
+FILE_LAYOUT = "file_layout"
+LANDING_RUN = "landing_run"
 
 # The columns that record the order of landing: a sequence number, or a response and a position in it.
 _LANDING_ORDERS = (("row_seq",), ("payload_id", "record_no"))
 
 # The columns that landing adds to a source's own.
-_LINEAGE_COLUMNS = {"row_seq", "payload_id", "record_no", "source_file", SNAPSHOT_DATE, FILE_DATE}
+LINEAGE_COLUMNS = {
+    "row_seq", "payload_id", "delivery_id", "record_no", "source_file", SNAPSHOT_DATE, FILE_DATE, FILE_LAYOUT,
+    LANDING_RUN,
+}
 
 # Up to these sizes, Spark reads a table with a handful of tasks at most.
 _FEW_FILES, _FEW_BYTES = 4, 16 * 2**20
@@ -34,9 +39,15 @@ def date_column(frame: DataFrame) -> str:
     return FILE_DATE if FILE_DATE in frame.columns else SNAPSHOT_DATE
 
 
+def dated_through(frame: DataFrame, day: date | None) -> DataFrame:
+    """The rows that are not dated after `day`. Without a day, and of an undated table, that is all of them."""
+    dated_by = date_column(frame)
+    return frame.where(F.col(dated_by) <= day) if day and dated_by in frame.columns else frame
+
+
 def data_columns(frame: DataFrame) -> list[str]:
     """The columns that came from the source itself."""
-    return [name for name in frame.columns if name not in _LINEAGE_COLUMNS]
+    return [name for name in frame.columns if name not in LINEAGE_COLUMNS]
 
 
 def landing_order(frame: DataFrame) -> tuple[str, ...]:
@@ -45,14 +56,21 @@ def landing_order(frame: DataFrame) -> tuple[str, ...]:
 
 
 def with_landing_order(scan: DataFrame) -> DataFrame:
-    """Give a Parquet scan that records no order a `row_seq` from each row's file and position in it."""
+    """Give a file scan that records no order a `row_seq` from each row's file and position in it."""
     if landing_order(scan):
         return scan
-    return scan.withColumn("row_seq", F.struct("_metadata.file_name", "_metadata.row_index"))
+    # A CSV file has no row index, but is always read from start to end by one task.
+    has_index = "row_index" in scan.select("_metadata").schema[0].dataType.names
+    position = F.col("_metadata.row_index") if has_index else F.monotonically_increasing_id()
+    return scan.withColumn("row_seq", F.struct("_metadata.file_name", position.alias("row_index")))
+
+
+def _is_id(name: str) -> bool:
+    return name.lower().endswith(("_id", " id")) or any(name in order for order in _LANDING_ORDERS)
 
 
 class Layer:
-    """A folder of tables."""
+    """A folder of tables. They are read from Parquet, or from CSV where only that exists."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -64,25 +82,26 @@ class Layer:
 
     def has(self, table: str) -> bool:
         """Whether anything was written for a table."""
-        return storage.count_entries(self.spark, self.path(table)) > 0
+        return storage.count_entries(self.spark, self._stored_path(table)) > 0
 
     def existing(self, tables: Iterable[str]) -> list[str]:
         """Those of the given tables that the layer has."""
         return [table for table in tables if self.has(table)]
 
-    def dates(self, table: str, by: str = SNAPSHOT_DATE) -> list[date]:
-        """A table's date folders, oldest first. No data is read."""
-        names = storage.list_names(self.spark, self.path(table), f"{by}=????-??-??")
-        return [date.fromisoformat(name.removeprefix(f"{by}=")) for name in names]
+    def dates(self, table: str, by: str = SNAPSHOT_DATE, through: date | None = None) -> list[date]:
+        """A table's date folders that are not after `through`, oldest first. No data is read."""
+        names = storage.list_names(self.spark, self._stored_path(table), f"{by}=????-??-??")
+        days = (date.fromisoformat(name.removeprefix(f"{by}=")) for name in names)
+        return [day for day in days if through is None or day <= through]
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """All rows of all dates."""
-        return formats.read_table(self.spark, self.path(table), schema=schema)
+        return formats.read_table(self.spark, self._stored_path(table), schema=schema)
 
-    def read_all(self, tables: Collection[str]) -> dict[str, DataFrame]:
-        """Those of the given tables that exist, by name. It is an error if none does."""
-        found = self.existing(tables) or list(tables)
-        return dict(zip(found, concurrently(self.spark, self.read, found)))
+    def read_or_empty(self, table: str, columns: str) -> DataFrame:
+        """The given columns, written as DDL, of all dates. A table that was never written has no rows."""
+        schema = StructType.fromDDL(columns)
+        return self.read(table, schema).select(*schema.names) if self.has(table) else local_frame(self.spark, [], schema)
 
     def read_spread(self, table: str) -> DataFrame:
         """All rows of a table that is costly to parse.
@@ -91,7 +110,7 @@ class Layer:
         dealt out over the cores. Any larger table is scanned in parallel as it is and never shuffled here.
         """
         rows = self.read(table)
-        sizes = list(islice(storage.file_sizes(self.spark, self.path(table)), _FEW_FILES + 1))
+        sizes = list(islice(storage.file_sizes(self.spark, self._stored_path(table)), _FEW_FILES + 1))
         tasks = min(sum(sizes) // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
         is_unsplit = len(sizes) <= _FEW_FILES and sum(sizes) <= _FEW_BYTES
         return rows.repartition(tasks) if is_unsplit and tasks > len(sizes) else rows
@@ -100,20 +119,22 @@ class Layer:
         self, table: str, days: Iterable[date], by: str = SNAPSHOT_DATE, schema: StructType | None = None
     ) -> DataFrame:
         """The rows of the given date folders. The files of other dates are not even listed."""
-        stored = set(self.dates(table, by))
-        folders = [f"{self.path(table)}/{by}={day}" for day in days if day in stored]
+        path, stored = self._stored_path(table), set(self.dates(table, by))
+        folders = [f"{path}/{by}={day}" for day in days if day in stored]
         if not folders:
-            return local_frame(self.spark, [], schema or self.read(table).schema)
-        return self.spark.read.load(folders, format="parquet", schema=schema, basePath=self.path(table))
+            return local_frame(self.spark, [], schema) if schema else self.read(table).where(F.lit(False))
+        reader = self.spark.read.option("basePath", path)
+        if formats.format_of(path) == "csv":
+            return formats.read_csv(reader, folders, schema, _is_id)
+        return reader.load(folders, format="parquet", schema=schema)
 
     def read_snapshot(self, table: str, through: date | None = None) -> DataFrame:
         """The newest snapshot, or the newest that is not after `through`.
 
         The table may have date folders, be flat with a `snapshot_date` column, or be a single undated extract.
         """
-        days = self.dates(table)
-        if days:
-            return self.read_dates(table, [day for day in days if through is None or day <= through][-1:])
+        if self.dates(table):
+            return self.read_dates(table, self.dates(table, through=through)[-1:]).drop(LANDING_RUN)
         rows, day = self.read(table), F.col(SNAPSHOT_DATE)
         if SNAPSHOT_DATE not in rows.columns:
             return rows
@@ -130,19 +151,19 @@ class Layer:
         writer = formats.writer(frame, file_format).partitionBy(*by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(table, file_format))
 
-    def append(self, table: str, frame: DataFrame, by: str) -> None:
-        """Add rows to a table's date folders."""
-        frame.write.mode("append").partitionBy(by).parquet(self.path(table))
+    def write_folder(self, table: str, frame: DataFrame, **place: object) -> None:
+        """Replace the one folder that `place` names, even if `frame` has no rows."""
+        folder = "/".join(f"{name}={value}" for name, value in place.items())
+        frame.drop(*place).write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
 
     def write_snapshot(self, table: str, frame: DataFrame, day: date, even_if_empty: bool = False) -> DataFrame:
         """Store `frame` as the snapshot of one day and return it as stored.
 
         A frame without rows leaves that day's earlier rows in place, unless `even_if_empty` is set.
         """
-        undated = frame.drop(SNAPSHOT_DATE)
-        dated = undated.withColumn(SNAPSHOT_DATE, F.lit(day))
+        dated = frame.drop(SNAPSHOT_DATE).withColumn(SNAPSHOT_DATE, F.lit(day))
         if even_if_empty:
-            undated.write.mode("overwrite").parquet(f"{self.path(table)}/{SNAPSHOT_DATE}={day}")
+            self.write_folder(table, dated, snapshot_date=day)
         else:
             self.write_dates(table, dated)
         return self.read_dates(table, [day], schema=dated.schema)
@@ -153,6 +174,10 @@ class Layer:
         formats.writer(frame, file_format).mode("overwrite").save(path)
         return formats.read_table(self.spark, path, schema=frame.schema)
 
+    def _stored_path(self, table: str) -> str:
+        parquet, csv = self.path(table), self.path(table, "csv")
+        return csv if not storage.exists(self.spark, parquet) and storage.exists(self.spark, csv) else parquet
+
 
 class Lake:
     """The layers under one root. Without a root, the lake is scratch space that lasts for the application."""
@@ -166,6 +191,7 @@ class Lake:
         self.dimensions = self.layer("gold/dimensions")
         self.facts = self.layer("gold/facts")
         self.aggregated = self.layer("gold/aggregated")
+        self.live = self.layer("live")
 
     def layer(self, name: str) -> Layer:
         """The folder of tables at `<root>/<name>`."""

@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -21,6 +22,8 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _VISIBLE = "[^_.]*"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def brief(error: Exception) -> str:
     """An error's message on one line, without the JVM's stack trace."""
@@ -39,6 +42,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def written_at(spark: SparkSession, path: str) -> int:
+    """When a file, or the oldest one directly under a folder, was written: in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    files = [file_system.getFileStatus(location)] if is_file(spark, path) else _entries(spark, path, _VISIBLE)
+    return min((status.getModificationTime() for status in files), default=0)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents where absent."""
     file_system, location = _locate(spark, path)
@@ -70,8 +86,7 @@ def list_names(spark: SparkSession, path: str, pattern: str = _VISIBLE) -> list[
 
 def count_entries(spark: SparkSession, path: str) -> int:
     """The number of files and folders directly under a folder, without markers. A file counts as itself."""
-    file_system, location = _locate(spark, path)
-    return 1 if file_system.isFile(location) else len(_entries(spark, path, _VISIBLE))
+    return 1 if is_file(spark, path) else len(_entries(spark, path, _VISIBLE))
 
 
 def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
@@ -99,14 +114,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder inside the shared one. It is removed again when the application ends."""
+    """Make a new, empty folder inside the shared one. It is removed when its `scratch_scope` or the application ends."""
     path = f"{shared_folder(spark).rstrip('/')}/wardlake-{uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _made_in_scope.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the scratch folders that this thread made inside it."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Compute a table now and keep it in the shared folder, where it survives the loss of executors.
 

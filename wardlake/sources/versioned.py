@@ -32,11 +32,11 @@ class VersionedTable:
 
     def has_applied(self, version: int) -> bool:
         """Whether this version or a later one is complete."""
-        return any(int(name.partition("-")[0]) >= version for name in self._live_folders())
+        return any(_version(name) >= version for name in self._live_folders())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        folders = self._live_folders()
+    def read(self, through: int | None = None) -> DataFrame:
+        """The current rows, or those that were current after version `through`."""
+        folders = self._live_folders(through)
         return self.merge(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
     def replace(self, rows: DataFrame, version: int) -> None:
@@ -59,11 +59,12 @@ class VersionedTable:
         oldest_live = min(self._live_folders(), default="")
         return [f"{self.path}/{name}" for name in storage.list_names(self.spark, self.path) if name < oldest_live]
 
-    def _live_folders(self) -> list[str]:
+    def _live_folders(self, through: int | None = None) -> list[str]:
         """The last complete full version and the complete changes after it, newest first."""
         live = []
         for name in reversed(storage.list_names(self.spark, self.path)):
-            if storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            is_complete = storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS")
+            if is_complete and (through is None or _version(name) <= through):
                 live.append(name)
                 if name.endswith(_FULL):
                     break
@@ -77,3 +78,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.select(*self.schema.names).write.mode("overwrite").options(**storage.MARK_COMPLETE)
         writer.parquet(f"{self.path}/{version:012d}-{kind}")
+
+
+def _version(folder: str) -> int:
+    return int(folder.partition("-")[0])

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current between daily runs.
 
 No stream uses a watermark, because hospital data comes weeks late and must still count. State that stays small,
-such as one row per hour, ward or drug, lives in Spark's state store. State that grows with the data lives in
+such as one row per hour or drug, lives in Spark's state store. State that grows with the data lives in
 stored tables. No result depends on the order of arrival, on how rows fall into batches, or on restarts.
 """

@@ -6,46 +6,50 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import interval, period_number, time_literal
+from wardlake.functions.times import date_of, interval, period_number, time_literal
 from wardlake.operators.columns import filled, select_once, union_by_name
-from wardlake.operators.joins import lookup, with_keys_of
+from wardlake.operators.joins import lookup, with_keys_of, within_range_of
 from wardlake.plans.run import Run
 from wardlake.reports.beds import BED_WAIT_TARGET, ward_capacities
 from wardlake.session import cached, concurrently
 from wardlake.sources.lake import Lake
 from wardlake.sources.storage import cut_lineage
 from wardlake.sources.versioned import VersionedTable
-from wardlake.streaming.live import FEW_STATE_STORES, LiveTable, checkpointed, keep_aggregate, live_path, open_inbox
+from wardlake.streaming.live import LiveTable, TimedTable, checkpointed, follow_snapshot, live_path
 from wardlake.tables.silver import clean_admissions
 
-BOARD_STEP = timedelta(minutes=15)
+Clock = Callable[[], datetime]
 
 
-def live_bed_board(assignments: DataFrame, wards: DataFrame, lake: Lake, clock: Callable[[], datetime]) -> LiveTable:
-    """Keep each ward's occupied and free beds, and its arrivals and departures in the day before.
+def live_bed_board(assignments: DataFrame, wards: DataFrame, lake: Lake, clock: Clock, edition: str = "") -> LiveTable:
+    """Keep `live/bed_board`: each ward's occupied and free beds at `clock()`, and the moves of the day before that.
 
-    The stream only counts arrivals and departures per ward and `BOARD_STEP`, so its state holds for any time. The
-    board adds them up to the last full step before `clock()`, and is stored as `live/bed_board` after every batch.
+    The stream stores every arrival and departure, and each ward's balance of them all. The board is that balance less
+    the moves that are still to come, so it is exact at any instant and reads only the moves from the last day on.
     """
     assigned, released = F.col("assigned_at"), F.col("released_at")
     sound = assignments.where(filled("ward_id", "assigned_at") & (released.isNull() | (released >= assigned)))
-    moves = sound.select("ward_id", F.posexplode(F.array(assigned, released)).alias("departures", "at"))
-    # A step includes its end rather than its start.
-    step_end = F.window(F.col("at") - interval(timedelta.resolution), f"{BOARD_STEP.seconds} seconds").end
-    per_step = moves.groupBy("ward_id", step_end.alias("until")).agg(
-        F.sum(1 - F.col("departures")).alias("arrivals"), F.sum("departures").alias("departures")
-    )
-    known_wards = cut_lineage(wards)
+    both_ends = F.stack(F.lit(2), assigned, F.lit(1), released, F.lit(-1)).alias("at", "change")
+    moves = sound.select("ward_id", both_ends).where(filled("at")).withColumn("day", date_of(F.col("at")))
+
+    path, known_wards = live_path(lake, "ward_moves", edition), cut_lineage(wards)
+    log = VersionedTable(lake.spark, f"{path}/log", moves.schema, lambda rows: rows.sortWithinPartitions("day"))
+    balances = VersionedTable(lake.spark, f"{path}/balances", _balances(moves).schema, _balances)
+    board = TimedTable(lake, "bed_board", edition, lambda now: _bed_board(known_wards, balances.read(), log.read(), now))
 
-    def store_board(counts: DataFrame) -> None:
-        lake.layer("live").overwrite("bed_board", _bed_board(counts, known_wards, clock()))
+    def record(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as arrived:
+            log.update(arrived, batch_id)
+            balances.update(arrived.select("ward_id", "change"), batch_id)
+        board.store(clock())
 
-    steps = keep_aggregate(per_step, ["ward_id", "until"], lake, "ward_moves", store_board)
-    return LiveTable(steps.writer, lambda: _bed_board(steps.read(), known_wards, clock()))
+    return LiveTable(checkpointed(moves, path).foreachBatch(record), lambda: board.read(clock()))
 
 
-def live_bed_wait_breaches(admissions: DataFrame, assignments: DataFrame, lake: Lake, as_of: datetime) -> LiveTable:
-    """Keep the admissions whose deadline has passed at `as_of` without a bed. A late assignment still clears one.
+def live_bed_wait_breaches(
+    admissions: DataFrame, assignments: DataFrame, lake: Lake, clock: Clock, edition: str = ""
+) -> LiveTable:
+    """Keep `live/bed_wait_breaches`: the admissions that are overdue at `clock()`. A late assignment still clears one.
 
     Assignments are remembered as the first and last of each admission in periods as long as the target wait.
     A wait covers the end of one period and the start of the next, so two such times decide it.
@@ -63,31 +67,42 @@ def live_bed_wait_breaches(admissions: DataFrame, assignments: DataFrame, lake:
         F.col("assigned_at").alias("first"),
         F.col("assigned_at").alias("last"),
     )
-    path = live_path(lake, "bed_waits")
+    path = live_path(lake, "bed_waits", edition)
     unserved = VersionedTable(lake.spark, f"{path}/unserved", waits.schema)
     bed_times = VersionedTable(lake.spark, f"{path}/bed_times", beds.schema, _first_and_last)
 
+    def overdue(now: datetime) -> DataFrame:
+        return unserved.read().where(deadline <= time_literal(now))
+
+    breaches = TimedTable(lake, "bed_wait_breaches", edition, overdue)
+
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
             bed_times.update(arrived.where(filled("period")).select(*beds.columns), batch_id)
+            nearby = within_range_of(bed_times.read(), arrived, "admission_id")
             waiting = arrived.where(filled("deadline")).select(*waits.columns).union(unserved.read()).distinct()
-            unserved.replace(_without_bed(waiting, with_keys_of(bed_times.read(), arrived, "admission_id")), batch_id)
+            unserved.replace(_without_bed(waiting, with_keys_of(nearby, arrived, "admission_id")), batch_id)
+        breaches.store(clock())
 
     writer = checkpointed(union_by_name([waits, beds]), path).foreachBatch(match)
-    return LiveTable(writer, lambda: unserved.read().where(deadline <= time_literal(as_of)))
+    return LiveTable(writer, lambda: breaches.read(clock()))
+
+
+def _balances(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("ward_id").agg(F.sum("change").alias("change"))
 
 
-def _bed_board(steps: DataFrame, wards: DataFrame, now: datetime) -> DataFrame:
-    last_step = now - (now - datetime.min) % BOARD_STEP
-    is_recent = F.col("until") > time_literal(last_step - timedelta(days=1))
-    recent = {f"{moves}_24_hours": F.sum(F.when(is_recent, F.col(moves))) for moves in ("arrivals", "departures")}
-    totals = (
-        steps.where(F.col("until") <= time_literal(last_step))
-        .groupBy("ward_id")
-        .agg(F.expr("sum(arrivals - departures) AS occupied"), *(total.alias(name) for name, total in recent.items()))
+def _bed_board(wards: DataFrame, balances: DataFrame, moves: DataFrame, now: datetime) -> DataFrame:
+    at, change, since = F.col("at"), F.col("change"), now - timedelta(days=1)
+    recent = moves.where((F.col("day") >= since.date()) & (at > time_literal(since)))
+    is_past = at <= time_literal(now)
+    totals = union_by_name([balances, recent]).groupBy("ward_id").agg(
+        F.sum(F.when(at.isNull(), change).when(~is_past, -change)).alias("occupied"),
+        F.count_if(is_past & (change > 0)).alias("arrivals_24_hours"),
+        F.count_if(is_past & (change < 0)).alias("departures_24_hours"),
     )
-    free_beds = (F.col("capacity") - F.col("occupied")).alias("free_beds")
-    return lookup(wards, totals, "ward_id").fillna(0).select(*wards.columns, "occupied", free_beds, *recent)
+    board = lookup(wards, totals, "ward_id").fillna(0).withColumn("free_beds", F.col("capacity") - F.col("occupied"))
+    return board.select(*wards.columns, "occupied", "free_beds", "arrivals_24_hours", "departures_24_hours")
 
 
 def _first_and_last(bed_times: DataFrame) -> DataFrame:
@@ -111,14 +126,15 @@ def _without_bed(waits: DataFrame, bed_times: DataFrame) -> DataFrame:
 def stream_ward_census(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Keep a live bed board: occupied and free beds per ward, and the last day's arrivals and departures."""
     run = Run(spark, bronze_dir, **options)
-    assignments = open_inbox(run.lake, "bed_assignments", run.newest("bed_assignments"), FEW_STATE_STORES)
-    return live_bed_board(assignments, ward_capacities(run), run.lake, lambda: run.as_of).catch_up()
+    assignments, edition = follow_snapshot(run.bronze, "bed_assignments", run.last_day)
+    return live_bed_board(assignments, ward_capacities(run), run.lake, lambda: run.as_of, edition).catch_up()
 
 
 def stream_bed_wait_breaches(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Match streams of admissions and bed assignments to flag patients left without a bed for over four hours."""
     run = Run(spark, bronze_dir, **options)
-    admissions, assignments = concurrently(
-        spark, lambda table: open_inbox(run.lake, table, run.newest(table)), ["admissions", "bed_assignments"]
+    stays, beds = concurrently(
+        spark, lambda table: follow_snapshot(run.bronze, table, run.last_day), ["admissions", "bed_assignments"]
     )
-    return live_bed_wait_breaches(clean_admissions(admissions, run.as_of), assignments, run.lake, run.as_of).catch_up()
+    admissions, edition = clean_admissions(stays.rows, run.as_of), stays.edition + beds.edition
+    return live_bed_wait_breaches(admissions, beds.rows, run.lake, lambda: run.as_of, edition).catch_up()

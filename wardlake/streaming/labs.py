@@ -12,15 +12,23 @@ from wardlake.functions.times import date_of, time_literal
 from wardlake.operators.columns import filled, select_once
 from wardlake.operators.dedup import greatest_per_key
 from wardlake.operators.intervals import with_greatest_covering
-from wardlake.operators.joins import with_keys_of
-from wardlake.plans.ingest import LAB_ARCHIVE, LAB_RECORDS
+from wardlake.operators.joins import with_keys_of, within_range_of
+from wardlake.plans.ingest import LAB_ARCHIVE, LAB_RECORDS, lab_archive, land_lab_files
 from wardlake.plans.run import Run
-from wardlake.session import cached, side_by_side
+from wardlake.session import cached
 from wardlake.sources import lab_files
-from wardlake.sources.lake import FILE_DATE, Lake
-from wardlake.sources.storage import cut_lineage
+from wardlake.sources.lake import FILE_DATE, FILE_LAYOUT, Lake, Layer
+from wardlake.sources.storage import cut_lineage, scratch_scope
 from wardlake.sources.versioned import VersionedTable
-from wardlake.streaming.live import FEW_STATE_STORES, LiveTable, checkpointed, keep_aggregate, live_path, open_inbox
+from wardlake.streaming.live import (
+    Feed,
+    LiveTable,
+    checkpointed,
+    follow_table,
+    keep_aggregate,
+    live_path,
+    sized_for_state,
+)
 from wardlake.tables.gold import lab_turnaround_fact
 from wardlake.tables.silver import clean_labs, is_critical, timed_turnaround
 
@@ -29,26 +37,26 @@ _REPORT_PRECEDENCE = (FILE_DATE, "completed_time", "result", "sample_time", "tes
 _ALERT_KEY = ("test_id", "patient_id", "sample_time")
 
 
-def live_lab_fact(labs: DataFrame, lake: Lake, as_of: datetime) -> LiveTable:
+def live_lab_fact(labs: DataFrame, lake: Lake, as_of: datetime, edition: str = "") -> LiveTable:
     """Append a stream of cleaned lab rows to a lab fact. Spark's file sink commits each batch exactly once."""
-    fact, path = lab_turnaround_fact(labs, as_of, keep=[FILE_DATE]), live_path(lake, "fact_lab_turnaround")
+    fact, path = lab_turnaround_fact(labs, as_of, keep=[FILE_DATE]), live_path(lake, "fact_lab_turnaround", edition)
     writer = checkpointed(fact, path).format("parquet").option("path", path)
     return LiveTable(writer, lambda: lake.spark.read.schema(fact.schema).parquet(path))
 
 
-def live_lab_tests(labs: DataFrame, lake: Lake) -> LiveTable:
+def live_lab_tests(labs: DataFrame, lake: Lake, edition: str = "") -> LiveTable:
     """Keep the current report of each test. An older report that arrives late never replaces a newer one."""
     reports = labs.where(filled("test_id")).select(
         "test_id", "patient_id", "test_name", "result", "sample_time", "completed_time", "turnaround_hours",
         "is_pending", FILE_DATE,
     )
-    path = live_path(lake, "lab_tests")
+    path = live_path(lake, "lab_tests", edition)
     current = partial(greatest_per_key, keys=["test_id"], precedence=_REPORT_PRECEDENCE)
     table = VersionedTable(lake.spark, path, reports.schema, current)
     return LiveTable(checkpointed(reports, path).foreachBatch(table.update), table.read)
 
 
-def live_hourly_kpis(labs: DataFrame, lake: Lake) -> LiveTable:
+def live_hourly_kpis(labs: DataFrame, lake: Lake, edition: str = "") -> LiveTable:
     """Keep the volume, pending and critical results, and turnaround of each hour of sampling."""
     samples = select_once(
         labs, "sample_time", "is_pending", is_critical().alias("critical"), timed_turnaround().alias("hours")
@@ -60,10 +68,10 @@ def live_hourly_kpis(labs: DataFrame, lake: Lake) -> LiveTable:
         F.avg("hours").alias("avg_turnaround_hours"),
         F.max("hours").alias("max_turnaround_hours"),
     )
-    return keep_aggregate(hourly, ["hour_start"], lake, "lab_hourly_kpis")
+    return keep_aggregate(hourly, ["hour_start"], live_path(lake, "lab_hourly_kpis", edition))
 
 
-def live_critical_alerts(labs: DataFrame, admissions: DataFrame, lake: Lake) -> LiveTable:
+def live_critical_alerts(labs: DataFrame, admissions: DataFrame, lake: Lake, edition: str = "") -> LiveTable:
     """Append one alert per critical result, addressed to the last admitted of the stays that cover its sample."""
     spans = select_once(
         admissions.where(filled("admission_id", "patient_id")),
@@ -74,13 +82,14 @@ def live_critical_alerts(labs: DataFrame, admissions: DataFrame, lake: Lake) ->
     )
     stays = cut_lineage(spans)
     critical = labs.where(is_critical()).select(*_ALERT_KEY)
-    path = live_path(lake, "critical_alerts")
+    path = live_path(lake, "critical_alerts", edition)
     schema = StructType([*critical.schema, *admissions.select("admission_id", "ward_id").schema])
-    table = VersionedTable(lake.spark, path, schema)
+    table = VersionedTable(lake.spark, path, schema, lambda alerts: alerts.sortWithinPartitions("test_id"))
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as results:
-            new = results.subtract(with_keys_of(table.read(), results, "patient_id").select(*_ALERT_KEY))
+        with scratch_scope(lake.spark), cached(batch) as results:
+            raised = with_keys_of(within_range_of(table.read(), results, "test_id"), results, "test_id")
+            new = results.subtract(raised.select(*_ALERT_KEY))
             their_stays = with_keys_of(stays, results, "patient_id")
             addressed = with_greatest_covering(new, their_stays, "patient_id", "sample_time", "stay")
             table.update(addressed.select(*_ALERT_KEY, "stay.admission_id", "stay.ward_id"), batch_id)
@@ -88,58 +97,67 @@ def live_critical_alerts(labs: DataFrame, admissions: DataFrame, lake: Lake) ->
     return LiveTable(checkpointed(critical, path).foreachBatch(raise_alerts), table.read)
 
 
-def live_lab_landing(files: DataFrame, lake: Lake) -> LiveTable:
+def live_lab_landing(files: DataFrame, lake: Lake, edition: str = "") -> LiveTable:
     """Land a stream of dropped CSV files in bronze. The live table is the archive, with a verdict on every file.
 
-    Each batch writes its own subfolder of a date, which a repeated batch replaces. A lake takes its lab files
-    either from this stream or from the daily job.
+    Each batch lands just as a daily run does, so a repeated batch changes nothing and the two can take turns.
     """
-    checked, bronze, folders = lab_files.check_files(files), lake.bronze, [FILE_DATE, "batch_id"]
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        def write(table: str, rows: DataFrame) -> None:
-            bronze.write_dates(table, rows.withColumn("batch_id", F.lit(batch_id)), by=folders)
+    def land(batch: DataFrame, _batch_id: int) -> None:
+        land_lab_files(lake.bronze, batch)
 
-        with cached(batch) as arrived:
-            records = lab_files.file_records(arrived)
-            side_by_side(lake.spark, lambda: write(LAB_ARCHIVE, arrived), lambda: write(LAB_RECORDS, records))
+    writer = checkpointed(files, live_path(lake, "lab_landing", edition)).foreachBatch(land)
+    return LiveTable(writer, lab_archive(lake.bronze).read)
 
-    writer = checkpointed(checked, bronze.path(LAB_ARCHIVE)).foreachBatch(land)
-    return LiveTable(writer, lambda: bronze.read(LAB_ARCHIVE, checked.schema))
 
+def arriving_labs(bronze: Layer, as_of: datetime) -> Feed:
+    """The cleaned lab rows of the standard layout, as they land.
 
-def _arriving_labs(run: Run, state_stores: int | None = None) -> DataFrame:
-    return clean_labs(open_inbox(run.lake, "lab_results", run.bronze.read("lab_results"), state_stores), run.as_of)
+    Where bronze was landed from files, corrections write some of its folders again. There the stream follows the
+    archive, which only ever grows. A correction then arrives as further rows and withdraws none.
+    """
+    if lab_archive(bronze).earlier_runs:
+        files, edition = follow_table(bronze, LAB_ARCHIVE)
+        records = lab_files.file_records(lab_files.check_files(files.where("took_effect")))
+        rows = select_once(records, "*").where(F.col(FILE_LAYOUT) == lab_files.STANDARD_LAYOUT)
+    else:
+        rows, edition = follow_table(bronze, LAB_RECORDS)
+    return Feed(clean_labs(rows, as_of), edition)
 
 
 def stream_lab_fact(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Append newly landed lab rows to the lab fact, without reading old files again."""
     run = Run(spark, bronze_dir, **options)
-    return live_lab_fact(_arriving_labs(run), run.lake, run.as_of).catch_up()
+    labs, edition = arriving_labs(run.bronze, run.as_of)
+    return live_lab_fact(labs, run.lake, run.as_of, edition).catch_up()
 
 
 def stream_lab_upsert(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Keep one current row per lab test, so that completed and amended reports replace pending ones."""
     run = Run(spark, bronze_dir, **options)
-    return live_lab_tests(_arriving_labs(run), run.lake).catch_up()
+    labs, edition = arriving_labs(run.bronze, run.as_of)
+    return live_lab_tests(labs, run.lake, edition).catch_up()
 
 
 def stream_lab_hourly_kpis(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Keep live hourly figures on lab volume, pending and critical results, and turnaround."""
     run = Run(spark, bronze_dir, **options)
-    return live_hourly_kpis(_arriving_labs(run, FEW_STATE_STORES), run.lake).catch_up()
+    labs, edition = arriving_labs(sized_for_state(run.bronze), run.as_of)
+    return live_hourly_kpis(labs, run.lake, edition).catch_up()
 
 
 def stream_critical_alerts(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Raise one alert per critical lab result, addressed to the ward that admitted the patient."""
     run = Run(spark, bronze_dir, **options)
-    return live_critical_alerts(_arriving_labs(run), run.silver("admissions"), run.lake).catch_up()
+    labs, edition = arriving_labs(run.bronze, run.as_of)
+    return live_critical_alerts(labs, run.silver("admissions"), run.lake, edition).catch_up()
 
 
 def stream_lab_file_drops(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Land lab files of any layout as they arrive, and count each date's landed, broken and late files and its rows."""
     run = Run(spark, bronze_dir, **options)
-    archive = live_lab_landing(open_inbox(run.lake, "lab_files", run.bronze.read("lab_files")), run.lake).catch_up()
+    files, edition = follow_table(run.bronze, LAB_ARCHIVE)
+    archive = live_lab_landing(files, run.lake, edition).catch_up()
     has_landed = F.col("status") == lab_files.LANDED
     return archive.where(filled(FILE_DATE)).groupBy(FILE_DATE).agg(
         F.count_if(has_landed).alias("landed_files"),

@@ -1,7 +1,7 @@
 """Where streams read from and how they keep their tables."""
 
-import math
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -13,16 +13,25 @@ from pyspark.sql.types import StructType
 from wardlake.operators.dedup import greatest_per_key
 from wardlake.session import with_shuffle_partitions
 from wardlake.sources import storage
-from wardlake.sources.lake import Lake
+from wardlake.sources.lake import SNAPSHOT_DATE, Lake, Layer
 from wardlake.sources.versioned import VersionedTable
 
-# History is worked off in about this many batches, so that a stop loses only part of the effort.
-CATCH_UP_BATCHES = 3
+# Session settings: the input bytes of one batch at most, and the state stores of an aggregate that starts afresh.
+# Both default to a fixed amount per core.
+BATCH_BYTES_SETTING = "spark.wardlake.maxBatchBytes"
+STATE_STORES_SETTING = "spark.wardlake.stateStores"
+_BATCH_BYTES_PER_CORE = 128 * 2**20
 
-# Enough state stores for an aggregate with one group per ward or per hour.
-FEW_STATE_STORES = 2
 
-_ROWS_PER_TASK = 16_000
+class Feed(NamedTuple):
+    """A stream that reads a bronze table in place.
+
+    New files add to its rows. Where the source is replaced as a whole instead, as by the next daily snapshot, its
+    `edition` changes. Live tables are kept per edition, so they never mix the rows of two.
+    """
+
+    rows: DataFrame
+    edition: str = ""
 
 
 class LiveTable(NamedTuple):
@@ -37,35 +46,70 @@ class LiveTable(NamedTuple):
         return self.read()
 
 
-def live_path(lake: Lake, table: str) -> str:
+class TimedTable(NamedTuple):
+    """The stored table `live/<name>`, whose rows depend on the time as well as on what has arrived."""
+
+    lake: Lake
+    name: str
+    edition: str
+    rows_at: Callable[[datetime], DataFrame]
+
+    def store(self, now: datetime) -> DataFrame:
+        """Write the rows as they are at `now`."""
+        stored = self.lake.live.overwrite(self.name, self.rows_at(now))
+        storage.write_bytes(self.lake.spark, self._stamp(now), b"")
+        return stored
+
+    def read(self, now: datetime) -> DataFrame:
+        """The stored rows, which are first brought up to `now` if the clock has moved."""
+        return self.lake.live.read(self.name) if storage.exists(self.lake.spark, self._stamp(now)) else self.store(now)
+
+    def _stamp(self, now: datetime) -> str:
+        return f"{self.lake.live.path(self.name)}/_as_of_{now:%Y%m%dT%H%M%S.%f}{self.edition}"
+
+
+def live_path(lake: Lake, table: str, edition: str = "") -> str:
     """Where a live table lies."""
-    return f"{lake.root}/live/{table}"
+    return f"{lake.live.folder}/{table}{edition}"
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of the Parquet files that appear under a folder. Each is read once, however old it is."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **storage.ANY_FILE_AGE)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
+def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """A stream of the Parquet files that appear in a folder, in bounded batches. Each is read once, however old."""
+    limit = spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=limit, **storage.ANY_FILE_AGE).parquet(folder)
 
 
-def open_inbox(lake: Lake, name: str, history: DataFrame, state_stores: int | None = None) -> DataFrame:
-    """Watch the lake's folder `inbox/<name>` for new files. On first use, the landed `history` is put there.
+def follow_table(layer: Layer, table: str) -> Feed:
+    """All rows of a table, and those of any file that is added later. A single file can only be replaced."""
+    spark, path, schema = layer.spark, layer.path(table), layer.read(table).schema
+    if not storage.is_file(spark, path):
+        return Feed(watch_folder(spark, path, schema))
+    # Spark streams from a file only if it is named by a pattern.
+    return Feed(watch_folder(spark, layer.path(f"{{{table}}}"), schema), f"-{storage.written_at(spark, path)}")
 
-    An aggregate over the stream commits one state store per shuffle partition in every batch. Where it has few
-    groups, `state_stores` replaces the session's number, which is meant for the large tables.
-    """
-    spark = with_shuffle_partitions(lake.spark, state_stores) if state_stores else lake.spark
-    inbox = f"{lake.root}/inbox/{name}"
-    backlog = f"{inbox}/history"
-    if storage.exists(spark, f"{backlog}/_SUCCESS"):
-        return watch_folder(spark, inbox, history.schema)
 
-    rows_per_batch = math.ceil(history.count() / CATCH_UP_BATCHES)
-    tasks_per_batch = min(spark.sparkContext.defaultParallelism, rows_per_batch // _ROWS_PER_TASK + 1)
-    rows_per_file = math.ceil(rows_per_batch / tasks_per_batch)
-    history.write.options(maxRecordsPerFile=rows_per_file, **storage.MARK_COMPLETE).mode("overwrite").parquet(backlog)
-    files_per_batch = math.ceil(storage.count_entries(spark, backlog) / CATCH_UP_BATCHES)
-    return watch_folder(spark, inbox, history.schema, files_per_batch)
+def follow_snapshot(layer: Layer, table: str, through: date | None = None) -> Feed:
+    """The rows of a table's newest snapshot, and those of any file that is added to it later."""
+    snapshot = layer.read_snapshot(table, through)
+    if SNAPSHOT_DATE not in snapshot.columns:
+        return follow_table(layer, table)
+    (day,) = snapshot.select(SNAPSHOT_DATE).first() or (date.min,)
+    folder = f"{layer.path(table)}/{SNAPSHOT_DATE}={day}"
+    if storage.exists(layer.spark, folder):
+        rows = watch_folder(layer.spark, folder, snapshot.drop(SNAPSHOT_DATE).schema)
+        return Feed(rows, f"-{day}-{storage.written_at(layer.spark, folder)}")
+    rows, edition = follow_table(layer, table)
+    return Feed(rows.where(F.col(SNAPSHOT_DATE) == F.lit(str(day)).cast("date")), f"-{day}{edition}")
+
+
+def sized_for_state(layer: Layer) -> Layer:
+    """A layer whose streams have their own number of shuffle partitions.
+
+    An aggregate commits one state store per partition in every batch, and the session's number is meant for tables
+    that are far larger than its groups.
+    """
+    stores = layer.spark.conf.get(STATE_STORES_SETTING, str(layer.spark.sparkContext.defaultParallelism))
+    return Layer(with_shuffle_partitions(layer.spark, int(stores)), layer.folder)
 
 
 def checkpointed(stream: DataFrame, path: str) -> DataStreamWriter:
@@ -73,23 +117,14 @@ def checkpointed(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
 
 
-def keep_aggregate(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    lake: Lake,
-    name: str,
-    after_batch: Callable[[DataFrame], object] | None = None,
-) -> LiveTable:
-    """Store a streaming aggregate. A batch writes only the groups that it changed; `after_batch` then sees them all."""
+def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], path: str) -> LiveTable:
+    """Store a streaming aggregate. A batch writes only the groups that it changed."""
 
     def stamped(groups: DataFrame, batch_id: int) -> DataFrame:
         return groups.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
     latest = partial(greatest_per_key, keys=keys, precedence=["batch_id"])
-    table = VersionedTable(lake.spark, live_path(lake, name), stamped(aggregate, 0).schema, latest)
-
-    def read() -> DataFrame:
-        return table.read().drop("batch_id")
+    table = VersionedTable(aggregate.sparkSession, path, stamped(aggregate, 0).schema, latest)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):
@@ -97,7 +132,6 @@ def keep_aggregate(
             changed.write.format("noop").mode("append").save()
         else:
             table.update(stamped(changed, batch_id), batch_id)
-        if after_batch:
-            after_batch(read())
 
-    return LiveTable(checkpointed(aggregate, table.path).outputMode("update").foreachBatch(store), read)
+    writer = checkpointed(aggregate, path).outputMode("update").foreachBatch(store)
+    return LiveTable(writer, lambda: table.read().drop("batch_id"))

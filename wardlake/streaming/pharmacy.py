@@ -9,10 +9,10 @@ from wardlake.operators.dedup import greatest_per_key
 from wardlake.plans.run import Run
 from wardlake.sources.lake import Lake
 from wardlake.sources.payloads import drug_records, parse_payloads
-from wardlake.streaming.live import LiveTable, keep_aggregate, open_inbox
+from wardlake.streaming.live import LiveTable, follow_table, keep_aggregate, live_path, sized_for_state
 
 
-def live_stock_levels(responses: DataFrame, lake: Lake) -> LiveTable:
+def live_stock_levels(responses: DataFrame, lake: Lake, edition: str = "") -> LiveTable:
     """Keep each drug's freshest reading. Ties go to the later response, then to the earlier record in it."""
     records = parse_times(drug_records(parse_payloads(responses)).where(filled("drug_id")), "last_updated")
     readings = records.select(
@@ -20,12 +20,11 @@ def live_stock_levels(responses: DataFrame, lake: Lake) -> LiveTable:
     )
     freshest = greatest_per_key(readings, ["drug_id"], ["last_updated", "payload_id", "earliness"]).drop("earliness")
     levels = freshest.withColumn("stockout_risk", is_below(F.col("current_stock"), F.col("threshold")))
-    return keep_aggregate(levels, ["drug_id"], lake, "stock_levels")
+    return keep_aggregate(levels, ["drug_id"], live_path(lake, "stock_levels", edition))
 
 
 def stream_stock_levels(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Keep each drug's latest stock reading and stockout flag current from a stream of API responses."""
     run = Run(spark, bronze_dir, **options)
-    one_per_core = spark.sparkContext.defaultParallelism
-    responses = open_inbox(run.lake, "pharmacy_payloads", run.bronze.read("pharmacy_payloads"), one_per_core)
-    return live_stock_levels(responses, run.lake).catch_up()
+    responses, edition = follow_table(sized_for_state(run.bronze), "pharmacy_payloads")
+    return live_stock_levels(responses, run.lake, edition).catch_up()

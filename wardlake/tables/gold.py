@@ -1,7 +1,7 @@
-"""The star schema: four dimensions and three facts, built from silver tables.
+"""The star schema: dimensions and facts, built from silver tables.
 
-Facts carry natural keys and computed date keys, so they need neither a join nor a shuffle. Each table keeps
-those of its listed columns that its source allows.
+Facts carry natural keys and computed date keys, so only the one on beds, whose source names no patient, needs a join.
+Each table keeps those of its listed columns that its source allows.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from wardlake.functions import rules, times
 from wardlake.functions.numbers import round_half_even, rounded_ratio
 from wardlake.functions.text import tidy_title
 from wardlake.operators.columns import Step, apply_steps, resolve_aliases, select_existing
+from wardlake.operators.joins import lookup
 from wardlake.tables.silver import first_landed
 
 YEARS_BACK, YEARS_AHEAD = 2, 1
@@ -50,10 +51,14 @@ def calendar_span(calendar: DataFrame) -> DataFrame:
     )
 
 
-def patient_dimension(patients: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per patient with an age group. Contact details never reach the gold layer."""
+def patient_dimension(patients: DataFrame, as_of: datetime, has_unique_ids: bool = False) -> DataFrame:
+    """One row per patient with an age group. Contact details never reach the gold layer.
+
+    Saying that the input `has_unique_ids`, as the silver table does, saves a shuffle.
+    """
+    distinct = patients if has_unique_ids else first_landed(patients, "patient_id")
     return _dimension(
-        apply_steps(first_landed(patients, "patient_id"), Step("age_group", rules.age_group, ["age"])),
+        apply_steps(distinct, Step("age_group", rules.age_group, ["age"])),
         ["patient_id", "first_name", "last_name", "date_of_birth", "gender", "age", "age_group"],
         as_of,
     )
@@ -95,6 +100,21 @@ def admissions_fact(admissions: DataFrame, as_of: datetime) -> DataFrame:
     return _fact(stays, columns, as_of)
 
 
+def bed_assignments_fact(assignments: DataFrame, admissions: DataFrame, as_of: datetime) -> DataFrame:
+    """One row per spell in a bed, with date keys and the stay's patient: the smallest id if its rows disagree."""
+    patients = admissions.groupBy("admission_id").agg(F.min("patient_id").alias("patient_id"))
+    spells = apply_steps(
+        lookup(assignments.drop("patient_id"), patients, "admission_id"),
+        *_date_steps("assigned_at", "assigned_date"),
+        *_date_steps("released_at", "released_date"),
+    )
+    columns = [
+        "assignment_id", "admission_id", "patient_id", "ward_id", "bed_id", "assigned_at", "assigned_date_id",
+        "released_at", "released_date_id", "bed_hours", "is_active",
+    ]
+    return _fact(spells, columns, as_of)
+
+
 def lab_turnaround_fact(labs: DataFrame, as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
     """One row per lab record, with date keys, a turnaround band and a test type. `keep` adds silver columns."""
     tests = apply_steps(

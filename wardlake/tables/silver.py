@@ -63,6 +63,17 @@ def clean_admissions(bronze: DataFrame, as_of: datetime, accept_triage_words: bo
     return _stamp(admissions, DATABASE, as_of)
 
 
+def clean_bed_assignments(bronze: DataFrame, as_of: datetime) -> DataFrame:
+    """Derive the hours of each spell in a bed (0 while a time is missing) and whether it is still going on."""
+    spell = ["assigned_at", "released_at"]
+    assignments = apply_steps(
+        parse_times(normalize_columns(bronze), *spell),
+        Step("bed_hours", partial(hours_between, missing=0), spell),
+        Step("is_active", _is_open, spell),
+    )
+    return _stamp(assignments, DATABASE, as_of)
+
+
 def clean_pharmacy(bronze: DataFrame, as_of: datetime) -> DataFrame:
     """Tidy stock records and flag the drugs that are below their reorder level or close to expiry."""
     stock = ["current_stock", "threshold"]
@@ -82,8 +93,9 @@ def clean_pharmacy(bronze: DataFrame, as_of: datetime) -> DataFrame:
 def clean_labs(bronze: DataFrame, as_of: datetime) -> DataFrame:
     """Parse a test's times, derive its turnaround (-1 while a time is missing) and categorise its result."""
     wait = ["sample_time", "completed_time"]
+    integers = ["test_id", "patient_id", "lab_result_id", "admission_id", "result_value"]
     labs = apply_steps(
-        parse_times(_read_integers(normalize_columns(bronze), "test_id", "patient_id"), *wait),
+        parse_times(_read_integers(normalize_columns(bronze), *integers), *wait),
         Step("test_name", tidy_title),
         Step("result", lambda result: tidy_lower(result.cast("string"))),
         Step("source_file", base_name),
