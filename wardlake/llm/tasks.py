@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
+from math import ceil
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,7 @@ Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
 SLICE_BYTES = 2**19
 
 _ROW_OVERHEAD_BYTES = 64
+_FAN_IN = 32
 _ARCHIVE_NAME = "wardlake-code.zip"
 
 
@@ -119,14 +121,26 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def sum_over(frame: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of an array-valued function over all batches of a table. One array per core is collected."""
+    """The sum of an array-valued function over all batches of a table.
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        yield {"total": [sum(map(function, batches), np.zeros(shape)).tobytes()]}
+    Each core adds up its share. The shares are then added in a tree, so that only a few arrays are ever collected.
+    """
+
+    def add_up(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        def total(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            yield {"total": [sum(map(term, batches), np.zeros(shape)).tobytes()]}
+
+        return map_partitions(rows, total, "total binary")
+
+    def merged(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return sum((np.frombuffer(total).reshape(shape) for total in totals["total"].to_pylist()), np.zeros(shape))
 
-    per_core = frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
-    totals = map_partitions(per_core, add_up, "total binary").collect()
-    return sum((np.frombuffer(row.total).reshape(shape) for row in totals), np.zeros(shape))
+    count = frame.sparkSession.sparkContext.defaultParallelism
+    shares = add_up(frame.coalesce(count), function)
+    while count > _FAN_IN:
+        count = ceil(count / _FAN_IN)
+        shares = add_up(shares.repartition(count), merged)
+    return merged(shares.toArrow())
 
 
 def _arrow_schema(schema: str) -> pa.Schema:
