@@ -8,7 +8,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, sample_column, words
 from tests.support import rows_of, sample_dir
-from wardlake.llm import jobs
+from wardlake.llm import jobs, minhash
 from wardlake.llm.arrays import Ragged, mix
 from wardlake.llm.minhash import Similarity, drop_near_duplicates, near_duplicates, signatures
 
@@ -52,6 +52,16 @@ def test_chains_crowds_and_boilerplate_lose_no_link_whatever_the_block_size(spar
     assert_matches_all_pairs(spark, texts, Similarity(5, 80, block_shingles=block_shingles))
 
 
+def test_pairs_of_copies_with_only_boilerplate_in_common_are_not_compared_with_each_other(spark, monkeypatch):
+    rng, tiles, make_tiles = random.Random(3), [], minhash._tiles
+    monkeypatch.setattr(minhash, "_tiles", lambda *given: tiles.append(make_tiles(*given)) or tiles[-1])
+    boilerplate = words(rng, 200)
+    framed = [boilerplate + words(rng, 60) for _ in range(100)]
+    texts = [" ".join(text + ending) for text in framed for ending in ([], ["more"])]
+    assert_matches_all_pairs(spark, texts, Similarity(5, 80, block_shingles=2**14))
+    assert tiles and tiles[0].isEmpty()
+
+
 def test_long_texts_are_compared_to_their_ends(spark):
     rng = random.Random(2)
     start, ending, other_ending = words(rng, 60_000), words(rng, 20_000), words(rng, 20_000)

@@ -123,7 +123,7 @@ def _components(rows: DataFrame, similarity: Similarity) -> DataFrame:
     originals = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("original")))
 
     distinct = sketches.join(originals.select(F.col("original").alias("key")), "key", "left_semi")
-    links = _links(_neighbourhoods(distinct), texts.drop("id"), similarity)
+    links = _links(_neighbourhoods(distinct), texts, similarity)
     return with_components(lookup(sketches.drop("buckets"), originals, "digest").drop("digest"), links)
 
 
@@ -162,7 +162,8 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     unsettled = stored(_unsettled(lookup(members, divided, "pivot", "inner"), links))
     if unsettled.isEmpty():
         return links
-    texts = stored(texts.join(unsettled, "key", "left_semi"))
+    roles = unsettled.groupBy("key", "root").agg(F.bool_and("in_core").alias("in_core"))
+    texts = stored(texts.join(roles, "key"))
     return links.union(_confirm(_tiles(_able_to_link(unsettled, texts, similarity), similarity), texts, similarity))
 
 
@@ -181,13 +182,14 @@ def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
     parts = rooted.groupBy("pivot", "root").count()
     cores = parts.groupBy("pivot").agg(F.max(F.struct("count", "root")).alias("core"), F.count("*").alias("parts"))
     mixed = lookup(rooted, cores.where("parts > 1"), "pivot", "inner")
-    return mixed.select("pivot", "key", "weight", (F.col("root") == F.col("core.root")).alias("in_core"))
+    return mixed.select("pivot", "key", "weight", "root", (F.col("root") == F.col("core.root")).alias("in_core"))
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the members with so many shingles of their own that they provably reach the threshold with no other.
+    """Leave out those members outside the cores that provably reach the threshold with no other component.
 
-    This takes linear time, and it empties the huge buckets of documents that have only boilerplate in common.
+    A new link can only consist of shingles that several components have. Counting those takes linear time, and it
+    empties the huge buckets of documents, or of small groups of copies, that have only boilerplate in common.
     """
 
     def shingles(strings: pa.Array) -> Columns:
@@ -195,11 +197,12 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
         return {"shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists()}
 
     sets = with_computed(texts, F.col("text"), shingles, "shingles array<long>")
-    uses = sets.select("key", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
-    users = uses.groupBy("shingle").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("size").alias("size"))
-    own = users.where("n = 1").groupBy("key", "size").count()
-    loners = own.where(100 * (F.col("size") - F.col("count")) < similarity.percent * F.col("size"))
-    return stored(members.join(loners, "key", "left_anti"))
+    sized = sets.withColumn("size", F.size("shingles").cast("long"))
+    uses = sized.select("key", "root", "in_core", "size", F.explode("shingles").alias("shingle"))
+    bridges = uses.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_bridge")).where("is_bridge")
+    shared = lookup(uses.where("NOT in_core"), bridges, "shingle", "inner").groupBy("key", "size").count()
+    able = shared.where(100 * F.col("count") >= similarity.percent * F.col("size"))
+    return stored(members.where("NOT in_core").join(able, "key", "left_semi").unionByName(members.where("in_core")))
 
 
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -217,7 +220,7 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _confirm(panels: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     link = partial(_link_panel, similarity)
-    return stored(map_groups(panels.join(texts, "key"), "panel", link, "high long, low long"))
+    return stored(map_groups(panels.join(texts.select("key", "text"), "key"), "panel", link, "high long, low long"))
 
 
 def _link_panel(similarity: Similarity, panel: pa.RecordBatch) -> Columns:
