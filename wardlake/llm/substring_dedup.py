@@ -51,7 +51,7 @@ class Repeats:
     keep_first: bool = False
     shard_bytes: int = 2**22
     memory_bytes: int = 2**27
-    max_variants: int = 1024
+    max_variants: int = 256
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_bytes <= MAX_COMMON:
