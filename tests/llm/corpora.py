@@ -10,9 +10,9 @@ from tests.support import sample_dir
 from wardlake.session import local_frame
 
 ODD_TEXTS = [
-    None, "", " ", "\n\n", " \t\r\x0b\x0c", "a", "A b", "  two  spaces ", "1234 5.6", "nul\x00byte \x00", "\xa0 ",
-    "It's Café́'s\tİSTANBUL, ß!?", "岚山 の 桜", "🙂👩‍🔬\U000e0041", "<s> </s> <unk> <0x41>", "a▁b ▁▁",
-    "x<|endoftext|>y <|startoftext|>.", "line\r\nline\r\n\r\nline", "�﻿\x1c\x85", "=" * 700, "ab" * 900,
+    None, "", " ", "\n\n", " \t\r\x0b\x0c", "a", "A b", "  two  spaces ", "1234 5.6", "nul\x00byte \x00", "\xa0\u2003",
+    "It's Café\u0301's\tİSTANBUL, ß!?", "岚山 の 桜", "🙂👩\u200d🔬\U000e0041", "<s> </s> <unk> <0x41>", "a▁b ▁▁",
+    "x<|endoftext|>y <|startoftext|>.", "line\r\nline\r\n\r\nline", "\ufffd\ufeff\x1c\x85", "=" * 700, "ab" * 900,
 ]
 
 

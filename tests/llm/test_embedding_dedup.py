@@ -26,14 +26,16 @@ def test_clusters_and_copies_across_many_blocks(spark, width, threshold, block_r
     rng = np.random.default_rng(width)
     scattered = rng.normal(size=(30, width))[rng.integers(30, size=400)] + 0.35 * rng.normal(size=(400, width))
     vectors = dict(enumerate(rng.permutation(np.vstack([scattered, scattered[[0] * 200], 2 * scattered[:9]])).tolist()))
-    found = embedding_duplicates(local_frame(spark, vectors.items(), VECTORS), threshold, block_values=width * block_rows)
+    rows = local_frame(spark, vectors.items(), VECTORS)
+    found = embedding_duplicates(rows, threshold, block_values=width * block_rows)
     assert rows_of(found) == cosine_duplicates(vectors, threshold)
 
 
 def test_vectors_without_a_direction_or_of_another_length_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [1.0, 0.0], [1.0, 0.1], [1.0, 0.0, 0.0], [2.0]]
     vectors = dict(enumerate(odd * 2))
-    assert rows_of(embedding_duplicates(local_frame(spark, vectors.items(), VECTORS))) == cosine_duplicates(vectors, 0.9)
+    found = embedding_duplicates(local_frame(spark, vectors.items(), VECTORS))
+    assert rows_of(found) == cosine_duplicates(vectors, 0.9)
 
 
 def test_extreme_sizes_repeated_rows_null_ids_and_clashing_columns(spark):

@@ -27,7 +27,8 @@ def test_few_different_lines_with_many_tied_minima(spark, min_run):
 
 def test_the_first_copy_and_shorter_runs_stay_and_emptied_rows_go(spark):
     texts = ["a\nb\nc\nd", "x\nb\n\nc\nd\ny", "a\nb\nz", "a\nb\nc\n", None]
-    assert rows_of(drop_repeated_lines(documents(spark, texts))) == [(0, texts[0]), (1, "x\ny"), (2, texts[2]), (4, None)]
+    kept = drop_repeated_lines(documents(spark, texts))
+    assert rows_of(kept) == [(0, texts[0]), (1, "x\ny"), (2, texts[2]), (4, None)]
 
 
 def test_a_long_text_loses_its_own_second_half(spark):

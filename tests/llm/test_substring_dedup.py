@@ -54,7 +54,7 @@ def test_the_job_reports_what_is_left_of_the_sample(spark):
 
 @pytest.mark.parametrize(
     "repeats",
-    [Repeats(1), Repeats(9, keep_first=True), Repeats(60, max_variants=3), Repeats(60, keep_first=True, max_variants=3)],
+    [Repeats(1), Repeats(9, keep_first=True), *(Repeats(60, keep, max_variants=3) for keep in (False, True))],
 )
 def test_overlaps_periods_and_a_common_passage_match_counting_every_window(spark, repeats):
     rng = random.Random(2)

@@ -18,7 +18,9 @@ from wardlake.llm.vocabularies import VocabularyFile, WordCache, tokenizer_path
 from wardlake.session import local_frame
 
 TOKENIZERS = [jobs.PIECE_MODEL, jobs.PACKING_TOKENIZER, "byte_bpe_50k.json"]
-FRAGMENTS = st.sampled_from([*" \n\t.,'!#<|>Σ", "  ", "'s", "the", "ing", "<|endoftext|>", *filter(None, ODD_TEXTS[:-2])])
+FRAGMENTS = st.sampled_from(
+    [*" \n\t.,'!#<|>Σ", "  ", "'s", "the", "ing", "<|endoftext|>", *filter(None, ODD_TEXTS[:-2])]
+)
 TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=3), max_size=12).map("".join), min_size=1, max_size=8)
 
 
@@ -113,6 +115,7 @@ def test_odd_and_long_texts_survive_the_round_trip(spark, texts):
 
 def test_unusable_ids_and_broken_characters_decode_to_signs(spark):
     lead_byte = 3 + 0xC3
-    rows = local_frame(spark, enumerate([None, [], [1, 2], [None], [-1], [10**6], [lead_byte]]), "n int, ids array<int>")
+    ids = [None, [], [1, 2], [None], [-1], [10**6], [lead_byte]]
+    rows = local_frame(spark, enumerate(ids), "n int, ids array<int>")
     decoded = rows_of(pieces.decode(rows, tokenizer_path(jobs.PIECE_MODEL)), "n", "text")
-    assert [text for _, text in decoded] == ["", "", "", " ⁇ ", " ⁇ ", " ⁇ ", "�"]
+    assert [text for _, text in decoded] == ["", "", "", " ⁇ ", " ⁇ ", " ⁇ ", "\ufffd"]

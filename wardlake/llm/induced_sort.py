@@ -109,7 +109,8 @@ class _Level:
                 rising = positions[induced & (positions > 0)]
                 found = np.append(last, rising[text[rising - 1] > text[rising]])
                 index = index_of[found >> 1].astype(np.int64)
-                lengths = np.where(index + 1 < len(valleys), valleys.take(index + 1, mode="clip"), len(text)) - found + 1
+                ends = np.where(index + 1 < len(valleys), valleys.take(index + 1, mode="clip"), len(text))
+                lengths = ends - found + 1
                 is_new = changes(lengths)
                 is_new[1:] |= self.compare(found[1:], found[:-1], lengths[1:] * ~is_new[1:]) < lengths[1:]
                 names[index[len(last) :]] = distinct + np.cumsum(is_new[len(last) :])

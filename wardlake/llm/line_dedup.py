@@ -72,7 +72,8 @@ def _fingerprints(rows: DataFrame, min_run: int) -> DataFrame:
         )
 
     chosen = F.array_distinct(F.transform(_numbers(F.lit(0), F.size(lines) - min_run), minimum))
-    return select_once(rows, "key", filled.alias("lines")).select("key", F.inline(F.transform(chosen, with_surroundings)))
+    hashed_lines = select_once(rows, "key", filled.alias("lines"))
+    return hashed_lines.select("key", F.inline(F.transform(chosen, with_surroundings)))
 
 
 def _later_windows(rows: DataFrame, min_run: int) -> DataFrame:

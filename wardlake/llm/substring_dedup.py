@@ -242,7 +242,9 @@ def _search_shard(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield {"key": keys[owners], "start": starts[owners] + firsts - places[owners], "windows": ends - firsts}
 
 
-def _repeated_windows(text: np.ndarray, begins_window: np.ndarray, repeats: Repeats, workspace: Workspace) -> np.ndarray:
+def _repeated_windows(
+    text: np.ndarray, begins_window: np.ndarray, repeats: Repeats, workspace: Workspace
+) -> np.ndarray:
     """Mark the repeats. Equal windows are neighbours in the suffix array; the first of a group is carried along."""
     repeated = workspace.zeros(len(text), np.bool_)
     groups_seen, open_first, open_group = 0, np.empty(0, np.int64), np.empty(0, np.int64)

@@ -90,7 +90,8 @@ class Segmenter:
                 edges = pieces != _NO_PIECE
                 totals[edges] += self._merges.transitions(last_piece[:, start:end][edges], pieces[edges])
             choice = totals.argmax(axis=1)
-            best[:, end], last_piece[:, end], back[:, end] = totals[words, choice], pieces[words, choice], start + choice
+            best[:, end], last_piece[:, end] = totals[words, choice], pieces[words, choice]
+            back[:, end] = start + choice
 
         ending = np.full((count, length + 1), _NO_PIECE, np.int32)
         ends = np.full(count, length)
