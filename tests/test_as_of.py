@@ -33,7 +33,8 @@ def landed_by_then(awkward_dir, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("job", READERS_OF_HISTORY)
 def test_later_dates_change_nothing(spark, awkward_dir, landed_by_then, job):
-    now, then = concurrently(spark, lambda at: JOBS[job](spark, at, as_of=THEN).toArrow(), [awkward_dir, landed_by_then])
+    folders = [awkward_dir, landed_by_then]
+    now, then = concurrently(spark, lambda folder: JOBS[job](spark, folder, as_of=THEN).toArrow(), folders)
     assert then.num_rows
     assert_same_rows(now, then)
 

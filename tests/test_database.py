@@ -96,9 +96,11 @@ def test_the_view_in_the_database_shows_the_rows_of_each_reload(spark, database,
 
     admit("2026-03-01", "2020-01-01")
     for _ in range(2):
-        assert rows_of(database_load.warehouse_database_view(spark, tmp_path, database)) == [(date(2026, 3, 1), 0, 0, 1)]
+        days = database_load.warehouse_database_view(spark, tmp_path, database)
+        assert rows_of(days) == [(date(2026, 3, 1), 0, 0, 1)]
     admit("2026-03-02", "2026-03-02")
-    database_load.load_table(database, WAREHOUSE_TABLES["fact_admissions"], Run(spark, tmp_path).gold("fact_admissions"))
+    fact = Run(spark, tmp_path).gold("fact_admissions")
+    database_load.load_table(database, WAREHOUSE_TABLES["fact_admissions"], fact)
     assert rows_of(database.query("SELECT * FROM v_daily_admissions")) == [(date(2026, 3, 2), 0, 0, 2)]
 
 

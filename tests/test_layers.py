@@ -83,7 +83,8 @@ def test_silver_is_built_from_the_newest_csv_snapshot_in_file_order(spark, lake,
 def test_a_replayed_day_follows_its_own_date_and_ignores_later_runs(spark, lake, tmp_path):
     write_table(tmp_path, "admissions", [stay(1, YESTERDAY), stay(1), stay(2)])
     write_table(tmp_path, "wards", [ward(1, "icu")])
-    write_table(tmp_path, "pharmacy_inventory", [{"row_seq": 1, "expiry_date": "2026-04-14", "snapshot_date": YESTERDAY}])
+    drug = {"row_seq": 1, "expiry_date": "2026-04-14", "snapshot_date": YESTERDAY}
+    write_table(tmp_path, "pharmacy_inventory", [drug])
     figures = ["run_date", "calendar_end", "admission_rows", "ward_rows", "stock_rows", "expiry_risk_count"]
     expected = [(YESTERDAY, date(2027, 3, 14), 1, 0, 1, 0), (TODAY, date(2027, 3, 15), 2, 1, 1, 1)]
     assert rows_of(daily.replay_daily_runs(spark, tmp_path, lake_root=lake.root), *figures) == expected

@@ -218,6 +218,7 @@ def test_expected_totals_with_a_loop(spark):
 def test_600_states_with_rare_exits_take_about_a_dozen_passes(spark, monkeypatch):
     passes, store = [], chains.cut_lineage
     monkeypatch.setattr(chains, "cut_lineage", lambda frame: passes.append(frame) or store(frame))
-    ring = spark.range(60_000).selectExpr("id % 600 state", "if(id < 600, NULL, (id + 1) % 600) next_state", "2D amount")
+    onward = "if(id < 600, NULL, (id + 1) % 600) AS next_state"
+    ring = spark.range(60_000).selectExpr("id % 600 AS state", onward, "2D AS amount")
     assert rows_of(chains.expected_totals(ring), "expected_total") == [(pytest.approx(200, rel=1e-10),)] * 600
     assert len(passes) <= 14

@@ -19,6 +19,7 @@ COLUMNS = {
     "pharmacy_inventory": "drug_id current_stock threshold snapshot_date expiry_date category",
     "pharmacy_payloads": "body",
 }
+DEFAULTS = {"snapshot_date": TODAY, "file_date": TODAY, "source_file": "lab/a"}
 
 
 def march(day: int) -> date:
@@ -39,7 +40,7 @@ def report(spark, tmp_path):
                 row = dict(zip(COLUMNS[table].split(), values))
                 texts = {name: str(value) for name, value in row.items() if name.endswith("_time") and value}
                 serials = dict.fromkeys(["row_seq", "assignment_id", "payload_id"], number)
-                rows.append({"snapshot_date": TODAY, "file_date": TODAY, "source_file": "lab/a", **serials} | row | texts)
+                rows.append(DEFAULTS | serials | row | texts)
             write_table(tmp_path, table, rows)
         return JOBS[job](spark, tmp_path)
 
@@ -82,7 +83,9 @@ def test_category_counts(report):
     stock = [(1, 0, 0, TODAY, None, category) for category in (" vitamin", "Analgesic")]
     tests = [(1, None, None, 1, "", " Critical")]
     counts = report("category_counts", wards=[(1, "", "icu")] * 2, pharmacy_inventory=stock, lab_results=tests)
-    assert rows_of(counts) == [("drug_category", "SUPPLEMENT", 1), ("result_category", "CRITICAL", 1), ("ward_type", "ICU", 2)]
+    assert rows_of(counts) == [
+        ("drug_category", "SUPPLEMENT", 1), ("result_category", "CRITICAL", 1), ("ward_type", "ICU", 2),
+    ]
 
 
 def test_pharmacy_fetch_summary(report):
@@ -146,7 +149,9 @@ def test_labs_per_stay(report):
     stays = [(1, at(1), at(2), 1, 1), (2, at(1, 18), None, 1, 1), (3, at(2), at(1), 1, 1)]
     tests = [(1, at(1), at(2), 1), (2, at(2), at(3), 1, "", "CRITICAL"), (3, at(15, 13), None, 1)]
     summary = report("labs_per_stay", admissions=stays, lab_results=tests)
-    assert rows_of(summary, "admission_id", *summary.columns[4:]) == [(1, 2, 1, 1, 0), (2, 1, 1, 0, 6), (3, 0, 0, 0, None)]
+    assert rows_of(summary, "admission_id", *summary.columns[4:]) == [
+        (1, 2, 1, 1, 0), (2, 1, 1, 0, 6), (3, 0, 0, 0, None),
+    ]
 
 
 def test_ward_daily_occupancy(report):
@@ -179,7 +184,8 @@ def test_bed_double_bookings(report):
 def test_beds_held_after_discharge(report):
     stays = [(1, at(1), at(2)), (2, at(5), at(4)), (3, at(1), at(15)), (4, at(1), at(2)), (4, at(1))]
     booked_twice = [(at(1), at(3), 1, 1, 8)] * 2
-    spells = [*booked_twice, (at(1), at(2), 1, 1, 7), (at(5), at(6), 1, 2, 8), (at(1), None, 1, 3, 9), (at(1), None, 1, 4, 6)]
+    never_released = [(at(1), None, 1, 3, 9), (at(1), None, 1, 4, 6)]
+    spells = [*booked_twice, *never_released, (at(1), at(2), 1, 1, 7), (at(5), at(6), 1, 2, 8)]
     assert rows_of(report("beds_held_after_discharge", admissions=stays, bed_assignments=spells)) == [
         (1, 8, 2, False, 24), (1, 9, 1, True, 12),
     ]
@@ -229,7 +235,9 @@ def test_technician_workload(report):
     jobs = [(1, 6, "a"), (1, 6, " A"), (2, 22, "a"), (3, 5, "b"), (4, 33, "b"), (5, 12, ""), (6, -1, "c")]
     tests = [(key, at(2), at(2, hours), 1, "", "", technician) for key, hours, technician in jobs]
     assert rows_of(report("technician_workload", lab_results=tests)) == [
-        ("A", march(2), 2, 1, 2, 1, 14, 1), ("B", march(2), 2, 2, 1, 1, 19, 1), ("UNKNOWN", march(2), 1, 1, 1, 0, 12, 3),
+        ("A", march(2), 2, 1, 2, 1, 14, 1),
+        ("B", march(2), 2, 2, 1, 1, 19, 1),
+        ("UNKNOWN", march(2), 1, 1, 1, 0, 12, 3),
     ]
 
 
@@ -260,7 +268,8 @@ def test_patient_summary(report):
 def test_patient_identity_clusters(report):
     people = [("Ann", "000-0000"), (" ANN", "555-0100"), ("Bo", "5550100 x9"), ("Cy", "000-0000")]
     patients = [(key, "1990-01-01", "F", name, "Lee", phone) for key, (name, phone) in enumerate(people, 1)]
-    assert rows_of(report("patient_identity_clusters", patients=patients)) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]
+    clusters = report("patient_identity_clusters", patients=patients)
+    assert rows_of(clusters) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]
 
 
 def test_a_snapshot_without_any_key_shows_as_having_lost_them_all(report):

@@ -89,9 +89,8 @@ def test_streams_follow_what_the_ingest_jobs_land(spark, lake, tmp_path):
         write_table(tmp_path, "pharmacy_payloads", [{"payload_id": day, "fetched_at": at, "body": '{"drug_id": 1}'}])
         for job in ("ingest_lab_files", "ingest_pharmacy_payloads"):
             JOBS[job](spark, tmp_path, lake_root=lake.root)
-        tests, stock = (
-            JOBS[job](spark, lake.bronze.folder, lake_root=lake.root) for job in ("stream_lab_fact", "stream_stock_levels")
-        )
+        streams = ("stream_lab_fact", "stream_stock_levels")
+        tests, stock = (JOBS[job](spark, lake.bronze.folder, lake_root=lake.root) for job in streams)
         return rows_of(tests, "test_id"), rows_of(stock, "payload_id")
 
     first = {"north": "test_id\n1\n", "south": "test_id\n2\n", "panels": "lab_result_id\n7\n"}
@@ -149,7 +148,8 @@ def test_the_bed_board_is_stored_and_moves_on_with_the_clock(spark, lake, tmp_pa
     figures = ["free_beds", "arrivals_24_hours", "departures_24_hours"]
 
     def board_after(minutes: int) -> tuple:
-        board = JOBS["stream_ward_census"](spark, tmp_path, lake_root=lake.root, as_of=AS_OF + timedelta(minutes=minutes))
+        now = AS_OF + timedelta(minutes=minutes)
+        board = JOBS["stream_ward_census"](spark, tmp_path, lake_root=lake.root, as_of=now)
         assert_same_rows(lake.live.read("bed_board"), board)
         return rows_of(board, *figures)[0]
 

@@ -90,8 +90,8 @@ _FILE_RECORDS = rf"""(
     SELECT file_path, file_date,
         try_cast(regexp_extract({csv_field("test_id")}, '^-?\d+$') AS BIGINT) AS test_id,
         try_cast(regexp_extract({csv_field("patient_id")}, '^-?\d+$') AS BIGINT) AS patient_id,
-        {csv_field("test_name")} AS test_name, {csv_field("result")} AS result, {csv_field("sample_time")} AS sample_time,
-        {csv_field("completed_time")} AS completed_time
+        {csv_field("test_name")} AS test_name, {csv_field("result")} AS result,
+        {csv_field("sample_time")} AS sample_time, {csv_field("completed_time")} AS completed_time
     FROM (
         SELECT file_path, file_date, header, unnest(records[2:]) AS record
         FROM {CHECKED_FILES} WHERE status = 'landed'))"""

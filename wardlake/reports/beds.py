@@ -161,11 +161,12 @@ def beds_held_after_discharge(spark: SparkSession, bronze_dir: str, **options) -
     run, bed = Run(spark, bronze_dir, **options), ["ward_id", "bed_id"]
     now, since, until = time_literal(run.as_of), F.col("since"), F.col("until")
     has_ended = F.bool_and(~F.col("is_active") & (F.col("length_of_stay_hours") >= 0))
-    stays = run.silver("admissions").groupBy("admission_id").agg(F.when(has_ended, F.max("discharge_time")).alias("left"))
+    left_at = F.when(has_ended, F.max("discharge_time")).alias("left_at")
+    stays = run.silver("admissions").groupBy("admission_id").agg(left_at)
     assignments = run.newest("bed_assignments").where(filled("bed_id", "assigned_at"))
-    held = lookup(assignments, stays.where(filled("left")), "admission_id", "inner").select(
+    held = lookup(assignments, stays.where(filled("left_at")), "admission_id", "inner").select(
         *bed,
-        F.greatest("assigned_at", "left").alias("since"),
+        F.greatest("assigned_at", "left_at").alias("since"),
         F.least("released_at", now).alias("until"),
         F.coalesce(F.col("released_at") > now, F.lit(True)).alias("is_held"),
     )

@@ -101,7 +101,9 @@ class Layer:
     def read_or_empty(self, table: str, columns: str) -> DataFrame:
         """The given columns, written as DDL, of all dates. A table that was never written has no rows."""
         schema = StructType.fromDDL(columns)
-        return self.read(table, schema).select(*schema.names) if self.has(table) else local_frame(self.spark, [], schema)
+        if not self.has(table):
+            return local_frame(self.spark, [], schema)
+        return self.read(table, schema).select(*schema.names)
 
     def read_spread(self, table: str) -> DataFrame:
         """All rows of a table that is costly to parse.

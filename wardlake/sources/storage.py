@@ -114,7 +114,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder inside the shared one. It is removed when its `scratch_scope` or the application ends."""
+    """Make an empty folder inside the shared one. It is removed when its `scratch_scope` or the application ends."""
     path = f"{shared_folder(spark).rstrip('/')}/wardlake-{uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

@@ -35,7 +35,11 @@ def live_bed_board(assignments: DataFrame, wards: DataFrame, lake: Lake, clock:
     path, known_wards = live_path(lake, "ward_moves", edition), cut_lineage(wards)
     log = VersionedTable(lake.spark, f"{path}/log", moves.schema, lambda rows: rows.sortWithinPartitions("day"))
     balances = VersionedTable(lake.spark, f"{path}/balances", _balances(moves).schema, _balances)
-    board = TimedTable(lake, "bed_board", edition, lambda now: _bed_board(known_wards, balances.read(), log.read(), now))
+
+    def board_at(now: datetime) -> DataFrame:
+        return _bed_board(known_wards, balances.read(), log.read(), now)
+
+    board = TimedTable(lake, "bed_board", edition, board_at)
 
     def record(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
