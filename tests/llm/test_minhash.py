@@ -52,14 +52,14 @@ def test_chains_crowds_and_boilerplate_lose_no_link_whatever_the_block_size(spar
     assert_matches_all_pairs(spark, texts, Similarity(5, 80, block_shingles=block_shingles))
 
 
-def test_pairs_of_copies_with_only_boilerplate_in_common_are_not_compared_with_each_other(spark, monkeypatch):
+def test_pairs_of_copies_with_only_boilerplate_in_common_cost_few_comparisons_each(spark, monkeypatch):
     rng, tiles, make_tiles = random.Random(3), [], minhash._tiles
     monkeypatch.setattr(minhash, "_tiles", lambda *given: tiles.append(make_tiles(*given)) or tiles[-1])
     boilerplate = words(rng, 200)
     framed = [boilerplate + words(rng, 60) for _ in range(100)]
     texts = [" ".join(text + ending) for text in framed for ending in ([], ["more"])]
-    assert_matches_all_pairs(spark, texts, Similarity(5, 80, block_shingles=2**14))
-    assert tiles and tiles[0].isEmpty()
+    assert_matches_all_pairs(spark, texts, Similarity(5, 80, block_shingles=2**11))
+    assert tiles and tiles[0].count() < minhash._MAX_UNSIFTED_BLOCKS * len(texts)
 
 
 def test_long_texts_are_compared_to_their_ends(spark):

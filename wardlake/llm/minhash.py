@@ -38,6 +38,9 @@ _LEAST_WEIGHT = 1024
 # Most links are found through the pivot, so the first comparison makes do with blocks that are this much smaller.
 _FIRST_PASS_DIVISOR = 4
 
+# Comparing costs a copy of each text per block outside the core. Beyond this many, sifting them first is cheaper.
+_MAX_UNSIFTED_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -159,12 +162,14 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     divided = sizes.where("blocks > 1").select("pivot")
     if divided.isEmpty():
         return links
-    unsettled = stored(_unsettled(lookup(members, divided, "pivot", "inner"), links))
+    roots = component_roots(links).toDF("key", "root")
+    unsettled = stored(_unsettled(lookup(members, divided, "pivot", "inner"), roots, similarity))
     if unsettled.isEmpty():
-        return links
-    roles = unsettled.groupBy("key", "root").agg(F.bool_and("in_core").alias("in_core"))
-    texts = stored(texts.join(roles, "key"))
-    return links.union(_confirm(_tiles(_able_to_link(unsettled, texts, similarity), similarity), texts, similarity))
+        return roots.toDF("high", "low")
+    crowded = unsettled.where("is_crowded")
+    if not crowded.isEmpty():
+        unsettled = stored(unsettled.where("NOT is_crowded").unionByName(_able_to_link(crowded, texts, similarity)))
+    return _confirm(stored(_tiles(unsettled, similarity)), texts, similarity).union(roots)
 
 
 def _blocks(weight: Column, similarity: Similarity) -> Column:
@@ -175,14 +180,17 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("key", "pivot"), blocks)
 
 
-def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of neighbourhoods with several components. `in_core` marks those of the largest one."""
-    roots = component_roots(links).withColumnRenamed("node", "key")
+def _unsettled(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of neighbourhoods with several components.
+
+    `in_core` marks those of the largest component, and `is_crowded` the neighbourhoods with many blocks outside it.
+    """
     rooted = lookup(members, roots, "key").withColumn("root", F.coalesce("root", "key"))
-    parts = rooted.groupBy("pivot", "root").count()
-    cores = parts.groupBy("pivot").agg(F.max(F.struct("count", "root")).alias("core"), F.count("*").alias("parts"))
-    mixed = lookup(rooted, cores.where("parts > 1"), "pivot", "inner")
-    return mixed.select("pivot", "key", "weight", "root", (F.col("root") == F.col("core.root")).alias("in_core"))
+    parts = rooted.groupBy("pivot", "root").agg(F.sum("weight").alias("weight"))
+    outside = (F.sum("weight") - F.max("weight")) / similarity.block_shingles
+    cores = parts.groupBy("pivot").agg(F.max(F.struct("weight", "root"))["root"].alias("core"), outside.alias("blocks"))
+    roles = {"in_core": F.col("root") == F.col("core"), "is_crowded": F.col("blocks") > _MAX_UNSIFTED_BLOCKS}
+    return lookup(rooted, cores.where("blocks > 0"), "pivot", "inner").withColumns(roles).drop("core", "blocks")
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -196,7 +204,8 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
         sets = shingle_sets(strings, similarity.shingle_words)
         return {"shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists()}
 
-    sets = with_computed(texts, F.col("text"), shingles, "shingles array<long>")
+    roles = members.groupBy("key", "root").agg(F.bool_and("in_core").alias("in_core"))
+    sets = with_computed(stored(texts.join(roles, "key")), F.col("text"), shingles, "shingles array<long>")
     sized = sets.withColumn("size", F.size("shingles").cast("long"))
     uses = sized.select("key", "root", "in_core", "size", F.explode("shingles").alias("shingle"))
     bridges = uses.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_bridge")).where("is_bridge")
