@@ -60,9 +60,10 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
     }
 
 
-def test_the_classifier_is_accurate_on_held_out_labels_and_never_sees_them_or_the_bad_ones(spark, tmp_path):
-    sample, copy = Layer(spark, sample_dir("sf0.01")), Layer(spark, tmp_path)
-    scored, quality = jobs.quality_classifier(spark, sample.folder), sample_column("labels", "quality", "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_the_classifier_is_accurate_on_held_out_labels_and_never_sees_them_or_the_bad_ones(spark, tmp_path, scale):
+    sample, copy = Layer(spark, sample_dir(scale)), Layer(spark, tmp_path)
+    scored, quality = jobs.quality_classifier(spark, sample.folder), sample_column("labels", "quality", scale)
     held_out = [row for row in scored.where("held_out").collect() if row.doc_id in quality]
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in held_out if quality[row.doc_id] == label]) > 0.85

@@ -22,6 +22,9 @@ _SCORE_BINS = 1024
 # The gain below which a fit ends. The model behind the prior only has to rank the rows.
 _TOLERANCE, _RANKING_TOLERANCE = 1e-4, 1e-3
 
+# Divided by the number of trusted rows. It keeps the ranking from memorising a few, which would shrink the prior.
+_RANKING_PENALTY = 0.3
+
 
 class Model(NamedTuple):
     """The weight of each feature, and the estimated share of positives among the unlabelled rows."""
@@ -53,7 +56,8 @@ def fit(rows: DataFrame, width: int, penalty: float = 1e-4) -> Model:
         trusted_as_positive, _, all_as_negative = losses(weights)
         return trusted_as_positive, all_as_negative
 
-    ranking = _minimise(trusted_against_all, np.zeros(width), penalty, _RANKING_TOLERANCE)
+    ranking_penalty = max(penalty, _RANKING_PENALTY / n_trusted)
+    ranking = _minimise(trusted_against_all, np.zeros(width), ranking_penalty, _RANKING_TOLERANCE)
     prior = estimate_prior(*sum_over(rows, partial(_score_counts, ranking), (2, _SCORE_BINS)))
 
     def unbiased_risks(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,14 +71,14 @@ def estimate_prior(trusted_counts: np.ndarray, all_counts: np.ndarray) -> float:
     """The class prior from two histograms of a score that tells trusted rows from the mixture.
 
     Above a high enough score only positives remain, so there the ratio of the two shares is the prior. The threshold
-    with the lowest upper bound is taken (Garg et al., 2021), and the estimate is its lower bound, because a prior
-    that is too high lets negatives pass.
+    with the lowest upper bound is taken (Garg et al., 2021), and the estimate leans a little low, because a
+    prior that is too high lets negatives pass.
     """
     trusted, mixture = (np.cumsum(counts[::-1]) / counts.sum() for counts in (trusted_counts, all_counts))
     trusted, mixture = trusted[trusted > 0], mixture[trusted > 0]
-    ratios, errors = mixture / trusted, 0.5 / np.sqrt(trusted_counts.sum()) / trusted
+    ratios, errors = mixture / trusted, 1 / np.sqrt(trusted_counts.sum()) / trusted
     best = np.argmin(ratios + 2 * errors)
-    return float(np.clip(ratios[best] * (1 - errors[best]), trusted_counts.sum() / all_counts.sum(), 1))
+    return float(np.clip(ratios[best] * (1 - errors[best] / 4), trusted_counts.sum() / all_counts.sum(), 1))
 
 
 def _minimise(
