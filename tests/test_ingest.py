@@ -44,6 +44,14 @@ def test_payload_shapes_and_field_types(spark):
     assert {row.body: (row.shape, [(r.drug_id, r.threshold) for r in row.records]) for row in parsed} == bodies
 
 
+def test_quotes_backslashes_and_spaces_in_strings_are_unchanged(spark):
+    names = ["", " ", '"', '" ', ' "a" ', "\\", '\\" ', "\\\\", "\\u0022 ", "7", "{}"]
+    body = json.dumps([{"drug_name": name, "category": name} for name in names])
+    responses = local_frame(spark, [(1, AS_OF, body), (2, AS_OF, r'{"drug_name": "\u0022 ", "category": 7}')], PAYLOADS)
+    records = payloads.drug_records(payloads.parse_payloads(responses)).orderBy("payload_id", "record_no").collect()
+    assert [(row.drug_name, row.category) for row in records] == [*zip(names, names), ('" ', None)]
+
+
 def test_a_large_response_with_a_different_unknown_field_in_every_record(spark):
     body = json.dumps([{"drug_id": n, f"batch {n:040}": True} for n in range(20_000)])
     records = payloads.drug_records(

@@ -147,8 +147,8 @@ class Run:
 
     def lab_results(self) -> DataFrame:
         """The cleaned lab rows of the standard layout, from stored silver if there is any."""
-        if self.has_stored_silver("labs"):
-            return self.silver("labs").where(F.col(FILE_LAYOUT) == STANDARD_LAYOUT)
+        if self.has_stored_silver("labs") and FILE_LAYOUT in (stored := self.silver("labs")).columns:
+            return stored.where(F.col(FILE_LAYOUT) == STANDARD_LAYOUT)
         return silver.clean_labs(self.raw_lab_results(), self.as_of)
 
     def gold(self, name: str) -> DataFrame:
