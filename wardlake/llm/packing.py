@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.arrays import Ragged, offsets_of, ranges
 from wardlake.llm.tables import stored
 from wardlake.llm.tasks import Columns, text_of, with_computed
-from wardlake.llm.vocabularies import TOKENIZER_SLICE_BYTES, VocabularyFile, open_vocabulary
+from wardlake.llm.vocabularies import VocabularyFile, open_vocabulary
 from wardlake.operators.columns import column
 
 _ORDER = ("size", "is_piece", "number")
@@ -63,7 +63,7 @@ def cut_pieces(
     """
     cut = partial(_cut, VocabularyFile.read(tokenizer_file), capacity, end_id)
     rows = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
-    encoded = with_computed(rows, F.col("text"), cut, "pieces array<binary>", TOKENIZER_SLICE_BYTES)
+    encoded = with_computed(rows, F.col("text"), cut, "pieces array<binary>")
     return encoded.select("id", F.posexplode("pieces").alias("piece", "ids")).select(
         F.col("id").alias(id_column),
         "piece",
