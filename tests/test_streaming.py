@@ -12,7 +12,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import AS_OF, TODAY, assert_same_rows, files_under, rows_of, run_sql, write_table
+from tests.test_ingest import FILES
 from wardlake.jobs import JOBS
+from wardlake.plans.ingest import land_lab_files
+from wardlake.plans.run import Run
+from wardlake.session import concurrently, local_frame
 from wardlake.sources import storage
 from wardlake.sources.lab_files import check_files, file_records, read_drop_folder
 from wardlake.sources.lake import Layer
@@ -101,6 +105,23 @@ def test_streams_follow_what_the_ingest_jobs_land(spark, lake, tmp_path):
     assert rows_of(drops, "landed_files") == [(5,)]
 
 
+def test_a_corrected_file_replaces_its_rows_in_the_live_tables_but_withdraws_no_alert(spark, lake):
+    def deliver(hour: int, **files: str) -> list:
+        at, header = AS_OF + timedelta(hours=hour), "test_id,patient_id,sample_time,result\n"
+        dropped = [(f"{lab}/lab_results_2026-03-14.csv", at, header + records) for lab, records in files.items()]
+        land_lab_files(lake.bronze, local_frame(spark, dropped, FILES))
+        streams = ["stream_lab_fact", "stream_lab_upsert", "stream_lab_hourly_kpis", "stream_critical_alerts"]
+        return concurrently(spark, lambda job: JOBS[job](spark, lake.bronze.folder, lake_root=lake.root), streams)
+
+    write_table(Path(lake.bronze.folder.removeprefix("file:")), "admissions", [])
+    deliver(0, north="1,7,2026-03-14,normal\n2,7,2026-03-14,critical\n", south="3,7,2026-03-14,normal\n")
+    fact, tests, hourly, alerts = deliver(1, north="1,7,2026-03-14,abnormal\n")
+    assert_same_rows(fact, lab_turnaround_fact(Run(spark, lake.bronze.folder).lab_results(), AS_OF, keep=["file_date"]))
+    assert rows_of(tests, "test_id", "result") == [(1, "abnormal"), (3, "normal")]
+    assert rows_of(hourly, "row_count", "critical_rows") == [(2, 0)]
+    assert rows_of(alerts, "test_id") == [(2,)]
+
+
 def test_bed_streams_follow_the_next_snapshot_and_its_rerun(spark, lake, awkward_dir):
     given = Layer(spark, awkward_dir)
     for day, share in [(TODAY - timedelta(days=1), 0.6), (TODAY, 0.3), (TODAY, 1.0)]:

@@ -13,10 +13,11 @@ from wardlake.operators.columns import filled, select_once
 from wardlake.operators.dedup import greatest_per_key
 from wardlake.operators.intervals import with_greatest_covering
 from wardlake.operators.joins import with_keys_of, within_range_of
-from wardlake.plans.ingest import LAB_ARCHIVE, LAB_RECORDS, lab_archive, land_lab_files
+from wardlake.plans.ingest import LAB_ARCHIVE, LAB_RECORDS, lab_archive, land_lab_files, withdrawn_deliveries
 from wardlake.plans.run import Run
 from wardlake.session import cached
 from wardlake.sources import lab_files
+from wardlake.sources.lab_files import DELIVERY
 from wardlake.sources.lake import FILE_DATE, FILE_LAYOUT, Lake, Layer
 from wardlake.sources.storage import cut_lineage, scratch_scope
 from wardlake.sources.versioned import VersionedTable
@@ -35,11 +36,13 @@ from wardlake.tables.silver import clean_labs, is_critical, timed_turnaround
 # Of two reports on one test, the one that is greater in these columns is current.
 _REPORT_PRECEDENCE = (FILE_DATE, "completed_time", "result", "sample_time", "test_name", "patient_id")
 _ALERT_KEY = ("test_id", "patient_id", "sample_time")
+_DELIVERY_KEY = "delivery_key"
 
 
 def live_lab_fact(labs: DataFrame, lake: Lake, as_of: datetime, edition: str = "") -> LiveTable:
     """Append a stream of cleaned lab rows to a lab fact. Spark's file sink commits each batch exactly once."""
-    fact, path = lab_turnaround_fact(labs, as_of, keep=[FILE_DATE]), live_path(lake, "fact_lab_turnaround", edition)
+    fact = lab_turnaround_fact(labs, as_of, keep=[FILE_DATE, _DELIVERY_KEY])
+    path = live_path(lake, "fact_lab_turnaround", edition)
     writer = checkpointed(fact, path).format("parquet").option("path", path)
     return LiveTable(writer, lambda: lake.spark.read.schema(fact.schema).parquet(path))
 
@@ -110,39 +113,49 @@ def live_lab_landing(files: DataFrame, lake: Lake, edition: str = "") -> LiveTab
     return LiveTable(writer, lab_archive(lake.bronze).read)
 
 
-def arriving_labs(bronze: Layer, as_of: datetime) -> Feed:
+def arriving_labs(bronze: Layer, as_of: datetime, afresh_if_corrected: bool = False) -> Feed:
     """The cleaned lab rows of the standard layout, as they land.
 
     Where bronze was landed from files, corrections write some of its folders again. There the stream follows the
-    archive, which only ever grows. A correction then arrives as further rows and withdraws none.
+    archive, which only ever grows, and each row has its `delivery_key`. A stream cannot take back the rows of a
+    corrected file, so a table that merges them with others asks for a new edition by `afresh_if_corrected`.
     """
-    if lab_archive(bronze).earlier_runs:
-        files, edition = follow_table(bronze, LAB_ARCHIVE)
-        records = lab_files.file_records(lab_files.check_files(files.where("took_effect")))
-        rows = select_once(records, "*").where(F.col(FILE_LAYOUT) == lab_files.STANDARD_LAYOUT)
-    else:
+    if not lab_archive(bronze).earlier_runs:
         rows, edition = follow_table(bronze, LAB_RECORDS)
-    return Feed(clean_labs(rows, as_of), edition)
+        return Feed(clean_labs(rows, as_of), edition)
+    withdrawn = cut_lineage(withdrawn_deliveries(bronze))
+    files = follow_table(bronze, LAB_ARCHIVE).rows.where("took_effect").join(withdrawn, DELIVERY, "left_anti")
+    checked = lab_files.check_files(files.withColumn(_DELIVERY_KEY, F.struct(*DELIVERY)))
+    records = select_once(lab_files.file_records(checked, _DELIVERY_KEY), "*")
+    labs = clean_labs(records.where(F.col(FILE_LAYOUT) == lab_files.STANDARD_LAYOUT), as_of)
+    return Feed(labs, f"-{withdrawn.count()}-corrections" if afresh_if_corrected else "")
 
 
 def stream_lab_fact(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
-    """Append newly landed lab rows to the lab fact, without reading old files again."""
+    """Append newly landed lab rows to the lab fact, without reading old files again.
+
+    The rows of a file that was corrected later stay stored, and are left out of the result by their `delivery_key`.
+    """
     run = Run(spark, bronze_dir, **options)
     labs, edition = arriving_labs(run.bronze, run.as_of)
-    return live_lab_fact(labs, run.lake, run.as_of, edition).catch_up()
+    fact = live_lab_fact(labs, run.lake, run.as_of, edition).catch_up()
+    if _DELIVERY_KEY not in fact.columns:
+        return fact
+    withdrawn = withdrawn_deliveries(run.bronze).select(F.struct(*DELIVERY).alias(_DELIVERY_KEY))
+    return fact.join(withdrawn, _DELIVERY_KEY, "left_anti").drop(_DELIVERY_KEY)
 
 
 def stream_lab_upsert(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Keep one current row per lab test, so that completed and amended reports replace pending ones."""
     run = Run(spark, bronze_dir, **options)
-    labs, edition = arriving_labs(run.bronze, run.as_of)
+    labs, edition = arriving_labs(run.bronze, run.as_of, afresh_if_corrected=True)
     return live_lab_tests(labs, run.lake, edition).catch_up()
 
 
 def stream_lab_hourly_kpis(spark: SparkSession, bronze_dir: str, **options) -> DataFrame:
     """Keep live hourly figures on lab volume, pending and critical results, and turnaround."""
     run = Run(spark, bronze_dir, **options)
-    labs, edition = arriving_labs(sized_for_state(run.bronze), run.as_of)
+    labs, edition = arriving_labs(sized_for_state(run.bronze), run.as_of, afresh_if_corrected=True)
     return live_hourly_kpis(labs, run.lake, edition).catch_up()
 
 
