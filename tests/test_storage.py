@@ -127,3 +127,14 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(spark)
+
+
+def test_a_result_outlives_the_scratch_tables_behind_it_and_so_do_application_folders(spark):
+    made = {}
+
+    def build():
+        made.update(scratch=storage.scratch_folder(spark), lasting=storage.application_folder(spark))
+        return storage.cut_lineage(spark.range(3)).where("id > 0")
+
+    assert rows_of(storage.keep_only_result(spark, build)) == [(1,), (2,)]
+    assert [name for name, path in made.items() if storage.exists(spark, path)] == ["lasting"]

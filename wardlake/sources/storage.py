@@ -1,7 +1,7 @@
 """Folder listings and scratch space on any file system that Spark can reach."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -113,12 +113,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder or Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make an empty folder inside the shared one. It is removed when its `scratch_scope` or the application ends."""
+def application_folder(spark: SparkSession) -> str:
+    """Make an empty folder inside the shared one. It is removed when the application ends, and no sooner."""
     path = f"{shared_folder(spark).rstrip('/')}/wardlake-{uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make an empty folder inside the shared one. It is removed when its `scratch_scope` or the application ends."""
+    path = application_folder(spark)
     _made_in_scope.get([]).append(path)
     return path
 
@@ -143,6 +149,16 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
 
     It is kept as Parquet, so that later steps read only their columns and the planner knows its true size.
     """
-    path = scratch_folder(frame.sparkSession)
+    return _store_at(scratch_folder(frame.sparkSession), frame)
+
+
+def keep_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store a table as `cut_lineage` does, then remove the scratch tables that `build` made on the way to it."""
+    path = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _store_at(path, build())
+
+
+def _store_at(path: str, frame: DataFrame) -> DataFrame:
     frame.write.mode("append").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
