@@ -1,6 +1,9 @@
 """Row identity and intermediate tables for the operators that compare the rows of a corpus with each other."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -13,15 +16,21 @@ from wardlake.sources.storage import cut_lineage
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Write a table to the shared folder, and have Spark free the shuffle files that went into it at once."""
-    conf = frame.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside this block, Spark frees the shuffle files of each action as soon as it has ended."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return cut_lineage(frame)
+        yield
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Write a table to the shared folder, and free the shuffle files that went into it."""
+    with freeing_shuffles(frame.sparkSession):
+        return cut_lineage(frame)
 
 
 def keyed(frame: DataFrame, id_column: str, content_column: str) -> DataFrame:

@@ -38,7 +38,7 @@ def ship_code(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{storage.scratch_folder(spark)}/{_ARCHIVE_NAME}"
+    path = f"{storage.application_folder(spark)}/{_ARCHIVE_NAME}"
     storage.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
 
