@@ -78,3 +78,17 @@ def test_cleaned_texts_keep_whole_characters_and_emptied_rows_go(spark):
     texts = ["1 é shared part è", "2 © shared part é", "1 é shared part è", None, " "]
     cleaned = drop_repeated_substrings(documents(spark, texts), Repeats(8, keep_first=True))
     assert rows_of(cleaned) == [(0, texts[0]), (1, "2 "), (3, None), (4, " ")]
+
+
+def test_shards_grow_once_there_are_too_many():
+    assert [Repeats().shards(size, partitions=8) for size in (1, 2**30, 2**44)] == [8, 256, 2**16]
+
+
+def test_shards_that_outgrow_the_memory_give_the_same_spans(spark):
+    rng = random.Random(4)
+    passages = [prose(rng, 2) for _ in range(150)]
+    texts = [" ".join(rng.choices(passages, k=4)) for _ in range(200)]
+    repeats = Repeats(60, keep_first=True, shard_bytes=1, memory_bytes=2**15, max_shards=1)
+    found = dedup_substrings(documents(spark, texts), repeats).collect()
+    expected = without_repeated_substrings(dict(enumerate(texts)), 60, True)
+    assert {row.doc_id: ([tuple(span) for span in row.spans], bytes(row.kept_bytes)) for row in found} == expected

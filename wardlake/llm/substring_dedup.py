@@ -44,7 +44,8 @@ class Repeats:
     """A string of `min_bytes` is a repeat if it also starts anywhere else; with `keep_first`, anywhere earlier.
 
     The other settings size the work and never change the result: the bytes of a shard, the memory in which a task
-    sorts it, and the number of different segments from which an anchor is divided.
+    sorts it, and the number of different segments from which an anchor is divided. A shuffle cannot have millions of
+    partitions, so beyond `max_shards` (or Spark's shuffle partitions, if more) the shards grow and are sorted on disk.
     """
 
     min_bytes: int = 400
@@ -52,11 +53,16 @@ class Repeats:
     shard_bytes: int = 2**22
     memory_bytes: int = 2**27
     max_variants: int = 256
+    max_shards: int = 2**16
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_bytes <= MAX_COMMON:
             raise ValueError(f"min_bytes must be from 1 to {MAX_COMMON}")
 
+    def shards(self, total_bytes: int, partitions: int) -> int:
+        """The number of shards for so many bytes of segments, in a session with so many shuffle partitions."""
+        return max(partitions, min(self.max_shards, ceil(total_bytes / self.shard_bytes)))
+
 
 def dedup_substrings(
     docs: DataFrame, repeats: Repeats = Repeats(), id_column: str = "doc_id", text_column: str = "text"
@@ -149,7 +155,7 @@ def _find_repeats(texts: DataFrame, reach: int, repeats: Repeats) -> DataFrame:
 
     if False in volumes:
         partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = max(partitions, ceil(volumes[False] / repeats.shard_bytes))
+        count = repeats.shards(volumes[False], partitions)
         shards = excerpts.where("NOT is_crowded").repartition(count, "anchor").sortWithinPartitions("key", "start")
         found = found.union(stored(map_partitions(shards, partial(_search_shard, repeats), _REPEATS)))
     if True in volumes:
