@@ -13,8 +13,9 @@ from wardlake.llm.language_id import fit_languages, keep_identified
 from wardlake.llm.line_dedup import drop_repeated_lines
 from wardlake.llm.minhash import Similarity, drop_near_duplicates
 from wardlake.llm.substring_dedup import Repeats, drop_repeated_substrings
-from wardlake.llm.tables import stored
+from wardlake.llm.tables import freeing_shuffles
 from wardlake.sources.lake import Layer
+from wardlake.sources.storage import keep_only_result
 
 # Short enough for a passage of fifty short words.
 MIN_PASSAGE_BYTES = 200
@@ -55,11 +56,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
-    docs = Layer(spark, sf_dir).read_spread("documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents. Each result is written as Parquet to the shared folder and reread.
+
+    Once it is written, the stage's working tables and the result before it are removed, so the shared folder never
+    holds more than two versions of the corpus.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return Layer(spark, sf_dir).read_spread("documents")
+        _, stage = STAGES[count - 1]
+        return keep_only_result(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    with freeing_shuffles(spark):
+        return after(len(STAGES))
 
 
 def _recount(docs: DataFrame) -> DataFrame:
