@@ -10,6 +10,8 @@ from tests.llm.test_packing import count_sequences
 from tests.llm.test_tokens import library_encoder
 from tests.support import rows_of
 from wardlake.llm import jobs
+from wardlake.llm.tasks import ship_code
+from wardlake.sources import storage
 from wardlake.sources.lake import Layer
 
 
@@ -31,3 +33,13 @@ def test_the_decisions_of_every_stage_reach_the_packed_sequences(spark, tmp_path
     expected = [(key, len(encode(text)) + 1) for key, text in enumerate([*clean, *planted.values()]) if text]
     assert rows_of(packed.groupBy("doc_id").sum("length")) == expected
     assert count_sequences(packed, 2048) < len(expected)
+
+
+def test_only_the_last_result_stays_in_the_shared_folder(spark, tmp_path):
+    texts = [prose(random.Random(seed), 9) for seed in (1, 2, 2)]
+    Layer(spark, tmp_path).overwrite("documents", documents(spark, texts).withColumn("lang", F.lit("xx")))
+    ship_code(spark)
+    before = storage.count_entries(spark, storage.shared_folder(spark))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert storage.count_entries(spark, storage.shared_folder(spark)) == before + 1
+    assert rows_of(packed, "doc_id") == [(0,), (1,)]
