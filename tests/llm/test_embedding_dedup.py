@@ -9,7 +9,7 @@ from tests.llm.brute_force import cosine_duplicates
 from tests.llm.corpora import sample_column
 from tests.support import rows_of, sample_dir
 from wardlake.llm import jobs
-from wardlake.llm.embedding_dedup import close_intervals, embedding_duplicates
+from wardlake.llm.embedding_dedup import close_intervals, embedding_duplicates, outlines
 from wardlake.session import local_frame
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -31,6 +31,23 @@ def test_clusters_and_copies_across_many_blocks(spark, width, threshold, block_r
     assert rows_of(found) == cosine_duplicates(vectors, threshold)
 
 
+def test_pairs_a_hair_from_the_threshold_are_judged_in_double_precision(spark):
+    rng, vectors = np.random.default_rng(0), []
+    for cosine in [0.9 + 1e-11, 0.9 - 1e-11] * 100:
+        one, across = np.linalg.qr(rng.normal(size=(768, 2))).Q.T
+        vectors += [one.tolist(), (cosine * one + (1 - cosine**2) ** 0.5 * across).tolist()]
+    found = embedding_duplicates(local_frame(spark, enumerate(vectors), VECTORS))
+    assert rows_of(found, "vec_id", "n_links") == list(enumerate([1, 1, 0, 0] * 100))
+
+
+@pytest.mark.parametrize("axes", [1, 7, 16])
+def test_outlines_never_underestimate_a_cosine(axes):
+    vectors = np.random.default_rng(axes).normal(size=(300, 16))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    outlined = outlines(units[:, :axes])
+    assert (outlined @ outlined.T >= units @ units.T - 1e-6).all()
+
+
 def test_vectors_without_a_direction_or_of_another_length_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [1.0, 0.0], [1.0, 0.1], [1.0, 0.0, 0.0], [2.0]]
     vectors = dict(enumerate(odd * 2))

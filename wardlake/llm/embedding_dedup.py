@@ -3,7 +3,9 @@
 Unit vectors reach a cosine exactly if they lie within a certain distance, epsilon. They are sorted by their cell in a
 grid of that width on the leading principal axes, and the sorted sequence is cut into blocks. The join then descends
 from the whole sequence to ever shorter intervals and skips two intervals whose bounding boxes are further apart than
-epsilon. Spark does the descent down to pairs of blocks, and a task carries it on inside each pair.
+epsilon. Spark does the descent down to pairs of blocks, and a task carries it on inside each pair. In two short
+intervals that remain, the leading axes give a cheap upper bound on every cosine, and only the vectors that it does
+not rule out are compared in full.
 
 The result is exact. The work is not always small: where the vectors fill all dimensions evenly, no interval is
 provably distant and the time grows with the square of the number of distinct vectors.
@@ -28,9 +30,16 @@ from wardlake.session import local_frame
 
 _GRID_AXES = 12
 _FAN_OUT = 32
-_LEAF_ROWS = 256
+_LEAF_ROWS = 512
 _MATCHES = "original long, n_links long, root long"
 
+# A block travels in pages of this many numbers, so that it can be large while no row of a shuffle is.
+_PAGE_VALUES = 2**16
+
+# The bound takes so many axes that two average vectors lie this many epsilons apart on them alone.
+_BOUND_EPSILONS = 2.25
+_MIN_BOUND_AXES = 15
+
 # Widens epsilon squared by far more than rounding can take off a distance.
 _SLACK = 1e-9
 
@@ -45,20 +54,30 @@ class _Grid(NamedTuple):
     def epsilon(self) -> float:
         return sqrt(2 - 2 * self.threshold + _SLACK)
 
+    @property
+    def cell_axes(self) -> np.ndarray:
+        return self.axes[:, :_GRID_AXES]
+
+    @property
+    def least_bound(self) -> float:
+        """The threshold, less what single precision can take off the product of two `outlines`."""
+        return self.threshold - 4 * (self.axes.shape[1] + 2) * float(np.finfo(np.float32).eps)
+
 
 def embedding_duplicates(
     vectors: DataFrame,
     threshold: float = 0.9,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    block_values: int = 2**19,
+    block_values: int = 2**22,
 ) -> DataFrame:
     """Each row's id, `n_links`, `component_id` (the smallest id that it reaches by links) and `kept`.
 
     Two rows are linked if their cosine in double precision is at least `threshold`. Vectors that are null, empty or
     zero, or hold a null or non-finite number, link with nothing, nor do vectors of different lengths with each other.
     Repeated rows are linked like any copies, and exactly one row of each component is kept; null ids sort last. Other
-    columns are ignored, and an empty table gives an empty result. A block holds at most `block_values` numbers.
+    columns are ignored, and an empty table gives an empty result. A block holds at most `block_values` numbers and is
+    shuffled once for each block that is close to it; a task needs about 50 bytes for each of those numbers.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1")
@@ -87,7 +106,7 @@ def _has_direction(vector: Column) -> Column:
 
 def _self_join(distinct: DataFrame, width: int, count: int, threshold: float, block_values: int) -> DataFrame:
     """For each vector and pair of blocks where it has links: their number, and one vector that it is connected to."""
-    grid = _Grid(_principal_axes(distinct, width), threshold)
+    grid = _fit_grid(distinct, width, threshold)
     located = with_computed(distinct, F.col("vector"), partial(_locate, grid), "point array<double>")
     in_cells = located.withColumn("cell", F.transform("point", lambda value: F.floor(value / grid.epsilon)))
     ordered = number_rows(in_cells, ["cell", "point", "original"], "rank")
@@ -102,8 +121,9 @@ def _self_join(distinct: DataFrame, width: int, count: int, threshold: float, bl
         (F.col("left") * blocks + F.col("right")).alias("tile"),
         F.explode(F.array_distinct(F.array("left", "right"))).alias("block"),
     )
+    page = F.expr(f"rank div {ceil(_PAGE_VALUES / width)}").alias("page")
     content = F.collect_list(F.struct("rank", "original", "copies", "vector")).alias("rows")
-    loaded = lookup(tiles, sequence.groupBy("block").agg(content), "block", "inner")
+    loaded = lookup(tiles, sequence.groupBy("block", page).agg(content).drop("page"), "block", "inner")
     return stored(map_groups(loaded, "tile", partial(_join_blocks, grid), _MATCHES))
 
 
@@ -113,25 +133,28 @@ def _unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _principal_axes(distinct: DataFrame, width: int) -> np.ndarray:
+def _fit_grid(distinct: DataFrame, width: int, threshold: float) -> _Grid:
     def moments(batch: pa.RecordBatch) -> np.ndarray:
         extended = np.column_stack([np.ones(len(batch)), _unit_vectors(batch["vector"], width)])
         return extended.T @ extended
 
     sums = sum_over(distinct.select("vector"), moments, (width + 1, width + 1))
     scatter = sums[1:, 1:] - np.outer(sums[0, 1:], sums[0, 1:]) / sums[0, 0]
-    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :_GRID_AXES].copy()
+    variances, axes = np.linalg.eigh(scatter / sums[0, 0])
+    grid = _Grid(axes[:, ::-1], threshold)
+    too_few = np.count_nonzero(2 * np.cumsum(variances[::-1]) < (_BOUND_EPSILONS * grid.epsilon) ** 2)
+    return grid._replace(axes=grid.axes[:, : max(too_few + 1, _MIN_BOUND_AXES)].copy())
 
 
 def _locate(grid: _Grid, vectors: pa.Array) -> Columns:
-    width, axes = grid.axes.shape
-    points = _unit_vectors(vectors, width) @ grid.axes
+    width, axes = grid.cell_axes.shape
+    points = _unit_vectors(vectors, width) @ grid.cell_axes
     return {"point": Ragged(points.ravel(), offsets_of(np.full(len(points), axes))).to_lists()}
 
 
 def _close_blocks(sequence: DataFrame, blocks: int, grid: _Grid) -> DataFrame:
     """The pairs `left <= right` of blocks that may hold a link. Only close intervals are divided further."""
-    axes = range(grid.axes.shape[1])
+    axes = range(grid.cell_axes.shape[1])
 
     def boxes(rows: DataFrame, interval: Column, low: str, high: str) -> DataFrame:
         return rows.groupBy(interval).agg(
@@ -174,20 +197,32 @@ def close_intervals(points: np.ndarray, left: slice, right: slice, epsilon: floa
         yield from close_intervals(points, *pair, epsilon)
 
 
+def outlines(points: np.ndarray) -> np.ndarray:
+    """Unit vectors as their `points` on some axes and the length of all the rest, in single precision.
+
+    By the Cauchy-Schwarz inequality, the product of two outlines is at least the cosine of their vectors.
+    """
+    rest = np.sqrt(np.maximum(1 - np.square(points).sum(axis=1), 0) + _SLACK)
+    return np.column_stack([points, rest]).astype(np.float32)
+
+
 def _join_blocks(grid: _Grid, tile: pa.RecordBatch) -> Columns:
-    blocks = tile.sort_by("block")["rows"]
-    rows = pa.RecordBatch.from_struct_array(blocks.flatten()).sort_by("rank")
+    rows = pa.RecordBatch.from_struct_array(tile["rows"].flatten()).sort_by("rank")
     units, copies = _unit_vectors(rows["vector"], len(grid.axes)), rows["copies"].to_numpy()
-    first_block, last_block = slice(0, len(blocks[0])), slice(len(rows) - len(blocks[-1]), len(rows))
+    _, sizes = np.unique(np.repeat(tile["block"].to_numpy(), tile["rows"].value_lengths()), return_counts=True)
+    first_block, last_block = slice(0, sizes[0]), slice(len(rows) - sizes[-1], len(rows))
+    points, outlined = np.asfortranarray(units @ grid.cell_axes), outlines(units @ grid.axes)
 
     n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for left, right in close_intervals(np.asfortranarray(units @ grid.axes), first_block, last_block, grid.epsilon):
-        linked = units[left] @ units[right].T >= grid.threshold
-        linked = np.triu(linked, 1) if left == right else linked
+    for left, right in close_intervals(points, first_block, last_block, grid.epsilon):
+        near = left.start + np.flatnonzero((outlined[right] @ outlined[left].T).max(axis=0) >= grid.least_bound)
+        linked = units[near] @ units[right].T >= grid.threshold
+        if left == right:
+            linked &= near[:, None] < np.arange(right.start, right.stop)
         if linked.any():
-            n_links[left] += linked @ copies[right]
-            n_links[right] += copies[left] @ linked
-            ones, others = np.nonzero(linked & (roots[left, None] != roots[right]))
-            unite(roots, left.start + ones, right.start + others)
+            n_links[near] += linked @ copies[right]
+            n_links[right] += copies[near] @ linked
+            ones, others = np.nonzero(linked & (roots[near, None] != roots[right]))
+            unite(roots, near[ones], right.start + others)
     originals, found = rows["original"].to_numpy(), n_links > 0
     return {"original": originals[found], "n_links": n_links[found], "root": originals[roots[found]]}
