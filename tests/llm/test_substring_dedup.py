@@ -74,6 +74,14 @@ def test_a_passage_at_the_end_of_a_long_text_is_found(spark):
     assert rows_of(cleaned) == [(0, passage), (1, long)]
 
 
+def test_a_long_near_copy_keeps_just_its_thousands_of_edits(spark):
+    rng = random.Random(5)
+    sections = [prose(rng, 12) for _ in range(3000)]
+    texts = ["|".join(sections), "é".join(sections)]
+    cleaned = drop_repeated_substrings(documents(spark, texts), Repeats(keep_first=True))
+    assert rows_of(cleaned) == [(0, texts[0]), (1, "é" * 2999)]
+
+
 def test_cleaned_texts_keep_whole_characters_and_emptied_rows_go(spark):
     texts = ["1 é shared part è", "2 © shared part é", "1 é shared part è", None, " "]
     cleaned = drop_repeated_substrings(documents(spark, texts), Repeats(8, keep_first=True))

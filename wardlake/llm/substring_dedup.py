@@ -27,12 +27,12 @@ from wardlake.llm.arrays import GOLDEN, LOW_BYTES, Ragged, changes, eights, rang
 from wardlake.llm.induced_sort import MAX_COMMON, sort_suffixes
 from wardlake.llm.spill import Spool, Workspace
 from wardlake.llm.tables import keyed, stored, unkeyed
-from wardlake.llm.tasks import Columns, map_partitions, slices
-from wardlake.operators.columns import computed_once, select_once
+from wardlake.llm.tasks import Columns, map_partitions, slices, with_computed
 from wardlake.operators.joins import lookup
 
 _SEGMENTS = "key long, origin int, start int, windows int, anchor long, digest long, is_periodic boolean"
 _REPEATS = "key long, start int, windows int"
+_EXCERPTS = f"{_REPEATS}, anchor long, is_crowded boolean, bytes binary"
 
 _WINDOWS_PER_STEP = 2**16
 _REACH_DIVISOR = 18
@@ -74,30 +74,21 @@ def dedup_substrings(
     like any two; earlier means a smaller id, with null ids last. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    cut = _with_rest(_with_spans(keyed(docs, id_column, text_column), repeats))
+    cut = _with_rest(_with_spans(keyed(docs, id_column, text_column), repeats), whole_characters=False)
     n_bytes = F.octet_length("bytes").cast("long").alias("n_bytes")
-    return cut.select(F.col("id").alias(id_column), n_bytes, "spans", F.col("rest").cast("binary").alias("kept_bytes"))
+    return cut.select(F.col("id").alias(id_column), n_bytes, "spans", F.col("rest").alias("kept_bytes"))
 
 
 def drop_repeated_substrings(
     docs: DataFrame, repeats: Repeats = Repeats(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The table without the spans of `dedup_substrings`, widened to whole characters. Rows that lose all words go."""
-    rows = _with_spans(keyed(docs, id_column, text_column), repeats)
+    """The table without the spans of `dedup_substrings`. Rows that lose all words go.
 
-    def to_boundary(position, step):
-        for _ in range(3):
-            is_inside = F.substring("bytes", position + 1, 1).between(b"\x80", b"\xbf")
-            position = position + is_inside.cast("int") * step
-        return position
-
-    def widened(span):
-        return F.struct(to_boundary(span["start"], -1).alias("start"), to_boundary(span["end"], 1).alias("end"))
-
-    cut = _with_rest(rows.withColumn("spans", F.transform("spans", widened)))
-    is_whole = (F.size("spans") == 0).alias("is_whole")
-    cut = select_once(cut, "row", is_whole, F.when(F.col("content").isNotNull(), F.col("rest")).alias("rest"))
-    return unkeyed(cut.where(F.col("is_whole") | F.col("rest").rlike(r"\S")), text_column, "rest")
+    A text that is cut keeps only whole, valid characters.
+    """
+    cut = _with_rest(_with_spans(keyed(docs, id_column, text_column), repeats), whole_characters=True)
+    decoded = cut.withColumn("rest", F.when(F.col("content").isNotNull(), F.col("rest").cast("string")))
+    return unkeyed(decoded.where((F.size("spans") == 0) | F.col("rest").rlike(r"\S")), text_column, "rest")
 
 
 def _with_spans(rows: DataFrame, repeats: Repeats) -> DataFrame:
@@ -112,16 +103,27 @@ def _with_spans(rows: DataFrame, repeats: Repeats) -> DataFrame:
     numbered = covered.withColumn("span", F.count_if(F.col("start") > reached).over(in_order))
     spans = numbered.groupBy("key", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     by_text = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    joined = rows.join(by_text, "key", "left").withColumns({"bytes": content, "spans": F.coalesce("spans", F.array())})
-    return computed_once(joined, "bytes")
+    return rows.join(by_text, "key", "left").withColumns({"bytes": content, "spans": F.coalesce("spans", F.array())})
+
+
+def _with_rest(rows: DataFrame, whole_characters: bool) -> DataFrame:
+    """Add `rest`: the bytes between the spans. Only texts with a span travel to Python.
+
+    Spark's own `substring` copies all of a binary value at each call, which is quadratic in a long text.
+    """
+    is_cut = F.size("spans") > 0
+    marked = F.struct(F.when(is_cut, F.col("bytes")).otherwise(b"").alias("text"), "spans")
+    cut = with_computed(rows, marked, partial(_remove_spans, whole_characters), "rest binary")
+    return cut.withColumn("rest", F.when(is_cut, F.col("rest")).otherwise(F.col("bytes")))
+
 
+def _remove_spans(whole_characters: bool, marked: pa.StructArray) -> Columns:
+    def rest(text: bytes, spans: list[dict[str, int]]) -> bytes:
+        starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
+        parts = (text[start:end] for start, end in zip(starts, ends))
+        return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
 
-def _with_rest(rows: DataFrame) -> DataFrame:
-    """Add `rest`: the bytes between the spans, joined as a string without being decoded."""
-    starts = F.array_prepend("spans.end", 0)
-    ends = F.array_append("spans.start", F.octet_length("bytes"))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring("bytes", start + 1, end - start).cast("string"))
-    return rows.withColumn("rest", F.array_join(parts, ""))
+    return {"rest": [rest(**row) for row in marked.to_pylist()]}
 
 
 def _find_repeats(texts: DataFrame, reach: int, repeats: Repeats) -> DataFrame:
@@ -140,18 +142,11 @@ def _find_repeats(texts: DataFrame, reach: int, repeats: Repeats) -> DataFrame:
 
     rivals = variants.groupBy("anchor").agg(F.count("*").alias("variants"))
     contested = lookup(variants.select("anchor", "first.*"), rivals, "anchor").where("variants > 1 OR is_periodic")
-    size = F.col("windows") + (repeats.min_bytes - 1)
-    excerpts = stored(
-        contested.join(texts, ["key", "origin"]).select(
-            "key",
-            "start",
-            "windows",
-            "anchor",
-            F.substring("bytes", F.col("start") - F.col("origin") + 1, size).alias("bytes"),
-            ((F.col("variants") > repeats.max_variants) & F.lit(reach > 1)).alias("is_crowded"),
-        )
-    )
-    volumes = dict(excerpts.groupBy("is_crowded").agg(F.sum(size)).collect())
+    is_crowded = ((F.col("variants") > repeats.max_variants) & F.lit(reach > 1)).alias("is_crowded")
+    wanted = F.collect_list(F.struct("key", "start", "windows", "anchor", is_crowded)).alias("wanted")
+    sources = contested.groupBy("key", "origin").agg(wanted).join(texts, ["key", "origin"])
+    excerpts = stored(map_partitions(sources, partial(_cut_excerpts, repeats.min_bytes), _EXCERPTS))
+    volumes = dict(excerpts.groupBy("is_crowded").agg(F.sum(F.col("windows") + (repeats.min_bytes - 1))).collect())
 
     if False in volumes:
         partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -164,8 +159,22 @@ def _find_repeats(texts: DataFrame, reach: int, repeats: Repeats) -> DataFrame:
     return found
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in slices(batch["bytes"]))
+
+
+def _cut_excerpts(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The `wanted` segments of each text with their bytes. A text is read once, however many it has."""
+    for batch in _in_slices(batches):
+        texts, wanted = Ragged.of_bytes(batch["bytes"]), pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+        shifts = np.repeat(texts.offsets[:-1] - batch["origin"].to_numpy(), batch["wanted"].value_lengths())
+        starts, sizes = shifts + wanted["start"].to_numpy(), wanted["windows"].to_numpy() + (min_bytes - 1)
+        raw, bounds = texts.values.tobytes(), zip(starts.tolist(), (starts + sizes).tolist())
+        yield dict(zip(wanted.column_names, wanted.columns), bytes=[raw[start:end] for start, end in bounds])
+
+
 def _cut_segments(min_bytes: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in (whole[rows] for whole in batches for rows in slices(whole["bytes"])):
+    for batch in _in_slices(batches):
         texts, keys, origins = Ragged.of_bytes(batch["bytes"]), batch["key"].to_numpy(), batch["origin"].to_numpy()
         borders = np.concatenate([texts.offsets, texts.offsets - min_bytes + 1])
         for first in range(0, len(texts.values) - min_bytes + 1, _WINDOWS_PER_STEP):
@@ -228,7 +237,7 @@ def _search_shard(repeats: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterat
     """Lay a shard's segments end to end, in the order of the corpus, and give the runs of its repeated windows."""
     workspace, size = Workspace(repeats.memory_bytes), 0
     spools = [Spool(workspace, dtype) for dtype in (np.uint8, np.bool_, np.int64, np.int64, np.int64)]
-    for batch in (whole[rows] for whole in batches for rows in slices(whole["bytes"])):
+    for batch in _in_slices(batches):
         segments = Ragged.of_bytes(batch["bytes"])
         data = np.insert(segments.values, segments.offsets[1:], _SEPARATOR)
         places = segments.offsets[:-1] + np.arange(len(segments))

@@ -50,7 +50,11 @@ def text_of(value: Column | str) -> Column:
 
 
 def slices(values: pa.Array, max_size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Divide strings or lists into consecutive slices of about `max_size` bytes or elements."""
+    """Divide strings or lists into consecutive slices of about `max_size` bytes or elements.
+
+    Structs go by their first field.
+    """
+    values = values.field(0) if pa.types.is_struct(values.type) else values
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     sizes = (pc.list_value_length(values) if is_list else pc.binary_length(values)).fill_null(0).to_numpy()
     ends = offsets_of(sizes.astype(np.int64) + _ROW_OVERHEAD_BYTES)[1:]
