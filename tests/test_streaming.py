@@ -140,7 +140,7 @@ def test_batches_are_bounded_and_leave_no_scratch_behind(spark, lake, awkward_di
     lake.bronze.overwrite("lab_results", given.read("lab_results").repartition(3))
 
     def scratch_folders() -> int:
-        return len(storage.list_names(spark, storage.shared_folder(spark), "wardlake-*"))
+        return len(storage.list_names(session, storage.shared_folder(session), "wardlake-*"))
 
     before = scratch_folders()
     alerts = JOBS["stream_critical_alerts"](session, lake.bronze.folder, lake_root=lake.root)
