@@ -63,16 +63,23 @@ def without_repeated_substrings(texts: Texts, size: int, keep_first: bool = Fals
     return results
 
 
-def without_repeated_lines(texts: Texts, run: int) -> list[tuple]:
+def line_runs(text: str | None, longest: int) -> list[tuple]:
+    """The line numbers and the trimmed lines of every run of up to `longest` lines that are not blank."""
+    filled = [(number, line.encode().strip()) for number, line in enumerate((text or "").split("\n")) if words_of(line)]
+    sizes = range(1, longest + 1)
+    return [tuple(zip(*filled[at : at + size])) for size in sizes for at in range(len(filled) - size + 1)]
+
+
+def without_repeated_lines(texts: Texts, run: int, min_bytes: int = 20, min_copies: int = 5) -> list[tuple]:
     """Each id with its remaining text, its number of lines and the number of those removed."""
+    copies = Counter(window for text in texts.values() for _, window in line_runs(text, run))
     seen, results = set(), []
     for key, text in sorted(texts.items()):
         lines = text.split("\n") if text else []
-        filled = [(number, line.encode().strip()) for number, line in enumerate(lines) if words_of(line)]
         removed = set()
-        for at in range(len(filled) - run + 1):
-            numbers, window = zip(*filled[at : at + run])
-            if window in seen:
+        for numbers, window in line_runs(text, run):
+            by_chance = len(window) < run and len(b"".join(window)) < min_bytes and copies[window] < min_copies
+            if window in seen and not by_chance:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(window)
         rest = text and "\n".join(line for number, line in enumerate(lines) if number not in removed)

@@ -8,7 +8,7 @@ from tests.llm.brute_force import without_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_column
 from tests.support import rows_of, sample_dir
 from wardlake.llm import jobs
-from wardlake.llm.line_dedup import dedup_lines, drop_repeated_lines
+from wardlake.llm.line_dedup import ShortRuns, dedup_lines, drop_repeated_lines
 
 
 def test_the_job_cleans_the_sample(spark):
@@ -24,6 +24,33 @@ def test_few_different_lines_with_many_tied_minima(spark, min_run):
     found = dedup_lines(documents(spark, texts), min_run)
     assert rows_of(found) == without_repeated_lines(dict(enumerate(texts)), min_run)
 
+    # All these lines are frequent, so a window that winnowing missed shows only if the shorter runs are spared.
+    winnowed = dedup_lines(documents(spark, texts), min_run, short_runs=ShortRuns(10**6, 10**6))
+    assert rows_of(winnowed) == without_repeated_lines(dict(enumerate(texts)), min_run, 10**6, 10**6)
+
+
+@pytest.mark.parametrize(("min_run", "min_bytes", "min_copies"), [(3, 20, 5), (3, 1, 5), (5, 45, 9)])
+def test_short_runs_of_many_lengths_and_frequencies(spark, min_run, min_bytes, min_copies):
+    rng = random.Random(min_bytes)
+    lines = [rng.choice(["", *["é" * rng.randrange(12) + str(number)] * 4]) for number in range(150)]
+    starts = rng.choices(range(len(lines)), k=150)
+    texts = ["\n".join(lines[start : start + rng.randint(1, 6)]) for start in starts]
+    found = dedup_lines(documents(spark, texts), min_run, short_runs=ShortRuns(min_bytes, min_copies))
+    assert rows_of(found) == without_repeated_lines(dict(enumerate(texts)), min_run, min_bytes, min_copies)
+
+
+def test_a_long_line_or_pair_goes_at_its_second_copy(spark):
+    line, shorter, pair = "é" * 10, "e" * 19, "left column\n\nright column"
+    texts = [f"{line}\na\n{shorter}\nb\n{pair}", f"c\n {line}\r\nd\n {shorter} \ne\n{pair}\nf", line, pair]
+    kept = drop_repeated_lines(documents(spark, texts))
+    assert rows_of(kept) == [(0, texts[0]), (1, f"c\nd\n {shorter} \ne\nf")]
+
+
+@pytest.mark.parametrize(("copies", "left"), [(4, "\nmenu"), (5, "")])
+def test_a_short_line_goes_only_if_it_is_frequent(spark, copies, left):
+    kept = drop_repeated_lines(documents(spark, [f"{key}\nmenu" for key in range(copies)]))
+    assert rows_of(kept) == [(0, "0\nmenu"), *((key, f"{key}{left}") for key in range(1, copies))]
+
 
 def test_the_first_copy_and_shorter_runs_stay_and_emptied_rows_go(spark):
     texts = ["a\nb\nc\nd", "x\nb\n\nc\nd\ny", "a\nb\nz", "a\nb\nc\n", None]

@@ -91,7 +91,7 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete every run of three or more lines that an earlier place in the corpus already has."""
+    """Delete the lines that an earlier place in the corpus already has, except short, rare runs of one or two."""
     return dedup_lines(_documents(spark, folder), min_run=3)
 
 

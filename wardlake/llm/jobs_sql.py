@@ -43,12 +43,17 @@ LINE_DEDUP = rf"""
     WITH lines AS MATERIALIZED (
         SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
         FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')),
-    runs AS (
-        SELECT doc_id, number AS top, max(number) OVER three AS bottom,
-            list(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')) OVER three AS run
+    ahead AS (
+        SELECT doc_id, list(number) OVER three AS numbers,
+            list(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')) OVER three AS trimmed
         FROM lines WHERE {_HAS_WORD}
         WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
-    later AS (FROM runs WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, top) > 1),
+    runs AS (
+        SELECT doc_id, numbers[1] AS top, numbers[size] AS bottom, trimmed[1:size] AS run
+        FROM ahead, (VALUES (1), (2), (3)) AS sizes(size) WHERE size <= len(trimmed)),
+    later AS (
+        FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, top) > 1
+            AND (len(run) = 3 OR strlen(array_to_string(run, '')) >= 20 OR count(*) OVER (PARTITION BY run) >= 5)),
     judged AS (
         SELECT *, EXISTS (FROM later WHERE later.doc_id = lines.doc_id AND number BETWEEN top AND bottom) AS goes
         FROM lines)

@@ -4,9 +4,14 @@ Of every window of `min_run` lines, the one with the smallest hash is a fingerpr
 line, so every repeated run is certain to share a fingerprint with its earlier copy. The positions of repeated
 fingerprints are extended backwards and forwards to the windows that chose them. Each extension is joined to its
 earliest position instead of to all the others, so the work stays linear however common a line is. The later windows
-overlap into whole runs, which are deleted. All of it runs in Spark's own functions.
+overlap into whole runs, which are deleted.
+
+Winnowing cannot see a match that is shorter than its window, so every shorter run, down to a single line, is hashed and
+joined to its earliest position as well. All of it runs in Spark's own functions.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,24 +22,47 @@ from wardlake.operators.joins import lookup
 _WHITE_SPACE = " \t\r\x0b\x0c"
 
 
-def dedup_lines(docs: DataFrame, min_run: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+@dataclass(frozen=True)
+class ShortRuns:
+    """A repeated run of fewer than `min_run` lines is a copy if it has `min_bytes` or occurs `min_copies` times.
+
+    One that is both shorter and rarer, such as a lone "Yes." in two texts, is taken to match by chance. Bytes are those
+    of the lines without their outer white space, and every occurrence in the table counts, the first included.
+    """
+
+    min_bytes: int = 20
+    min_copies: int = 5
+
+
+def dedup_lines(
+    docs: DataFrame,
+    min_run: int = 3,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    short_runs: ShortRuns = ShortRuns(),
+) -> DataFrame:
     """Each row's id and remaining text, with `n_lines` before and `n_removed_lines`.
 
-    A line goes if it is part of `min_run` consecutive lines that also occur earlier: further up in the same text or in
-    a row with a smaller id. Lines are compared by 64-bit hashes without their outer white space. Blank lines neither
-    count nor interrupt a run, and go only from inside one. Null and empty texts stay as they are with no lines, and
-    long ones are searched in full. Of repeated rows one keeps its lines; null ids sort last. Other columns are ignored,
-    and an empty table gives an empty result.
+    A line goes if it is part of a run of one or more lines that also occurs earlier: further up in the same text or in
+    a row with a smaller id. Only runs of fewer than `min_run` lines that `short_runs` puts down to chance are spared.
+    Lines are compared by 64-bit hashes without their outer white space. Blank lines neither count nor interrupt a run,
+    and go only from inside one. Null and empty texts stay as they are with no lines, and long ones are searched in
+    full. Of repeated rows one keeps its lines; null ids sort last. Other columns are ignored, and an empty table gives
+    an empty result.
     """
-    cleaned = _cleaned(keyed(docs, id_column, text_column), min_run)
+    cleaned = _cleaned(keyed(docs, id_column, text_column), min_run, short_runs)
     return cleaned.select(F.col("id").alias(id_column), F.col("rest").alias(text_column), "n_lines", "n_removed_lines")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_run: int = 3, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_run: int = 3,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    short_runs: ShortRuns = ShortRuns(),
 ) -> DataFrame:
     """The table with its texts as `dedup_lines` leaves them. Rows that lose all their words go."""
-    cleaned = _cleaned(keyed(docs, id_column, text_column), min_run)
+    cleaned = _cleaned(keyed(docs, id_column, text_column), min_run, short_runs)
     rows = select_once(cleaned, "row", "rest", "n_removed_lines")
     return unkeyed(rows.where((F.col("n_removed_lines") == 0) | _has_word(F.col("rest"))), text_column, "rest")
 
@@ -48,13 +76,19 @@ def _numbers(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
 
 
-def _fingerprints(rows: DataFrame, min_run: int) -> DataFrame:
-    """One row per chosen line: its hash, the lines around it, and the `place` that it has among them."""
+def _hashed_lines(rows: DataFrame) -> DataFrame:
+    """Each `key` with its `lines` that are not blank: their `hash`, their `number` and how many `bytes` they have."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.struct(F.xxhash64(F.btrim(line, F.lit(_WHITE_SPACE))).alias("hash"), number.alias("number"))
+        return F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), F.octet_length(line).alias("bytes"))
+
+    trimmed = F.transform(F.split("content", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    filled = F.filter(F.transform(trimmed, hashed), lambda line: line["bytes"] > 0)
+    return rows.select("key", filled.alias("lines"))
+
 
-    filled = F.filter(F.transform(F.split("content", "\n"), hashed), lambda line: line["hash"] != F.xxhash64(F.lit("")))
+def _fingerprints(hashed_lines: DataFrame, min_run: int) -> DataFrame:
+    """One row per chosen line: its hash, the lines around it, and the `place` that it has among them."""
     lines = F.col("lines")
 
     def minimum(start: Column) -> Column:
@@ -72,13 +106,12 @@ def _fingerprints(rows: DataFrame, min_run: int) -> DataFrame:
         )
 
     chosen = F.array_distinct(F.transform(_numbers(F.lit(0), F.size(lines) - min_run), minimum))
-    hashed_lines = select_once(rows, "key", filled.alias("lines"))
     return hashed_lines.select("key", F.inline(F.transform(chosen, with_surroundings)))
 
 
-def _later_windows(rows: DataFrame, min_run: int) -> DataFrame:
+def _later_windows(hashed_lines: DataFrame, min_run: int) -> DataFrame:
     """The `key` and the `first` and `last` line number of every window that has an earlier copy."""
-    positions = stored(_fingerprints(rows, min_run))
+    positions = stored(_fingerprints(hashed_lines, min_run))
     repeated = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
     matched = lookup(positions, repeated, "fingerprint", "inner")
 
@@ -89,17 +122,46 @@ def _later_windows(rows: DataFrame, min_run: int) -> DataFrame:
         .where(start + F.array_position(window, F.array_min(window)) - 1 == F.col("place"))
         .select("window", "key", numbers[start].alias("first"), numbers[start + min_run - 1].alias("last"))
     )
+    return _later_copies(windows).select("key", "first", "last")
+
+
+def _later_short_runs(hashed_lines: DataFrame, min_run: int, short_runs: ShortRuns) -> DataFrame:
+    """As `_later_windows`, for the runs of fewer than `min_run` lines that are too long or too frequent for chance."""
+    lines = F.col("lines")
+
+    def run(start: Column, size: Column) -> Column:
+        part = F.slice(lines, start + 1, size)
+        return F.struct(
+            F.xxhash64(part["hash"]).alias("window"),
+            F.aggregate(part["bytes"], F.lit(0), lambda total, count: total + count).alias("bytes"),
+            lines[start]["number"].alias("first"),
+            lines[start + size - 1]["number"].alias("last"),
+        )
+
+    def of_size(size: Column) -> Column:
+        return F.transform(_numbers(F.lit(0), F.size(lines) - size), lambda start: run(start, size))
+
+    sizes = _numbers(F.lit(1), F.lit(min_run - 1))
+    runs = hashed_lines.select("key", F.inline(F.flatten(F.transform(sizes, of_size))))
+    is_copied = (F.col("bytes") >= short_runs.min_bytes) | (F.col("copies") >= short_runs.min_copies)
+    return _later_copies(runs).where(is_copied).select("key", "first", "last")
+
+
+def _later_copies(windows: DataFrame) -> DataFrame:
+    """All rows of each `window` but the earliest, with the number of `copies` that it has in all."""
     position = F.struct("key", "first")
     earliest = windows.groupBy("window").agg(F.min(position).alias("earliest"), F.count("*").alias("copies"))
     return lookup(windows, earliest.where("copies > 1"), "window", "inner").where(position > F.col("earliest"))
 
 
-def _cleaned(rows: DataFrame, min_run: int) -> DataFrame:
+def _cleaned(rows: DataFrame, min_run: int, short_runs: ShortRuns) -> DataFrame:
     """Add what is left of each text as `rest`, with `n_lines` and `n_removed_lines`."""
     if min_run < 1:
         raise ValueError("A run needs at least one line")
+    hashed_lines = stored(_hashed_lines(rows))
+    later = _later_windows(hashed_lines, min_run).union(_later_short_runs(hashed_lines, min_run, short_runs))
     covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
-    removed = _later_windows(rows, min_run).groupBy("key").agg(covered.alias("removed"))
+    removed = later.groupBy("key").agg(covered.alias("removed"))
 
     lines = F.when(F.col("content") != "", F.split("content", "\n")).otherwise(F.array())
     joined = rows.join(removed, "key", "left").withColumn("lines", F.explode(F.array(lines)))
