@@ -27,7 +27,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of three or more lines, and the documents that consist of nothing else."""
+    """Delete later copies of lines, except short, rare runs of one or two, and the documents that have nothing else."""
     return _recount(drop_repeated_lines(docs, min_run=3))
 
 

@@ -35,6 +35,19 @@ def test_the_decisions_of_every_stage_reach_the_packed_sequences(spark, tmp_path
     assert count_sequences(packed, 2048) < len(expected)
 
 
+def test_a_shared_line_or_pair_is_packed_only_once(spark, tmp_path):
+    rng = random.Random(2)
+    halves = [(prose(rng, 20), prose(rng, 20)) for _ in range(30)]
+    shared = ["Kato mira."] * 26 + [prose(rng, 1)] * 2 + ["Sune lovi dape.\nRami toka nesu."] * 2
+    texts = [f"{top}\n{middle}\n{bottom}" for (top, bottom), middle in zip(halves, shared)]
+    Layer(spark, tmp_path).overwrite("documents", documents(spark, texts).withColumn("lang", F.lit("xx")))
+
+    packed, encode = corpus_pipeline.run(spark, str(tmp_path)), library_encoder(jobs.PACKING_TOKENIZER)
+    left = [texts[key] if key == shared.index(middle) else "\n".join(halves[key]) for key, middle in enumerate(shared)]
+    expected = [(key, len(encode(text)) + 1) for key, text in enumerate(left)]
+    assert rows_of(packed.groupBy("doc_id").sum("length")) == expected
+
+
 def test_only_the_last_result_stays_in_the_shared_folder(spark, tmp_path):
     texts = [prose(random.Random(seed), 9) for seed in (1, 2, 2)]
     Layer(spark, tmp_path).overwrite("documents", documents(spark, texts).withColumn("lang", F.lit("xx")))
