@@ -4,12 +4,16 @@ from datetime import date, datetime, time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.support import TODAY, assert_same_rows, files_under, rows_of, run_sql, write_table
 from wardlake.plans import daily, gold, history, silver, snapshots, warehouse
-from wardlake.plans.run import Run
+from wardlake.plans.run import SILVER_TABLES, Run
 from wardlake.plans.warehouse_sql import DAILY_ADMISSIONS
 from wardlake.quality import keys, profile
+from wardlake.session import local_frame
+from wardlake.sources.lab_files import OTHER_FIELDS
 from wardlake.tables.definitions import WAREHOUSE_TABLES
 
 YESTERDAY = date(2026, 3, 14)
@@ -23,6 +27,10 @@ def stay(admission_id: int, day: date = TODAY, **values) -> dict:
     return {"admission_id": admission_id, "admission_time": "2026-03-01", "snapshot_date": day, **values}
 
 
+def lab(day: date, **values) -> dict:
+    return {"file_date": day, "source_file": f"lab/{day}.csv", **values}
+
+
 def test_missing_and_unreadable_sources_stop_no_other(spark, tmp_path):
     write_table(tmp_path, "wards", [ward(1, "icu")])
     write_table(tmp_path, "patients", [])
@@ -92,6 +100,46 @@ def test_a_replayed_day_follows_its_own_date_and_ignores_later_runs(spark, lake,
     assert lake.silver.dates("admissions") == [YESTERDAY, TODAY]
 
 
+def test_a_replay_cleans_each_lab_row_once_and_stores_what_single_runs_would(spark, lake, tmp_path, monkeypatch):
+    def clean_and_sign(bronze: DataFrame, as_of: datetime) -> DataFrame:
+        return labs.clean(bronze, as_of).withColumn("cleaned_on", F.lit(as_of.date()))
+
+    labs, first = SILVER_TABLES["labs"], date(2026, 3, 13)
+    monkeypatch.setitem(SILVER_TABLES, "labs", labs._replace(clean=clean_and_sign))
+    days = [date(2026, 3, 1), first, first, YESTERDAY, TODAY, date(2026, 3, 16)]
+    done = {"test_name": " x-ray", "result": "NORMAL", "sample_time": "2026-02-28", "completed_time": "2026-03-01"}
+    write_table(tmp_path, "lab_results", [lab(day, **values) for day in days for values in (done, {"test_id": 1})])
+    write_table(tmp_path, "lab_panels", [lab(day, lab_result_id=1) for day in days])
+    report = daily.replay_daily_runs(spark, tmp_path, [first, TODAY], lake_root=lake.root)
+    assert rows_of(report, "run_date", "lab_rows", "pending_labs") == [(first, 9, 6), (TODAY, 15, 10)]
+
+    replayed = lake.silver.read_snapshot("labs").drop("snapshot_date")
+    cleaned_on = {(days[0], first), (first, first), (YESTERDAY, TODAY), (TODAY, TODAY)}
+    assert set(rows_of(replayed, "file_date", "cleaned_on")) == cleaned_on
+    single = silver.write_silver_table(Run(spark, tmp_path, as_of=datetime(2026, 3, 15, 12)), "labs")
+    assert_same_rows(replayed.drop("cleaned_on"), single.drop("cleaned_on"))
+
+
+@pytest.mark.parametrize("change", ["corrected file", "new column", "same day", "undated"])
+def test_lab_rows_are_not_carried_over_where_that_would_change_them(spark, lake, change):
+    def land(result: str) -> None:
+        rows = [(1, result, YESTERDAY, {}), (2, result, TODAY, {"note": "x"} if change == "new column" else {})]
+        columns = f"test_id bigint, result string, file_date date, {OTHER_FIELDS} map<string, string>"
+        landed = local_frame(spark, rows, columns)
+        lake.bronze.overwrite("lab_results", landed.drop("file_date") if change == "undated" else landed)
+
+    def run_on(day: date, lake_root: str | None = None) -> Run:
+        return Run(spark, lake.bronze.folder, lake_root, datetime.combine(day, time(12)))
+
+    carryover, first = silver.Carryover(), TODAY if change == "same day" else YESTERDAY
+    land("pending")
+    silver.write_silver_table(run_on(first, lake.root), "labs", carryover=carryover)
+    if change == "corrected file":
+        land("normal")
+    stored = silver.write_silver_table(run_on(TODAY, lake.root), "labs", carryover=carryover)
+    assert_same_rows(stored, silver.write_silver_table(run_on(TODAY), "labs"))
+
+
 def test_gold_is_left_alone_when_its_source_is_missing(spark, lake, tmp_path):
     write_table(tmp_path, "wards", [ward(1, "icu")])
     gold.dim_ward(spark, tmp_path, lake_root=lake.root)

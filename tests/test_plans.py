@@ -73,6 +73,15 @@ def test_only_a_small_unsplit_table_is_spread(spark, plan_of, tmp_path):
     assert "Exchange" not in plan_of(layer.read_spread("many_files"))
 
 
+def test_a_snapshot_of_several_tables_needs_no_sort_by_its_date(spark, plan_of, lake, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        lake.silver, "write_dates", lambda _, rows: plans.append(plan_of(rows.sortWithinPartitions("snapshot_date")))
+    )
+    lake.silver.write_snapshot("things", spark.range(5).union(spark.range(7)), TODAY)
+    assert len(plans) == 1 and "Union" in plans[0] and "Sort" not in plans[0]
+
+
 def test_nulls_and_extremes_come_from_one_scan_that_is_aggregated_before_it_is_reshaped(spark, plan_of):
     plan = plan_of(profile.nulls_and_extremes(Layer(spark, sample_dir("sf0.001")).read("lab_results")))
     tree = plan.partition("\n\n")[0]
