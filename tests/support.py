@@ -5,6 +5,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -50,6 +51,20 @@ def files_under(folder: Path | str) -> set[Path]:
     return set(Path(str(folder).removeprefix("file:")).rglob("part-*"))
 
 
+def rows_read_by(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that the stages of a job take from their inputs. A batch of cached rows counts as one."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def sample_dir(scale: str) -> str:
     """The folder with the sample tables of one scale."""
     if "TEST_DATA_DIR" not in os.environ:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import TODAY, assert_same_rows, files_under, rows_of, run_sql, write_table
+from tests.support import TODAY, assert_same_rows, files_under, rows_of, rows_read_by, run_sql, write_table
 from wardlake.plans import daily, gold, history, silver, snapshots, warehouse
 from wardlake.plans.run import SILVER_TABLES, Run
 from wardlake.plans.warehouse_sql import DAILY_ADMISSIONS
@@ -140,6 +140,55 @@ def test_lab_rows_are_not_carried_over_where_that_would_change_them(spark, lake,
     assert_same_rows(stored, silver.write_silver_table(run_on(TODAY), "labs"))
 
 
+def test_a_replayed_day_reads_bronze_and_the_warehouse_once(spark, lake, tmp_path):
+    labs = 20_000
+    write_table(tmp_path, "lab_results", [lab(TODAY, test_id=1)] * labs)
+    rows_read = rows_read_by(spark, lambda: daily.replay_daily_runs(spark, tmp_path, [TODAY], lake_root=lake.root))
+    # Silver and gold are each counted as stored, and read for the next layer.
+    scans = {"bronze": 1, "silver": 2, "gold": 2, "warehouse": 1}
+    assert rows_read // labs == sum(scans.values())
+
+
+def test_null_and_repeated_rows_are_counted_in_every_layer(spark, lake, tmp_path):
+    ids = [1, 1, None, None, 2]
+    for table, key in [("patients", "patient_id"), ("pharmacy_inventory", "drug_id")]:
+        write_table(tmp_path, table, [{"row_seq": n, key: i, "snapshot_date": TODAY} for n, i in enumerate(ids)])
+    write_table(tmp_path, "lab_results", [lab(TODAY, test_id=i) for i in ids])
+    run = Run(spark, tmp_path, lake.root)
+    cleaned = silver.write_silver_layer(run).where("status = 'written'")
+    assert rows_of(cleaned, "table_name", "bronze_rows", "silver_rows") == [
+        ("labs", 5, 5), ("patients", 5, 3), ("pharmacy", 5, 5),
+    ]
+    gold.write_gold_layer(run)
+    loaded = warehouse.load_warehouse(run, warehouse.Warehouse(lake), drop_keyless=True)
+    assert rows_of(loaded.where("table_name LIKE 'fact%'"), "table_name", "rows_read", "rows_loaded") == [
+        ("fact_admissions", 0, 0), ("fact_lab_turnaround", 5, 3), ("fact_pharmacy_stock", 5, 5),
+    ]
+
+
+@pytest.mark.parametrize("columns", ["ward_id bigint", "ward_id bigint, `Ward ID` bigint"])
+def test_a_source_without_rows_is_missing_and_leaves_the_stored_snapshot(spark, lake, tmp_path, columns):
+    write_table(tmp_path, "wards", [ward(1, "icu")])
+    run = Run(spark, tmp_path, lake.root)
+    silver.write_silver_layer(run, ["wards"])
+    files = files_under(lake.root)
+    report = silver.write_silver_layer(run, ["wards"], wards=local_frame(spark, [], columns))
+    assert rows_of(report, "status", "bronze_rows", "silver_rows") == [("missing", 0, 0)]
+    assert files_under(lake.root) == files
+
+
+def test_rows_left_under_a_day_without_labs_are_not_carried_over(spark, lake, tmp_path):
+    def write(day: date, carryover: silver.Carryover | None = None) -> list[tuple]:
+        run = Run(spark, tmp_path, lake.root, datetime.combine(day, time(12)))
+        return rows_of(silver.write_silver_layer(run, ["labs"], carryover), "status", "bronze_rows", "silver_rows")
+
+    write_table(tmp_path, "lab_results", [lab(YESTERDAY, test_id=1)])
+    write(YESTERDAY)
+    write_table(tmp_path, "lab_results", [lab(TODAY, test_id=2)])
+    carryover = silver.Carryover()
+    assert write(YESTERDAY, carryover) + write(TODAY, carryover) == [("missing", 0, 0), ("written", 1, 1)]
+
+
 def test_gold_is_left_alone_when_its_source_is_missing(spark, lake, tmp_path):
     write_table(tmp_path, "wards", [ward(1, "icu")])
     gold.dim_ward(spark, tmp_path, lake_root=lake.root)
