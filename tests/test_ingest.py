@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import AS_OF, files_under, rows_of
+from tests.support import AS_OF, files_under, rows_of, rows_read_by
 from wardlake.jobs import JOBS
 from wardlake.plans import ingest
 from wardlake.plans.silver import silver_labs_from_files
@@ -124,6 +124,36 @@ def test_a_correction_that_is_stopped_halfway_is_completed_by_the_next_run(lake,
     assert landed_ids(lake) == "24"
 
 
+def test_a_correction_scans_the_archive_three_times(spark, lake, land):
+    archived = 1000
+    land(*((f"lab {n}", EARLIER, "test_id\n1\n") for n in range(archived)))
+    correction = local_frame(spark, [("lab 0/lab_results_2026-03-14.csv", AS_OF, "test_id\n2\n")], FILES)
+    rows_read = rows_read_by(spark, lambda: ingest.land_lab_files(lake.bronze, correction))
+    # Once each to find what is new, to find what that replaces, and to rebuild the folder.
+    assert rows_read // archived == 3
+    assert landed_ids(lake) == "1" * (archived - 1) + "2"
+
+
+def test_corrections_among_repeated_empty_and_undated_deliveries(lake, land):
+    north = ("north", EARLIER, "test_id\n1\n")
+    land(north, north, ("east", None, "test_id\n2\n"), ("south", EARLIER, "test_id\n"), ("west", EARLIER, None))
+    assert landed_ids(lake) == "112"
+    files = files_under(lake.root)
+    land(("south", AS_OF, "test_id\n3\n"), ("west", AS_OF, "test_id\n4\n"))
+    assert landed_ids(lake) == "11234" and files_under(lake.root) > files
+    land(("north", AS_OF, "test_id\n"), ("east", AS_OF, "test_id\n5\n"))
+    assert landed_ids(lake) == "2345"
+
+
+def test_a_folder_that_loses_all_its_rows_is_emptied_once(lake, land):
+    land(("north", EARLIER, "test_id\n1\n"), ("south", EARLIER, "test_id\n"))
+    land(("north", AS_OF, "test_id\n2\n"))
+    assert landed_ids(lake) == "2"
+    files = files_under(lake.root)
+    land(("east", AS_OF, "test_id\n3\n"))
+    assert landed_ids(lake) == "23" and files_under(lake.root) > files
+
+
 def test_a_large_file_gives_all_its_records(spark):
     content = "test_id,result\n" + "".join(f'{n + 1},"high,\n{"x" * 80}"\n' for n in range(50_000))
     files = local_frame(spark, [("lab_results_2026-03-14.csv", AS_OF, content)], FILES).repartition(1)
