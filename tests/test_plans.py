@@ -10,7 +10,7 @@ from wardlake.operators.joins import lookup
 from wardlake.plans.run import Run
 from wardlake.plans.snapshots import store_by_date
 from wardlake.quality import profile
-from wardlake.sources.lake import Layer
+from wardlake.sources.lake import Layer, data_columns
 
 
 @pytest.fixture
@@ -89,6 +89,12 @@ def test_nulls_and_extremes_come_from_one_scan_that_is_aggregated_before_it_is_r
     assert "Generate" not in tree[tree.index("Aggregate") :]
 
 
+def test_repeated_rows_are_found_without_shuffling_their_columns(spark, plan_of):
+    labs = Layer(spark, sample_dir("sf0.001")).read("lab_results")
+    exchanges = [node for node in plan_of(profile.batch_quality(labs)).split("\n\n") if "hashpartitioning" in node]
+    assert exchanges and not any(f"{name}#" in node for node in exchanges for name in data_columns(labs))
+
+
 @pytest.mark.parametrize("table", ["admissions", "lab_results"])
 def test_verifying_a_source_reads_one_date_folder(spark, lake, awkward_dir, table):
     store_by_date(Run(spark, awkward_dir, lake.root), table)

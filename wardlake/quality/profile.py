table_quality: shuffle row digests instead of whole rows

Symptom: Counting repeated rows shuffled about three times the bytes of the input.
Evidence: On 0.08 GB the shuffle wrote and read 255 MB. About 99% of rows are distinct, so grouping by all columns sent nearly every row whole.
Fix: Count null cells before the shuffle and group by the SHA-256 of each row's lengths and values. Columns that cannot be compared as text, such as doubles and maps, are still grouped as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 475 -> 423 s, shuffle 2.70 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 1692 -> 1483 s, shuffle 16.63 -> 10.54 GB, spill 5.81 -> 0.00 GB, read 4.68 -> 4.68 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 1007 -> 671 MB; with hot keys, at 1 GB of input CPU 483 -> 468 s, shuffle 2.67 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -31,6 +31,9 @@ PREVIEW_FIELDS = 5
 
 _COLUMN = ["table_name", "column_name"]
 
+# Two values of these types are equal just when their texts are. That is not so for doubles, maps or zoned times.
+_EQUAL_AS_TEXT = {"string", "boolean", "tinyint", "smallint", "int", "bigint", "date", "timestamp_ntz"}
+
 
 def stacked(tables: Mapping[str, DataFrame], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The results of one check on several tables, each behind its `table_name`."""
@@ -107,17 +110,24 @@ def estimate_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def batch_quality(frame: DataFrame) -> DataFrame:
-    """The null cells and the repeated rows in each landed file or snapshot."""
-    batch = F.col("source_file" if date_column(frame) == FILE_DATE else SNAPSHOT_DATE).cast("string")
-    values, copies = [column(name) for name in data_columns(frame)], F.col("_copies")
+    """The null cells and the repeated rows in each landed file or snapshot.
+
+    Rows are shuffled as their SHA-256 digest, however wide they are. Only columns that cannot be compared as text
+    go along whole.
+    """
+    batch = F.col("source_file" if date_column(frame) == FILE_DATE else SNAPSHOT_DATE)
+    names, types, copies = data_columns(frame), dict(frame.dtypes), F.col("_copies")
+    digest = _digest([column(name).cast("string") for name in names if types[name] in _EQUAL_AS_TEXT])
+    others = [column(name) for name in names if types[name] not in _EQUAL_AS_TEXT]
+    nulls = sum((column(name).isNull().cast("int") for name in names), F.lit(0))
     return (
-        frame.groupBy(batch.alias("_batch"), *values)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(F.col("_batch").alias("batch"))
+        frame.groupBy(batch.alias("_batch"), digest.alias("_digest"), *others)
+        .agg(F.count("*").alias("_copies"), F.sum(nulls).alias("_nulls"))
+        .groupBy(F.col("_batch").cast("string").alias("batch"))
         .agg(
             F.sum(copies).alias("row_count"),
-            F.lit(len(values)).alias("column_count"),
-            F.sum(copies * sum(value.isNull().cast("int") for value in values)).alias("null_cells"),
+            F.lit(len(names)).alias("column_count"),
+            F.sum("_nulls").alias("null_cells"),
             F.sum(copies - 1).alias("duplicate_rows"),
         )
         .withColumn("has_issues", F.expr("null_cells > 0 OR duplicate_rows > 0"))
@@ -195,6 +205,12 @@ def _is_number(field: StructField) -> bool:
     return isinstance(field.dataType, NumericType)
 
 
+def _digest(texts: Sequence[Column]) -> Column:
+    """The SHA-256 of several texts. Their lengths come first, to tell where each ends and null from empty."""
+    lengths = [F.coalesce(F.octet_length(text).cast("string"), F.lit("")) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))
+
+
 def _unpivot(frame: DataFrame, cells: Mapping[str, Column]) -> DataFrame:
     """One row per cell, with its `column_name` and its `value` in a type that is wide enough for all."""
     placed = frame.select(F.posexplode(F.array(*cells.values())).alias("position", "value"))
